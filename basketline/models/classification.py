@@ -18,7 +18,7 @@ _VOTE_SCALE = 1000
 
 def title_tokens(title: Column) -> Column:
     """The distinct tokens of a whole title, regardless of case, digits and punctuation."""
-    folded = F.lower(F.upper(title))
+    folded = F.upper(title)
     words = F.regexp_extract_all(folded, F.lit(_WORD), 0)
     return F.array_union(words, F.regexp_extract_all(folded, F.lit(_HAN_PAIR), 1))
 

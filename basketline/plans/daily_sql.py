@@ -95,7 +95,7 @@ WITH weighted AS (
            sum(weight) OVER (PARTITION BY date) AS total
     FROM weighted
 ), trimmed AS (
-    SELECT *, greatest(0, least(through, 0.9 * total) - greatest(through - weight, 0.1 * total)) AS inside
+    SELECT *, greatest(0, least(through / total, 0.9) - greatest((through - weight) / total, 0.1)) AS inside
     FROM ranked
 )
 SELECT date, count(*) AS pair_count, min(ratio) FILTER (2 * through >= total) AS median_index,

@@ -47,7 +47,8 @@ SELECT file_key, product_id, category_id, price, change_date, sales FROM {sql.LA
 
 QUARANTINE_CSV_LINES = f"""
 SELECT file_key, line_no, CASE
-    WHEN NOT list_has_all(header, ['product_id', 'category_id', 'price', 'change_date', 'sales']) THEN 'header'
+    WHEN header IS NULL THEN 'header'
+    WHEN NOT header @> ['product_id', 'category_id', 'price', 'change_date', 'sales'] THEN 'header'
     WHEN NOT well_formed THEN 'fields'
     WHEN product_id IS NULL OR category_id IS NULL THEN 'id'
     WHEN date IS NULL THEN 'date'

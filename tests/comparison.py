@@ -34,8 +34,8 @@ def run_sql(text: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(text))
 
 
-def assert_matches_sql(result: DataFrame, text: str, data_dir: str) -> None:
-    """The same column names, column types and multiset of rows."""
+def assert_matches_sql(result: DataFrame, text: str, data_dir: str) -> int:
+    """Require the same column names, column types and multiset of rows, and return the row count."""
     actual, expected = result.toArrow(), run_sql(text, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -48,6 +48,7 @@ def assert_matches_sql(result: DataFrame, text: str, data_dir: str) -> None:
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         _assert_close(name, actual[name].to_numpy(), expected[name].to_numpy())
+    return actual.num_rows
 
 
 def _assert_close(name: str, actual: np.ndarray, expected: np.ndarray) -> None:
