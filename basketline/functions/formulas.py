@@ -48,7 +48,9 @@ def jevons(log_ratio_sum: ColumnOrName = "log_ratio_sum", pairs: ColumnOrName =
     return 100 * F.exp(F.try_divide(log_ratio_sum, pairs))
 
 
-def pair_components() -> dict[str, Column]:
-    """The four components of a single pair, held in columns p0, q0, p1 and q1."""
-    p0, q0, p1, q1 = (F.col(name).cast("double") for name in ("p0", "q0", "p1", "q1"))
+def pair_components(
+    base_price: str = "p0", base_sales: str = "q0", price: str = "p1", sales: str = "q1"
+) -> dict[str, Column]:
+    """The four components of a single pair."""
+    p0, q0, p1, q1 = (F.col(name).cast("double") for name in (base_price, base_sales, price, sales))
     return {"l_num": p1 * q0, "l_den": p0 * q0, "p_num": p1 * q1, "p_den": p0 * q1}

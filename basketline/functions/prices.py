@@ -11,6 +11,9 @@ from basketline.schemas import PRICE
 # The first value that no longer fits the stored price type.
 PRICE_LIMIT = 1e14
 
+# Differences between log prices below this size are floating-point error.
+LOG_DUST = 1e-12
+
 
 def is_price(value: ColumnOrName) -> Column:
     """True for a positive price that can be stored. NaN fails: Spark ranks it above every number."""

@@ -32,12 +32,14 @@ def token_votes(labelled: DataFrame) -> DataFrame:
     priors = labelled.groupBy("category_id").count().withColumn("prior", F.col("count") / labelled.count())
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("token")) + 1)
     vote = F.floor(_VOTE_SCALE * F.col("share") * F.log(F.col("share") / F.col("prior")))
-    return (
+    shares = (
         labelled.select("category_id", F.explode(title_tokens(F.col("name"))).alias("token"))
         .groupBy("token", "category_id")
         .count()
         .withColumn("share", share)
-        .join(priors.drop("count"), "category_id")
+    )
+    return (
+        lookup_join(shares, priors.drop("count"), ["category_id"])
         .select("token", "category_id", vote.alias("vote"))
         .where(F.col("vote") > 0)
     )

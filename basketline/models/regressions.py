@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
-from basketline.functions.prices import is_price
+from basketline.functions.prices import LOG_DUST, is_price
+from basketline.operators import two_way
 from basketline.operators.joins import lookup_join
-from basketline.operators.multilateral import slot_effects
 from basketline.schemas import ITEM_KEY
 from basketline.sources.scratch import checkpoint
 
-# Differences between logarithms below this size are floating-point error.
-_LOG_DUST = 1e-9
+# With less variance than this left in the log pack size, category and brand already determine it.
+_NO_VARIANCE = 1e-16
 
 
 def price_elasticities(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
@@ -38,7 +39,7 @@ def price_elasticities(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     return (
         lookup_join(levels, checkpoint(centres), ITEM_KEY)
         .withColumn("deviation", log_price - F.col("centre"))
-        .where(F.abs(deviation) <= math.log(max_ratio) + _LOG_DUST)
+        .where(F.abs(deviation) <= math.log(max_ratio) + LOG_DUST)
         .groupBy(*ITEM_KEY)
         .agg(*sums("rows"), F.when(varies, squares).alias("squares"), F.when(varies, products).alias("products"))
         .groupBy("category_id")
@@ -50,11 +51,12 @@ def price_elasticities(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     )
 
 
-def hedonic_fit(catalog: DataFrame) -> DataFrame:
+def hedonic_fit(catalog: DataFrame, direct_categories: int = 1000) -> DataFrame:
     """Each product's price as predicted by its category, its brand and the log of its pack size.
 
     Category and brand effects are first taken out of both log price and log size. The slope between
-    what remains is the full model's size effect (the Frisch-Waugh-Lovell theorem).
+    what remains is the full model's size effect (the Frisch-Waugh-Lovell theorem). With more than
+    ``direct_categories`` categories, their effects are found by iteration instead of one solve.
     """
     outcomes = ["log_price", "log_size"]
     products = catalog.where(
@@ -70,21 +72,25 @@ def hedonic_fit(catalog: DataFrame) -> DataFrame:
     cells = products.groupBy(F.lit(0).cast("long").alias("group"), "entity", "slot").agg(
         F.count("*").cast("double").alias("weight"), *[F.avg(name).alias(name) for name in outcomes]
     )
-    explained = lookup_join(products, _two_way_fit(checkpoint(cells), outcomes), ["entity", "slot"])
+    cell_fits = _two_way_fit(checkpoint(cells), outcomes, direct_categories)
+    explained = lookup_join(products, cell_fits, ["entity", "slot"])
     price_left, size_left = (F.col(name) - F.col(f"fitted_{name}") for name in outcomes)
     covariance, variance = explained.agg(F.avg(price_left * size_left), F.avg(size_left * size_left)).first()
-    size_effect = covariance / variance if variance and variance > _LOG_DUST**2 else 0.0
+    size_effect = covariance / variance if variance and variance > _NO_VARIANCE else 0.0
     fitted = F.exp(F.col("fitted_log_price") + size_effect * size_left)
     return explained.select("product_id", "start_price", fitted.alias("fitted_price"))
 
 
-def _two_way_fit(cells: DataFrame, outcomes: list[str]) -> DataFrame:
+def _two_way_fit(cells: DataFrame, outcomes: list[str], direct_slots: int) -> DataFrame:
     """Per cell, the slot effect plus the entity effect, which is the mean of what the slots leave."""
-    effects = slot_effects(cells, outcomes).select("slot", *[F.col(n).alias(f"slot_{n}") for n in outcomes])
-    entity, weight = Window.partitionBy("entity"), F.col("weight")
-    fitted = []
-    for name in outcomes:
-        slot_effect = F.col(f"slot_{name}")
-        entity_effect = F.sum(weight * (F.col(name) - slot_effect)).over(entity) / F.sum(weight).over(entity)
-        fitted.append((slot_effect + entity_effect).alias(f"fitted_{name}"))
-    return checkpoint(lookup_join(cells, checkpoint(effects), ["slot"]).select("entity", "slot", *fitted))
+    if cells.select("slot").distinct().count() <= direct_slots:
+        effects = two_way.slot_effects(cells, outcomes)
+    else:
+        solutions = [two_way.iterated_slot_effects(cells, name) for name in outcomes]
+        effects = reduce(lambda left, right: left.join(right, ["group", "slot"]), solutions)
+    effects = checkpoint(effects.select("slot", *[F.col(name).alias(f"slot_{name}") for name in outcomes]))
+    fitted = [
+        (F.col(f"slot_{name}") + two_way.entity_mean(F.col(name) - F.col(f"slot_{name}"))).alias(f"fitted_{name}")
+        for name in outcomes
+    ]
+    return checkpoint(lookup_join(cells, effects, ["slot"]).select("entity", "slot", *fitted))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
 from basketline.operators.joins import lookup_join
-from basketline.operators.multilateral import slot_effects
+from basketline.operators.two_way import slot_effects
 from basketline.sources.scratch import checkpoint
 
+# The decomposition travels with the tasks, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _YEAR = 365.25

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from basketline.functions.columns import sums, uniform_from
 from basketline.functions.dates import month_start
 from basketline.functions.formulas import COMPONENTS, fisher
-from basketline.operators.daily_index import category_sums
+from basketline.functions.prices import LOG_DUST
+from basketline.operators.daily_index import category_sums, level_sums
 from basketline.operators.joins import spread
 from basketline.operators.matching import date_span, side_totals, year_ago_sides
 from basketline.sources.scratch import checkpoint
@@ -58,6 +59,18 @@ def category_contributions(matched: DataFrame) -> DataFrame:
     )
 
 
+def diffusion(matched: DataFrame) -> DataFrame:
+    """How many matched items cost more or less than a year ago, per date and level.
+
+    ``diffusion_index`` counts a rise as 100, no change as 50 and a fall as 0, whatever their size.
+    """
+    change = F.col("log_ratio_sum") / F.col("priced_pairs")
+    counts = {"item_count": F.lit(True), "rising": change > LOG_DUST, "falling": change < -LOG_DUST}
+    items = matched.where(F.col("priced_pairs") > 0).withColumns({n: flag.cast("int") for n, flag in counts.items()})
+    balance = (F.col("rising") - F.col("falling")) / F.col("item_count")
+    return level_sums(items, *counts).withColumn("diffusion_index", 50 + 50 * balance)
+
+
 def influential_skus(matched: DataFrame, top: int = 10) -> DataFrame:
     """Per day, the SKUs whose omission would move the overall index most.
 

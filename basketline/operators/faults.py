@@ -20,7 +20,7 @@ from basketline.functions.prices import is_price
 from basketline.operators import cleaning
 from basketline.operators.daily_index import level_sums
 from basketline.operators.joins import spread
-from basketline.operators.matching import matched_totals
+from basketline.operators.matching import comparable_span, matched_totals
 from basketline.operators.ranking import covers, running_totals
 from basketline.schemas import ITEM_KEY, LEVEL_KEY
 from basketline.sources.scratch import checkpoint, stage
@@ -44,8 +44,7 @@ def corrupt_prices(quotes: DataFrame, rate: float = 0.01, seed: int = 42) -> Dat
 def duplicate_quotes(quotes: DataFrame, rate: float = 0.005, seed: int = 42) -> DataFrame:
     """Repeat n·rate of each month's n quotes, rounded half to even. Adds ``ym`` and ``is_copy``."""
     lottery = _draw(quotes, seed, "copy", {"drawn": F.bround(_share_of_month(rate))}, [rate])
-    versions = F.when(F.col("drawn"), F.lit([False, True])).otherwise(F.lit([False]))
-    return lottery.withColumn("is_copy", F.explode(versions)).drop("drawn")
+    return lottery.withColumn("is_copy", _original_and_copy(F.col("drawn"))).drop("drawn")
 
 
 def index_sensitivity(quotes: DataFrame, rates: Sequence[float] = (0.01, 0.05, 0.2), seed: int = 42) -> DataFrame:
@@ -57,14 +56,15 @@ def index_sensitivity(quotes: DataFrame, rates: Sequence[float] = (0.01, 0.05, 0
     rate = F.col("fault_rate")
     spoiled, copied = (uniform_from("ticket", F.lit(fault)) for fault in ("corrupt", "copy"))
     valid = cleaning.valid_quotes(quotes).select("product_id", "category_id", "date", "price", "sales")
+    holders = _with_tickets(valid, seed, "sensitivity")
     faulty = (
-        _with_tickets(valid, seed, "sensitivity")
-        .withColumn("fault_rate", F.explode(F.lit(sorted({0.0, *map(float, rates)}))))
+        holders.withColumn("fault_rate", F.explode(F.lit(sorted({0.0, *map(float, rates)}))))
         .withColumn("price", F.when(spoiled < rate, -1.0).otherwise(F.col("price")))
-        .withColumn("is_copy", F.explode(F.when(copied < rate / 2, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("is_copy", _original_and_copy(copied < rate / 2))
     )
     summaries = cleaning.summarise_quotes(faulty.where(is_price("price")), within=["fault_rate"])
-    matched = matched_totals(cleaning.finish_facts(summaries, "fault_rate"), (*ITEM_KEY, "fault_rate"))
+    facts = cleaning.finish_facts(summaries, "fault_rate")
+    matched = matched_totals(facts, (*ITEM_KEY, "fault_rate"), comparable_span(holders))
     levels = level_sums(matched, "pair_count", *COMPONENTS, within=["fault_rate"])
     return _compare_with_baseline(levels.withColumn("index_value", fisher()), rates)
 
@@ -91,6 +91,10 @@ def _compare_with_baseline(levels: DataFrame, rates: Sequence[float]) -> DataFra
     )
 
 
+def _original_and_copy(drawn: Column) -> Column:
+    return F.explode(F.when(drawn, F.lit([False, True])).otherwise(F.lit([False])))
+
+
 def _share_of_month(rate: float) -> Column:
     if not 0 <= rate <= 1:
         raise ValueError(f"rate must lie between 0 and 1, not {rate}")

@@ -72,7 +72,7 @@ class CheckedLines:
 
 def _check(lines: DataFrame, headers: DataFrame, file_column: str) -> DataFrame:
     """Add the typed fields, ``date``, ``well_formed`` and ``reason``; only rejects keep their text."""
-    names = F.transform(split_fields(F.regexp_replace("header", "^﻿", "")), unquote)
+    names = F.transform(split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", "")), unquote)
     places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in QUOTE_FIELDS}
     layouts = (
         headers.withColumn("names", names)

@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside the tasks of ``multilateral``.
+"""The NumPy steps that run inside the tasks of ``two_way``.
 
 A solver gets one group's summed cross products as rows (a, b, shared, ...) and returns a row per slot.
 """
@@ -45,16 +45,24 @@ def _group_products(group: int, cells: pd.DataFrame, products: Mapping[str, tupl
 
 def geks_levels(products: pd.DataFrame) -> pd.DataFrame:
     """The geometric mean of the Fisher paths from the first slot through each possible bridge."""
-    slots, (shared, cost, revenue) = _squares(products, "shared", "cost", "revenue")
-    linked = shared > 0
-    log_paasche = np.log(np.where(linked, revenue.T, 1.0) / np.where(linked, cost, 1.0))
-    log_fisher = (log_paasche - log_paasche.T) / 2
-    bridges = linked[0][:, None] & linked
-    counts = bridges.sum(axis=0)
-    log_paths = ((log_fisher[0][:, None] + log_fisher) * bridges).sum(axis=0)
-    reached = counts > 0
-    levels = np.exp(log_paths[reached] / counts[reached])
-    return pd.DataFrame({"slot": slots[reached], "bridge_count": counts[reached], "level": levels})
+    slots, log_fisher = _log_fisher(products)
+    paths = log_fisher[0][:, None] + log_fisher
+    levels = np.exp(paths.mean(axis=0)).filled(np.nan)
+    return pd.DataFrame({"slot": slots, "bridge_count": paths.count(axis=0), "level": levels}).dropna()
+
+
+def spliced_geks_levels(products: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Carry each earlier level of the window forward by GEKS and take the geometric mean of them."""
+    slots, log_fisher = _log_fisher(products)
+    log_levels = np.ma.zeros(len(slots))
+    splices = np.zeros(len(slots), dtype="int64")
+    for last in range(1, len(slots)):
+        first = max(0, last + 1 - window)
+        recent = log_fisher[first : last + 1, first : last + 1]
+        carried = log_levels[first:last] + (recent[:-1] + recent[:, -1]).mean(axis=1)
+        log_levels[last], splices[last] = carried.mean(), carried.count()
+    levels = np.exp(log_levels).filled(np.nan)
+    return pd.DataFrame({"slot": slots, "splice_months": splices, "level": levels}).dropna()
 
 
 def geary_khamis_levels(products: pd.DataFrame) -> pd.DataFrame:
@@ -78,6 +86,14 @@ def least_squares_effects(products: pd.DataFrame, outcomes: Sequence[str]) -> pd
     return pd.DataFrame(described | dict(zip(outcomes, effects.T)))
 
 
+def _log_fisher(products: pd.DataFrame) -> tuple[np.ndarray, np.ma.MaskedArray]:
+    """The log Fisher ratio from each slot (row) to each other (column), masked where they share nothing."""
+    slots, (shared, cost, revenue) = _squares(products, "shared", "cost", "revenue")
+    linked = shared > 0
+    log_paasche = np.log(np.where(linked, revenue.T, 1.0) / np.where(linked, cost, 1.0))
+    return slots, np.ma.array((log_paasche - log_paasche.T) / 2, mask=~linked)
+
+
 def _squares(products: pd.DataFrame, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
     slots = np.unique(products["a"])
     places = np.searchsorted(slots, products["a"]), np.searchsorted(slots, products["b"])

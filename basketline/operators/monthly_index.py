@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
-from basketline.functions.dates import month_start
+from basketline.functions.dates import month_start, year_earlier
 from basketline.functions.formulas import COMPONENTS, fisher, laspeyres, paasche, pair_components, pooled_fisher
 from basketline.operators.matching import side_totals, year_ago_sides
 from basketline.schemas import ITEM_KEY
@@ -102,3 +102,21 @@ def revenue_bridge(months: DataFrame) -> DataFrame:
         .where("comparable")
         .drop("comparable")
     )
+
+
+def base_effects(levels: DataFrame) -> DataFrame:
+    """Split a monthly level's year-over-year change at the turn of the year.
+
+    ``carry_over_pct`` is what last year's changes had already fixed by December, and
+    ``new_change_pct`` what has happened since. Compounded, they give ``yoy_pct``.
+    """
+    history = F.collect_list(F.struct("month_start", "index_value")).over(Window.partitionBy("category_id"))
+    now = F.col("index_value")
+    year_ago = F.try_element_at("history", year_earlier("month_start"))
+    december = F.try_element_at("history", F.add_months(F.trunc("month_start", "year"), -1))
+    changes = {"yoy_pct": now / year_ago, "carry_over_pct": december / year_ago, "new_change_pct": now / december}
+    return (
+        levels.withColumn("history", F.map_from_entries(history))
+        .select("category_id", "month_start", *[(100 * ratio - 100).alias(name) for name, ratio in changes.items()])
+        .dropna()
+    )

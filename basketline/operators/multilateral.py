@@ -1,42 +1,39 @@
-"""Monthly price levels that use all months at once and so don't drift: GEKS, Geary-Khamis and TPD.
+"""Monthly price levels that compare many months at once and so don't drift as a chain does.
 
-Each method depends on the SKUs only through month-by-month sums of products. Tasks compute these
-for their own SKUs by matrix multiplication and Spark adds them up. What remains per category has
-the size of the calendar, however many SKUs it holds, and is solved directly without iterating.
+All take ``monthly_index.unit_values``. However many SKUs a category holds, ``two_way`` reduces it to
+a system with one equation per month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.functions.columns import sums
-from basketline.operators import matrices
+from basketline.operators import matrices, two_way
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint
 
-# The kernels travel with the tasks, so executors need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(matrices)
-
 
 def geks(months: DataFrame) -> DataFrame:
-    """GEKS-Fisher from ``unit_values``: the mean of the comparisons through every bridge month."""
-    products = {"cost": ("price", "sales"), "revenue": ("revenue", "present")}
-    totals = cross_products(_as_cells(months).withColumn("present", F.lit(1.0)), products)
-    levels = _solve(totals, matrices.geks_levels, "bridge_count long, level double")
+    """GEKS-Fisher: the mean of the comparisons with the first month through every bridge month."""
+    levels = two_way.solve(_fisher_products(months), matrices.geks_levels, "bridge_count long, level double")
     return _as_index(levels, F.col("bridge_count"), F.col("level"))
 
 
+def rolling_geks(months: DataFrame, window: int = 13) -> DataFrame:
+    """GEKS over the last ``window`` months, spliced on to the levels before, so that none is ever revised."""
+    solver = partial(matrices.spliced_geks_levels, window=window)
+    levels = two_way.solve(_fisher_products(months), solver, "splice_months long, level double")
+    return _as_index(levels, F.col("splice_months"), F.col("level"))
+
+
 def geary_khamis(months: DataFrame) -> DataFrame:
     """Levels solved jointly with one common price per SKU, for months connected to the first."""
     share = F.col("sales") / F.sum("sales").over(Window.partitionBy("group", "entity"))
-    totals = cross_products(_as_cells(months).withColumn("share", share), {"flow": ("share", "revenue")})
-    levels = _solve(totals, matrices.geary_khamis_levels, "members long, level double")
+    totals = two_way.cross_products(_as_cells(months).withColumn("share", share), {"flow": ("share", "revenue")})
+    levels = two_way.solve(totals, matrices.geary_khamis_levels, "members long, level double")
     return _as_index(levels, F.col("members").alias("sku_count"), F.col("level"))
 
 
@@ -47,48 +44,13 @@ def time_product_dummy(months: DataFrame) -> DataFrame:
     weighted = lookup_join(cells, checkpoint(revenues), ["group", "slot"]).withColumns(
         {"weight": F.col("revenue") / F.col("month_revenue"), "log_price": F.log("price")}
     )
-    effects = slot_effects(weighted, ["log_price"]).where("joins_first")
+    effects = two_way.slot_effects(weighted, ["log_price"]).where("joins_first")
     return _as_index(effects, F.col("members").alias("sku_count"), F.exp("log_price"))
 
 
-def cross_products(cells: DataFrame, products: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Per group and slots a and b, sums of left[a]·right[b] over the ``shared`` entities found in both.
-
-    ``cells`` has one row per group, entity and slot. Entities may be many, but slots must be few.
-    """
-    values = sorted({name for pair in products.values() for name in pair})
-    schema = "group long, a long, b long, shared long, " + ", ".join(f"{name} double" for name in products)
-    return (
-        cells.groupBy("group", "entity")
-        .agg(F.collect_list(F.struct("slot", *values)).alias("cells"))
-        .sortWithinPartitions("group")
-        .drop("entity")
-        .mapInArrow(partial(matrices.block_products, products=dict(products)), schema)
-        .groupBy("group", "a", "b")
-        .agg(*sums("shared", *products))
-    )
-
-
-def slot_effects(cells: DataFrame, outcomes: Sequence[str]) -> DataFrame:
-    """Weighted least-squares effects of the slots on each outcome, given one effect per entity.
-
-    Subtracting each entity's mean removes its effect from the equations, however many there are.
-    """
-    entity = Window.partitionBy("group", "entity")
-    weight, share = F.col("weight"), F.col("share")
-    residuals = {name: weight * (F.col(name) - F.sum(share * F.col(name)).over(entity)) for name in outcomes}
-    centred = cells.withColumn("share", weight / F.sum(weight).over(entity)).withColumns(residuals)
-    products = {"overlap": ("weight", "share")} | {name: (name, "share") for name in outcomes}
-    columns = "members long, joins_first boolean, " + ", ".join(f"{name} double" for name in outcomes)
-    solver = partial(matrices.least_squares_effects, outcomes=list(outcomes))
-    return _solve(cross_products(centred, products), solver, columns)
-
-
-def _solve(totals: DataFrame, solver: Callable[[pd.DataFrame], pd.DataFrame], columns: str) -> DataFrame:
-    def solve_group(products: pd.DataFrame) -> pd.DataFrame:
-        return solver(products).assign(group=products["group"].iloc[0])
-
-    return totals.groupBy("group").applyInPandas(solve_group, f"group long, slot long, {columns}")
+def _fisher_products(months: DataFrame) -> DataFrame:
+    products = {"cost": ("price", "sales"), "revenue": ("revenue", "present")}
+    return two_way.cross_products(_as_cells(months).withColumn("present", F.lit(1.0)), products)
 
 
 def _as_cells(months: DataFrame) -> DataFrame:

@@ -6,42 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import year_later
-from basketline.functions.formulas import pooled_fisher
+from basketline.functions.formulas import fisher, pair_components, pooled_fisher
 from basketline.functions.prices import geometric_mean
 from basketline.operators.corrections import upserted_facts
 from basketline.operators.joins import lookup_join
-from basketline.operators.matching import match_sides, year_ago_sides
+from basketline.operators.matching import comparable_span, match_sides, year_ago_sides
 from basketline.schemas import FACT_KEY, ITEM_KEY, PRICE
 from basketline.sources.scratch import checkpoint
 
 
 def first_and_final_index(valid: DataFrame, release_lag_days: int = 1) -> DataFrame:
-    """The overall index from the quotes landed by each day's release, beside that from all quotes."""
+    """The overall index from the quotes landed by each day's release, beside that from all quotes.
+
+    One aggregation gives three versions of each fact: the final one, and those known at its own
+    release and at the release a year on. Their key is unique, so a plain join pairs them.
+    """
     landed = F.col("landed_at").cast("date")
     versions = {
         "final": F.lit(True),
         "at_release": landed <= F.date_add("date", release_lag_days),
         "a_year_on": landed <= F.date_add(year_later("date"), release_lag_days),
     }
-    facts = valid.groupBy("date", F.col("product_id").alias("sku_id"), "category_id").agg(
-        *[_fact_from(known).alias(version) for version, known in versions.items()]
+    facts = checkpoint(
+        valid.groupBy("date", F.col("product_id").alias("sku_id"), "category_id").agg(
+            *[_fact_from(known).alias(version) for version, known in versions.items()]
+        )
     )
-    roles = [
-        _side("final", is_final=True, is_base=False),
-        _side("final", is_final=True, is_base=True),
-        _side("at_release", is_final=False, is_base=False),
-        _side("a_year_on", is_final=False, is_base=True),
-    ]
-    sides = facts.select(*ITEM_KEY, F.inline(F.array(*roles))).dropna(subset=["price"])
-    final = F.col("is_final")
+    base = facts.select(year_later("date").alias("date"), *ITEM_KEY, "a_year_on", F.col("final").alias("final_base"))
+    released = F.isnotnull("a_year_on.price") & F.isnotnull("at_release.price")
     return (
-        match_sides(sides, (*ITEM_KEY, "is_final"))
+        facts.drop("a_year_on")
+        .join(base.hint("merge"), [*ITEM_KEY, "date"])
         .groupBy("date")
         .agg(
-            F.sum(F.when(final, 0).otherwise(F.col("pair_count"))).alias("first_pairs"),
-            F.sum(F.when(final, F.col("pair_count"))).alias("final_pairs"),
-            pooled_fisher(~final).alias("first_index"),
-            pooled_fisher(final).alias("final_index"),
+            F.count_if(released).alias("first_pairs"),
+            F.count("*").alias("final_pairs"),
+            _fisher_between("a_year_on", "at_release", released).alias("first_index"),
+            _fisher_between("final_base", "final", F.lit(True)).alias("final_index"),
         )
     )
 
@@ -51,14 +52,9 @@ def _fact_from(known: Column) -> Column:
     return F.struct(price.alias("price"), F.sum(F.when(known, F.col("sales"))).alias("sales"))
 
 
-def _side(version: str, *, is_final: bool, is_base: bool) -> Column:
-    return F.struct(
-        F.lit(is_final).alias("is_final"),
-        F.lit(is_base).alias("is_base"),
-        (year_later("date") if is_base else F.col("date")).alias("date"),
-        f"{version}.price",
-        f"{version}.sales",
-    )
+def _fisher_between(base: str, current: str, paired: Column) -> Column:
+    parts = pair_components(f"{base}.price", f"{base}.sales", f"{current}.price", f"{current}.sales")
+    return fisher(**{name: F.sum(F.when(paired, part)) for name, part in parts.items()})
 
 
 def restatements(facts: DataFrame, in_force: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -67,7 +63,8 @@ def restatements(facts: DataFrame, in_force: DataFrame, tolerance: float = 1e-4)
     A comparison that no correction touches is summed once and counts for both versions, so the
     cost is little above that of one index run.
     """
-    sides, corrected = (year_ago_sides(rows.withColumn("stored_on", F.col("date"))) for rows in (facts, in_force))
+    span = comparable_span(facts.select("date").union(in_force.select("date")))
+    sides, corrected = (year_ago_sides(rows.withColumn("stored_on", F.col("date")), span) for rows in (facts, in_force))
     touched = corrected.groupBy(*FACT_KEY).agg(F.collect_list("stored_on").alias("replaced"))  # up to three days
     versions = (
         F.when(F.isnull("replaced"), F.lit(["both"]))

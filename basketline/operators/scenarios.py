@@ -9,6 +9,9 @@ from basketline.functions.dates import date_range
 from basketline.functions.prices import is_finite, is_price
 from basketline.operators.joins import lookup_join, spread
 from basketline.operators.matching import date_span
+from basketline.schemas import QUOTE
+from basketline.sources.scratch import checkpoint
+from basketline.sources.tables import conform
 
 
 class Scenario:
@@ -48,14 +51,20 @@ class Scenario:
             .drop("complete")
         )
 
-    def prices(self, catalog: DataFrame) -> DataFrame:
+    def prices(self, catalog: DataFrame, *extra: str) -> DataFrame:
         """The price path of each product that can be repriced; the first day is already compounded."""
-        products = catalog.where(is_price("start_price")).select("product_id", "category_id", "start_price")
+        products = catalog.where(is_price("start_price")).select("product_id", "category_id", "start_price", *extra)
         grid = self.calendar(spread(products, "product_id"))
-        return lookup_join(grid, self.growth(), ["category_id", "date"]).select(
-            "product_id", "date", "category_id", (F.col("start_price") * F.col("factor")).alias("price")
+        return lookup_join(grid, checkpoint(self.growth()), ["category_id", "date"]).select(
+            "product_id", "date", "category_id", (F.col("start_price") * F.col("factor")).alias("price"), *extra
         )
 
+    def quotes(self, catalog: DataFrame) -> DataFrame:
+        """The price paths as a raw quote feed at planned sales, for a run that has no real feed."""
+        planned = catalog.withColumnRenamed("base_sales", "sales")
+        fields = {"price": F.round("price", 4), "change_date": F.col("date")}
+        return conform(self.prices(planned, "name", "sales").withColumns(fields), QUOTE)
+
     def rejected_products(self, catalog: DataFrame) -> DataFrame:
         """The products that ``prices`` leaves out, for their "start_price" or their category's "rate"."""
         covered = self.growth().select("category_id", F.lit(True).alias("covered")).distinct()

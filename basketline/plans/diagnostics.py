@@ -40,6 +40,11 @@ def category_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.category_contributions(common.read_matched(spark, data_dir))
 
 
+def inflation_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items rose and fell over the year, to tell broad inflation from a few large moves."""
+    return attribution.diffusion(common.read_matched(spark, data_dir))
+
+
 def influential_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten SKUs that move each day's overall index most: where to look first after an alert."""
     return attribution.influential_skus(common.read_matched(spark, data_dir))

@@ -59,6 +59,15 @@ SELECT date, category_id, sum(p0 * w / day_cost) AS weight_share,
 FROM weighted GROUP BY date, category_id
 """
 
+INFLATION_BREADTH = f"""
+SELECT date, {sql.DIMENSIONS}, count(*) AS item_count, count(*) FILTER (change > 0) AS rising,
+       count(*) FILTER (change < 0) AS falling, avg(50 + 50 * sign(change)) AS diffusion_index
+FROM (
+    SELECT date, sku_id, category_id, round(avg(ln(p1 / p0)), 12) AS change
+    FROM {sql.STORED_PAIRS} WHERE p0 > 0 AND p1 > 0 GROUP BY ALL
+) {sql.BY_LEVEL}
+"""
+
 INFLUENTIAL_SKUS = f"""
 WITH skus AS (
     SELECT date, sku_id, sum(p1 * q0) AS a, sum(p0 * q0) AS b, sum(p1 * q1) AS c, sum(p0 * q1) AS d

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.operators import panel
+from basketline.operators import daily_index, panel, promotions
+from basketline.operators.matching import comparable_span, matched_totals
 from basketline.plans import common
 
 
@@ -33,5 +34,17 @@ def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.change_frequency(_read_panel(spark, data_dir))
 
 
+def promotion_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category is on promotion each month, and how deep the discounts go."""
+    return promotions.monthly_intensity(_read_panel(spark, data_dir))
+
+
+def regular_price_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily index with promotions filled in, which shows lasting price changes only."""
+    regular = promotions.regular_price_facts(_read_panel(spark, data_dir))
+    matched = matched_totals(regular, span=comparable_span(common.read_facts(spark, data_dir)))
+    return daily_index.drop_undefined(daily_index.fisher_levels(matched))
+
+
 def _read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.sku_panel(common.read_facts(spark, data_dir))

@@ -57,3 +57,27 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_NEARBY = "PARTITION BY sku_id ORDER BY date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING"
+
+_WITH_REGULAR_PRICE = f"""(
+    SELECT *, CASE WHEN price BETWEEN 0.25 * rim AND 0.95 * rim THEN rim ELSE price END AS regular_price
+    FROM (
+        SELECT *, (min(peak) OVER ({_NEARBY}))::DECIMAL(30, 4) AS rim
+        FROM (SELECT *, max(price) OVER ({_NEARBY}) AS peak FROM {sql.SKU_PANEL})
+    )
+)"""
+
+PROMOTION_INTENSITY = f"""
+SELECT category_id, {sql.MONTH_START} AS month_start, count(*) AS sku_days,
+       count(*) FILTER (price < regular_price) AS promoted_days,
+       coalesce(sum(price * sales) FILTER (price < regular_price), 0) / nullif(sum(price * sales), 0)
+           AS promoted_revenue_share,
+       avg(1 - price / regular_price) FILTER (price < regular_price) AS mean_discount
+FROM {_WITH_REGULAR_PRICE} GROUP BY ALL
+"""
+
+REGULAR_PRICE_YOY = f"""
+WITH regular AS (SELECT * REPLACE (regular_price AS price) FROM {_WITH_REGULAR_PRICE})
+SELECT * FROM {sql.levels_of(sql.pairs_of("regular"))} WHERE index_value IS NOT NULL
+"""

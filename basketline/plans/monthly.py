@@ -18,11 +18,21 @@ def chained_monthly_fisher(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_index.chained_fisher(_read_months(spark, data_dir))
 
 
+def carry_over_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chained level's yearly change, split into what last year carried over and what is new."""
+    return monthly_index.base_effects(chained_monthly_fisher(spark, data_dir))
+
+
 def geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GEKS-Fisher level, free of the drift that promotions cause in a chain."""
     return multilateral.geks(_read_months(spark, data_dir))
 
 
+def rolling_geks_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GEKS on a rolling 13-month window: a level that can be published monthly and is never revised."""
+    return multilateral.rolling_geks(_read_months(spark, data_dir))
+
+
 def geary_khamis_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level solved jointly with one common price per SKU."""
     return multilateral.geary_khamis(_read_months(spark, data_dir))

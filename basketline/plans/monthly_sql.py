@@ -38,6 +38,16 @@ SELECT *, 100 * product(coalesce(link_ratio, 1)) OVER (PARTITION BY category_id
 FROM links
 """
 
+CARRY_OVER_EFFECTS = f"""
+WITH levels AS ({CHAINED_MONTHLY_FISHER})
+SELECT category_id, now.month_start, 100 * now.index_value / year_ago.index_value - 100 AS yoy_pct,
+       100 * december.index_value / year_ago.index_value - 100 AS carry_over_pct,
+       100 * now.index_value / december.index_value - 100 AS new_change_pct
+FROM levels now JOIN levels year_ago USING (category_id) JOIN levels december USING (category_id)
+WHERE year_ago.month_start = now.month_start - INTERVAL 1 YEAR
+  AND december.month_start = make_date(year(now.month_start) - 1, 12, 1)
+"""
+
 GEKS_INDEX = f"""
 WITH {_CELLS}, links AS (
     SELECT category_id, base_month, month_start, first_month, {sql.FISHER} / 100 AS ratio

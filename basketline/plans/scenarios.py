@@ -37,6 +37,11 @@ def compound_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario.prices(catalog)
 
 
+def scenario_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repriced catalogue as a quote feed that full mode can land and load."""
+    return _read_scenario(spark, data_dir).quotes(common.read_catalog(spark, data_dir))
+
+
 def scenario_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-over-year index that the repriced catalogue would give."""
     facts = _read_scenario(spark, data_dir).category_facts(common.read_catalog(spark, data_dir))

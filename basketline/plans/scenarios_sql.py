@@ -15,7 +15,7 @@ EXPAND_CALENDAR = f"SELECT product_id, date, category_id, rate FROM {_PRODUCT_DA
 ATTACH_CATEGORY_RATES = f"SELECT category_id, date, count(*) AS product_count, rate FROM {_PRODUCT_DAYS} GROUP BY ALL"
 
 _REPRICED = f"""(
-    SELECT product_id AS sku_id, date, category_id, base_sales AS sales,
+    SELECT product_id AS sku_id, date, category_id, name, base_sales AS sales,
            start_price * product(1 + rate) OVER (PARTITION BY product_id ORDER BY date) AS price
     FROM {_PRODUCT_DAYS} WHERE start_price > 0 AND start_price < 1e14 AND NOT isnan(start_price)
     QUALIFY bool_and(coalesce(rate > -1 AND isfinite(rate), false)) OVER (PARTITION BY product_id)
@@ -23,4 +23,9 @@ _REPRICED = f"""(
 
 COMPOUND_PRICES = f"SELECT sku_id AS product_id, date, category_id, price FROM {_REPRICED}"
 
+SCENARIO_QUOTES = f"""
+SELECT sku_id AS product_id, category_id, name, round(price, 4) AS price, date::VARCHAR AS change_date, sales
+FROM {_REPRICED}
+"""
+
 SCENARIO_YOY = f"SELECT * FROM {sql.levels_of(sql.pairs_of(_REPRICED), 'q1 > 0')} WHERE index_value IS NOT NULL"

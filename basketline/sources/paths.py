@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly below ``path``; none if it doesn't exist."""
+    file_system, location = resolve(spark, path)
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    return [child.getPath().getName() for child in children]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     _, location = resolve(spark, path)

@@ -13,6 +13,9 @@ from basketline.functions.dates import year_month
 from basketline.schemas import INT, struct
 from basketline.sources import paths
 
+# These rows compress to a few bytes, so a row group of the default size would be too much for one task.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": 250_000}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the schema's columns. Casting to a decimal rounds half up."""
@@ -66,7 +69,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self.schema).orderBy(*self.order).write.option("compression", "zstd")
+        return conform(rows, self.schema).orderBy(*self.order).write.options(**PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,6 +86,11 @@ class PartitionedTable(Table):
             rows = rows.where(F.col(name).isin(*partitions))
         return rows.drop(name)
 
+    def partitions(self) -> set[int]:
+        """The months or buckets that have a folder."""
+        folders = (child.partition("=") for child in paths.child_names(self.spark, self.path))
+        return {int(value) for name, _, value in folders if name == self.partitioning.name}
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The months or buckets in which ``rows`` belong."""
         return {value for (value,) in rows.select(self.partitioning.value).distinct().collect()}
@@ -99,12 +107,11 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Like ``overwrite_partitions``, but those ``partitions`` that get no rows end up empty."""
-        emptied = set(partitions) - self.partitions_of(rows)
+        emptied = self.partitions().intersection(partitions) - self.partitions_of(rows)
         self.overwrite_partitions(rows)
         for value in emptied:
             folder = f"{self.path}/{self.partitioning.name}={value}"
-            if paths.exists(self.spark, folder):
-                no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+            no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         name = self.partitioning.name
@@ -115,5 +122,5 @@ class PartitionedTable(Table):
             .hint("rebalance", name)
             .sortWithinPartitions(name, *self.order)
             .write.partitionBy(name)
-            .option("compression", "zstd")
+            .options(**PARQUET_OPTIONS)
         )

@@ -53,8 +53,10 @@ class LiveIndex(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         quoted = self._facts.absorb(valid_quotes(batch), batch_no)
-        revised = F.broadcast(checkpoint(year_ago_sides(quoted).select("date")))  # two rows per calendar day
-        months = self._levels.partitions_of(revised)
+        days = checkpoint(year_ago_sides(quoted).select("date"))
+        stored = self._facts.months()
+        months = {month for month in self._levels.partitions_of(days) if with_base_months([month]) <= stored}
+        revised = F.broadcast(days)  # at most two rows per calendar day
         facts = self._facts.read(with_base_months(months))
         fresh = fisher_levels(match_sides(year_ago_sides(facts).join(revised, "date", "left_semi")))
         standing = self._levels.read(months).join(revised, "date", "left_anti")
@@ -80,7 +82,7 @@ class CorrectionsInForce(StreamingJob):
         self._in_force = PartitionedTable(spark, f"{folder}/in_force", schema, FACT_ORDER, by_month())
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        usable = batch.where(is_usable()).select(*schemas.CORRECTION.names)
+        usable = batch.where(is_usable()).select(*schemas.CORRECTION.names).distinct()
         months = self._in_force.partitions_of(self._history.absorb(usable, batch_no))
         winners = corrections_in_force(self._history.read(months), F.count("*").alias("correction_count"))
         self._in_force.overwrite_partitions(winners)

@@ -70,11 +70,12 @@ class QuoteSessions(StreamingJob):
 
 
 def _latest_days(days: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, "last_date").alias(name) for name in ("last_date", *PRICE_SUMMARY)]
     return (
         days.groupBy("product_id", "last_date")
         .agg(*combined_price_summary())
         .groupBy("product_id")
-        .agg(F.max("last_date").alias("last_date"), *[F.max_by(name, "last_date").alias(name) for name in PRICE_SUMMARY])
+        .agg(*latest)
     )
 
 
@@ -87,6 +88,10 @@ def _join_stretches(stretches: DataFrame, gap_days: int) -> DataFrame:
         stretches.withColumn("starts", F.col("first_landed") > heard_until + gap)
         .withColumn("session", F.count_if("starts").over(in_order))
         .groupBy("product_id", "session")
-        .agg(F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"), *sums("quote_count"))
+        .agg(
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
+            *sums("quote_count"),
+        )
         .drop("session")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketline.sources import landing
 from basketline.sources.scratch import ScratchFolder
+from basketline.sources.tables import PARQUET_OPTIONS
 from basketline.streaming.job import StreamingJob
 
 DELIVERIES = 3
@@ -38,7 +39,7 @@ def replay(job: StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     spark = deliveries[0].sparkSession
     inbox = ScratchFolder(spark).path
     for delivery in deliveries:
-        delivery.write.parquet(inbox, mode="append")
+        delivery.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
         job.start(spark.readStream.schema(delivery.schema).parquet(inbox)).awaitTermination()
     return job.read()
 

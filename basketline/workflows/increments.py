@@ -51,16 +51,23 @@ class RunningTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         return self._table.read(partitions).drop("batch_no")
 
+    def partitions(self) -> set[int]:
+        return self._table.partitions()
+
     def absorb(self, summaries: DataFrame, batch_no: int) -> DataFrame:
-        """Fold a batch into the partitions it touches and return it, computed. Numbers must rise."""
+        """Fold a batch, itself already combined, into the partitions it touches. Numbers must rise.
+
+        Returns the batch as computed, for steps that depend on what it held.
+        """
         table = self._table
         summaries = checkpoint(summaries)
         touched = table.partitions_of(summaries)
         pending = touched - table.partitions_of(table.read(touched).where(F.col("batch_no") >= batch_no))
         if pending:
-            fresh = summaries.where(table.partitioning.value.isin(*pending))
-            combined = self._combine(self.read(pending).unionByName(fresh))
-            table.overwrite_partitions(combined.withColumn("batch_no", F.lit(batch_no)))
+            stored = pending & table.partitions()
+            late, new = (summaries.where(table.partitioning.value.isin(*part)) for part in (stored, pending - stored))
+            merged = self._combine(self.read(stored).unionByName(late))
+            table.overwrite_partitions(merged.unionByName(new).withColumn("batch_no", F.lit(batch_no)))
         return summaries
 
 
@@ -83,6 +90,9 @@ class RunningFacts:
         summaries = cleaning.summarise_quotes(valid, F.max(landed.cast("date")).alias("last_landed"))
         return self._table.absorb(summaries, batch_no).select("date").distinct()
 
+    def months(self) -> set[int]:
+        return self._table.partitions()
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The facts, each with its ``quote_count`` and, if quotes carry one, the day they ``last_landed``."""
         return cleaning.finish_facts(self._table.read(months), "quote_count", "last_landed")

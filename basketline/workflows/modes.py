@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -65,15 +65,15 @@ def run(
     removed = _discard_old_state(warehouse) if resets else 0
     if lands_feed:
         csv_files.write_monthly_quotes(feed, warehouse.monthly_quotes, keep_other_months=not resets)
-    landed = landing.list_files(warehouse.spark, warehouse.landing).count()
-    log.info("%d files have landed in %s", landed, warehouse.landing)
+    landed = stages.count_landed(warehouse)
+    log.info("%d files have landed in %s", landed.total, warehouse.landing)
     if mode == "deploy":
-        return RunReport(landed)
-    if mode == "import" and not landed:
+        return RunReport(landed.total)
+    if mode == "import" and not landed.total:
         log.warning("there is nothing to import; the tables stay as they are")
-        return RunReport(landed)
+        return RunReport(landed.total)
 
-    stages.load(warehouse, outside_feeds=not resets)
+    stages.load(warehouse, replace(landed, delivered=0) if resets else landed)
     jumps = stages.index(
         warehouse,
         warehouse.facts.read(),
@@ -83,7 +83,7 @@ def run(
     )
     stages.report(warehouse, settings.chart_freq, calculator=settings.calculator)
     log.info("the chart and the export are in %s", warehouse.output)
-    return RunReport(landed, removed, published=True, jumps=jumps)
+    return RunReport(landed.total, removed, published=True, jumps=jumps)
 
 
 def _discard_old_state(warehouse: Warehouse) -> int:

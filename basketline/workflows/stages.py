@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,13 +28,32 @@ CALCULATORS = {
 }
 
 
-def load(warehouse: Warehouse, *, append: bool = False, outside_feeds: bool = True) -> None:
+@dataclass(frozen=True)
+class LandedFiles:
+    """How many files these jobs have landed by month themselves, and how many others have delivered."""
+
+    monthly: int
+    delivered: int
+
+    @property
+    def total(self) -> int:
+        return self.monthly + self.delivered
+
+
+def count_landed(warehouse: Warehouse) -> LandedFiles:
+    is_monthly = F.col("file_key").startswith(f"{MONTHLY_QUOTES}/")
+    files = landing.list_files(warehouse.spark, warehouse.landing)
+    return LandedFiles(*files.agg(F.count_if(is_monthly), F.count_if(~is_monthly)).first())
+
+
+def load(warehouse: Warehouse, files: LandedFiles | None = None, *, append: bool = False) -> None:
     """Clean the landed files into the fact table, and rebuild the product dimension from that table.
 
-    Rejected lines of outside feeds go to the quarantine table. With ``append``, stored facts stay
-    and the new ones are added beside them, even under the same key.
+    Only the kinds of file that ``files`` counts are read; by default, all. Rejected lines of delivered
+    files go to the quarantine table. With ``append``, stored facts stay and the new ones are added
+    beside them, even under the same key.
     """
-    facts = cleaning.daily_facts(_landed_quotes(warehouse, outside_feeds))
+    facts = cleaning.daily_facts(_landed_quotes(warehouse, files or count_landed(warehouse)))
     if append:
         warehouse.facts.append(facts)
     else:
@@ -77,17 +97,13 @@ def report(warehouse: Warehouse, freq: str = "D", *, calculator: str = "fisher")
     csv_files.write_export(results, warehouse.export)
 
 
-def _landed_quotes(warehouse: Warehouse, outside_feeds: bool) -> DataFrame:
-    """Valid quotes from the monthly files that we landed and from the files that others delivered."""
+def _landed_quotes(warehouse: Warehouse, files: LandedFiles) -> DataFrame:
     spark = warehouse.spark
-    is_monthly = F.col("file_key").startswith(f"{MONTHLY_QUOTES}/")
-    files = landing.list_files(spark, warehouse.landing)
-    monthly, delivered = files.agg(F.count_if(is_monthly), F.count_if(~is_monthly)).first()
     quotes = no_rows(spark, VALID_QUOTE).drop("file_key")
-    if monthly:
+    if files.monthly:
         valid = cleaning.valid_quotes(csv_files.read_monthly_quotes(spark, warehouse.monthly_quotes))
         quotes = quotes.union(valid.select(*quotes.columns))
-    if delivered and outside_feeds:
+    if files.delivered:
         lines = landing.read_lines(spark, warehouse.landing).where(~F.col("uri").contains(f"/{MONTHLY_QUOTES}/"))
         checked = CheckedLines.from_files(lines, warehouse.landing)
         warehouse.quarantine.replace(checked.rejected())

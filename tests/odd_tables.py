@@ -25,7 +25,7 @@ _DAYS = [
 
 ODD_FILES = {
     "bronze/odd/a b+c%20[茶].csv": [
-        "﻿" + HEADER,
+        "\N{BYTE ORDER MARK}" + HEADER,
         "1,1101010001,plain,2.5,2024-02-29,3",
         '+1,1101010001,"a, ""b""",10.,20240229T10,"4"',
         '1,1101010001,"never closed,2.5,2024-02-29,3',
@@ -77,7 +77,8 @@ def _quotes(pick):
         delay = dt.timedelta(hours=pick((-30, 0, 2, 47.99, 48, 72, 144.01, 24 * 367, 24 * 400)))
         ids = pick((*_SKUS, None)), pick((*_CATEGORIES, None))
         sales = pick((None, -2, 0, 1, 1, 5, 5, 30))
-        rows += [(*ids, pick(names), pick(prices), text, sales, dt.datetime.fromisoformat(day) + delay)] * pick((1, 1, 3))
+        landed_at = dt.datetime.fromisoformat(day) + delay
+        rows += [(*ids, pick(names), pick(prices), text, sales, landed_at)] * pick((1, 1, 3))
     return rows
 
 
@@ -94,8 +95,14 @@ def _corrections(pick):
     kinds = ("upsert", "upsert", "delete", "delete", "UPSERT", " delete", None)
     rows = [
         (
-            pick(_DAYS), pick(_SKUS[:3]), pick(_CATEGORIES), pick((None, -1, 0, 3, 9.5)), pick((None, -1, 0, 6)),
-            number, pick(("2025-01-01 00:00", "2025-03-09 02:30")), pick(kinds),
+            pick(_DAYS),
+            pick(_SKUS[:3]),
+            pick(_CATEGORIES),
+            pick((None, -1, 0, 3, 9.5)),
+            pick((None, -1, 0, 6)),
+            number,
+            pick(("2025-01-01 00:00", "2025-03-09 02:30")),
+            pick(kinds),
         )
         for number in range(600)
     ]
@@ -107,8 +114,14 @@ def _catalog(pick):
     brands = (None, "", " ", "Émile", "ÉMILE ", "acme")
     return [
         (
-            product, pick((*_CATEGORIES, 1101010003, None)), pick((None, "", "123", "Rice 茶", " RICE 茶 ")), pick(brands),
-            pick((None, 0, 100, 250)), pick((None, NAN, 0.0, 5.0, 12.0, 99.5)), pick((None, 0, 4)), replaces.get(product),
+            product,
+            pick((*_CATEGORIES, 1101010003, None)),
+            pick((None, "", "123", "Rice 茶", " RICE 茶 ")),
+            pick(brands),
+            pick((None, 0, 100, 250)),
+            pick((None, NAN, 0.0, 5.0, 12.0, 99.5)),
+            pick((None, 0, 4)),
+            replaces.get(product),
         )
         for product in range(1, 60)
         if product != 12

@@ -1,10 +1,11 @@
 import math
+from datetime import timedelta
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketline.operators import attribution, daily_index, panel, robust_index
+from basketline.operators import attribution, daily_index, panel, promotions, robust_index
 from basketline.operators.matching import comparable_span, matched_totals
 from tests.rows import day, facts, plain
 
@@ -91,6 +92,14 @@ def test_the_nearest_base_is_at_most_a_week_early(spark):
     ]
 
 
+def test_short_dips_are_promotions_but_lasting_cuts_are_not(spark):
+    regular = [10] * 30 + [8] * 15 + [10] * 20
+    paid = [6 if 10 <= number < 13 else price for number, price in enumerate(regular)]
+    table = facts(spark, *[(day("2025-01-01") + timedelta(n), 1, 100, price, 1) for n, price in enumerate(paid)])
+    found = promotions.with_regular_price(panel.sku_panel(table))
+    assert [price for _, price in plain(found, "date", "regular_price")] == regular
+
+
 def crowded_key(spark, rows_per_side, price):
     return spark.range(2 * rows_per_side).selectExpr(
         "make_date(2026 + id % 2, 5, 1) AS date",

@@ -33,14 +33,15 @@ def test_elasticity_is_recovered_despite_sku_levels_and_a_slipped_point(spark):
     assert plain(regressions.price_elasticities(table)) == [(1, 24, 2, -2), (2, 2, 1, None)]
 
 
-def test_hedonic_prices_equal_a_dense_least_squares_fit(spark, odd_dir):
+@pytest.mark.parametrize("direct_categories", [1000, 0], ids=["solved directly", "iterated"])
+def test_hedonic_prices_equal_a_dense_least_squares_fit(spark, odd_dir, direct_categories):
     apart = {"product_id": -1, "category_id": -1, "brand": "apart", "pack_grams": 10, "start_price": 3.0}
     products = read_table(spark, odd_dir, "product_catalog").union(catalog(spark, apart))
     used = products.toPandas().dropna(subset="category_id").query("pack_grams > 0 and start_price > 0")
     brand = used.brand.fillna("").str.strip().str.lower()
     design = np.column_stack([pd.get_dummies(used.category_id), pd.get_dummies(brand), np.log(used.pack_grams)])
     expected = np.exp(design @ np.linalg.lstsq(design, np.log(used.start_price))[0])
-    fitted = dict(regressions.hedonic_fit(products).select("product_id", "fitted_price").collect())
+    fitted = dict(regressions.hedonic_fit(products, direct_categories).select("product_id", "fitted_price").collect())
     assert fitted == pytest.approx(dict(zip(used.product_id, expected)), rel=1e-8)
 
 
@@ -117,8 +118,9 @@ def test_the_forecast_beats_repeating_the_last_point(spark, data_root):
     forecasts = forecasting.backtest(published).toPandas()
     known = published.where(F.col("date") < forecasts.date.min()).groupBy(*key, "date").avg("index_value")
     last = known.groupBy(*key).agg(F.max_by("avg(index_value)", "date").cast("double").alias("repeated")).toPandas()
-    errors = forecasts.merge(last).eval("model = abs(actual_index - forecast_index)\nnaive = abs(actual_index - repeated)")
-    assert errors.model.mean() < 0.9 * errors.naive.mean()
+    scored = forecasts.merge(last)
+    errors = scored[["forecast_index", "repeated"]].sub(scored.actual_index, axis=0).abs().mean()
+    assert errors.forecast_index < 0.9 * errors.repeated
 
 
 def test_imputed_sales_beat_the_product_mean_without_seeing_held_out_sales(spark, data_root):

@@ -1,4 +1,5 @@
 import random
+import statistics
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,8 @@ def months(spark):
         for sku in range(2500)
         for month in chance.sample(range(1, 8), 2)
     ]
-    bridged = [(f"2025-0{month}-10", sku, 2, price, 4) for month, sku, price in [(1, 1, 10), (5, 1, 20), (5, 2, 8), (3, 2, 2)]]
+    bridge = [(1, 1, 10), (5, 1, 20), (5, 2, 8), (3, 2, 2)]
+    bridged = [(f"2025-0{month}-10", sku, 2, price, 4) for month, sku, price in bridge]
     cut_off = [("2025-02-10", 3, 2, 5, 1), ("2025-04-10", 3, 2, 7, 1)]
     return monthly_index.unit_values(facts(spark, *sparse, *bridged, *cut_off, ("2025-06-01", 1, 3, 9, 9)))
 
@@ -66,3 +68,21 @@ def test_geks_returns_to_100_after_a_promotion_while_a_chain_drifts(spark):
     months = monthly_index.unit_values(facts(spark, *rows, *[(row[0], 2, 1, 10, 10) for row in rows]))
     assert levels(multilateral.geks(months))[-1] == pytest.approx(100)
     assert levels(monthly_index.chained_fisher(months))[-1] < 90
+
+
+def test_rolling_geks_splices_each_window_on_to_the_published_levels(months):
+    price, sales = (wide(months, value).to_numpy() for value in ("price", "sales"))
+
+    def fisher(a, b):
+        both = ~np.isnan(price[:, a] + price[:, b])
+        p0, q0, p1, q1 = price[both, a], sales[both, a], price[both, b], sales[both, b]
+        return np.sqrt(p1 @ q0 / (p0 @ q0) * (p1 @ q1) / (p0 @ q1))
+
+    published = [100.0]
+    for now in range(1, price.shape[1]):
+        window = range(max(0, now - 2), now + 1)
+        paths = [published[link] * fisher(link, via) * fisher(via, now) for link in window[:-1] for via in window]
+        published.append(statistics.geometric_mean(paths))
+    rolling = multilateral.rolling_geks(months, window=3)
+    assert levels(rolling) == pytest.approx(published, rel=1e-9)
+    assert plain(rolling.where("category_id = 2")) == [(2, "2025-01-01", 0, 100)]

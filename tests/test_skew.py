@@ -20,7 +20,8 @@ def skewed(spark):
 def test_a_lookup_join_equals_a_plain_join(spark, configure, how, broadcast_bytes):
     configure({joins.BROADCAST_BYTES: broadcast_bytes, joins.ROWS_PER_SALT: 20})
     lookup = spark.range(60).selectExpr("id % 30 AS key", "string(id) AS label")
-    assert plain(joins.lookup_join(skewed(spark), lookup, ["key"], how)) == plain(skewed(spark).join(lookup, "key", how))
+    rows = skewed(spark)
+    assert plain(joins.lookup_join(rows, lookup, ["key"], how)) == plain(rows.join(lookup, "key", how))
 
 
 def test_a_large_lookup_is_not_broadcast_and_copies_are_spread(spark, configure):
@@ -40,6 +41,6 @@ def test_running_totals_carry_on_across_blocks(spark):
 
 def test_medians_are_exact(spark):
     samples = [[5], [1, 9], [1, 1, 9], [1, 1, 9, 9], [2, 2.00001, 2.00002, 700], [3] * 6 + [1e-9, 1e13]]
-    counted = [(group, value, count) for group, sample in enumerate(samples) for value, count in Counter(sample).items()]
+    counted = [(group, *tally) for group, sample in enumerate(samples) for tally in Counter(sample).items()]
     medians = ranking.exact_medians(frame(spark, struct(g=LONG, value=DOUBLE, n=LONG), counted), ["g"], "value", "n")
     assert dict(medians.collect()) == dict(enumerate(map(statistics.median, samples)))

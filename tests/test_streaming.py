@@ -87,7 +87,7 @@ def test_an_alert_is_withdrawn_when_a_late_point_fills_the_gap(spark, folder, de
 def test_an_older_quote_never_displaces_the_latest_price(spark, folder, deliver):
     job = LatestPrices(spark, folder)
     deliver(job, feed(spark, (2, "2025-01-02", "2025-01-02")))
-    late = feed(spark, (99, "2025-01-01", "2025-02-01"), (8, "2025-01-02", "2025-02-01"), (0, "2025-01-03", "2025-02-01"))
+    late = feed(spark, *[(price, f"2025-01-0{day}", "2025-02-01") for day, price in enumerate([99, 8, 0], 1)])
     assert plain(deliver(job, late, crash=True)) == [(1, "2025-01-02", 4, 2)]
 
 

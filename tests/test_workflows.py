@@ -49,7 +49,8 @@ def test_import_publishes_despite_a_jump_and_can_be_repeated(warehouse, caplog):
     deliver(warehouse, "b.csv", "2,7,untracked,3,2024-05-01,1", "2,7,untracked,9,2025-05-01,1")
     with caplog.at_level(logging.WARNING, "basketline"):
         report = modes.run(warehouse, "import")
-    assert (report.landed_files, report.published, [jump.date for jump in report.jumps]) == (2, True, [day("2025-05-02")])
+    assert (report.landed_files, report.published) == (2, True)
+    assert [jump.date for jump in report.jumps] == [day("2025-05-02")]
     assert "+1080.0 points on 2025-05-02" in caplog.text
     assert plain(warehouse.chart.read().where("series = 'Overall'"), "yoy_pct") == [(20,), (1100,)]
     assert plain(warehouse.quarantine.read()) == [("bronze/shop/a.csv", 6, "fields", "1,2")]
@@ -120,7 +121,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_the_command_line_runs_full_mode_by_default(spark, warehouse, tmp_path):
-    quotes(spark, *[(1, 7, "", year - 2020, f"{year}-05-07", 0) for year in (2024, 2025)]).write.parquet(f"{tmp_path}/in")
+    feed = quotes(spark, *[(1, 7, "", year - 2020, f"{year}-05-07", 0) for year in (2024, 2025)])
+    feed.write.parquet(f"{tmp_path}/in")
     options = ["--categories", "--calculator", "jevons", "--chart-freq", "M"]
     cli.main(["--root", warehouse.root, "--feed", f"{tmp_path}/in", *options])
     assert plain(warehouse.chart.read()) == [("Cat 7", "2025-05-01", 25), ("Overall", "2025-05-01", 25)]
