@@ -17,6 +17,10 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def is_digit(character: Column) -> Column:
+    return character.between("0", "9")
+
+
 def evaluate_once(value: Column) -> Column:
     """``value`` as a one-row generator, so that a filter on it doesn't compute it a second time."""
     return F.explode(F.array(value))

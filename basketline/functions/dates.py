@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketline.functions.columns import ColumnOrName, as_column
+from basketline.functions.columns import ColumnOrName, as_column, is_digit
 
 FREQUENCIES = ("D", "W", "M")
 
@@ -21,13 +21,12 @@ def quote_date(text: ColumnOrName) -> Column:
     A time or zone after the date is ignored: the shop's own calendar day is the one that counts.
     """
     text = as_column(text)
-    dashed = text.substr(1, 10)
-    compact = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return (
-        F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), dashed)
-        .when(text.rlike(r"^(?!0000)\d{8}"), compact)
-        .try_cast("date")
-    )
+    # The cast checks digits and calendar; these tests only pin the widths, at less cost than a pattern.
+    dashed = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-") & is_digit(text.substr(10, 1))
+    compact = is_digit(text.substr(8, 1))
+    with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    iso = F.when(dashed, text.substr(1, 10)).when(compact, with_dashes)
+    return F.when(text.substr(1, 4).between("0001", "9999"), iso.try_cast("date"))
 
 
 def year_later(date: ColumnOrName) -> Column:

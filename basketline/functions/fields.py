@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketline.functions.columns import is_digit
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
 
@@ -16,17 +18,28 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(closed, fields)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without enclosing quotes, or null if it is empty."""
-    inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def read_text(field: Column) -> Column:
+    """A field without its quoting, or null if it is empty."""
+    inside, after = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(field: Column) -> Column:
     """Optionally signed digits within 64 bits; null for anything else, such as " 7" or "2.5"."""
-    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+    return _matching(field, r"[+-]?\d++").try_cast("bigint")
 
 
-def read_number(text: Column) -> Column:
+def read_number(field: Column) -> Column:
     """A decimal number, with or without exponent; null for anything else, such as "NaN" or "5d"."""
-    return F.when(text.rlike(r"^[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\z"), text.try_cast("double"))
+    return _matching(field, r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?").try_cast("double")
+
+
+def _matching(field: Column, pattern: str) -> Column:
+    """The field's unquoted text if it can match ``pattern``, else null.
+
+    A cast wrongly accepts padding, words, type suffixes and a "0x" prefix. A field that starts with
+    1 to 9 and ends in a digit has none of these, so most fields are spared the slower pattern.
+    """
+    plain = field.between("1", ":") & is_digit(field.substr(-1, 1))
+    return F.when(plain, field).when(field.rlike(rf'^("?){pattern}\1\z'), F.btrim(field, F.lit('"')))

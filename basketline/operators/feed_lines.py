@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import quote_date
-from basketline.functions.fields import read_integer, read_number, split_fields, unquote
+from basketline.functions.fields import read_integer, read_number, read_text, split_fields
 from basketline.operators.cleaning import quote_fault
 from basketline.operators.joins import lookup_join
-from basketline.schemas import DOUBLE, LONG, QUOTE, REJECTED_LINE, VALID_QUOTE
+from basketline.schemas import DOUBLE, LONG, QUOTE, REJECTED_LINE, TEXT, VALID_QUOTE
 from basketline.sources import landing
 from basketline.sources.scratch import checkpoint, stage
 
 QUOTE_FIELDS = [name for name in QUOTE.names if name != "name"]
 
-_NUMBER_READERS = {LONG: read_integer, DOUBLE: read_number}
+_READERS = {LONG: read_integer, DOUBLE: read_number, TEXT: read_text}
 
 
 class CheckedLines:
@@ -33,7 +33,7 @@ class CheckedLines:
     def from_archive(cls, archive: DataFrame) -> CheckedLines:
         """Check a table of (file_key, line_no, line_text)."""
         headers = archive.where(F.col("line_no") == 1).select("file_key", F.col("line_text").alias("header"))
-        return cls(_check(archive, headers, "file_key"))
+        return cls(check_lines(archive, headers, "file_key"))
 
     @classmethod
     def from_files(cls, lines: DataFrame, folder: str) -> CheckedLines:
@@ -45,7 +45,7 @@ class CheckedLines:
             .agg(F.min_by("line_text", "position").alias("header"))
             .withColumn("file_key", landing.file_key(lines.sparkSession, folder, F.col("uri")))
         )
-        return cls(_check(lines, checkpoint(headers), "uri"))
+        return cls(check_lines(lines, checkpoint(headers), "uri"))
 
     def records(self) -> DataFrame:
         """Typed, unfiltered quotes: every line below a header that has as many fields as it."""
@@ -70,31 +70,32 @@ class CheckedLines:
         )
 
 
-def _check(lines: DataFrame, headers: DataFrame, file_column: str) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame, file_column: str) -> DataFrame:
     """Add the typed fields, ``date``, ``well_formed`` and ``reason``; only rejects keep their text."""
-    names = F.transform(split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", "")), unquote)
-    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in QUOTE_FIELDS}
-    layouts = (
-        headers.withColumn("names", names)
-        .withColumns({"width": F.array_size("names"), **places})
-        .drop("header", "names")
-    )
-    complete_header = F.coalesce(F.least(*places) >= 0, F.lit(False))
-    numbers = {
-        field.name: _NUMBER_READERS[field.dataType](F.col(field.name))
-        for field in QUOTE
-        if field.dataType in _NUMBER_READERS
-    }
-    reason = F.when(~complete_header, "header").when(~F.col("well_formed"), "fields").otherwise(quote_fault())
+    typed = {name: _READERS[QUOTE[name].dataType](F.col(name)) for name in QUOTE_FIELDS}
+    reason = F.when(~F.col("complete"), "header").when(~F.col("well_formed"), "fields").otherwise(quote_fault())
     return (
-        lookup_join(lines, layouts, [file_column])
+        lookup_join(lines, _layouts(headers), [file_column])
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("well_formed", F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)))
-        .withColumns({name: unquote(F.get("fields", F.col(f"{name}_at"))) for name in QUOTE_FIELDS})
-        .withColumns({**numbers, "date": quote_date("change_date")})
+        .withColumn("well_formed", F.array_size("fields").eqNullSafe(F.col("width")))
+        .withColumns({name: F.get("fields", F.col(name)) for name in QUOTE_FIELDS})
+        .withColumns(typed)
+        .withColumn("date", quote_date("change_date"))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .drop("fields", "width", *places)
+        .drop("fields", "width", "complete")
+    )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Each header's ``width``, the place of each quote field in it, and whether it is ``complete``."""
+    names = F.transform(split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", "")), read_text)
+    return (
+        headers.withColumn("names", names)
+        .withColumns({name: F.array_position("names", name).cast("int") - 1 for name in QUOTE_FIELDS})
+        .withColumns({"width": F.array_size("names"), "complete": F.least(*QUOTE_FIELDS) >= 0})
+        .fillna({"width": 0, "complete": False})
+        .drop("header", "names")
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import pytest
@@ -6,7 +7,7 @@ from basketline.functions.dates import quote_date
 from basketline.functions.prices import geometric_mean
 from basketline.operators import cleaning, products
 from basketline.schemas import DOUBLE, TEXT, struct
-from tests.rows import facts, frame, plain, quotes
+from tests.rows import day, facts, frame, plain, quotes
 
 NAN = float("nan")
 
@@ -27,6 +28,21 @@ def test_a_quote_is_dated_by_the_start_of_its_text(spark):
     assert dates == dict.fromkeys(leap_days, "2024-02-29") | dict.fromkeys(undated)
 
 
+def test_no_near_miss_passes_for_a_date(spark):
+    def strict(text):
+        found = re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}", text)
+        try:
+            return day(found[0]) if found else None
+        except ValueError:
+            return None
+
+    texts = {"2024-11-12", "20241112", "0000-11-12"}
+    for _ in range(2):
+        texts |= {text[:at] + char + text[at + 1 :] for text in texts for at in range(11) for char in ["", *"1-+ T"]}
+    table = frame(spark, struct(text=TEXT), [(text,) for text in texts])
+    assert dict(table.withColumn("date", quote_date("text")).collect()) == {text: strict(text) for text in texts}
+
+
 def test_invalid_quotes_are_dropped_with_their_sales(spark):
     feed = quotes(
         spark,

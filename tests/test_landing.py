@@ -1,10 +1,16 @@
 """Reading landed files. The corrupted lines are made up for the tests."""
 
+import csv
 import gzip
+import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketline.operators.feed_lines import CheckedLines
+from basketline.functions.fields import read_integer, read_number, read_text, split_fields
+from basketline.operators.feed_lines import CheckedLines, check_lines
+from basketline.schemas import TEXT, struct
 from basketline.sources import csv_files, landing
 from tests.odd_tables import HEADER, ODD_FILES
 from tests.rows import archived, frame, plain, quotes
@@ -71,3 +77,29 @@ def test_landing_again_replaces_only_the_months_in_the_feed(spark, tmp_path):
         (202502, 3),
         (None, None),
     ]
+
+
+def test_numbers_are_read_exactly_as_their_patterns_say(spark):
+    texts = ["".join(chars) for size in range(5) for chars in product("01+-.ex d", repeat=size)]
+    texts += ["0x1p3", "1\t", "1_0", "１", "1１1", "NaN", "-Infinity", str(2**63 - 1), str(2**63), str(-(2**63))]
+    fields = frame(spark, struct(text=TEXT, field=TEXT), [(t, f) for t in texts for f in (t, f'"{t}"')])
+    for text, integer, number in fields.select("text", read_integer(fields.field), read_number(fields.field)).collect():
+        is_integer = re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63
+        is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?", text)
+        assert (integer, number) == (int(text) if is_integer else None, float(text) if is_number else None), text
+
+
+def test_lines_split_as_the_csv_module_splits_them(spark):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a,"', repeat=size)]
+    table = frame(spark, struct(line=TEXT), [(line,) for line in lines])
+    for line, fields in table.select("line", F.transform(split_fields(table.line), read_text)).collect():
+        record, *rest = csv.reader([line, "next"])
+        assert fields == ([field or None for field in record] if rest else None), line
+
+
+def test_the_line_check_stays_small_enough_for_the_jvm_to_compile(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.adaptive.enabled": False})
+    (tmp_path / "a.csv").write_text(HEADER)
+    lines = landing.read_lines(spark, str(tmp_path))
+    check_lines(lines, lines.select("uri", lines.line_text.alias("header")), "uri").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7500
