@@ -21,7 +21,7 @@ from basketline.operators import cleaning
 from basketline.operators.daily_index import level_sums
 from basketline.operators.joins import spread
 from basketline.operators.matching import comparable_span, matched_totals
-from basketline.operators.ranking import covers, running_totals
+from basketline.operators.ranking import values_at
 from basketline.schemas import ITEM_KEY, LEVEL_KEY
 from basketline.sources.scratch import checkpoint, stage
 
@@ -110,13 +110,10 @@ def _draw(
     # Blocks narrow towards the places where the last winners are expected, so those sorted are tiny.
     distances = [F.col("ticket") - rate * _TICKETS for rate in map(float, rates)]
     block = sum(F.signum(distance) * F.floor(F.log1p(F.abs(distance)) * 4) for distance in distances)
-    wanted = F.array_max(F.array(*[covers("quotes", count) for count in counts.values()]))
-    tickets = holders.select("ym", "ticket", F.lit(1).alias("quotes"))
-    last_winners = checkpoint(
-        running_totals(tickets, ["ym"], ["ticket"], ["quotes"], block.cast("long"), wanted)
-        .groupBy("ym")
-        .agg(*[F.max(F.when(F.col("quotes_before") < n, F.col("ticket"))).alias(flag) for flag, n in counts.items()])
-    )
+    tickets = holders.withColumn("quotes", F.lit(1))
+    boundary = values_at(tickets, ["ym"], "ticket", ["quotes"], list(counts.values()), block.cast("long"))
+    last = [F.max(F.when(F.col("quotes_before") < n, F.col("ticket"))).alias(flag) for flag, n in counts.items()]
+    last_winners = checkpoint(boundary.groupBy("ym").agg(*last))
     return (
         holders.join(F.broadcast(last_winners), "ym")  # one row per calendar month
         .withColumns({flag: F.coalesce(F.col("ticket") <= F.col(flag), F.lit(False)) for flag in counts})

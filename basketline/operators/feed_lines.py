@@ -16,7 +16,7 @@ from basketline.operators.cleaning import quote_fault
 from basketline.operators.joins import lookup_join
 from basketline.schemas import DOUBLE, LONG, QUOTE, REJECTED_LINE, TEXT, VALID_QUOTE
 from basketline.sources import landing
-from basketline.sources.scratch import checkpoint, stage
+from basketline.sources.scratch import ScratchFolder, checkpoint
 
 QUOTE_FIELDS = [name for name in QUOTE.names if name != "name"]
 
@@ -24,10 +24,20 @@ _READERS = {LONG: read_integer, DOUBLE: read_number, TEXT: read_text}
 
 
 class CheckedLines:
-    """Lines that have been typed and judged once, ready to be routed to several tables."""
+    """Lines that have been typed and judged once, ready to be routed to several tables.
+
+    They are kept in scratch space, which is freed at the end if they are used in a ``with`` block.
+    """
 
     def __init__(self, lines: DataFrame):
-        self._lines = stage(lines)
+        self._scratch = ScratchFolder(lines.sparkSession)
+        self._lines = self._scratch.keep(lines, "lines")
+
+    def __enter__(self) -> CheckedLines:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._scratch.clear("lines")
 
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CheckedLines:

@@ -14,7 +14,8 @@ ROWS_PER_SALT = "spark.basketline.rowsPerSalt"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_SALT: 2_000_000}
 _HOT_KEYS = 10_000
-_MOST_SALTS = 10_000
+_MOST_SALTS = 100_000
+_SAMPLED_PER_SALT = 100
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,11 +47,17 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each frequent key over as many salts as its rows need; other keys aren't replicated."""
+    """Spread each frequent key over as many salts as its rows need; other keys aren't replicated.
+
+    A sample estimates the frequencies. It decides only where rows meet, never which rows do.
+    """
     key = F.xxhash64(*on)
-    needed = F.least(F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT)), F.lit(_MOST_SALTS))
+    rows_per_salt = _setting(rows, ROWS_PER_SALT)
+    sampled_per_salt = min(rows_per_salt, _SAMPLED_PER_SALT)
+    needed = F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MOST_SALTS))
     hot = checkpoint(
-        rows.groupBy(key.alias("_key"))
+        rows.sample(sampled_per_salt / rows_per_salt, seed=0)
+        .groupBy(key.alias("_key"))
         .agg(needed.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))

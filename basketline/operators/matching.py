@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import DateSpan, days_a_month_later, year_earlier, year_later
-from basketline.operators.joins import lookup_join
+from basketline.operators.joins import lookup_join, spread
 from basketline.schemas import FACT_KEY, ITEM_KEY
 from basketline.sources.scratch import checkpoint
 
@@ -181,7 +181,8 @@ def _join_levels(levels: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("price"), F.col("tiles")).alias("tile"),
         *[F.col(name).alias(f"{name}1") for name in ("price", "rows")],
     )
-    return current.join(base.hint("merge"), [*FACT_KEY, "tile"]).drop("tile")
+    key = [*FACT_KEY, "tile"]
+    return spread(current, *key).join(spread(base, *key).hint("merge"), key).drop("tile")
 
 
 def _as_period(suffix: int) -> list[Column]:

@@ -1,8 +1,17 @@
-"""Exact running totals and medians within groups that are too large for one task."""
+"""Exact running totals and quantiles within groups that are too large for one task.
+
+A group is cut into a bounded number of consecutive blocks. The blocks' sums, which every task can
+add up for its own rows, tell how much weight lies before each block. After that each block is sorted
+on its own, and for a quantile only the block that holds it is sorted at all.
+
+The input is read twice, and group columns must not be null.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,61 +21,67 @@ from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint
 
 
+def log_block(value: ColumnOrName, width: float = 0.001) -> Column:
+    """Blocks for positive values, each spanning the same ratio: 0.1% by default."""
+    return F.floor(F.log(value) / width)
+
+
 def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    weights: Sequence[str],
-    block: Column,
-    wanted: Column | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str], block: Column
 ) -> DataFrame:
     """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``.
 
-    ``block`` cuts each group into a bounded number of consecutive ranges, so it must never fall as
-    ``order`` rises. Block sums are accumulated first; after that every block is sorted on its own.
-
-    ``wanted`` keeps only rows that cover a position of interest, stated through a weight and its two
-    new columns. It is applied to whole blocks too, so the others are never sorted. ``rows`` is read
-    twice and its group columns must not be null.
+    ``block`` must never fall as ``order`` rises.
     """
     blocked = rows.withColumn("_block", block)
-    whole_group = Window.partitionBy(*group)
-    blocks_so_far = whole_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
-    rows_so_far = (
-        Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    keep = F.lit(True) if wanted is None else wanted
-    offsets = (
-        blocked.groupBy(*group, "_block")
-        .agg(*sums(*weights))
-        .withColumns({f"{w}_before": F.sum(w).over(blocks_so_far) - F.col(w) for w in weights})
-        .withColumns({f"{w}_total": F.sum(w).over(whole_group) for w in weights})
-        .where(keep)
-        .drop(*weights)
-    )
-    before = {f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(rows_so_far) - F.col(w) for w in weights}
-    placed = lookup_join(blocked, checkpoint(offsets), [*group, "_block"])
-    return placed.withColumns(before).where(keep).drop("_block")
+    offsets = checkpoint(_block_offsets(blocked, group, weights).drop(*weights))
+    return _accumulate(lookup_join(blocked, offsets, [*group, "_block"]), group, order, weights)
 
 
-def log_block(value: ColumnOrName, width: float = 0.001) -> Column:
-    """Blocks for positive values, each spanning the same ratio: 0.1% by default."""
-    return F.floor(F.log(value) / width)
+def values_at(
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    weights: Sequence[str],
+    positions: Sequence[Column],
+    block: Column | None = None,
+) -> DataFrame:
+    """The distinct values that cover one of the ``positions`` along the first weight.
+
+    Each comes with its summed weights and their ``running_totals``. A position may be stated in
+    terms of ``<weight>_total``. Without a ``block``, values must be positive.
+    """
+    wanted = reduce(or_, [covers(weights[0], position) for position in positions])
+    blocked = rows.select(*group, value, *weights, (log_block(value) if block is None else block).alias("_block"))
+    offsets = checkpoint(_block_offsets(blocked, group, weights).where(wanted).drop(*weights))
+    values = lookup_join(blocked, offsets, [*group, "_block"]).groupBy(*offsets.columns, value).agg(*sums(*weights))
+    return _accumulate(values, group, [value], weights).where(wanted)
 
 
 def covers(weight: str, position: Column) -> Column:
-    """True for rows of ``running_totals`` whose stretch of weight touches ``position``."""
+    """True for a row with running totals whose stretch of weight touches ``position``."""
     before = F.col(f"{weight}_before")
     return position.between(before, before + F.col(weight))
 
 
 def exact_medians(counted: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
-    """Each group's ``median``, from its distinct positive values and how often each occurs.
+    """Each group's ``median``, from its positive values and how often each occurs.
 
     With an even number of observations it is the mean of the middle two.
     """
-    middle = covers(count, F.col(f"{count}_total") / 2)
-    ranked = running_totals(
-        counted.select(*group, value, count), group, [value], [count], log_block(value), middle
-    )
-    return ranked.groupBy(*group).agg(F.avg(value).alias("median"))
+    middle = values_at(counted, group, value, [count], [F.col(f"{count}_total") / 2])
+    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
+
+
+def _block_offsets(blocked: DataFrame, group: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    before = {f"{weight}_before": F.sum(weight).over(so_far) - F.col(weight) for weight in weights}
+    total = {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
+    return blocked.groupBy(*group, "_block").agg(*sums(*weights)).withColumns(before | total)
+
+
+def _accumulate(placed: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = {f"{w}_before": F.col(f"{w}_before") + (F.sum(w).over(so_far) - F.col(w)) for w in weights}
+    return placed.withColumns(before).drop("_block")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
@@ -10,7 +12,7 @@ from basketline.functions.dates import DateSpan, month_start
 from basketline.functions.formulas import COMPONENTS, fisher
 from basketline.operators import matching
 from basketline.operators.daily_index import level_sums
-from basketline.operators.ranking import covers, log_block, running_totals
+from basketline.operators.ranking import covers, log_block, running_totals, values_at
 from basketline.schemas import FACT_KEY, LEVEL_KEY
 from basketline.sources.scratch import checkpoint
 
@@ -86,42 +88,43 @@ def core_inflation(facts: DataFrame, span: DateSpan | None = None, trim: float =
     ``trim`` is the share of the weight cut from each end; a relative across a cut keeps its inner part.
     """
     sides = matching.year_ago_sides(facts, span).where(~F.col("is_base") | (F.col("sales") > 0))
-    relatives = checkpoint(
+    relative, before, total = F.col("relative"), F.col("weight_before"), F.col("weight_total")
+    relatives = (
         matching.price_relatives(sides)
-        .groupBy("date", "relative")
-        .agg(*sums("pair_count"), F.sum("base_revenue").alias("weight"))
+        .withColumnRenamed("base_revenue", "weight")
+        .withColumn("moment", F.col("weight") * relative)
     )
-    ranked = running_totals(relatives, ["date"], ["relative"], ["weight"], log_block("relative"))
-    before, total = F.col("weight_before"), F.col("weight_total")
-    through = before + F.col("weight")
-    start, end = (edge.cast("double") / total.cast("double") for edge in (before, through))
-    inside = F.greatest(F.least(end, F.lit(1 - trim)) - F.greatest(start, F.lit(trim)), F.lit(0.0))
-    return ranked.groupBy("date").agg(
-        *sums("pair_count"),
-        F.min(F.when(2 * through >= total, F.col("relative"))).alias("median_index"),
-        (F.sum(inside * F.col("relative")) / F.sum(inside)).alias("trimmed_index"),
+    low, half, high = total * trim, total / 2, total * (1 - trim)
+    cuts = values_at(relatives, ["date"], "relative", ["weight", "moment", "pair_count"], [low, half, high])
+
+    def moment_up_to(position: Column) -> Column:
+        return F.min(F.when(covers("weight", position), F.col("moment_before") + (position - before) * relative))
+
+    return cuts.groupBy("date").agg(
+        F.max("pair_count_total").alias("pair_count"),
+        F.min(F.when(covers("weight", half), relative)).alias("median_index"),
+        ((moment_up_to(high) - moment_up_to(low)) / F.max(high - low)).alias("trimmed_index"),
     )
 
 
-def relative_deciles(facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
-    """The 10th, 50th and 90th percentile of unweighted relatives per category and month.
+def relative_percentiles(
+    facts: DataFrame, span: DateSpan | None = None, percentiles: Sequence[int] = (10, 50, 90)
+) -> DataFrame:
+    """Percentiles of the unweighted relatives per category and month, in columns such as ``p10``.
 
     Spark's quantile sketches take no weights, and repeated facts give one relative a very large
     one. Ranking counted relatives costs little more and is exact.
     """
     group = ["category_id", "month_start"]
-    counted = checkpoint(
-        matching.price_relatives(matching.year_ago_sides(facts, span))
-        .groupBy("category_id", month_start("date").alias("month_start"), "relative")
-        .agg(*sums("pair_count"))
-    )
     total = F.col("pair_count_total")
-    low, middle, high = (covers("pair_count", total * share) for share in (0.1, 0.5, 0.9))
-    ranked = running_totals(
-        counted, group, ["relative"], ["pair_count"], log_block("relative"), low | middle | high
-    )
-    percentiles = {"p10": low, "p50": middle, "p90": high}
-    return ranked.groupBy(*group).agg(
-        F.max(total).alias("pair_count"),
-        *[F.min(F.when(found, F.col("relative"))).alias(name) for name, found in percentiles.items()],
+    positions = {f"p{percent}": total * (percent / 100) for percent in percentiles}
+    relatives = matching.price_relatives(matching.year_ago_sides(facts, span))
+    monthly = relatives.withColumn("month_start", month_start("date"))
+    return (
+        values_at(monthly, group, "relative", ["pair_count"], list(positions.values()))
+        .groupBy(*group)
+        .agg(
+            F.max(total).alias("pair_count"),
+            *[F.min(F.when(covers("pair_count", at), F.col("relative"))).alias(name) for name, at in positions.items()],
+        )
     )

@@ -53,7 +53,7 @@ def influential_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_inflation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of product-level inflation per category and month."""
     facts = common.read_facts(spark, data_dir)
-    return robust_index.relative_deciles(facts, comparable_span(facts))
+    return robust_index.relative_percentiles(facts, comparable_span(facts))
 
 
 def bootstrap_index_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,9 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every landed line to the accepted quotes or to the quarantine. Returns the quarantine."""
     warehouse = Warehouse.temporary(spark)
     accepted = PartitionedTable(spark, f"{warehouse.root}/accepted_quotes", VALID_QUOTE, ("date",), by_month())
-    lines = CheckedLines.from_archive(common.read_archive(spark, data_dir))
-    accepted.replace(lines.accepted())
-    warehouse.quarantine.replace(lines.rejected())
+    with CheckedLines.from_archive(common.read_archive(spark, data_dir)) as lines:
+        accepted.replace(lines.accepted())
+        warehouse.quarantine.replace(lines.rejected())
     return warehouse.quarantine.read()
 
 

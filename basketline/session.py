@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Fact files take three or four bytes a row, so even a small one is worth several tasks.
+    # Facts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A long-running stream would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

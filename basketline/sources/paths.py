@@ -25,6 +25,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with scheme and host."""
+    _, location = resolve(spark, path)
+    return location.toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     _, location = resolve(spark, path)

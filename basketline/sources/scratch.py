@@ -16,11 +16,14 @@ from basketline.sources import paths
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if not (current and current.startswith(f"{paths.qualified(spark, named)}/")):
+            context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="basketline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketline-"))
     return context.getCheckpointDir()
 
 
@@ -37,6 +40,11 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
+    def keep(self, rows: DataFrame, child: str) -> DataFrame:
+        """Write ``rows`` to a new subfolder and read them back."""
+        rows.write.parquet(f"{self._path}/{child}")
+        return self._spark.read.schema(rows.schema).parquet(f"{self._path}/{child}")
+
     def clear(self, child: str) -> None:
         """Remove one direct subfolder."""
         if not child.isidentifier():
@@ -53,7 +61,4 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large rows of which later steps read only a part."""
-    spark = rows.sparkSession
-    path = f"{ScratchFolder(spark).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).keep(rows, "rows")

@@ -30,9 +30,9 @@ class LandedFileFacts(StreamingJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.REJECTED_LINE)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        lines = CheckedLines.from_files(batch, self._landing)
-        self.quarantine.append(lines.rejected(), batch_no)
-        self._facts.absorb(lines.accepted(), batch_no)
+        with CheckedLines.from_files(batch, self._landing) as lines:
+            self.quarantine.append(lines.rejected(), batch_no)
+            self._facts.absorb(lines.accepted(), batch_no)
 
     def read(self) -> DataFrame:
         return self._facts.read().select(*schemas.FACT.names)

@@ -82,7 +82,8 @@ class QuoteChecks(StreamingJob):
 class JumpAlerts(StreamingJob):
     """Keeps the list of jumps in published series, withdrawing those that later rows disprove.
 
-    A late row can move a point or fall into a gap, so the alerts of each series in a batch are redone.
+    A late row can move a point or fall into a gap. So each series in a batch has its alerts redone
+    from the batch's earliest date on, for which only one older point is needed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: float = JUMP_LIMIT, buckets: int = 8):
@@ -97,14 +98,19 @@ class JumpAlerts(StreamingJob):
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         published = batch.withColumns({"total": F.col("yoy_pct"), "publications": F.lit(1)})
-        changed = checkpoint(self._points.absorb(_sum_points(published), batch_no).select(*SERIES_KEY).distinct())
-        points = lookup_join(self._points.read(), changed, SERIES_KEY, "left_semi").withColumn(
-            "point", F.round(F.col("total") / F.col("publications"), 8)
+        arrived = self._points.absorb(_sum_points(published), batch_no)
+        changed = checkpoint(arrived.groupBy(*SERIES_KEY).agg(F.min("date").alias("since")))
+        affected = F.coalesce(F.col("date") >= F.col("since"), F.lit(False))
+        point = F.round(F.col("total") / F.col("publications"), 8)
+        points = (
+            lookup_join(self._points.read(), changed, SERIES_KEY)
+            .groupBy(*SERIES_KEY, F.when(affected, F.col("date")))
+            .agg(F.max("date").alias("date"), F.max_by(point, "date").alias("point"))
         )
+        redone = with_steps(points, "point").where(is_jump(F.col("step"), self._limit))
         buckets = self._alerts.partitions_of(changed)
-        standing = lookup_join(self._alerts.read(buckets), changed, SERIES_KEY, "left_anti")
-        redone = with_steps(points, "point").where(is_jump(F.col("step"), self._limit)).select(*standing.columns)
-        self._alerts.replace_partitions(buckets, checkpoint(standing.union(redone)))
+        standing = lookup_join(self._alerts.read(buckets), changed, SERIES_KEY, "left").where(~affected).drop("since")
+        self._alerts.replace_partitions(buckets, checkpoint(standing.union(redone.select(*standing.columns))))
 
     def read(self) -> DataFrame:
         return self._alerts.read()

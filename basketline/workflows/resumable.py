@@ -61,11 +61,10 @@ class ResumableLoad:
     def write(self, step: Step) -> None:
         uris = [uri for file in step.files.collect() for uri in file.uris]
         lines = landing.read_lines(self._spark, self._landing).where(F.col("uri").isin(uris))
-        per_file = cleaning.summarise_quotes(
-            CheckedLines.from_files(lines, self._landing).accepted(), within=["file_key"]
-        )
-        totals = cleaning.combine_summaries(per_file, F.count("*").alias("file_count"))
-        self._totals.replace_partitions([step.number], totals.withColumn("step_no", F.lit(step.number)))
+        with CheckedLines.from_files(lines, self._landing) as checked:
+            per_file = cleaning.summarise_quotes(checked.accepted(), within=["file_key"])
+            totals = cleaning.combine_summaries(per_file, F.count("*").alias("file_count"))
+            self._totals.replace_partitions([step.number], totals.withColumn("step_no", F.lit(step.number)))
 
     def commit(self, step: Step) -> None:
         self.ledger.overwrite_partitions(step.files.withColumn("step_no", F.lit(step.number)))

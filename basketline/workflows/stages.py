@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -53,11 +55,9 @@ def load(warehouse: Warehouse, files: LandedFiles | None = None, *, append: bool
     files go to the quarantine table. With ``append``, stored facts stay and the new ones are added
     beside them, even under the same key.
     """
-    facts = cleaning.daily_facts(_landed_quotes(warehouse, files or count_landed(warehouse)))
-    if append:
-        warehouse.facts.append(facts)
-    else:
-        warehouse.facts.replace(facts)
+    write = warehouse.facts.append if append else warehouse.facts.replace
+    with _landed_quotes(warehouse, files or count_landed(warehouse)) as quotes:
+        write(cleaning.daily_facts(quotes))
     warehouse.products.replace(derive_products(warehouse.facts.read()))
 
 
@@ -97,15 +97,17 @@ def report(warehouse: Warehouse, freq: str = "D", *, calculator: str = "fisher")
     csv_files.write_export(results, warehouse.export)
 
 
-def _landed_quotes(warehouse: Warehouse, files: LandedFiles) -> DataFrame:
+@contextmanager
+def _landed_quotes(warehouse: Warehouse, files: LandedFiles) -> Iterator[DataFrame]:
     spark = warehouse.spark
     quotes = no_rows(spark, VALID_QUOTE).drop("file_key")
     if files.monthly:
-        valid = cleaning.valid_quotes(csv_files.read_monthly_quotes(spark, warehouse.monthly_quotes))
-        quotes = quotes.union(valid.select(*quotes.columns))
-    if files.delivered:
-        lines = landing.read_lines(spark, warehouse.landing).where(~F.col("uri").contains(f"/{MONTHLY_QUOTES}/"))
-        checked = CheckedLines.from_files(lines, warehouse.landing)
+        landed = csv_files.read_monthly_quotes(spark, warehouse.monthly_quotes)
+        quotes = cleaning.valid_quotes(landed).select(*quotes.columns)
+    if not files.delivered:
+        yield quotes
+        return
+    lines = landing.read_lines(spark, warehouse.landing).where(~F.col("uri").contains(f"/{MONTHLY_QUOTES}/"))
+    with CheckedLines.from_files(lines, warehouse.landing) as checked:
         warehouse.quarantine.replace(checked.rejected())
-        quotes = quotes.union(checked.accepted().select(*quotes.columns))
-    return quotes
+        yield quotes.union(checked.accepted().select(*quotes.columns))

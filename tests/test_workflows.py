@@ -120,6 +120,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_scratch_space_follows_the_session_setting(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    assert scratch.checkpoint(spark.range(3)).count() == scratch.stage(spark.range(3)).count() == 3
+    (application,) = tmp_path.iterdir()
+    assert list(application.glob("work-*/rows/*.parquet"))
+
+
 def test_the_command_line_runs_full_mode_by_default(spark, warehouse, tmp_path):
     feed = quotes(spark, *[(1, 7, "", year - 2020, f"{year}-05-07", 0) for year in (2024, 2025)])
     feed.write.parquet(f"{tmp_path}/in")
