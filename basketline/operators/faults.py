@@ -25,7 +25,6 @@ from basketline.operators.ranking import values_at
 from basketline.schemas import ITEM_KEY, LEVEL_KEY
 from basketline.sources.scratch import checkpoint, stage
 
-_TICKETS = 2**63
 _COPIES_PER_RUN = 100_000
 _UNDATED = 0
 
@@ -36,14 +35,14 @@ def corrupt_prices(quotes: DataFrame, rate: float = 0.01, seed: int = 42) -> Dat
     Adds ``ym``, ``original_price`` and ``corrupted``. Undated quotes form a month of their own.
     """
     count = F.greatest(F.floor(_share_of_month(rate)), F.lit(1))
-    lottery = _draw(quotes, seed, "corrupt", {"zeroed": F.floor(count / 2), "corrupted": count}, [rate / 2, rate])
+    lottery = _draw(quotes, seed, "corrupt", {"zeroed": F.floor(count / 2), "corrupted": count})
     spoiled = F.when(F.col("zeroed"), 0.0).when(F.col("corrupted"), -1.0).otherwise(F.col("price"))
     return lottery.withColumns({"original_price": F.col("price"), "price": spoiled}).drop("zeroed")
 
 
 def duplicate_quotes(quotes: DataFrame, rate: float = 0.005, seed: int = 42) -> DataFrame:
     """Repeat n·rate of each month's n quotes, rounded half to even. Adds ``ym`` and ``is_copy``."""
-    lottery = _draw(quotes, seed, "copy", {"drawn": F.bround(_share_of_month(rate))}, [rate])
+    lottery = _draw(quotes, seed, "copy", {"drawn": F.bround(_share_of_month(rate))})
     return lottery.withColumn("is_copy", _original_and_copy(F.col("drawn"))).drop("drawn")
 
 
@@ -101,17 +100,13 @@ def _share_of_month(rate: float) -> Column:
     return F.col("quotes_total") * F.lit(Decimal(str(rate)))
 
 
-def _draw(
-    quotes: DataFrame, seed: int, purpose: str, counts: Mapping[str, Column], rates: Sequence[float]
-) -> DataFrame:
+def _draw(quotes: DataFrame, seed: int, purpose: str, counts: Mapping[str, Column]) -> DataFrame:
     """Add ``ym`` and, for each named count, a flag on that many of the month's lowest tickets."""
     month = F.coalesce(year_month(quote_date("change_date")), F.lit(_UNDATED))
     holders = _with_tickets(quotes.withColumn("ym", month), seed, purpose)
-    # Blocks narrow towards the places where the last winners are expected, so those sorted are tiny.
-    distances = [F.col("ticket") - rate * _TICKETS for rate in map(float, rates)]
-    block = sum(F.signum(distance) * F.floor(F.log1p(F.abs(distance)) * 4) for distance in distances)
     tickets = holders.withColumn("quotes", F.lit(1))
-    boundary = values_at(tickets, ["ym"], "ticket", ["quotes"], list(counts.values()), block.cast("long"))
+    leading_byte = F.shiftright("ticket", 56)
+    boundary = values_at(tickets, ["ym"], "ticket", ["quotes"], list(counts.values()), leading_byte)
     last = [F.max(F.when(F.col("quotes_before") < n, F.col("ticket"))).alias(flag) for flag, n in counts.items()]
     last_winners = checkpoint(boundary.groupBy("ym").agg(*last))
     return (

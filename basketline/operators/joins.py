@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketline.limits import BROADCAST_BYTES, ROWS_PER_TASK, limit_for
 from basketline.sources.scratch import checkpoint
 
-BROADCAST_BYTES = "spark.basketline.broadcastBytes"
-ROWS_PER_SALT = "spark.basketline.rowsPerSalt"
-
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_SALT: 2_000_000}
 _HOT_KEYS = 10_000
 _MOST_SALTS = 100_000
 _SAMPLED_PER_SALT = 100
@@ -24,7 +21,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled with the
     frequent keys salted. Measuring evaluates the lookup, so checkpoint one that is costly.
     """
-    if _size_in_bytes(lookup) <= _setting(rows, BROADCAST_BYTES):
+    if _size_in_bytes(lookup) <= limit_for(rows, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, list(on), how)
 
@@ -36,10 +33,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
@@ -52,7 +45,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     A sample estimates the frequencies. It decides only where rows meet, never which rows do.
     """
     key = F.xxhash64(*on)
-    rows_per_salt = _setting(rows, ROWS_PER_SALT)
+    rows_per_salt = limit_for(rows, ROWS_PER_TASK)
     sampled_per_salt = min(rows_per_salt, _SAMPLED_PER_SALT)
     needed = F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MOST_SALTS))
     hot = checkpoint(

@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import ColumnOrName, sums
+from basketline.limits import ROWS_PER_TASK, limit_for
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint
 
+_PARTS_PER_BLOCK = 1024
 
-def log_block(value: ColumnOrName, width: float = 0.001) -> Column:
-    """Blocks for positive values, each spanning the same ratio: 0.1% by default."""
+
+def log_block(value: ColumnOrName, width: float = 0.01) -> Column:
+    """Blocks for positive values, each spanning the same ratio: 1% by default."""
     return F.floor(F.log(value) / width)
 
 
@@ -35,7 +38,7 @@ def running_totals(
     """
     blocked = rows.withColumn("_block", block)
     offsets = checkpoint(_block_offsets(blocked, group, weights).drop(*weights))
-    return _accumulate(lookup_join(blocked, offsets, [*group, "_block"]), group, order, weights)
+    return _accumulate(lookup_join(blocked, offsets, [*group, "_block"]), group, order, weights).drop("_block")
 
 
 def values_at(
@@ -49,13 +52,27 @@ def values_at(
     """The distinct values that cover one of the ``positions`` along the first weight.
 
     Each comes with its summed weights and their ``running_totals``. A position may be stated in
-    terms of ``<weight>_total``. Without a ``block``, values must be positive.
+    terms of ``<weight>_total``. Without a ``block``, values must be positive. A block that still
+    holds too many values is cut again between its extremes, so no spread of values defeats this.
     """
+    key = [*group, "_block"]
+    offsets = [f"{weight}_{kind}" for weight in weights for kind in ("before", "total")]
+    extent = [F.count("*").alias("_rows"), F.min(value).alias("_low"), F.max(value).alias("_high")]
+    low, high = F.col("_low"), F.col("_high")
     wanted = reduce(or_, [covers(weights[0], position) for position in positions])
+    crowded = (F.col("_rows") > limit_for(rows, ROWS_PER_TASK)) & (low < high)
+    part = F.when(low < high, F.floor((F.col(value) - low) / (high - low) * _PARTS_PER_BLOCK)).otherwise(0)
+
     blocked = rows.select(*group, value, *weights, (log_block(value) if block is None else block).alias("_block"))
-    offsets = checkpoint(_block_offsets(blocked, group, weights).where(wanted).drop(*weights))
-    values = lookup_join(blocked, offsets, [*group, "_block"]).groupBy(*offsets.columns, value).agg(*sums(*weights))
-    return _accumulate(values, group, [value], weights).where(wanted)
+    blocks = checkpoint(_block_offsets(blocked, group, weights, *extent).where(wanted).drop(*weights))
+    values = lookup_join(blocked, blocks, key).groupBy(*blocks.columns, value).agg(*sums(*weights))
+    while not blocks.where(crowded).isEmpty():
+        values = checkpoint(values.withColumn("_part", part))
+        parts = values.groupBy(*key, "_part", *offsets).agg(*sums(*weights), *extent)
+        blocks = checkpoint(_accumulate(parts, group, ["_part"], weights).where(wanted).drop(*weights))
+        narrowed = lookup_join(values.select(*key, "_part", value, *weights), blocks, [*key, "_part"])
+        values = narrowed.withColumn("_block", low)
+    return _accumulate(values, group, [value], weights).where(wanted).select(*group, value, *weights, *offsets)
 
 
 def covers(weight: str, position: Column) -> Column:
@@ -73,15 +90,16 @@ def exact_medians(counted: DataFrame, group: Sequence[str], value: str, count: s
     return middle.groupBy(*group).agg(F.avg(value).alias("median"))
 
 
-def _block_offsets(blocked: DataFrame, group: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def _block_offsets(blocked: DataFrame, group: Sequence[str], weights: Sequence[str], *extra: Column) -> DataFrame:
     whole = Window.partitionBy(*group)
     so_far = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
     before = {f"{weight}_before": F.sum(weight).over(so_far) - F.col(weight) for weight in weights}
     total = {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
-    return blocked.groupBy(*group, "_block").agg(*sums(*weights)).withColumns(before | total)
+    return blocked.groupBy(*group, "_block").agg(*sums(*weights), *extra).withColumns(before | total)
 
 
 def _accumulate(placed: DataFrame, group: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Carry each block's ``<weight>_before`` on through its rows."""
     so_far = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = {f"{w}_before": F.col(f"{w}_before") + (F.sum(w).over(so_far) - F.col(w)) for w in weights}
-    return placed.withColumns(before).drop("_block")
+    return placed.withColumns(before)

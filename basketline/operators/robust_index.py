@@ -74,7 +74,7 @@ def _sums_within_ratio(levels: DataFrame, max_ratio: int) -> DataFrame:
         "revenue1": price.cast("double") * F.col("sales"),
     }
     return (
-        running_totals(events, FACT_KEY, ["place", "turn"], list(weights), log_block("place"))
+        running_totals(events, FACT_KEY, ["place", "turn"], list(weights), log_block("place", 0.001))
         .where(sign == 0)
         .withColumns({name: F.col(f"{name}_before") for name in weights} | current)
         .withColumns(matching.pair_sums())

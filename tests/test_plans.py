@@ -8,8 +8,7 @@ import pkgutil
 
 import pytest
 
-from basketline import plans
-from basketline.operators import joins
+from basketline import limits, plans
 from tests.comparison import assert_matches_sql
 
 
@@ -51,10 +50,18 @@ def test_query_on_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["apply_fact_corrections", "expand_calendar", "price_outliers", "quarantine_csv_lines", "screened_yoy"],
+    [
+        "apply_fact_corrections",
+        "core_inflation",
+        "expand_calendar",
+        "price_outliers",
+        "quarantine_csv_lines",
+        "scan_quotes_csv",
+        "screened_yoy",
+    ],
 )
-def test_query_when_nothing_is_small_enough_to_broadcast(spark, configure, odd_dir, name):
-    configure({joins.BROADCAST_BYTES: 0, joins.ROWS_PER_SALT: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
+def test_query_when_every_lookup_and_key_counts_as_huge(spark, configure, odd_dir, name):
+    configure({limits.BROADCAST_BYTES: 0, limits.ROWS_PER_TASK: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
     query, statement = QUERIES[name]
     assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
 

@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from basketline import limits
 from basketline.operators import joins, ranking
 from basketline.schemas import DOUBLE, LONG, struct
 from tests.rows import frame, plain
@@ -18,14 +19,14 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_a_lookup_join_equals_a_plain_join(spark, configure, how, broadcast_bytes):
-    configure({joins.BROADCAST_BYTES: broadcast_bytes, joins.ROWS_PER_SALT: 20})
+    configure({limits.BROADCAST_BYTES: broadcast_bytes, limits.ROWS_PER_TASK: 20})
     lookup = spark.range(60).selectExpr("id % 30 AS key", "string(id) AS label")
     rows = skewed(spark)
     assert plain(joins.lookup_join(rows, lookup, ["key"], how)) == plain(rows.join(lookup, "key", how))
 
 
 def test_a_large_lookup_is_not_broadcast_and_copies_are_spread(spark, configure):
-    configure({joins.BROADCAST_BYTES: 2000, joins.ROWS_PER_SALT: 20, "spark.sql.adaptive.enabled": False})
+    configure({limits.BROADCAST_BYTES: 2000, limits.ROWS_PER_TASK: 20, "spark.sql.adaptive.enabled": False})
     few_long_rows = spark.range(3).selectExpr("id AS key", "repeat('x', 1000) AS label")
     joined = joins.lookup_join(skewed(spark), few_long_rows, ["key"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in joined.collect() if row.key == 0}) > 1
@@ -39,8 +40,11 @@ def test_running_totals_carry_on_across_blocks(spark):
     assert plain(totals.where("side = 1"), "id", "weight_before", "weight_total") == list(expected)
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("rows_per_task", [1, 1000])
+def test_medians_are_exact_however_tightly_values_crowd(spark, configure, rows_per_task):
+    configure({limits.ROWS_PER_TASK: rows_per_task})
     samples = [[5], [1, 9], [1, 1, 9], [1, 1, 9, 9], [2, 2.00001, 2.00002, 700], [3] * 6 + [1e-9, 1e13]]
+    samples += [[7.01, *(7 + step * 1e-12 for step in range(size))] for size in (40, 41)]
     counted = [(group, *tally) for group, sample in enumerate(samples) for tally in Counter(sample).items()]
     medians = ranking.exact_medians(frame(spark, struct(g=LONG, value=DOUBLE, n=LONG), counted), ["g"], "value", "n")
     assert dict(medians.collect()) == dict(enumerate(map(statistics.median, samples)))
