@@ -8,5 +8,3 @@ The packages build on one another from top to bottom:
 * ``workflows`` and ``streaming``: jobs that keep stored tables up to date.
 * ``plans``: ready-made queries that take a session and a folder of input tables.
 """
-
-__version__ = "0.1.0"

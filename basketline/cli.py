@@ -7,7 +7,6 @@ import logging
 from collections.abc import Sequence
 
 from basketline.functions.dates import FREQUENCIES
-from basketline.schemas import QUOTE
 from basketline.session import build_session
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes, stages
@@ -36,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("basketline").setLevel(logging.INFO)
     spark = build_session()
-    feed = spark.read.schema(QUOTE).parquet(arguments.feed) if arguments.feed else None
+    feed = spark.read.parquet(arguments.feed) if arguments.feed else None
     settings = modes.Settings(
         arguments.categories or None, arguments.calculator, arguments.jump_limit, arguments.chart_freq
     )

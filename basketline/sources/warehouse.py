@@ -23,6 +23,7 @@ class Warehouse:
     """Paths and tables below ``root``, which may lie on any file system that Spark can write."""
 
     def __init__(self, spark: SparkSession, root: str):
+        root = root.rstrip("/")
         self.spark = spark
         self.root = root
         self.landing = f"{root}/{LANDING}"

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from basketline.functions.dates import FREQUENCIES
 from basketline.operators.daily_index import Categories
 from basketline.operators.series import JUMP_LIMIT
+from basketline.schemas import QUOTE
 from basketline.sources import csv_files, landing
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import stages
@@ -58,13 +59,14 @@ def run(
     """Run one mode. ``full`` and ``reset`` need a ``feed`` of raw quotes."""
     _require_one_of("mode", mode, MODES)
     settings = settings or Settings()
-    lands_feed, resets = mode in FEED_MODES, mode == "reset"
-    if lands_feed and feed is None:
-        raise ValueError(f"mode {mode!r} needs a quote feed")
-
-    removed = _discard_old_state(warehouse) if resets else 0
-    if lands_feed:
+    resets, removed = mode == "reset", 0
+    if mode in FEED_MODES:
+        if feed is None or not set(QUOTE.names) <= set(feed.columns):
+            raise ValueError(f"mode {mode!r} needs a quote feed with the columns {', '.join(QUOTE.names)}")
+        if resets:
+            removed = _discard_old_state(warehouse)
         csv_files.write_monthly_quotes(feed, warehouse.monthly_quotes, keep_other_months=not resets)
+
     landed = stages.count_landed(warehouse)
     log.info("%d files have landed in %s", landed.total, warehouse.landing)
     if mode == "deploy":
@@ -72,8 +74,11 @@ def run(
     if mode == "import" and not landed.total:
         log.warning("there is nothing to import; the tables stay as they are")
         return RunReport(landed.total)
+    if resets and landed.delivered:
+        log.warning("%d files that others delivered stay on disk and aren't loaded", landed.delivered)
+        landed = replace(landed, delivered=0)
 
-    stages.load(warehouse, replace(landed, delivered=0) if resets else landed)
+    stages.load(warehouse, landed)
     jumps = stages.index(
         warehouse,
         warehouse.facts.read(),
@@ -88,11 +93,10 @@ def run(
 
 def _discard_old_state(warehouse: Warehouse) -> int:
     """Recreate the tables, clear the folders if they are this run's own and count the files that went."""
-    for table in warehouse.tables.values():
+    for table in (*warehouse.tables.values(), warehouse.quarantine):
         table.recreate()
     landed, output = (landing.list_files(warehouse.spark, f).count() for f in (warehouse.landing, warehouse.output))
     if not warehouse.clear_own_files():
-        log.warning("files that others put in %s stay on disk; this run doesn't load them", warehouse.landing)
         return 0
     log.info("removed %d landed and %d output files", landed, output)
     return landed + output

@@ -102,8 +102,9 @@ def test_reset_neither_removes_nor_loads_the_files_of_others(spark, warehouse):
 def test_bad_requests_are_refused_before_anything_is_written(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown mode"):
         modes.run(warehouse, "purge")
-    with pytest.raises(ValueError, match="needs a quote feed"):
-        modes.run(warehouse, "reset")
+    for not_a_feed in (None, facts(spark)):
+        with pytest.raises(ValueError, match="needs a quote feed"):
+            modes.run(warehouse, "reset", not_a_feed)
     with pytest.raises(ValueError, match="unknown calculator"):
         modes.Settings(calculator="carli")
     with pytest.raises(ValueError, match="subfolder"):
