@@ -29,6 +29,11 @@ def quote_date(text: ColumnOrName) -> Column:
     return F.when(text.substr(1, 4).between("0001", "9999"), iso.try_cast("date"))
 
 
+def span_bounds(span: DateSpan | None) -> list[Column]:
+    """A span's first and last day as literals. They go through text, as ``lit`` fails before the year 1000."""
+    return [F.lit(day and day.isoformat()).cast("date") for day in span or (None, None)]
+
+
 def year_later(date: ColumnOrName) -> Column:
     """The same day a calendar year later; 29 February becomes 28 February."""
     return F.add_months(date, 12)

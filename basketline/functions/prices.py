@@ -33,8 +33,9 @@ def geometric_mean(price: ColumnOrName) -> Column:
 
 def merged_price(price: ColumnOrName) -> Column:
     """Aggregate: the geometric mean of positive stored prices, rounded half up to a stored price."""
-    mean = F.exp(F.avg(F.log(price))).cast(PRICE)
-    return F.when(F.min(price) == F.max(price), F.min(price).cast(PRICE)).otherwise(mean)
+    lowest, highest = F.min(price).cast(PRICE), F.max(price).cast(PRICE)
+    mean = _within(F.exp(F.avg(F.log(price))).try_cast(PRICE), lowest, highest)
+    return F.when(lowest == highest, lowest).otherwise(mean)
 
 
 def price_summary(price: ColumnOrName) -> list[Column]:

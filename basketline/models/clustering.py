@@ -65,7 +65,7 @@ def _standardise(rows: DataFrame, features: Sequence[str]) -> tuple[list[Column]
     summary = rows.agg(*[F.array(F.min(f), F.max(f), F.avg(f), F.stddev_pop(f)) for f in features]).first()
     axes, cells = [], []
     for feature, (low, high, mean, deviation) in zip(map(F.col, features), summary):
-        varies = high > low and deviation > 0
+        varies = round(high - low, _DIGITS) > 0
         axes.append((feature - mean) / deviation if varies else F.lit(0.0))
         cells.append(F.floor((feature - low) / (high - low) * steps) if varies else F.lit(0))
     return axes, cells

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.functions.dates import date_range
+from basketline.functions.dates import date_range, span_bounds
+from basketline.operators.matching import date_span
 from basketline.operators.series import daily_points
 from basketline.schemas import SERIES_KEY
 from basketline.sources.scratch import checkpoint
@@ -27,7 +28,8 @@ def backtest(results: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast the table's last ``horizon`` days from those before, beside the actual points."""
     values = results.withColumn("index_value", F.col("index_value").cast("double"))
     points = checkpoint(daily_points(values, "index_value"))
-    cutoff = F.date_sub(F.lit(points.agg(F.max("date")).first()[0]), horizon)
+    _, latest = span_bounds(date_span(results))
+    cutoff = F.date_sub(latest, horizon)
     actual = points.where(F.col("date") > cutoff).withColumnRenamed("index_value", "actual_index")
     return (
         forecast(points, cutoff, horizon)

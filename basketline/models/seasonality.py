@@ -25,8 +25,8 @@ _SURROUNDINGS = "41D"
 _SMALLEST_FESTIVAL = 0.01
 
 _DECOMPOSED = (
-    "category_id long, date date, sku_count long, index_value double, trend double, seasonal_factor double, "
-    "festival_factor double, remainder_factor double, adjusted_index double"
+    "category_id long, base_month date, date date, sku_count long, index_value double, trend double, "
+    "seasonal_factor double, festival_factor double, remainder_factor double, adjusted_index double"
 )
 
 
@@ -34,8 +34,8 @@ def daily_log_levels(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     """Per category and day, the mean log price once each SKU's own price level is taken out.
 
     SKU levels come from a regression on month and SKU, so products that enter or leave don't shift
-    the result. Prices more than ``max_ratio``-fold from their SKU's median are left out, and so are
-    months that no SKU connects to the category's first.
+    the result. Prices more than ``max_ratio``-fold from their SKU's median are left out. Levels
+    are comparable among days with the same ``base_month``, the first month that SKUs connect them to.
     """
     item = Window.partitionBy("group", "entity")
     log_price = F.col("log_price")
@@ -50,11 +50,11 @@ def daily_log_levels(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     cells = days.groupBy("group", "entity", "slot").agg(
         F.count("*").cast("double").alias("weight"), F.avg(log_price).alias("month_level")
     )
-    months = slot_effects(cells, ["month_level"]).where("joins_first").select("group", "slot", "month_level")
+    months = slot_effects(cells, ["month_level"]).select("group", "slot", "base_slot", "month_level")
     return (
         lookup_join(days, checkpoint(months), ["group", "slot"])
         .withColumn("own_level", F.avg(log_price - F.col("month_level")).over(item))
-        .groupBy(F.col("group").alias("category_id"), "date")
+        .groupBy(F.col("group").alias("category_id"), F.date_from_unix_date("base_slot").alias("base_month"), "date")
         .agg(F.count("*").alias("sku_count"), F.avg(log_price - F.col("own_level")).alias("log_level"))
     )
 
@@ -65,7 +65,7 @@ def seasonally_adjust(levels: DataFrame) -> DataFrame:
     index_value = trend · seasonal_factor · festival_factor · remainder_factor, and ``adjusted_index``
     leaves out the season and the festivals. A task gets one row per day of one category.
     """
-    return levels.groupBy("category_id").applyInPandas(_decompose, _DECOMPOSED)
+    return levels.groupBy("category_id", "base_month").applyInPandas(_decompose, _DECOMPOSED)
 
 
 def _decompose(series: pd.DataFrame) -> pd.DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.dates import DateSpan, days_a_month_later, year_earlier, year_later
+from basketline.functions.dates import DateSpan, days_a_month_later, span_bounds, year_earlier, year_later
 from basketline.operators.joins import lookup_join, spread
 from basketline.schemas import FACT_KEY, ITEM_KEY
 from basketline.sources.scratch import checkpoint
@@ -50,7 +50,7 @@ def year_ago_sides(facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
     compared_on = F.when(F.col("is_base"), year_later("date")).otherwise(F.col("date"))
     needed = compared = F.lit(True)
     if span is not None:
-        first, last = map(F.lit, span)
+        first, last = span_bounds(span)
         compared = F.col("date").between(first, last)
         needed = compared | F.col("date").between(year_earlier(first), F.date_add(year_earlier(last), 1))
     return facts.where(needed).withColumn("is_base", roles).withColumn("date", compared_on).where(compared)
@@ -85,6 +85,10 @@ def side_totals(sides: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
     return sides.groupBy("date", *keys).agg(*totals)
 
 
+def is_matched() -> Column:
+    return (F.col("rows0") > 0) & (F.col("rows1") > 0)
+
+
 def pair_sums() -> dict[str, Column]:
     """The number of pairs and the four index components of a ``side_totals`` row."""
     return {
@@ -102,7 +106,7 @@ def match_sides(sides: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
         "priced_pairs": F.col("priced0") * F.col("priced1"),
         "log_ratio_sum": F.col("logs1") * F.col("priced0") - F.col("logs0") * F.col("priced1"),
     }
-    return side_totals(sides, keys).withColumns(pair_sums() | jevons_sums).where(F.col("pair_count") > 0)
+    return side_totals(sides, keys).where(is_matched()).withColumns(pair_sums() | jevons_sums)
 
 
 def matched_totals(
@@ -120,9 +124,9 @@ def base_period(facts: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
 def matched_pairs(facts: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
     """The matched sample itself, one row per pair, for inspection. No index needs it."""
     current = facts.select("date", *keys, *_as_period(1))
-    return current.join(base_period(facts, keys), ["date", *keys]).select(
-        "date", *keys, "p0", "q0", "p1", "q1"
-    )
+    # Facts compress so well that Spark would broadcast millions of them by their size on disk.
+    base = base_period(facts, keys).hint("merge")
+    return current.join(base, [*keys, "date"]).select("date", *keys, "p0", "q0", "p1", "q1")
 
 
 def has_one_price_per_side() -> Column:

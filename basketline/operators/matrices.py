@@ -54,15 +54,15 @@ def geks_levels(products: pd.DataFrame) -> pd.DataFrame:
 def spliced_geks_levels(products: pd.DataFrame, window: int) -> pd.DataFrame:
     """Carry each earlier level of the window forward by GEKS and take the geometric mean of them."""
     slots, log_fisher = _log_fisher(products)
-    log_levels = np.ma.zeros(len(slots))
+    log_levels = np.zeros(len(slots))
     splices = np.zeros(len(slots), dtype="int64")
     for last in range(1, len(slots)):
         first = max(0, last + 1 - window)
         recent = log_fisher[first : last + 1, first : last + 1]
         carried = log_levels[first:last] + (recent[:-1] + recent[:, -1]).mean(axis=1)
-        log_levels[last], splices[last] = carried.mean(), carried.count()
-    levels = np.exp(log_levels).filled(np.nan)
-    return pd.DataFrame({"slot": slots, "splice_months": splices, "level": levels}).dropna()
+        splices[last] = carried.count()
+        log_levels[last] = carried.mean() if splices[last] else log_levels[last - 1]
+    return pd.DataFrame({"slot": slots, "splice_months": splices, "level": np.exp(log_levels)})
 
 
 def geary_khamis_levels(products: pd.DataFrame) -> pd.DataFrame:
@@ -82,7 +82,7 @@ def least_squares_effects(products: pd.DataFrame, outcomes: Sequence[str]) -> pd
     targets = np.column_stack([matrix.sum(axis=1) for matrix in residuals])
     effects = np.zeros_like(targets)
     effects[free] = np.linalg.solve(_laplacian(overlap)[np.ix_(free, free)], targets[free])
-    described = {"slot": slots, "members": shared.diagonal(), "joins_first": anchors == 0}
+    described = {"slot": slots, "members": shared.diagonal(), "base_slot": slots[anchors], "joins_first": anchors == 0}
     return pd.DataFrame(described | dict(zip(outcomes, effects.T)))
 
 

@@ -9,7 +9,7 @@ from basketline.functions.columns import sums
 from basketline.functions.dates import DateSpan
 from basketline.functions.formulas import pooled_fisher
 from basketline.operators.joins import lookup_join
-from basketline.operators.matching import pair_sums, side_totals, year_ago_sides
+from basketline.operators.matching import is_matched, pair_sums, side_totals, year_ago_sides
 from basketline.sources.scratch import checkpoint
 
 
@@ -73,8 +73,8 @@ def family_fisher(facts: DataFrame, catalog: DataFrame, span: DateSpan | None =
         lookup_join(skus, origins, ["sku_id"], "left")
         .groupBy("date", F.coalesce("origin", "sku_id"))
         .agg(*sums(*additive), F.sum(F.col("rows0") * F.col("rows1")).alias("own_pairs"))
+        .where(is_matched())
         .withColumns(pair_sums())
-        .where(F.col("pair_count") > 0)
         .groupBy("date")
         .agg(
             *sums("pair_count"),

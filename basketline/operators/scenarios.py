@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.functions.dates import date_range
+from basketline.functions.dates import date_range, span_bounds
 from basketline.functions.prices import is_finite, is_price
 from basketline.operators.joins import lookup_join, spread
 from basketline.operators.matching import date_span
@@ -19,11 +19,11 @@ class Scenario:
 
     def __init__(self, rates: DataFrame):
         self._rates = rates
-        self._span = date_span(rates)
+        self._days = date_range(*span_bounds(date_span(rates)))
 
     def calendar(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``date`` of the span."""
-        return rows.withColumn("date", F.explode(self._days()))
+        return rows.withColumn("date", F.explode(self._days))
 
     def product_rates(self, catalog: DataFrame) -> DataFrame:
         """Every product and day with its category's rate, null where the scenario has none."""
@@ -45,7 +45,7 @@ class Scenario:
                 "category_id",
                 "date",
                 F.product(1 + rate).over(category.orderBy("date")).alias("factor"),
-                (F.count("*").over(category) == F.array_size(self._days())).alias("complete"),
+                (F.count("*").over(category) == F.array_size(self._days)).alias("complete"),
             )
             .where("complete")
             .drop("complete")
@@ -88,9 +88,5 @@ class Scenario:
         )
         return self.growth().withColumnRenamed("factor", "price").join(baskets, "category_id")
 
-    def _days(self) -> Column:
-        first, last = (F.lit(day).cast("date") for day in self._span or (None, None))
-        return date_range(first, last)
-
     def _with_rates(self, grid: DataFrame) -> DataFrame:
         return lookup_join(grid, self._rates, ["category_id", "date"], "left")

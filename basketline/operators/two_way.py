@@ -62,13 +62,14 @@ def slot_effects(cells: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """Weighted least-squares effects of the slots on each outcome, given one effect per entity.
 
     Subtracting each entity's mean removes its effect from the equations. Each slot also gets its
-    number of ``members`` and whether shared entities connect it to the first slot (``joins_first``).
+    number of ``members`` and its ``base_slot``: the first that shared entities connect it to, against
+    which its effect is measured. ``joins_first`` says whether that is the group's very first slot.
     """
     weight = F.col("weight")
     share = weight / F.sum(weight).over(Window.partitionBy("group", "entity"))
     centred = cells.withColumns({"share": share} | {name: _weighted_deviation(name) for name in outcomes})
     products = {"overlap": ("weight", "share")} | {name: (name, "share") for name in outcomes}
-    columns = "members long, joins_first boolean, " + ", ".join(f"{name} double" for name in outcomes)
+    columns = "members long, base_slot long, joins_first boolean, " + ", ".join(f"{name} double" for name in outcomes)
     solver = partial(matrices.least_squares_effects, outcomes=list(outcomes))
     return solve(cross_products(centred, products), solver, columns)
 

@@ -12,7 +12,9 @@ IS_VALID = f"({IS_PRICED} AND coalesce(sales >= 0, false))"
 
 MONTH_START = "date_trunc('month', date)::DATE"
 YEAR_MONTH = "(year(date) * 100 + month(date))::INT"
-MEAN_PRICE = "exp(avg(ln(price::DOUBLE)))::DECIMAL(18, 4)"
+MEAN_PRICE = """CASE
+    WHEN min(price) = max(price) THEN min(price)::DECIMAL(18, 4) ELSE exp(avg(ln(price::DOUBLE)))::DECIMAL(18, 4)
+END"""
 
 DATED_QUOTES = f"(SELECT *, {DATE_OF_QUOTE} AS date FROM price_quotes)"
 VALID_QUOTES = f"(SELECT * FROM {DATED_QUOTES} WHERE {IS_VALID})"

@@ -8,6 +8,7 @@ from basketline.functions.dates import FREQUENCIES
 from basketline.operators import series
 from basketline.plans import common
 from basketline.sources import csv_files
+from basketline.sources.tables import conform
 from basketline.sources.warehouse import Warehouse
 
 
@@ -20,9 +21,10 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily results exported as compressed CSV, and read back from there."""
-    folder = Warehouse.temporary(spark).export
-    csv_files.write_export(common.read_results(spark, data_dir), folder)
-    return csv_files.read_export(spark, folder)
+    results, folder = common.read_results(spark, data_dir), Warehouse.temporary(spark).export
+    csv_files.write_export(results, folder)
+    exported = csv_files.read_export(spark, folder)
+    return conform(exported, results.select(*exported.columns).schema)
 
 
 def resample_yoy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ TEXT = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
 PRICE = T.DecimalType(18, 4)
-PERCENT = T.DecimalType(18, 4)
-INDEX_VALUE = T.DecimalType(18, 6)
 MONEY = T.DecimalType(38, 4)
+# Wide enough for the ratio of any two prices, so that polluted data can't fail the write of results.
+PERCENT = T.DecimalType(26, 4)
+INDEX_VALUE = T.DecimalType(28, 6)
 
 ITEM_KEY = ("sku_id", "category_id")
 FACT_KEY = ("date", *ITEM_KEY)
@@ -44,7 +45,13 @@ INPUT_TABLES = {
     "price_quotes": struct(QUOTE, landed_at=TIMESTAMP),
     "landed_lines": struct(file_key=TEXT, line_no=LONG, line_text=TEXT),
     "stored_facts": FACT,
-    "stored_results": RESULT,
+    "stored_results": struct(
+        LEVEL,
+        index_type=TEXT,
+        index_value=T.DecimalType(18, 6),
+        yoy_pct=T.DecimalType(18, 4),
+        mom_pct=T.DecimalType(18, 4),
+    ),
     "stored_products": struct(PRODUCT, insert_no=LONG, inserted_at=TIMESTAMP),
     "fact_corrections": CORRECTION,
     "product_catalog": struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.dates import DateSpan, months_of
+from basketline.functions.dates import DateSpan, months_of, span_bounds
 from basketline.operators import corrections, daily_index
 from basketline.operators.daily_index import Categories
 from basketline.operators.matching import matched_totals
@@ -19,7 +19,7 @@ def backfill(results: PartitionedTable, facts: DataFrame, span: DateSpan, catego
     months = months_of(span)
     levels = daily_index.fisher_levels(matched_totals(daily_index.in_categories(facts, categories), span=span))
     fresh = daily_index.result_rows(daily_index.drop_undefined(levels))
-    other_days = results.read(months).where(~F.col("date").between(*span))
+    other_days = results.read(months).where(~F.col("date").between(*span_bounds(span)))
     results.replace_partitions(months, checkpoint(other_days.unionByName(fresh)))
 
 

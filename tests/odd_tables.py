@@ -63,14 +63,17 @@ def _facts(pick):
     crowded_days = ("2024-02-28", "2024-02-29", "2025-02-28")
     crowded = [(pick(crowded_days), 1, 1101010001, pick(range(200)) / 4, pick(range(9))) for _ in range(300)]
     unsold = [(f"{year}-10-01", 1, 1101010001, year - 2020, 0) for year in (2026, 2027)]
-    return scattered + crowded + unsold + [("2029-05-05", 77, 7, 3, 1), ("2024-05-05", 78, 55, 3, 1)]
+    lonely = [("2029-05-05", 77, 7, 3, 1), ("0001-01-01", 78, 55, 3, 1), ("9999-12-31", 79, 55, 3, 1)]
+    extreme = [("2030-01-01", 80, 55, 0.0001, 1), ("2031-01-01", 80, 55, 9 * 10**13, 1)]
+    return scattered + crowded + unsold + lonely + extreme
 
 
 def _quotes(pick):
     names = (None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "#茶🎁", "x" * 5000)
     prices = (None, NAN, INF, -1.0, 0.0, 1e14, 1e-6, *(1.0, 2.0, 4.0, 8.0, 32.0, 19.99) * 4)
     undated = (None, "", "2023-02-29", "0000-00-00", "2024-3-1", " 2024-03-01", "01/03/2024", "２０２４-03-01")
-    rows = []
+    extremes = {"0001-01-01": 1.0, "9999-12-31": 1.0, "2030-01-01": 0.0001, "2031-01-01": 9e13}
+    rows = [(80, 55, "extreme", price, day, 1, "2025-01-01") for day, price in extremes.items()]
     for _ in range(3000):
         day = pick(_DAYS)
         text = pick((day, day, day, day.replace("-", ""), f"{day}T23:59:59-11:00", pick(undated)))

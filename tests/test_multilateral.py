@@ -85,4 +85,5 @@ def test_rolling_geks_splices_each_window_on_to_the_published_levels(months):
         published.append(statistics.geometric_mean(paths))
     rolling = multilateral.rolling_geks(months, window=3)
     assert levels(rolling) == pytest.approx(published, rel=1e-9)
-    assert plain(rolling.where("category_id = 2")) == [(2, "2025-01-01", 0, 100)]
+    sparse = plain(rolling.where("category_id = 2"), "month_start", "splice_months", "index_value")
+    assert [row[1:] for row in sparse] == [(0, 100), (0, 100), (0, 100), (1, 140), (1, 400)]
