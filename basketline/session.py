@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A long-running stream would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates more classes than the default cache holds, and repeated steps would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
