@@ -40,11 +40,12 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset mode on copies of the stored tables. Returns each table's row count before and after."""
+    """Reset mode on copies of the stored tables and their export. Returns row counts before and after."""
     warehouse = Warehouse.temporary(spark)
     warehouse.facts.replace(common.read_facts(spark, data_dir))
     warehouse.products.replace(read_table(spark, data_dir, "stored_products"))
     warehouse.results.replace(common.read_results(spark, data_dir))
+    csv_files.write_export(warehouse.results.read(), warehouse.export)
     before = {name: table.read().count() for name, table in warehouse.tables.items()}
     settings = modes.Settings(categories=common.read_tracked(spark, data_dir))
     modes.run(warehouse, "reset", common.read_quotes(spark, data_dir), settings)

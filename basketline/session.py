@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Facts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A long-running stream would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

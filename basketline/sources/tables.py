@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketline.functions.dates import year_month
-from basketline.schemas import INT, struct
 from basketline.sources import paths
 
 # These rows compress to a few bytes, so a row group of the default size would be too much for one task.
@@ -54,7 +53,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._scan(self.schema)
+        return self._scan([self.path] if paths.exists(self.spark, self.path) else [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from this table, its whole content."""
@@ -63,10 +62,10 @@ class Table:
     def recreate(self) -> None:
         self.replace(no_rows(self.spark, self.schema))
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        if not paths.exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return conform(rows, self.schema).orderBy(*self.order).write.options(**PARQUET_OPTIONS)
@@ -79,12 +78,10 @@ class PartitionedTable(Table):
     partitioning: Partitioning
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without opening the others."""
-        name = self.partitioning.name
-        rows = self._scan(struct(self.schema, **{name: INT}))
-        if partitions is not None:
-            rows = rows.where(F.col(name).isin(*partitions))
-        return rows.drop(name)
+        """All rows, or those of some partitions without so much as listing the others' files."""
+        if partitions is None:
+            return super().read()
+        return self._scan([self._folder(value) for value in self.partitions().intersection(partitions)])
 
     def partitions(self) -> set[int]:
         """The months or buckets that have a folder."""
@@ -110,8 +107,10 @@ class PartitionedTable(Table):
         emptied = self.partitions().intersection(partitions) - self.partitions_of(rows)
         self.overwrite_partitions(rows)
         for value in emptied:
-            folder = f"{self.path}/{self.partitioning.name}={value}"
-            no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+            no_rows(self.spark, self.schema).write.parquet(self._folder(value), mode="overwrite")
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.partitioning.name}={partition}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         name = self.partitioning.name

@@ -15,7 +15,10 @@ from basketline.sources.tables import PartitionedTable, Table
 
 
 def backfill(results: PartitionedTable, facts: DataFrame, span: DateSpan, categories: Categories = None) -> None:
-    """Recompute the index for the days of ``span``; other days keep their rows, other months their files."""
+    """Recompute the index for the days of ``span``; other days keep their rows, other months their files.
+
+    ``facts`` need only hold the span's months and those a year earlier (``dates.with_base_months``).
+    """
     months = months_of(span)
     levels = daily_index.fisher_levels(matched_totals(daily_index.in_categories(facts, categories), span=span))
     fresh = daily_index.result_rows(daily_index.drop_undefined(levels))

@@ -3,27 +3,20 @@
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from basketline import limits, plans
+from basketline import limits
+from basketline.plans import cli
 from tests.comparison import assert_matches_sql
 
 
-def _discover():
-    """Each public function of a module that has a ``_sql`` sibling, with the statement of its name, if any."""
-    for sibling in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if sibling.name.endswith("_sql") and not sibling.name.endswith("common_sql"):
-            statements = importlib.import_module(sibling.name)
-            module = importlib.import_module(sibling.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and not name.startswith("_"):
-                    yield name, (query, getattr(statements, name.upper(), None))
+def statement_of(query):
+    """The SQL of the query's name in the module beside it, if there is any."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-QUERIES = dict(_discover())
+QUERIES = {name: (query, statement_of(query)) for name, query in cli.all_queries().items()}
 ROW_BY_ROW_OR_QUADRATIC = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -71,3 +64,10 @@ def test_query_without_ansi_mode_or_adaptive_execution(spark, configure, odd_dir
     configure({"spark.sql.ansi.enabled": False, "spark.sql.adaptive.enabled": False})
     query, statement = QUERIES[name]
     assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
+
+
+def test_queries_can_be_listed_and_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
+    cli.main([])
+    assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    cli.main(["jevons_mean", "--data", odd_dir, "--out", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), QUERIES["jevons_mean"][1], odd_dir)

@@ -3,14 +3,17 @@
 import gzip
 import logging
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from basketline import cli, schemas
 from basketline.operators.cleaning import valid_quotes
 from basketline.sources import landing, scratch
+from basketline.sources.inputs import read_table
 from basketline.sources.tables import Table
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes, upkeep
@@ -136,6 +139,17 @@ def test_the_command_line_runs_full_mode_by_default(spark, warehouse, tmp_path):
     assert plain(warehouse.chart.read()) == [("Cat 7", "2025-05-01", 25), ("Overall", "2025-05-01", 25)]
 
 
+@pytest.mark.parametrize(("name", "source"), [("fact_price_daily", "stored_facts"), ("index_result", "stored_results")])
+def test_each_file_holds_one_month_in_the_declared_order(spark, warehouse, odd_dir, name, source):
+    table, rows = warehouse.tables[name], read_table(spark, odd_dir, source)
+    table.replace(rows.repartition(7))
+    files = {path: pq.ParquetFile(path).read().to_pylist() for path in Path(table.path).glob("*/*.parquet")}
+    assert sum(map(len, files.values())) == rows.count()
+    for path, stored in files.items():
+        assert {f"ym={row['date'].year * 100 + row['date'].month}" for row in stored} == {path.parent.name}
+        assert stored == sorted(stored, key=itemgetter(*table.order))
+
+
 def test_a_backfill_replaces_just_its_days(spark, warehouse):
     stale = ["2025-01-31", "2025-02-01", "2025-02-20", "2025-03-05"]
     warehouse.results.replace(results(spark, *[(date, "overall", "ALL", 99) for date in stale]))
