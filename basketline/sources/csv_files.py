@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from basketline.functions.dates import quote_date, year_month
 from basketline.schemas import EXPORT, INT, QUOTE, struct
+from basketline.sources import paths
 from basketline.sources.tables import conform
 
 # Standard CSV with doubled quotes, in which padding survives.
@@ -26,6 +27,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_monthly_quotes(quotes: DataFrame, folder: str, *, keep_other_months: bool = True) -> None:
     """Land quotes uncleaned, in one ``ym=`` folder per month and one for those without a date."""
+    paths.require_replaceable(quotes.sparkSession, folder)
     landed = (
         conform(quotes, QUOTE)
         .withColumn("price", F.nanvl("price", F.lit(None)))
@@ -48,6 +50,7 @@ def read_monthly_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_export(results: DataFrame, folder: str) -> None:
     """Replace the download of daily results: gzip-compressed CSV with ISO dates."""
+    paths.require_replaceable(results.sparkSession, folder)
     (
         conform(results, EXPORT)
         .hint("rebalance")

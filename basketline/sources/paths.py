@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\w+=.*")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and fully qualified path object for ``path``."""
@@ -25,6 +29,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a Spark job's output, before a mistyped one is overwritten."""
+    for name in child_names(spark, path):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"won't replace {path}: it holds {name!r}, which no job wrote")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with scheme and host."""
     _, location = resolve(spark, path)

@@ -57,6 +57,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from this table, its whole content."""
+        paths.require_replaceable(self.spark, self.path)
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def recreate(self) -> None:

@@ -12,7 +12,7 @@ import pytest
 
 from basketline import cli, schemas
 from basketline.operators.cleaning import valid_quotes
-from basketline.sources import landing, scratch
+from basketline.sources import csv_files, landing, scratch
 from basketline.sources.inputs import read_table
 from basketline.sources.tables import Table
 from basketline.sources.warehouse import Warehouse
@@ -117,6 +117,19 @@ def test_bad_requests_are_refused_before_anything_is_written(spark, warehouse, t
     assert not list(tmp_path.iterdir())
 
 
+def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    writes = [
+        Table(spark, str(tmp_path), schemas.FACT, ("date",)).recreate,
+        lambda: csv_files.write_export(results(spark), str(tmp_path)),
+        lambda: csv_files.write_monthly_quotes(quotes(spark), str(tmp_path), keep_other_months=False),
+    ]
+    for write in writes:
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write()
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
