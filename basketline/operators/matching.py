@@ -33,7 +33,10 @@ def date_span(rows: DataFrame) -> DateSpan | None:
 
 
 def comparable_span(facts: DataFrame) -> DateSpan | None:
-    """The days that can have a year-ago match. It reads one column and spares shuffling two years."""
+    """The days that can have a year-ago match.
+
+    Finding them reads one column. It saves shuffling the first year as current rows and the last as base rows.
+    """
     span = date_span(facts)
     if span is None:
         return None

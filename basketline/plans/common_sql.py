@@ -68,7 +68,8 @@ def results_of(pairs: str, condition: str = "true") -> str:
 
 def products_of(facts: str) -> str:
     return f"""(
-        SELECT sku_id, '商品_' || (sku_id - 290000000000) AS name, category_id, '类目' || category_id AS category_name
+        SELECT sku_id, '商品_' || (sku_id::HUGEINT - 290000000000) AS name,
+               category_id, '类目' || category_id AS category_name
         FROM {facts} QUALIFY row_number() OVER (PARTITION BY sku_id ORDER BY date DESC, category_id DESC) = 1
     )"""
 

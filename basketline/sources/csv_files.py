@@ -60,7 +60,8 @@ def write_export(results: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, folder, EXPORT)
+    """The exported rows. Results hold no nulls, so an empty field was empty text."""
+    return _read(spark, folder, EXPORT).fillna("")
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

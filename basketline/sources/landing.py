@@ -2,7 +2,7 @@
 
 A file's key is its path from the folder above the landing area, such as ``bronze/shop/2024-03.csv``.
 A landing area can also be archived as a table of (file_key, line_no, line_text). Restoring such an
-archive writes each file in pieces under ``file_key=<key>/skipped=<n>``, every piece led by the file's
+archive writes each file in pieces under ``key0=<key>/skipped=<n>``, every piece led by the file's
 header, and the readers here map those pieces back to the original key and line numbers.
 """
 
@@ -19,6 +19,9 @@ from basketline.sources.tables import no_rows
 LANDING = "bronze"
 LINES_PER_PIECE = 1_000_000
 
+# Even escaped, this many characters fit a folder name. A longer key goes on in key1=, key2= and so on.
+_KEY_CHARACTERS_PER_FOLDER = 60
+
 
 def archived_input(archive: DataFrame) -> DataFrame:
     """The archived lines of the files that lay in the landing area, and not merely beside it."""
@@ -41,12 +44,19 @@ def restore_archive(archive: DataFrame, folder: str, lines_per_piece: int = LINE
         lines.where(F.col("line_no") > lines_per_piece + 1).select("file_key", "skipped").distinct()
     )
     headers = archive.where(F.col("line_no") == 1).join(later_pieces, "file_key")
+    longest_key = archive.agg(F.max(F.length("file_key"))).first()[0] or 1
+    key_parts = {
+        f"key{level}": F.substring("file_key", start + 1, _KEY_CHARACTERS_PER_FOLDER)
+        for level, start in enumerate(range(0, longest_key, _KEY_CHARACTERS_PER_FOLDER))
+    }
+    piece = [*key_parts, "skipped"]
     (
         lines.unionByName(headers)
-        .repartition("file_key", "skipped")
-        .sortWithinPartitions("file_key", "skipped", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_key", "skipped")
+        .withColumns(key_parts)
+        .repartition(*piece)
+        .sortWithinPartitions(*piece, "line_no")
+        .select(*piece, "line_text")
+        .write.partitionBy(*piece)
         .option("maxRecordsPerFile", 0)
         .mode("append")
         .text(folder)
@@ -79,8 +89,9 @@ def file_key(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The key of the file at ``uri``, which lies below the landing ``folder``."""
     above = paths.absolute_path(spark, folder).rpartition("/")[0]
     path = _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-    restored = F.regexp_extract(path, r"/file_key=([^/]+)/skipped=\d+/", 1)
-    return F.when(restored != "", _unescape(restored)).otherwise(F.substr(path, F.lit(len(above) + 2)))
+    key_parts = F.regexp_extract_all(path, F.lit(r"/key\d+=(?!__HIVE_DEFAULT_PARTITION__)([^/]+)"), 1)
+    is_piece = path.rlike(r"/key0=.*/skipped=\d+/")
+    return F.when(is_piece, _unescape(F.array_join(key_parts, ""))).otherwise(F.substr(path, F.lit(len(above) + 2)))
 
 
 def lines_skipped(uri: Column) -> Column:

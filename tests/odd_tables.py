@@ -50,6 +50,7 @@ ODD_FILES = {
         "7,40,,2024-02-29,1101010001,1",
     ],
     "bronze/odd/_no_sales.csv": ["product_id,category_id,price,change_date", "1,1101010001,2.5,2024-02-29", "1"],
+    f"bronze/{'deep/' * 60}down.csv": [HEADER, "1,1101010001,unsold,2.5,2024-02-29,"],
     "bronze/odd/header_only.csv": [HEADER],
     "bronze/odd/blank_header.csv": ["", HEADER, "lone"],
     "bronze/odd/broken_header.csv": ['"' + HEADER, "1,1101010001,plain,2.5,2024-02-29,3"],
@@ -86,7 +87,7 @@ def _quotes(pick):
 
 
 def _results(pick):
-    series = [("overall", "ALL"), ("overall", "all"), ("category", "007"), ("Category", "7"), ("sku", ' a,"b" ')]
+    series = [("overall", "ALL"), ("overall", ""), ("category", "007"), ("Category", "7"), ("sku", ' a,"b" ')]
     changes = (0, 0, 50, 100, 100.0001, -50, 0.0001)
     return [
         (pick(_DAYS), *pick(series), pick(("fisher_yoy", "jevons")), 100 + int(change), change, 0)

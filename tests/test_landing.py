@@ -56,7 +56,7 @@ def test_files_split_into_blocks_keep_their_keys_and_line_numbers(spark, configu
 
 def test_an_archive_restored_in_pieces_reads_like_the_archive(spark, archive, tmp_path):
     landing.restore_archive(archive.repartition(5), str(tmp_path), lines_per_piece=5)
-    assert len(list(tmp_path.glob("*/skipped=20"))) == 1
+    assert len(list(tmp_path.rglob("skipped=20"))) == 1
     assert everything(checked_files(spark, tmp_path)) == everything(CheckedLines.from_archive(archive))
     assert plain(landing.list_files(spark, str(tmp_path)), "file_key") == [(key,) for key in sorted(VISIBLE_FILES)]
 
