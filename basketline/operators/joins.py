@@ -57,8 +57,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
         .limit(_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates exact copies, and a retried task computes the same salts.
-    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    # A retried task must deal out the same salts, so floating-point sums, which may differ in the last
+    # bit, stay out of the hash. The partition number separates exact copies.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    one_salt = F.pmod(F.xxhash64(*exact, F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (
         side.withColumn("_key", key)

@@ -6,12 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
-    # Facts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A long-running stream would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run generates more classes than the default cache holds, and repeated steps would recompile them.
@@ -20,8 +16,18 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Facts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("basketline").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Task sizes and, by default, the master given to ``spark-submit`` are kept."""
+    builder = SparkSession.builder.appName("basketline").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _TASK_SIZES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
