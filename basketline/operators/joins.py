@@ -34,7 +34,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
