@@ -1,0 +1,45 @@
+"""Files in formats of their own, which tasks write and read directly on a file system that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from basketline.sources import paths
+
+
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that means the same folder on every executor."""
+    _, location = paths.resolve(spark, path)
+    return location.toUri().toASCIIString()
+
+
+def require_new(spark: SparkSession, path: str) -> None:
+    if paths.child_names(spark, path):
+        raise FileExistsError(f"won't write into {path}: it isn't empty")
+
+
+@contextmanager
+def created(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream whose file appears under its name only once it is complete.
+
+    A task that is lost leaves no half-written file under that name, and a second attempt at it is harmless.
+    """
+    file_system, path = FileSystem.from_uri(uri)
+    folder, _, name = path.rpartition("/")
+    file_system.create_dir(folder)
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    file_system.move(unfinished, path)
+
+
+def opened(uri: str) -> pa.NativeFile:
+    """The file, for reading at any offset."""
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
