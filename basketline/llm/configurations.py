@@ -17,9 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_CLASSES = 64
+_CLASSES = 128
 _SWEEPS = 20
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.3
 _ROUNDS = 3
 
 
@@ -34,9 +34,9 @@ class Pattern:
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use each length exactly as often as ``histogram`` has it, in few sequences.
 
-    The program's solution is rounded, largest shares first, and solved again for what that leaves over. Each
-    rounded configuration takes its last piece, and any that still fit, by best fit. The few pieces that remain in
-    the end are placed by best fit alone.
+    The program's solution is rounded in order of falling lengths, each configuration's remainder being carried
+    to the next, and the program is solved again for what that leaves over. A rounded configuration is closed by
+    the pieces that fit its last gap best. The few pieces that remain in the end are placed by best fit alone.
     """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -46,9 +46,11 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
         if not stock.lengths:
             break
         longest, sizes, demand = _length_classes(stock)
-        solution = solve_configuration_lp(sizes, demand, capacity)
-        for classes, share in sorted(solution.items(), key=lambda item: -item[1]):
-            stock.fill([int(longest[index]) for index in classes], round(share))
+        owed = 0.0
+        for classes, share in sorted(solve_configuration_lp(sizes, demand, capacity).items(), reverse=True):
+            sequences = round(owed + share)
+            owed += share - sequences
+            stock.fill([int(longest[index]) for index in classes], sequences)
     while stock.lengths:
         stock.fill([stock.lengths[-1]], stock.counts[stock.lengths[-1]])
     return stock.patterns
@@ -125,7 +127,7 @@ class _Stock:
     def _one_sequence(self, limits: Sequence[int]) -> list[int]:
         chosen: list[int] = []
         used: Counter[int] = Counter()
-        room, leading = self.capacity, iter(limits[: max(1, len(limits) - 1)])
+        room, leading = self.capacity, iter(limits[:-1] or limits)
         while True:
             at = bisect_right(self.lengths, min(room, next(leading, room))) - 1
             while at >= 0 and used[self.lengths[at]] == self.counts[self.lengths[at]]:

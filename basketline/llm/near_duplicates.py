@@ -103,7 +103,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """A row for each member of a bucket that has several."""
-    entries = signed.select(*_MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
+    entries = signed.where("n_shingles > 0").select(*_MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
     shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     return lookup_join(entries, shared, ["bucket"])
 

@@ -124,7 +124,7 @@ def _fetch_time(pages: DataFrame) -> Column:
     """In UTC, whatever the session's zone. A timestamp without a zone is taken to be in UTC."""
     match dict(pages.dtypes).get("fetched_at"):
         case "timestamp":
-            in_utc = F.convert_timezone(None, F.lit("UTC"), "fetched_at")
+            in_utc = F.timestamp_add("SECOND", F.unix_seconds("fetched_at"), F.lit("1970-01-01").cast("timestamp_ntz"))
         case "timestamp_ntz":
             in_utc = F.col("fetched_at")
         case _:
