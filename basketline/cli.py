@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from basketline.functions.dates import FREQUENCIES
 from basketline.session import build_session
@@ -15,7 +16,9 @@ from basketline.workflows import modes, stages
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     defaults = modes.Settings()
     parser = argparse.ArgumentParser(prog="basketline", description=__doc__)
-    parser.add_argument("mode", nargs="?", default="full", choices=modes.MODES, help="default: full")
+    what = parser.add_mutually_exclusive_group()
+    what.add_argument("mode", nargs="?", choices=modes.MODES, help="default: full")
+    what.add_argument("--stage", choices=modes.STAGES, help="run only this stage, on what the root holds")
     parser.add_argument("--root", required=True, help="folder that holds bronze/, the tables and output/")
     parser.add_argument("--feed", help="Parquet file or folder of raw quotes; needed by full and reset")
     parser.add_argument(
@@ -24,7 +27,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--calculator", choices=stages.CALCULATORS, default=defaults.calculator)
     parser.add_argument("--jump-limit", type=float, default=defaults.jump_limit, help="in index points")
     parser.add_argument("--chart-freq", choices=FREQUENCIES, default=defaults.chart_freq)
+    parser.add_argument("--sku-rows", action="store_true", help="also publish a series for every SKU")
+    parser.add_argument("--month-over-month", action="store_true", help="fill mom_pct, which is otherwise 0")
+    parser.add_argument("--reconcile", action="store_true", help="write a ledger of the files and check its totals")
     arguments = parser.parse_args(argv)
+    if not arguments.stage:
+        arguments.mode = arguments.mode or "full"
     if arguments.mode in modes.FEED_MODES and not arguments.feed:
         parser.error(f"mode {arguments.mode} needs --feed")
     return arguments
@@ -36,7 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("basketline").setLevel(logging.INFO)
     spark = build_session()
     feed = spark.read.parquet(arguments.feed) if arguments.feed else None
-    settings = modes.Settings(
-        arguments.categories or None, arguments.calculator, arguments.jump_limit, arguments.chart_freq
-    )
-    modes.run(Warehouse(spark, arguments.root), arguments.mode, feed, settings)
+    options = {field.name: getattr(arguments, field.name) for field in fields(modes.Settings)}
+    settings = modes.Settings(**options | {"categories": arguments.categories or None})
+    warehouse = Warehouse(spark, arguments.root)
+    if arguments.stage:
+        modes.run_stage(warehouse, arguments.stage, settings)
+    else:
+        modes.run(warehouse, arguments.mode, feed, settings)

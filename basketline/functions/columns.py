@@ -17,6 +17,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def middle_of(values: Column) -> Column:
+    """An array's middle value, the higher of two; null for an empty array."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+
+
 def is_digit(character: Column) -> Column:
     return character.between("0", "9")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def date_range(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
 
 
+def month_range(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The array of the first days of all months from that of ``first`` to that of ``last``."""
+    months_apart = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.transform(F.sequence(F.lit(0), months_apart), lambda months: F.add_months(month_start(first), months))
+
+
 def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 
@@ -82,6 +89,14 @@ def months_of(span: DateSpan) -> list[int]:
     return [month // 12 * 100 + month % 12 + 1 for month in range(first, last + 1)]
 
 
+def span_of(months: Collection[int]) -> DateSpan | None:
+    """From the first day of the earliest yyyyMM month to the last day of the latest; None without months."""
+    if not months:
+        return None
+    first, last = divmod(min(months), 100), divmod(max(months), 100)
+    return dt.date(*first, 1), dt.date(*last, calendar.monthrange(*last)[1])
+
+
 def with_base_months(months: Iterable[int]) -> set[int]:
     """yyyyMM numbers together with those a year earlier: the months that their index reads."""
     return {month - 100 * years_back for month in months for years_back in (0, 1)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from basketline.sources.scratch import checkpoint
 
 _GRID_CELLS = 2**14
 _STARTS = 24
-_MOST_PASSES = 30
 _SETTLED = 1e-3
 _DIGITS = 9
 
@@ -44,6 +43,7 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> Data
 
     MLlib's k-means starts once, from a sample that changes with the partitioning. Here the best of
     many starts on a fixed-size histogram seeds Lloyd's passes over all rows, so reruns agree.
+    The passes go on until the centres have settled, however many that takes.
     """
     if rows.isEmpty():
         return rows.withColumn("cluster_id", F.lit(0))
@@ -52,13 +52,18 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> Data
     generator = np.random.default_rng(seed)
     starts = (_fit_histogram(histogram[:, :-1], histogram[:, -1], k, generator) for _ in range(_STARTS))
     _, centres = min(starts, key=lambda start: start[0])
-    for _ in range(_MOST_PASSES):
-        before, centres = centres, _group_means(rows, _nearest(axes, centres), axes)[:, :-1]
-        if before.shape == centres.shape and np.abs(centres - before).max() < _SETTLED:
-            break
+    centres = _settled(centres, lambda centres: _group_means(rows, _nearest(axes, centres), axes)[:, :-1])
     return rows.withColumn("cluster_id", _nearest(axes, np.unique(centres, axis=0)))
 
 
+def _settled(centres: np.ndarray, lloyd_pass: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """This ends, because a pass that moves a centre lowers the cost by at least the square of that move."""
+    while True:
+        before, centres = centres, lloyd_pass(centres)
+        if before.shape == centres.shape and np.abs(centres - before).max() < _SETTLED:
+            return centres
+
+
 def _standardise(rows: DataFrame, features: Sequence[str]) -> tuple[list[Column], list[Column]]:
     """Each feature scaled to mean 0 and variance 1, and its cell on a grid over its range."""
     steps = int(_GRID_CELLS ** (1 / len(features)))
@@ -90,12 +95,14 @@ def _fit_histogram(
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
+    def lloyd_pass(centres: np.ndarray) -> np.ndarray:
+        labels = distances(centres).argmin(axis=1)
+        members = (labels == np.unique(labels)[:, None]) * weights
+        return members @ points / members.sum(axis=1, keepdims=True)
+
     centres, odds = points[:0], weights
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MOST_PASSES):
-        labels = distances(centres).argmin(axis=1)
-        members = (labels == np.unique(labels)[:, None]) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
+    centres = _settled(centres, lloyd_pass)
     return round(weights @ distances(centres).min(axis=1) / weights.sum(), _DIGITS), centres

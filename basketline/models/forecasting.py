@@ -2,7 +2,8 @@
 
 Year-over-year series sit on a plateau, step to a new one now and then, and are thrown far off it for
 a few days by promotions in either year. The forecast is therefore the latest *ordinary* point: the
-latest one within a band around the recent median. The band's width is learned by back-testing.
+latest one within a band around the series' usual level. That level is a median of its whole history in which
+older points weigh less. How fast they fade, and the band's width, are learned by back-testing.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from basketline.operators.series import daily_points
 from basketline.schemas import SERIES_KEY
 from basketline.sources.scratch import checkpoint
 
-HISTORY_POINTS = 28
+MIN_POINTS = 28
 
 _BANDS = (0.02, 0.05, 0.1, 0.2, 0.5, 100.0)
-_UNTESTED_BAND = 0.1
+_HALF_LIVES = (7, 14, 56)
+_UNTESTED = (14, 0.1)
 
 
 def backtest(results: DataFrame, horizon: int = 14) -> DataFrame:
@@ -41,35 +43,46 @@ def backtest(results: DataFrame, horizon: int = 14) -> DataFrame:
 def forecast(points: DataFrame, cutoff: Column, horizon: int = 14) -> DataFrame:
     """``forecast_index`` for the days after ``cutoff``, for series with enough points up to it."""
     days = date_range(F.date_add(cutoff, 1), F.date_add(cutoff, horizon))
-    levels = _ordinary_levels(points, cutoff, [_best_band(points, cutoff, horizon)])
+    half_life, band = _best_settings(points, cutoff, horizon)
+    levels = _ordinary_levels(points, cutoff, [half_life], [band])
     return levels.select(*SERIES_KEY, F.explode(days).alias("date"), "forecast_index")
 
 
-def _best_band(points: DataFrame, cutoff: Column, horizon: int) -> float:
-    """The band that would have erred least, over all series, on the days leading up to the cutoff."""
+def _best_settings(points: DataFrame, cutoff: Column, horizon: int) -> tuple[int, float]:
+    """The half-life and band that would have erred least, over all series, on the days leading up to the cutoff."""
     origin = F.date_sub(cutoff, horizon)
     best = (
-        _ordinary_levels(points, origin, _BANDS)
+        _ordinary_levels(points, origin, _HALF_LIVES, _BANDS)
         .join(points.where((F.col("date") > origin) & (F.col("date") <= cutoff)), list(SERIES_KEY))
-        .groupBy("band")
+        .groupBy("half_life", "band")
         .agg(F.round(F.avg(F.abs(F.col("index_value") - F.col("forecast_index"))), 6).alias("error"))
-        .orderBy("error", "band")
+        .orderBy("error", "half_life", "band")
         .first()
     )
-    return best["band"] if best else _UNTESTED_BAND
+    return (best["half_life"], best["band"]) if best else _UNTESTED
 
 
-def _ordinary_levels(points: DataFrame, origin: Column, bands: Sequence[float]) -> DataFrame:
+def _ordinary_levels(points: DataFrame, origin: Column, half_lives: Sequence[int], bands: Sequence[float]) -> DataFrame:
     series = Window.partitionBy(*SERIES_KEY)
-    value, median = F.col("index_value"), F.col("median")
-    ordinary_on = F.when(F.abs(value - median) <= F.col("band") * F.abs(median), F.col("date"))
+    value, usual = F.col("index_value"), F.col("usual")
+
+    def usual_level(half_life: int) -> Column:
+        median = F.min(F.when(F.col(f"past_middle_{half_life}"), value)).over(series)
+        return F.struct(F.lit(half_life).alias("half_life"), median.alias("usual"))
+
+    def is_past_middle(half_life: int) -> Column:
+        weight = F.sum(0.5 ** (F.col("age") / half_life))
+        return 2 * weight.over(series.orderBy(value, "date")) >= weight.over(series)
+
+    ordinary_on = F.when(F.abs(value - usual) <= F.col("band") * F.abs(usual), F.col("date"))
     return (
         points.where(F.col("date") <= origin)
-        .withColumn("age", F.row_number().over(series.orderBy(F.desc("date"))))
-        .where(F.col("age") <= HISTORY_POINTS)
-        .withColumns({"median": F.median(value).over(series), "known": F.count("*").over(series)})
-        .where(F.col("known") == HISTORY_POINTS)
+        .withColumns({"age": F.row_number().over(series.orderBy(F.desc("date"))), "known": F.count("*").over(series)})
+        .where(F.col("known") >= MIN_POINTS)
+        .withColumns({f"past_middle_{half_life}": is_past_middle(half_life) for half_life in half_lives})
+        .withColumn("levels", F.array(*map(usual_level, half_lives)))
+        .select(*SERIES_KEY, "date", value, F.inline("levels"))
         .withColumn("band", F.explode(F.lit(list(bands))))
-        .groupBy(*SERIES_KEY, "band")
-        .agg(F.coalesce(F.max_by(value, ordinary_on), F.max(median)).alias("forecast_index"))
+        .groupBy(*SERIES_KEY, "half_life", "band")
+        .agg(F.coalesce(F.max_by(value, ordinary_on), F.max(usual)).alias("forecast_index"))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +50,11 @@ def price_elasticities(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     )
 
 
-def hedonic_fit(catalog: DataFrame, direct_categories: int = 1000) -> DataFrame:
+def hedonic_fit(catalog: DataFrame) -> DataFrame:
     """Each product's price as predicted by its category, its brand and the log of its pack size.
 
     Category and brand effects are first taken out of both log price and log size. The slope between
-    what remains is the full model's size effect (the Frisch-Waugh-Lovell theorem). With more than
-    ``direct_categories`` categories, their effects are found by iteration instead of one solve.
+    what remains is the full model's size effect (the Frisch-Waugh-Lovell theorem).
     """
     outcomes = ["log_price", "log_size"]
     products = catalog.where(
@@ -69,28 +67,13 @@ def hedonic_fit(catalog: DataFrame, direct_categories: int = 1000) -> DataFrame:
         F.log("start_price").alias("log_price"),
         F.log("pack_grams").alias("log_size"),
     )
-    cells = products.groupBy(F.lit(0).cast("long").alias("group"), "entity", "slot").agg(
+    cells = products.groupBy("entity", "slot").agg(
         F.count("*").cast("double").alias("weight"), *[F.avg(name).alias(name) for name in outcomes]
     )
-    cell_fits = _two_way_fit(checkpoint(cells), outcomes, direct_categories)
+    cell_fits = checkpoint(two_way.iterated_fit(checkpoint(cells), outcomes))
     explained = lookup_join(products, cell_fits, ["entity", "slot"])
     price_left, size_left = (F.col(name) - F.col(f"fitted_{name}") for name in outcomes)
     covariance, variance = explained.agg(F.avg(price_left * size_left), F.avg(size_left * size_left)).first()
     size_effect = covariance / variance if variance and variance > _NO_VARIANCE else 0.0
     fitted = F.exp(F.col("fitted_log_price") + size_effect * size_left)
     return explained.select("product_id", "start_price", fitted.alias("fitted_price"))
-
-
-def _two_way_fit(cells: DataFrame, outcomes: list[str], direct_slots: int) -> DataFrame:
-    """Per cell, the slot effect plus the entity effect, which is the mean of what the slots leave."""
-    if cells.select("slot").distinct().count() <= direct_slots:
-        effects = two_way.slot_effects(cells, outcomes)
-    else:
-        solutions = [two_way.iterated_slot_effects(cells, name) for name in outcomes]
-        effects = reduce(lambda left, right: left.join(right, ["group", "slot"]), solutions)
-    effects = checkpoint(effects.select("slot", *[F.col(name).alias(f"slot_{name}") for name in outcomes]))
-    fitted = [
-        (F.col(f"slot_{name}") + two_way.entity_mean(F.col(name) - F.col(f"slot_{name}"))).alias(f"fitted_{name}")
-        for name in outcomes
-    ]
-    return checkpoint(lookup_join(cells, effects, ["slot"]).select("entity", "slot", *fitted))

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketline.functions.columns import middle_of
 from basketline.functions.dates import month_start
 from basketline.operators.joins import lookup_join
 from basketline.operators.two_way import slot_effects
@@ -23,10 +24,15 @@ _YEAR = 365.25
 _HARMONICS = 3
 _SURROUNDINGS = "41D"
 _SMALLEST_FESTIVAL = 0.01
+_NEIGHBOURS = 7
+# Ridge penalties. That of a wave weighs as much as ten days on which it is seen to be absent.
+_WAVE_PENALTY = 5.0
+_BEND_PENALTY = 0.1
 
 _DECOMPOSED = (
     "category_id long, base_month date, date date, sku_count long, index_value double, trend double, "
-    "seasonal_factor double, festival_factor double, remainder_factor double, adjusted_index double"
+    "seasonal_factor double, festival_factor double, remainder_factor double, adjusted_index double, "
+    "season_determined double"
 )
 
 
@@ -34,17 +40,19 @@ def daily_log_levels(facts: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     """Per category and day, the mean log price once each SKU's own price level is taken out.
 
     SKU levels come from a regression on month and SKU, so products that enter or leave don't shift
-    the result. Prices more than ``max_ratio``-fold from their SKU's median are left out. Levels
-    are comparable among days with the same ``base_month``, the first month that SKUs connect them to.
+    the result. A price more than ``max_ratio``-fold from the median of the days around it is taken for a slip and
+    replaced by that median, which follows a lasting move of any size. Levels are comparable among days with the
+    same ``base_month``, the first month that SKUs connect them to.
     """
     item = Window.partitionBy("group", "entity")
-    log_price = F.col("log_price")
+    nearby = item.orderBy("date").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    log_price, usual = F.col("log_price"), F.col("usual")
     days = checkpoint(
         facts.where(F.col("price") > 0)
         .groupBy(F.col("category_id").alias("group"), F.col("sku_id").alias("entity"), "date")
         .agg(F.avg(F.log("price")).alias("log_price"))
-        .withColumn("plausible", F.abs(log_price - F.median(log_price).over(item)) <= math.log(max_ratio))
-        .where("plausible")
+        .withColumn("usual", middle_of(F.collect_list(log_price).over(nearby)))
+        .withColumn("log_price", F.when(F.abs(log_price - usual) > math.log(max_ratio), usual).otherwise(log_price))
         .withColumn("slot", F.unix_date(month_start("date")).cast("long"))
     )
     cells = days.groupBy("group", "entity", "slot").agg(
@@ -63,7 +71,8 @@ def seasonally_adjust(levels: DataFrame) -> DataFrame:
     """Split ``daily_log_levels``, as an index starting at 100, into a trend and three factors.
 
     index_value = trend · seasonal_factor · festival_factor · remainder_factor, and ``adjusted_index``
-    leaves out the season and the festivals. A task gets one row per day of one category.
+    leaves out the season and the festivals. ``season_determined`` runs from 0, where the days can't tell a season
+    from the trend and none is taken out, to 1. A task gets one row per day of one category.
     """
     return levels.groupBy("category_id", "base_month").applyInPandas(_decompose, _DECOMPOSED)
 
@@ -73,7 +82,8 @@ def _decompose(series: pd.DataFrame) -> pd.DataFrame:
     level = pd.Series(series["log_level"].to_numpy(), pd.DatetimeIndex(series["date"].to_numpy("datetime64[s]")))
     level -= level.iloc[0]
     festival = _festival_effects(level)
-    trend, season = _trend_and_season((level.index - level.index[0]).days.to_numpy(), level.to_numpy() - festival)
+    days = (level.index - level.index[0]).days.to_numpy()
+    trend, season, determined = _trend_and_season(days, level.to_numpy() - festival)
     adjusted = level.to_numpy() - season - festival
     return series.drop(columns="log_level").assign(
         index_value=100 * np.exp(level.to_numpy()),
@@ -82,6 +92,7 @@ def _decompose(series: pd.DataFrame) -> pd.DataFrame:
         festival_factor=np.exp(festival),
         remainder_factor=np.exp(adjusted - trend),
         adjusted_index=100 * np.exp(adjusted),
+        season_determined=determined,
     )
 
 
@@ -94,13 +105,21 @@ def _festival_effects(level: pd.Series) -> np.ndarray:
     return same_day.transform("mean").where(recurs, 0.0).to_numpy()
 
 
-def _trend_and_season(days: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit a trend that bends at most once a year and, given two full years, a smooth yearly wave."""
+def _trend_and_season(days: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit a trend that may bend once a year and a smooth yearly wave, by one ridge regression for any length.
+
+    The penalty shrinks the wave as far as the days leave it undetermined. The third result is the share of the
+    wave's degrees of freedom that the days decide.
+    """
     years = days / _YEAR
-    knots = np.linspace(0, years[-1], max(1, int(years[-1])), endpoint=False)
-    slopes = np.column_stack([np.ones(len(days)), np.maximum(years[:, None] - knots, 0)])
-    harmonics = _HARMONICS if days[-1] + 1 >= 2 * 365 else 0
-    angles = 2 * np.pi * years[:, None] * np.arange(1, harmonics + 1)
+    line = np.column_stack([np.ones(len(days)), years])
+    bends = np.maximum(years[:, None] - np.unique(np.floor(years))[1:], 0)
+    angles = 2 * np.pi * years[:, None] * np.arange(1, _HARMONICS + 1)
     waves = np.hstack([np.sin(angles), np.cos(angles)])
-    fit = np.linalg.lstsq(np.hstack([slopes, waves]), level, rcond=1e-3)[0]
-    return slopes @ fit[: slopes.shape[1]], waves @ fit[slopes.shape[1] :]
+    design, is_wave = np.hstack([line, bends, waves]), slice(-waves.shape[1], None)
+    penalties = np.repeat([0, _BEND_PENALTY, _WAVE_PENALTY], [part.shape[1] for part in (line, bends, waves)])
+    information = design.T @ design
+    inverse = np.linalg.pinv(information + np.diag(penalties), hermitian=True)
+    fit = inverse @ design.T @ level
+    season = waves @ fit[is_wave]
+    return design @ fit - season, season, float(np.diag(inverse @ information)[is_wave].mean().clip(0, 1))

@@ -74,12 +74,29 @@ def diffusion(matched: DataFrame) -> DataFrame:
 def influential_skus(matched: DataFrame, top: int = 10) -> DataFrame:
     """Per day, the SKUs whose omission would move the overall index most.
 
-    Leaving a SKU out is subtracting its components from the day's, so no index is recomputed.
+    Leaving a SKU out is subtracting its components from the day's, so no index is recomputed. For the largest
+    contributor that could cancel all digits, so the others are summed apart from it.
     """
+
+    def others(name: str) -> Column:
+        is_largest = F.col(name) == F.col(f"most_{name}")
+        return F.sum(F.when(is_largest, 0).otherwise(F.col(name))) + (F.count_if(is_largest) - 1) * F.max(name)
+
+    def without_own(name: str) -> Column:
+        is_largest = F.col(name) == F.col(f"most_{name}")
+        return F.when(is_largest, F.col(f"others_{name}")).otherwise(F.col(f"day_{name}") - F.col(name))
+
     skus = checkpoint(matched.groupBy("date", "sku_id").agg(*sums(*COMPONENTS)))
-    days = skus.groupBy("date").agg(*[F.sum(name).alias(f"day_{name}") for name in COMPONENTS])
-    with_all = fisher(*[f"day_{name}" for name in COMPONENTS])
-    without = fisher(*[F.col(f"day_{name}") - F.col(name) for name in COMPONENTS])
+    largest = skus.groupBy("date").agg(*[F.max(name).alias(f"most_{name}") for name in COMPONENTS])
+    days = checkpoint(
+        skus.join(F.broadcast(largest), "date")  # one row per calendar day
+        .groupBy(*largest.columns)
+        .agg(
+            *[F.sum(name).alias(f"day_{name}") for name in COMPONENTS],
+            *[others(name).alias(f"others_{name}") for name in COMPONENTS],
+        )
+    )
+    with_all, without = fisher(*[f"day_{name}" for name in COMPONENTS]), fisher(*map(without_own, COMPONENTS))
     # Spark applies the rank limit within each task before it shuffles a day's SKUs together.
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.abs("effect").desc(), "sku_id"))
     return (

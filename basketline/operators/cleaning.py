@@ -31,12 +31,17 @@ def has_sales() -> Column:
     return F.col("sales").isNotNull() & (F.col("sales") >= 0)
 
 
-def quote_fault() -> Column:
+def known_sales() -> Column:
+    """The sales where they are usable, else 0."""
+    return F.when(has_sales(), F.col("sales")).otherwise(0)
+
+
+def quote_fault(needs_sales: bool = True) -> Column:
     """The first check that a dated quote fails ("id", "date", "sales" or "price"); null if valid."""
     return (
         F.when(~has_ids(), "id")
         .when(F.col("date").isNull(), "date")
-        .when(~has_sales(), "sales")
+        .when(~has_sales() & needs_sales, "sales")
         .when(~is_price("price"), "price")
     )
 

@@ -30,6 +30,8 @@ from basketline.sources.tables import conform
 
 Categories = DataFrame | Collection[int] | None
 
+_LISTED_CATEGORIES = 1000
+
 
 def tracked_categories(tree: DataFrame) -> DataFrame:
     """The categories of a hierarchy that belong in the published index."""
@@ -41,6 +43,10 @@ def in_categories(facts: DataFrame, categories: Categories) -> DataFrame:
     if categories is None:
         return facts
     if isinstance(categories, DataFrame):
+        # A short list of ids reaches the Parquet scan as a filter, which a join doesn't.
+        listed = categories.select("category_id").take(_LISTED_CATEGORIES + 1)
+        if len(listed) <= _LISTED_CATEGORIES:
+            return in_categories(facts, [category for (category,) in listed])
         chosen = lookup_join(facts, categories.select("category_id"), ["category_id"], "left_semi")
         return chosen.select(*facts.columns)
     return facts.where(F.col("category_id").isin(*categories))
@@ -64,6 +70,18 @@ def level_sums(matched: DataFrame, *measures: str, within: Sequence[str] = ()) -
     )
 
 
+def detailed_sums(matched: DataFrame, *measures: str) -> DataFrame:
+    """``level_sums`` and, from the same pass, the sums per date and SKU."""
+    dimension = F.when(F.grouping("sku_id") == 0, labels.SKU).when(F.grouping("category_id") == 0, labels.CATEGORY)
+    own_id = F.coalesce("sku_id", "category_id").cast("string")
+    return (
+        matched.groupingSets([["date", "sku_id"], ["date", "category_id"], ["date"]], "date", "sku_id", "category_id")
+        .agg(dimension.otherwise(labels.OVERALL).alias("dimension"), *sums(*measures))
+        .withColumn("dimension_id", F.coalesce(own_id, F.lit(labels.OVERALL_ID)))
+        .select(*LEVEL_KEY, *measures)
+    )
+
+
 def fisher_levels(matched: DataFrame) -> DataFrame:
     """The unrounded Fisher ``index_value`` of every level and date with pairs, null where undefined."""
     return level_sums(matched, *COMPONENTS).select(*LEVEL_KEY, fisher().alias("index_value"))
@@ -74,8 +92,10 @@ def drop_undefined(levels: DataFrame) -> DataFrame:
 
 
 def result_rows(levels: DataFrame, index_type: str = labels.FISHER_YOY) -> DataFrame:
-    """Index levels in the result table's form. Both figures are rounded from the unrounded index."""
-    derived = {"index_type": F.lit(index_type), "yoy_pct": F.col("index_value") - 100, "mom_pct": F.lit(0)}
+    """Index levels in the result table's form, rounded only now. ``mom_pct`` is 0 unless they bring their own."""
+    derived = {"index_type": F.lit(index_type), "yoy_pct": F.col("index_value") - 100}
+    if "mom_pct" not in levels.columns:
+        derived["mom_pct"] = F.lit(0)
     return conform(levels.withColumns(derived), RESULT)
 
 

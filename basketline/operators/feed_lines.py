@@ -7,15 +7,19 @@ Records must not span lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import quote_date
 from basketline.functions.fields import read_integer, read_number, read_text, split_fields
-from basketline.operators.cleaning import quote_fault
+from basketline.operators.cleaning import known_sales, quote_fault
 from basketline.operators.joins import lookup_join
 from basketline.schemas import DOUBLE, LONG, QUOTE, REJECTED_LINE, TEXT, VALID_QUOTE
 from basketline.sources import landing
+from basketline.sources.landing import LandedFile
 from basketline.sources.scratch import ScratchFolder, checkpoint
 
 QUOTE_FIELDS = [name for name in QUOTE.names if name != "name"]
@@ -37,7 +41,7 @@ class CheckedLines:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._scratch.clear("lines")
+        self._scratch.remove()
 
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CheckedLines:
@@ -46,16 +50,12 @@ class CheckedLines:
         return cls(check_lines(archive, headers, "file_key"))
 
     @classmethod
-    def from_files(cls, lines: DataFrame, folder: str) -> CheckedLines:
-        """Check what ``landing.read_lines`` found below ``folder``."""
-        lines = lines.withColumn("position", F.monotonically_increasing_id())
-        headers = (
-            lines.where(F.col("block") == 0)
-            .groupBy("uri")
-            .agg(F.min_by("line_text", "position").alias("header"))
-            .withColumn("file_key", landing.file_key(lines.sparkSession, folder, F.col("uri")))
-        )
-        return cls(check_lines(lines, checkpoint(headers), "uri"))
+    def from_files(cls, spark: SparkSession, files: Sequence[LandedFile], needs_sales: bool = True) -> CheckedLines:
+        """Check landed files, reading each once. Unless it ``needs_sales``, no line is rejected for its sales."""
+        with ScratchFolder(spark) as spare:
+            lines, headers = landing.read_lines(spark, files, spare.path)
+            numbered = lines.withColumn("position", F.monotonically_increasing_id())
+            return cls(check_lines(numbered, headers, "uri", needs_sales))
 
     def records(self) -> DataFrame:
         """Typed, unfiltered quotes: every line below a header that has as many fields as it."""
@@ -63,29 +63,53 @@ class CheckedLines:
 
     def accepted(self) -> DataFrame:
         """The valid quotes. A header never passes for one, so this needs no line numbers."""
-        return self._lines.where(F.col("reason").isNull()).select(*VALID_QUOTE.names)
+        accepted = self._lines.where(F.col("reason").isNull())
+        return accepted.withColumn("sales", known_sales()).select(*VALID_QUOTE.names)
 
     def rejected(self) -> DataFrame:
         """The other non-empty lines below the headers, each with its place and its first fault."""
         return self._below_headers(self._lines.where(F.col("line_text") != "")).select(*REJECTED_LINE.names)
 
+    def ledger(self) -> DataFrame:
+        """What each file that has lines delivered; every line below its header is counted exactly once."""
+        is_header = F.col("line_no") == 1
+        is_empty = F.col("line_text").eqNullSafe("")
+        return file_totals(self._numbered(self._lines), F.col("reason").isNull(), is_empty & ~is_header, is_header)
+
     def _below_headers(self, chosen: DataFrame) -> DataFrame:
+        return self._numbered(chosen).where(F.col("line_no") > 1)
+
+    def _numbered(self, chosen: DataFrame) -> DataFrame:
         if "line_no" in chosen.columns:
-            return chosen.where(F.col("line_no") > 1)
-        line_no = F.col("position") + F.col("shift")
-        return (
-            lookup_join(chosen, checkpoint(_block_shifts(self._lines)), ["uri", "block"])
-            .where(line_no > 1)
-            .withColumn("line_no", line_no + F.col("skipped"))
-        )
+            return chosen
+        return lookup_join(chosen, self._shifts, ["uri", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
+
+    @cached_property
+    def _shifts(self) -> DataFrame:
+        return checkpoint(_block_shifts(self._lines))
+
+
+def file_totals(lines: DataFrame, accepted: Column, empty: Column, header: Column) -> DataFrame:
+    """Ledger rows from lines with ``file_key``, ``date`` and ``sales``. A file's header counts, given or not."""
+    return lines.groupBy("file_key").agg(
+        (F.count_if(~header) + 1).alias("line_count"),
+        F.count_if(empty).alias("empty_lines"),
+        F.count_if(accepted).alias("accepted_lines"),
+        F.count_if(~(accepted | empty | header)).alias("rejected_lines"),
+        F.sum(F.when(accepted, known_sales()).otherwise(0)).alias("accepted_sales"),
+        F.min(F.when(accepted, F.col("date"))).alias("first_date"),
+        F.max(F.when(accepted, F.col("date"))).alias("last_date"),
+    )
 
 
-def check_lines(lines: DataFrame, headers: DataFrame, file_column: str) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame, file_column: str, needs_sales: bool = True) -> DataFrame:
     """Add the typed fields, ``date``, ``well_formed`` and ``reason``; only rejects keep their text."""
     typed = {name: _READERS[QUOTE[name].dataType](F.col(name)) for name in QUOTE_FIELDS}
-    reason = F.when(~F.col("complete"), "header").when(~F.col("well_formed"), "fields").otherwise(quote_fault())
+    required = [name for name in QUOTE_FIELDS if needs_sales or name != "sales"]
+    malformed = F.when(~F.col("complete"), "header").when(~F.col("well_formed"), "fields")
+    reason = malformed.otherwise(quote_fault(needs_sales))
     return (
-        lookup_join(lines, _layouts(headers), [file_column])
+        lookup_join(lines, _layouts(headers, required), [file_column], "left")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("well_formed", F.array_size("fields").eqNullSafe(F.col("width")))
         .withColumns({name: F.get("fields", F.col(name)) for name in QUOTE_FIELDS})
@@ -97,13 +121,13 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_column: str) -> DataF
     )
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
+def _layouts(headers: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each header's ``width``, the place of each quote field in it, and whether it is ``complete``."""
     names = F.transform(split_fields(F.regexp_replace("header", "^\N{BYTE ORDER MARK}", "")), read_text)
     return (
         headers.withColumn("names", names)
         .withColumns({name: F.array_position("names", name).cast("int") - 1 for name in QUOTE_FIELDS})
-        .withColumns({"width": F.array_size("names"), "complete": F.least(*QUOTE_FIELDS) >= 0})
+        .withColumns({"width": F.array_size("names"), "complete": F.least(*required) >= 0})
         .fillna({"width": 0, "complete": False})
         .drop("header", "names")
     )
@@ -116,5 +140,5 @@ def _block_shifts(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("uri", "block")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select("uri", "block", shift.alias("shift"), landing.lines_skipped(F.col("uri")).alias("skipped"))
+        .select("uri", "block", shift.alias("shift"))
     )

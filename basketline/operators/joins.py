@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from basketline.limits import BROADCAST_BYTES, ROWS_PER_TASK, limit_for
 from basketline.sources.scratch import checkpoint
 
-_HOT_KEYS = 10_000
-_MOST_SALTS = 100_000
+_HOT_KEY_BYTES = 24
+_SMALL_BYTES = 1024 * 1024
 _SAMPLED_PER_SALT = 100
 
 
@@ -47,15 +47,17 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     key = F.xxhash64(*on)
     rows_per_salt = limit_for(rows, ROWS_PER_TASK)
     sampled_per_salt = min(rows_per_salt, _SAMPLED_PER_SALT)
-    needed = F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(_MOST_SALTS))
     hot = checkpoint(
         rows.sample(sampled_per_salt / rows_per_salt, seed=0)
         .groupBy(key.alias("_key"))
-        .agg(needed.alias("_salts"))
+        .agg(F.ceil(F.count("*") / sampled_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_HOT_KEYS)
     )
+    # Should the frequent keys be too many to broadcast, every salt takes so many more rows that they fit.
+    room = max(limit_for(rows, BROADCAST_BYTES), _SMALL_BYTES) // _HOT_KEY_BYTES
+    keys, all_salts = hot.agg(F.count("*"), F.sum("_salts")).first()
+    if keys > room:
+        hot = hot.withColumn("_salts", F.ceil(F.col("_salts") * room / all_salts)).where(F.col("_salts") > 1)
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must deal out the same salts, so floating-point sums, which may differ in the last
     # bit, stay out of the hash. The partition number separates exact copies.

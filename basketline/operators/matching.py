@@ -12,18 +12,19 @@ The base side moves forward by a calendar year. So 28 February also pairs with l
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import DateSpan, days_a_month_later, span_bounds, year_earlier, year_later
+from basketline.limits import ROWS_PER_TASK, limit_for
 from basketline.operators.joins import lookup_join, spread
 from basketline.schemas import FACT_KEY, ITEM_KEY
 from basketline.sources.scratch import checkpoint
 
-_PAIRS_PER_TILE = 4_000_000
-_MOST_TILES = 1024
+_BUNDLES_PER_LOT = 16
 
 
 def date_span(rows: DataFrame) -> DateSpan | None:
@@ -37,7 +38,10 @@ def comparable_span(facts: DataFrame) -> DateSpan | None:
 
     Finding them reads one column. It saves shuffling the first year as current rows and the last as base rows.
     """
-    span = date_span(facts)
+    return after_first_year(date_span(facts))
+
+
+def after_first_year(span: DateSpan | None) -> DateSpan | None:
     if span is None:
         return None
     first, last = span
@@ -59,10 +63,11 @@ def year_ago_sides(facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
     return facts.where(needed).withColumn("is_base", roles).withColumn("date", compared_on).where(compared)
 
 
-def month_ago_sides(facts: DataFrame) -> DataFrame:
+def month_ago_sides(facts: DataFrame, span: DateSpan | None = None) -> DataFrame:
     """Like ``year_ago_sides``, against the same day of the previous month or that month's last day."""
     base = facts.withColumn("date", F.explode(days_a_month_later("date")))
-    return facts.withColumn("is_base", F.lit(False)).unionByName(base.withColumn("is_base", F.lit(True)))
+    sides = facts.withColumn("is_base", F.lit(False)).unionByName(base.withColumn("is_base", F.lit(True)))
+    return sides if span is None else sides.where(F.col("date").between(*span_bounds(span)))
 
 
 def side_totals(sides: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
@@ -125,11 +130,47 @@ def base_period(facts: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
 
 
 def matched_pairs(facts: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
-    """The matched sample itself, one row per pair, for inspection. No index needs it."""
-    current = facts.select("date", *keys, *_as_period(1))
-    # Facts compress so well that Spark would broadcast millions of them by their size on disk.
-    base = base_period(facts, keys).hint("merge")
-    return current.join(base, [*keys, "date"]).select("date", *keys, "p0", "q0", "p1", "q1")
+    """The matched sample itself, one row per pair, for inspection. No index needs it.
+
+    A small key can have very many pairs, which Spark's own skew handling doesn't notice. So the keys are counted
+    first, and those with more pairs than suit one task are cut into tiles.
+    """
+
+    def paired(rows: DataFrame, *tile: str) -> DataFrame:
+        current = rows.where(~F.col("is_base")).select(*key, *tile, *_as_period(1))
+        base = rows.where("is_base").select(*key, *tile, *_as_period(0))
+        if tile:
+            current, base = spread(current, *key, *tile), spread(base, *key, *tile)
+        # Facts compress so well that Spark would broadcast millions of them by their size on disk.
+        return current.join(base.hint("merge"), [*key, *tile]).select(*key, "p0", "q0", "p1", "q1")
+
+    key, pairs_per_task = ["date", *keys], limit_for(facts, ROWS_PER_TASK)
+    sides = year_ago_sides(facts, comparable_span(facts))
+    heavy = checkpoint(match_sides(sides, keys).where(F.col("pair_count") > pairs_per_task).select(*key, "rows0", "rows1"))
+    if heavy.isEmpty():
+        return paired(sides)
+    tiled = _in_tiles(lookup_join(sides, heavy, key), key, math.isqrt(pairs_per_task) // 2 + 1)
+    return paired(lookup_join(sides, heavy, key, "left_anti")).union(paired(tiled, "base_lot", "current_lot"))
+
+
+def _in_tiles(sides: DataFrame, key: Sequence[str], lot_size: int) -> DataFrame:
+    """Deal each side of a key into lots, and repeat every row for each lot of the other side.
+
+    Exact copies hash alike, so they are counted and dealt out in numbered bundles.
+    """
+    is_base, bundle_size = F.col("is_base"), max(1, lot_size // _BUNDLES_PER_LOT)
+    base_lots, current_lots = (F.ceil(F.col(rows) / lot_size) for rows in ("rows0", "rows1"))
+    counted = sides.groupBy(*key, "rows0", "rows1", "is_base", "price", "sales").count()
+    bundles = counted.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(bundle_size))))
+    own = F.pmod(F.xxhash64("price", "sales", "dealt"), F.when(is_base, base_lots).otherwise(current_lots))
+    other = F.col("other")
+    return (
+        checkpoint(spread(bundles, *key, "price", "sales", "dealt"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_base, current_lots).otherwise(base_lots) - 1)))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col("count") - F.col("dealt"), F.lit(bundle_size)))))
+        .withColumn("base_lot", F.when(is_base, own).otherwise(other))
+        .withColumn("current_lot", F.when(is_base, other).otherwise(own))
+    )
 
 
 def has_one_price_per_side() -> Column:
@@ -145,52 +186,5 @@ def price_levels(sides: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
-def price_relatives(sides: DataFrame) -> DataFrame:
-    """The relatives 100·p1/p0 of positive prices, for statistics that don't factorise.
-
-    A row stands for ``pair_count`` pairs with equal prices and carries their exact Σp0·q0 as
-    ``base_revenue``. Nearly all keys have one price on each side and give their row straight from
-    the totals. Only the others are joined, price by price, in tiles that spread a large key.
-    """
-    sides = sides.where(F.col("price") > 0)
-    totals = checkpoint(
-        match_sides(sides).select(
-            *FACT_KEY,
-            has_one_price_per_side().alias("plain"),
-            F.col("low0").alias("price0"),
-            F.col("low1").alias("price1"),
-            "rows0",
-            "rows1",
-            "sales0",
-        )
-    )
-    tiles = F.least(F.ceil(F.col("rows0") / _PAIRS_PER_TILE * F.col("rows1")), F.lit(_MOST_TILES))
-    mixed = totals.where(~F.col("plain")).select(*FACT_KEY, tiles.alias("tiles"))
-    pairs = totals.where("plain").drop("plain").unionByName(_join_levels(price_levels(sides, mixed)))
-    base_sales = (F.col("sales0") * F.col("rows1")).cast("decimal(19,0)")
-    return pairs.select(
-        *FACT_KEY,
-        (100 * F.col("price1").cast("double") / F.col("price0").cast("double")).alias("relative"),
-        (F.col("rows0") * F.col("rows1")).alias("pair_count"),
-        (F.col("price0") * base_sales).alias("base_revenue"),
-    )
-
-
-def _join_levels(levels: DataFrame) -> DataFrame:
-    levels = checkpoint(levels)
-    base = levels.where("is_base").select(
-        *FACT_KEY,
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        *[F.col(name).alias(f"{name}0") for name in ("price", "rows", "sales")],
-    )
-    current = levels.where(~F.col("is_base")).select(
-        *FACT_KEY,
-        F.pmod(F.xxhash64("price"), F.col("tiles")).alias("tile"),
-        *[F.col(name).alias(f"{name}1") for name in ("price", "rows")],
-    )
-    key = [*FACT_KEY, "tile"]
-    return spread(current, *key).join(spread(base, *key).hint("merge"), key).drop("tile")
-
-
 def _as_period(suffix: int) -> list[Column]:
     return [F.col("price").cast("double").alias(f"p{suffix}"), F.col("sales").alias(f"q{suffix}")]

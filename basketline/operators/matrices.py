@@ -52,12 +52,13 @@ def geks_levels(products: pd.DataFrame) -> pd.DataFrame:
 
 
 def spliced_geks_levels(products: pd.DataFrame, window: int) -> pd.DataFrame:
-    """Carry each earlier level of the window forward by GEKS and take the geometric mean of them."""
+    """Carry each level of the last ``window`` calendar months forward by GEKS and take their geometric mean."""
     slots, log_fisher = _log_fisher(products)
     log_levels = np.zeros(len(slots))
     splices = np.zeros(len(slots), dtype="int64")
+    months = slots.astype("datetime64[D]").astype("datetime64[M]").astype("int64")
     for last in range(1, len(slots)):
-        first = max(0, last + 1 - window)
+        first = np.searchsorted(months, months[last] + 1 - window)
         recent = log_fisher[first : last + 1, first : last + 1]
         carried = log_levels[first:last] + (recent[:-1] + recent[:, -1]).mean(axis=1)
         splices[last] = carried.count()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
-from basketline.functions.dates import month_start, year_earlier
+from basketline.functions.dates import month_range, month_start, year_earlier
 from basketline.functions.formulas import COMPONENTS, fisher, laspeyres, paasche, pair_components, pooled_fisher
+from basketline.operators.joins import lookup_join
 from basketline.operators.matching import side_totals, year_ago_sides
 from basketline.schemas import ITEM_KEY
+from basketline.sources.scratch import checkpoint
 
 
 def _history() -> WindowSpec:
@@ -27,6 +29,32 @@ def unit_values(facts: DataFrame) -> DataFrame:
     )
 
 
+def imputed_prices(months: DataFrame) -> DataFrame:
+    """Each item's ``price`` for every month from its first to its last, and whether it ``is_imputed``.
+
+    A missing price moves with its category: by the geometric mean change of the items seen in both that month and
+    the one before, or not at all if there are none. Imputed prices enter no such change.
+    """
+    month, log_price = F.col("month_start"), F.log("price")
+    consecutive = F.add_months(F.lag(month).over(_history()), 1) == month
+    neighbours = {
+        "change": F.when(consecutive, log_price - F.lag(log_price).over(_history())),
+        "until": F.coalesce(F.add_months(F.lead(month).over(_history()), -1), month),
+    }
+    filled = checkpoint(
+        months.withColumns(neighbours)
+        .select(*ITEM_KEY, "price", "change", F.posexplode(month_range(month, "until")).alias("age", "month_start"))
+        .withColumn("is_imputed", F.col("age") > 0)
+    )
+    link = F.coalesce(F.avg(F.when(~F.col("is_imputed"), F.col("change"))), F.lit(0.0))
+    links = filled.groupBy("category_id", "month_start").agg(link.alias("link"))
+    since_observed = Window.partitionBy(*ITEM_KEY, F.add_months(month, -F.col("age"))).orderBy("age")
+    drift = F.sum(F.when(F.col("is_imputed"), F.col("link")).otherwise(0.0)).over(since_observed)
+    return lookup_join(filled, checkpoint(links), ["category_id", "month_start"]).select(
+        "category_id", "sku_id", "month_start", (F.col("price") * F.exp(drift)).alias("price"), "is_imputed"
+    )
+
+
 def fixed_base_indices(months: DataFrame) -> DataFrame:
     """Laspeyres, Paasche, Fisher and Törnqvist against each category's earliest month.
 

@@ -23,7 +23,7 @@ def geks(months: DataFrame) -> DataFrame:
 
 
 def rolling_geks(months: DataFrame, window: int = 13) -> DataFrame:
-    """GEKS over the last ``window`` months, spliced on to the levels before, so that none is ever revised.
+    """GEKS over the last ``window`` calendar months, spliced on to the levels before, so none is ever revised.
 
     A month that no SKU links to its window keeps the previous level, with ``splice_months`` 0.
     """

@@ -6,7 +6,7 @@ changed for good. No feed flags promotions, so they are recognised by their shap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
@@ -18,17 +18,28 @@ _SHALLOWEST, _DEEPEST = 5, 75
 def with_regular_price(panel: DataFrame, longest_days: int = 14) -> DataFrame:
     """Add ``regular_price`` to a ``sku_panel``: its price with dips of up to ``longest_days`` filled in.
 
-    A rolling maximum erases short dips, and the rolling minimum of that puts lasting steps back.
+    A day is in a dip if a clearly higher price was observed both before and after it, with at most that many days
+    between the two observations. The lower of those two prices is the regular one. So a cut that hasn't been seen
+    to end, as before a gap or in the latest days, and a low launch price both count as regular.
     """
-    reach = longest_days // 2
-    nearby = Window.partitionBy("sku_id").orderBy("day").rangeBetween(-reach, reach)
-    price, level = F.col("price"), F.col("level")
-    promoted = (100 * (level - price)).between(_SHALLOWEST * level, _DEEPEST * level)
+    history = Window.partitionBy("sku_id").orderBy("day")
+    price, observed = F.col("price"), F.collect_list(F.struct("day", "price"))
+
+    def clearly_higher(first: int, last: int) -> Column:
+        def is_higher(other: Column) -> Column:
+            return (100 * (other["price"] - price)).between(_SHALLOWEST * other["price"], _DEEPEST * other["price"])
+
+        days = history.rangeBetween(first, last)
+        return F.when(F.max(price).over(days) > price, F.filter(observed.over(days), is_higher))
+
+    def level_from(start: Column) -> Column:
+        ends = F.filter("after", lambda end: end["day"] - start["day"] <= longest_days + 1)
+        return F.array_max(F.transform(ends, lambda end: F.least(start["price"], end["price"])))
+
     return (
         panel.withColumn("day", F.unix_date("date"))
-        .withColumn("level", F.max(price).over(nearby))
-        .withColumn("level", F.min(level).over(nearby))
-        .select(*panel.columns, F.when(promoted, level).otherwise(price).alias("regular_price"))
+        .withColumns({"before": clearly_higher(-longest_days, -1), "after": clearly_higher(1, longest_days)})
+        .select(*panel.columns, F.coalesce(F.array_max(F.transform("before", level_from)), price).alias("regular_price"))
     )
 
 

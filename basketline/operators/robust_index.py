@@ -12,7 +12,8 @@ from basketline.functions.dates import DateSpan, month_start
 from basketline.functions.formulas import COMPONENTS, fisher
 from basketline.operators import matching
 from basketline.operators.daily_index import level_sums
-from basketline.operators.ranking import covers, log_block, running_totals, values_at
+from basketline.operators.ranking import covers, log_block, running_totals
+from basketline.operators.relatives import relatives_at
 from basketline.schemas import FACT_KEY, LEVEL_KEY
 from basketline.sources.scratch import checkpoint
 
@@ -88,21 +89,16 @@ def core_inflation(facts: DataFrame, span: DateSpan | None = None, trim: float =
     ``trim`` is the share of the weight cut from each end; a relative across a cut keeps its inner part.
     """
     sides = matching.year_ago_sides(facts, span).where(~F.col("is_base") | (F.col("sales") > 0))
-    relative, before, total = F.col("relative"), F.col("weight_before"), F.col("weight_total")
-    relatives = (
-        matching.price_relatives(sides)
-        .withColumnRenamed("base_revenue", "weight")
-        .withColumn("moment", F.col("weight") * relative)
-    )
+    relative, before, total = F.col("relative"), F.col("base_revenue_before"), F.col("base_revenue_total")
     low, half, high = total * trim, total / 2, total * (1 - trim)
-    cuts = values_at(relatives, ["date"], "relative", ["weight", "moment", "pair_count"], [low, half, high])
+    cuts = relatives_at(sides, {"date": F.col("date")}, ["base_revenue", "moment", "pair_count"], [low, half, high])
 
     def moment_up_to(position: Column) -> Column:
-        return F.min(F.when(covers("weight", position), F.col("moment_before") + (position - before) * relative))
+        return F.min(F.when(covers("base_revenue", position), F.col("moment_before") + (position - before) * relative))
 
     return cuts.groupBy("date").agg(
         F.max("pair_count_total").alias("pair_count"),
-        F.min(F.when(covers("weight", half), relative)).alias("median_index"),
+        F.min(F.when(covers("base_revenue", half), relative)).alias("median_index"),
         ((moment_up_to(high) - moment_up_to(low)) / F.max(high - low)).alias("trimmed_index"),
     )
 
@@ -115,13 +111,11 @@ def relative_percentiles(
     Spark's quantile sketches take no weights, and repeated facts give one relative a very large
     one. Ranking counted relatives costs little more and is exact.
     """
-    group = ["category_id", "month_start"]
+    group = {"category_id": F.col("category_id"), "month_start": month_start("date")}
     total = F.col("pair_count_total")
     positions = {f"p{percent}": total * (percent / 100) for percent in percentiles}
-    relatives = matching.price_relatives(matching.year_ago_sides(facts, span))
-    monthly = relatives.withColumn("month_start", month_start("date"))
     return (
-        values_at(monthly, group, "relative", ["pair_count"], list(positions.values()))
+        relatives_at(matching.year_ago_sides(facts, span), group, ["pair_count"], list(positions.values()))
         .groupBy(*group)
         .agg(
             F.max(total).alias("pair_count"),

@@ -11,7 +11,7 @@ from basketline.operators.cleaning import valid_quotes
 from basketline.operators.daily_index import tracked_categories
 from basketline.operators.matching import comparable_span, matched_totals
 from basketline.schemas import ITEM_KEY
-from basketline.sources import landing
+from basketline.sources import archive
 from basketline.sources.inputs import read_table
 from basketline.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def read_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.archived_input(read_table(spark, data_dir, "landed_lines"))
+    return archive.landed_part(read_table(spark, data_dir, "landed_lines"))
 
 
 def read_matched(spark: SparkSession, data_dir: str, keys: Sequence[str] = ITEM_KEY) -> DataFrame:
@@ -57,7 +57,7 @@ def read_matched(spark: SparkSession, data_dir: str, keys: Sequence[str] = ITEM_
 def warehouse_with_landed_files(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose landing area holds the archived files."""
     warehouse = Warehouse.temporary(spark)
-    landing.restore_archive(read_archive(spark, data_dir), warehouse.landing)
+    archive.restore(read_archive(spark, data_dir), warehouse.root)
     return warehouse
 
 

@@ -9,7 +9,7 @@ from basketline.operators import cleaning, daily_index, hierarchy, relaunches, r
 from basketline.operators.matching import comparable_span, matched_pairs, matched_totals
 from basketline.plans import common
 from basketline.sources.warehouse import Warehouse
-from basketline.workflows import stages
+from basketline.workflows import modes, stages
 
 
 def yoy_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,17 @@ def yoy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_plain_numbers(warehouse.results.read())
 
 
+def publish_detailed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index and report stages alone on a copy of the warehouse, with SKU rows and month-over-month changes."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.facts.replace(common.read_facts(spark, data_dir))
+    warehouse.results.replace(common.read_results(spark, data_dir))
+    settings = modes.Settings(common.read_tracked(spark, data_dir), sku_rows=True, month_over_month=True)
+    for stage in ("index", "report"):
+        modes.run_stage(warehouse, stage, settings)
+    return common.with_plain_numbers(warehouse.results.read())
+
+
 def annual_fisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Fisher series for the whole panel, following SKUs across category changes."""
     return daily_index.overall_fisher(common.read_matched(spark, data_dir, ["sku_id"]))

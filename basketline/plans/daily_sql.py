@@ -124,3 +124,24 @@ SELECT date, count(*) AS pair_count, count(*) FILTER (sku_id <> base_sku_id) AS
        {sql.FISHER} AS index_value
 FROM {sql.pairs_of("members", on=("family",))} GROUP BY date
 """
+
+_DETAILED_FISHER = f"""
+SELECT date, coalesce(coalesce(sku_id, category_id)::VARCHAR, 'ALL') AS dimension_id, {sql.FISHER} AS fisher,
+       CASE WHEN grouping(sku_id) = 0 THEN 'sku' WHEN grouping(category_id) = 0 THEN 'category' ELSE 'overall' END
+           AS dimension
+"""
+_BY_DETAILED_LEVEL = f"WHERE {sql.IS_TRACKED} GROUP BY GROUPING SETS ((date, sku_id), (date, category_id), (date))"
+
+PUBLISH_DETAILED_INDEX = f"""
+WITH month_pairs AS (
+    SELECT now.date, sku_id, category_id,
+           base.price::DOUBLE AS p0, base.sales AS q0, now.price::DOUBLE AS p1, now.sales AS q1
+    FROM (SELECT *, (date - INTERVAL 1 MONTH)::DATE AS base_date FROM stored_facts) now
+    JOIN (SELECT * RENAME (date AS base_date) FROM stored_facts) base USING (sku_id, category_id, base_date)
+)
+SELECT date, dimension, dimension_id, 'fisher_yoy' AS index_type, round(yearly.fisher, 6) AS index_value,
+       round(yearly.fisher - 100, 4) AS yoy_pct, round(monthly.fisher - 100, 4) AS mom_pct
+FROM ({_DETAILED_FISHER} FROM {sql.STORED_PAIRS} {_BY_DETAILED_LEVEL}) yearly
+LEFT JOIN ({_DETAILED_FISHER} FROM month_pairs {_BY_DETAILED_LEVEL}) monthly USING (date, dimension, dimension_id)
+WHERE yearly.fisher IS NOT NULL
+"""

@@ -58,14 +58,18 @@ FROM (
 GROUP BY ALL
 """
 
-_NEARBY = "PARTITION BY sku_id ORDER BY date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING"
-
 _WITH_REGULAR_PRICE = f"""(
-    SELECT *, CASE WHEN price BETWEEN 0.25 * rim AND 0.95 * rim THEN rim ELSE price END AS regular_price
-    FROM (
-        SELECT *, (min(peak) OVER ({_NEARBY}))::DECIMAL(30, 4) AS rim
-        FROM (SELECT *, max(price) OVER ({_NEARBY}) AS peak FROM {sql.SKU_PANEL})
+    WITH panel AS {sql.SKU_PANEL}, higher AS (
+        SELECT sku_id, dip.date, other.date AS seen, other.price AS rim
+        FROM (SELECT *, date + unnest(range(-14, 15))::INT AS near FROM panel) dip
+        JOIN (SELECT *, date AS near FROM panel) other USING (sku_id, near)
+        WHERE dip.price BETWEEN 0.25 * other.price::DECIMAL(30, 4) AND 0.95 * other.price::DECIMAL(30, 4)
+    ), dips AS (
+        SELECT sku_id, date, max(least(earlier.rim, later.rim)) AS rim
+        FROM higher earlier JOIN higher later USING (sku_id, date)
+        WHERE earlier.seen < date AND date < later.seen AND later.seen - earlier.seen <= 15 GROUP BY ALL
     )
+    SELECT panel.*, coalesce(rim, price) AS regular_price FROM panel LEFT JOIN dips USING (sku_id, date)
 )"""
 
 PROMOTION_INTENSITY = f"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from basketline.operators import cleaning
 from basketline.operators.feed_lines import CheckedLines
 from basketline.plans import common
-from basketline.schemas import VALID_QUOTE
-from basketline.sources import csv_files, landing
+from basketline.schemas import BOOLEAN, LEVEL_KEY, TEXT, VALID_QUOTE, struct
+from basketline.sources import archive, csv_files
 from basketline.sources.inputs import read_table
-from basketline.sources.tables import PartitionedTable, by_month
+from basketline.sources.scratch import ScratchFolder
+from basketline.sources.tables import PartitionedTable, by_month, small_table
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes, stages
 from basketline.workflows.resumable import FILES_PER_STEP, ResumableLoad
@@ -21,7 +22,7 @@ from basketline.workflows.resumable import FILES_PER_STEP, ResumableLoad
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and bytes of every file waiting in the archived landing area; nothing is written."""
-    return landing.archive_inventory(common.read_archive(spark, data_dir))
+    return archive.inventory(common.read_archive(spark, data_dir))
 
 
 def import_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,20 @@ def import_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_plain_numbers(warehouse.results.read())
 
 
+def import_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import mode with the Jevons calculator, for files whose sales are missing or unreliable. Returns the index."""
+    warehouse = common.warehouse_with_landed_files(spark, data_dir)
+    modes.run(warehouse, "import", settings=modes.Settings(calculator="jevons"))
+    return common.with_plain_numbers(warehouse.results.read()).select(*LEVEL_KEY, "index_type", "index_value")
+
+
+def reconcile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file, whatever its name. Returns the ledger of what each delivered, checked against the facts."""
+    warehouse = common.warehouse_with_landed_files(spark, data_dir)
+    modes.run_stage(warehouse, "load", modes.Settings(reconcile=True))
+    return warehouse.ledger.read()
+
+
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full mode: land the quote feed, load it and index the tracked categories. Returns the chart."""
     warehouse = Warehouse.temporary(spark)
@@ -60,6 +75,21 @@ def reset_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def reset_then_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a root that holds deliveries, then import. Returns which files went, and what the fact table now holds."""
+    lines, root = read_table(spark, data_dir, "landed_lines"), ScratchFolder(spark).path
+    archive.restore(lines, root)
+    reset = modes.run(Warehouse(spark, root), "reset", common.read_quotes(spark, data_dir))
+    later = Warehouse(spark, root)
+    modes.run(later, "import")
+
+    went = small_table(spark, [(key, True) for key in reset.discarded], struct(file_key=TEXT, discarded=BOOLEAN))
+    rows, sales = later.facts.read().agg(F.count("*"), F.sum("sales")).first()
+    totals = {"fact_rows": F.lit(rows).cast("long"), "fact_sales": F.lit(sales or 0).cast("long")}
+    files = archive.inventory(lines).select("file_key", "line_count")
+    return files.join(went, "file_key", "left").fillna({"discarded": False}).withColumns(totals)
+
+
 def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load stage alone: a copy of the stored facts, with those of the landed files appended."""
     warehouse = common.warehouse_with_landed_files(spark, data_dir)
@@ -70,7 +100,7 @@ def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_quotes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote feed landed uncleaned as monthly CSV, and read back from there."""
-    folder = Warehouse.temporary(spark).monthly_quotes
+    folder = Warehouse.temporary(spark).landing
     csv_files.write_monthly_quotes(common.read_quotes(spark, data_dir), folder)
     return csv_files.read_monthly_quotes(spark, folder)
 
@@ -78,22 +108,22 @@ def land_quotes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: a load stops with one step finished and one only written, and is restarted."""
     warehouse = common.warehouse_with_landed_files(spark, data_dir)
-    files = min(landing.list_files(spark, warehouse.landing).count() // 3 + 1, FILES_PER_STEP)
-    stopped = ResumableLoad(spark, warehouse.landing, warehouse.root)
-    if finished := stopped.next_step(files):
+    stopped = ResumableLoad(spark, warehouse.root)
+    files_per_step = min(len(warehouse.register.files()) // 3 + 1, FILES_PER_STEP)
+    for finished in stopped.remaining_steps(files_per_step)[:1]:
         stopped.write(finished)
         stopped.commit(finished)
-    if unfinished := stopped.next_step(1):
+    for unfinished in stopped.remaining_steps(1)[:1]:
         stopped.write(unfinished)
-    restarted = ResumableLoad(spark, warehouse.landing, warehouse.root)
+    restarted = ResumableLoad(spark, warehouse.root)
     restarted.run()
     return restarted.facts.read()
 
 
 def scan_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files as typed raw quotes, bound by header name and not yet cleaned."""
-    folder = common.warehouse_with_landed_files(spark, data_dir).landing
-    return CheckedLines.from_files(landing.read_lines(spark, folder), folder).records()
+    files = common.warehouse_with_landed_files(spark, data_dir).register.files()
+    return CheckedLines.from_files(spark, files).records()
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

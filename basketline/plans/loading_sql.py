@@ -59,3 +59,29 @@ FROM {sql.LANDED_RECORDS} WHERE line_text <> '' AND reason IS NOT NULL
 """
 
 CLEAN_QUOTES = f"SELECT * FROM {sql.CLEAN_FACTS}"
+
+_PRICED_FACTS = sql.facts_of(f"(SELECT * REPLACE (0 AS sales) FROM {sql.LANDED_RECORDS} WHERE well_formed AND {sql.IS_PRICED})")
+
+IMPORT_WITHOUT_SALES = f"""
+SELECT date, {sql.DIMENSIONS}, 'jevons' AS index_type, round(100 * exp(avg(ln(p1 / p0))), 6) AS index_value
+FROM {sql.pairs_of(_PRICED_FACTS)}
+WHERE p0 > 0 AND p1 > 0 AND category_id BETWEEN 1101010001 AND 1101010005 {sql.BY_LEVEL}
+"""
+
+RECONCILE_LANDED_FILES = f"""
+SELECT file_key, line_count, count(*) FILTER (line_text = '') AS empty_lines,
+       count(*) FILTER (accepted) AS accepted_lines,
+       count(*) FILTER (line_text <> '' AND NOT accepted) AS rejected_lines,
+       coalesce(sum(sales) FILTER (accepted), 0)::BIGINT AS accepted_sales,
+       min(date) FILTER (accepted) AS first_date, max(date) FILTER (accepted) AS last_date
+FROM ({LANDING_INVENTORY})
+LEFT JOIN (SELECT *, well_formed AND {sql.IS_VALID} AS accepted FROM {sql.LANDED_RECORDS}) USING (file_key)
+GROUP BY file_key, line_count
+"""
+
+RESET_THEN_IMPORT = f"""
+SELECT file_key, count(*) AS line_count, regexp_matches(file_key, '^(bronze|output)/') AS discarded,
+       (SELECT count(*) FROM {sql.CLEAN_FACTS}) AS fact_rows,
+       (SELECT coalesce(sum(sales), 0)::BIGINT FROM {sql.VALID_QUOTES}) AS fact_sales
+FROM landed_lines GROUP BY file_key
+"""

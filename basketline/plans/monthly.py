@@ -43,6 +43,11 @@ def time_product_dummy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilateral.time_product_dummy(_read_months(spark, data_dir))
 
 
+def impute_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's prices over an unbroken run of months; a missing one moves with its category instead of freezing."""
+    return monthly_index.imputed_prices(_read_months(spark, data_dir))
+
+
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-over-year revenue change explained by prices, volumes, new SKUs and lost SKUs."""
     return monthly_index.revenue_bridge(_read_months(spark, data_dir))

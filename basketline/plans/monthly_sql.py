@@ -73,3 +73,20 @@ FULL JOIN (
 ) USING (category_id, sku_id, month_start)
 GROUP BY category_id, month_start HAVING revenue_change IS NOT NULL
 """
+
+IMPUTE_MONTHLY_PRICES = f"""
+WITH RECURSIVE {_CELLS}, links AS (
+    SELECT category_id, month_start, exp(avg(ln(p1 / p0))) AS link
+    FROM pairs WHERE month_start = base_month + INTERVAL 1 MONTH GROUP BY ALL
+), filled AS (
+    SELECT category_id, sku_id, month_start, p::DOUBLE AS price, false AS is_imputed,
+           lead(month_start) OVER (PARTITION BY category_id, sku_id ORDER BY month_start) AS next_seen
+    FROM cells
+    UNION ALL
+    SELECT category_id, sku_id, month_start, price * coalesce(link, 1), true, next_seen
+    FROM (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM filled)
+    LEFT JOIN links USING (category_id, month_start)
+    WHERE month_start < next_seen
+)
+SELECT * EXCLUDE (next_seen) FROM filled
+"""

@@ -28,14 +28,14 @@ GROUP BY dimension_id, index_type
 
 def write_quotes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quotes each month's folder holds after the feed has been landed."""
-    folder = Warehouse.temporary(spark).monthly_quotes
+    folder = Warehouse.temporary(spark).landing
     csv_files.write_monthly_quotes(common.read_quotes(spark, data_dir), folder)
     return csv_files.read_monthly_quotes(spark, folder).groupBy("ym").agg(F.count("*").alias("quote_count"))
 
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files and their sizes as the file system lists them."""
-    return landing.list_files(spark, common.warehouse_with_landed_files(spark, data_dir).landing).drop("uris")
+    return landing.file_table(spark, common.warehouse_with_landed_files(spark, data_dir).register.files())
 
 
 def filter_valid_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,14 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(days, "date", "left").fillna(0)
 
 
+def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month from the first stored fact to the last with its number of facts, to show missing months."""
+    by_month = common.read_facts(spark, data_dir).groupBy(dates.month_start("date").alias("month_start"))
+    months = by_month.agg(F.count("*").alias("fact_rows"))
+    spine = dates.month_range(F.min("month_start"), F.max("month_start"))
+    return months.select(spine.alias("spine")).select(F.explode("spine").alias("month_start")).join(months, "month_start", "left").fillna(0)
+
+
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of SKU and category in the stored facts, and when each was last seen."""
     return products.product_categories(common.read_facts(spark, data_dir))

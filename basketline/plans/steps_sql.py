@@ -44,6 +44,14 @@ FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE
 LEFT JOIN stored_facts USING (date) GROUP BY date
 """
 
+MONTH_SPINE = f"""
+WITH facts AS (SELECT {sql.MONTH_START} AS month_start, sku_id FROM stored_facts)
+SELECT month_start, count(sku_id) AS fact_rows
+FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE FROM facts)
+    spine(month_start)
+LEFT JOIN facts USING (month_start) GROUP BY month_start
+"""
+
 DISTINCT_PRODUCTS = "SELECT sku_id, category_id, max(date) AS last_seen FROM stored_facts GROUP BY ALL"
 
 PRODUCT_LABELS = """

@@ -21,7 +21,7 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table kept current as CSV files arrive in the landing folder."""
     warehouse = Warehouse.temporary(spark)
     archives = in_scrambled_order(common.read_archive(spark, data_dir), "file_key")
-    return replay_files(LandedFileFacts(spark, warehouse.root, warehouse.landing), archives, warehouse.landing)
+    return replay_files(LandedFileFacts(spark, warehouse.root, warehouse.root), archives, warehouse.root)
 
 
 def stream_yoy_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ def struct(base: T.StructType | None = None, /, **columns: T.DataType) -> T.Stru
 QUOTE = struct(product_id=LONG, category_id=LONG, name=TEXT, price=DOUBLE, change_date=TEXT, sales=LONG)
 VALID_QUOTE = struct(file_key=TEXT, product_id=LONG, category_id=LONG, date=DATE, price=DOUBLE, sales=LONG)
 REJECTED_LINE = struct(file_key=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)
+LINE_COUNTS = ("line_count", "empty_lines", "accepted_lines", "rejected_lines", "accepted_sales")
+LEDGER = struct(file_key=TEXT, **dict.fromkeys(LINE_COUNTS, LONG), first_date=DATE, last_date=DATE)
 FACT = struct(date=DATE, sku_id=LONG, category_id=LONG, price=PRICE, sales=LONG)
 PRODUCT = struct(sku_id=LONG, name=TEXT, category_id=LONG, category_name=TEXT)
 LEVEL = struct(date=DATE, dimension=TEXT, dimension_id=TEXT)
@@ -68,4 +70,8 @@ INPUT_TABLES = {
         category_id=LONG, parent_id=LONG, category_name=TEXT, tracked=BOOLEAN, basket_weight=DOUBLE
     ),
     "category_rates": struct(category_id=LONG, date=DATE, rate=DOUBLE),
+    "shop_quotes": struct(
+        quote_id=LONG, shop_id=LONG, product_id=LONG, category_id=LONG, date=DATE, price=DOUBLE, sales=LONG
+    ),
+    "quote_reviews": struct(quote_id=LONG, verdict=TEXT),
 }

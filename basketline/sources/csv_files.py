@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +50,11 @@ def read_monthly_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, struct(QUOTE, ym=INT)).select("ym", *QUOTE.names)
 
 
+def read_monthly_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The quotes in some of the files that ``write_monthly_quotes`` landed, each with its file's ``uri``."""
+    return _read(spark, list(files), QUOTE).select(F.col("_metadata.file_path").alias("uri"), *QUOTE.names)
+
+
 def write_export(results: DataFrame, folder: str) -> None:
     """Replace the download of daily results: gzip-compressed CSV with ISO dates."""
     paths.require_replaceable(results.sparkSession, folder)
@@ -64,5 +71,5 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, EXPORT).fillna("")
 
 
-def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**_DIALECT).csv(folder, schema, multiLine=True, mode="FAILFAST")
+def _read(spark: SparkSession, source: str | list[str], schema: StructType) -> DataFrame:
+    return spark.read.options(**_DIALECT).csv(source, schema, multiLine=True, mode="FAILFAST")

@@ -1,111 +1,121 @@
 """The landing area as files and lines of text, before any line is interpreted.
 
-A file's key is its path from the folder above the landing area, such as ``bronze/shop/2024-03.csv``.
-A landing area can also be archived as a table of (file_key, line_no, line_text). Restoring such an
-archive writes each file in pieces under ``key0=<key>/skipped=<n>``, every piece led by the file's
-header, and the readers here map those pieces back to the original key and line numbers.
+A file's key is its path from the root above the landing area, such as ``bronze/shop/2024-03.csv``. Files are
+listed through the file system, because Spark's own listing leaves out empty ones and names such as ``_late.csv``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from basketline.schemas import LONG, TEXT, struct
-from basketline.sources import paths
-from basketline.sources.tables import no_rows
+from basketline.sources import paths, task_files
+from basketline.sources.tables import no_rows, small_table
+from basketline.sources.tasks import map_batches
 
 LANDING = "bronze"
-LINES_PER_PIECE = 1_000_000
-
-# Even escaped, this many characters fit a folder name. A longer key goes on in key1=, key2= and so on.
-_KEY_CHARACTERS_PER_FOLDER = 60
-
-
-def archived_input(archive: DataFrame) -> DataFrame:
-    """The archived lines of the files that lay in the landing area, and not merely beside it."""
-    return archive.where(F.col("file_key").startswith(f"{LANDING}/"))
-
-
-def archive_inventory(archive: DataFrame) -> DataFrame:
-    """Lines and bytes of each archived file, beside the number of files."""
-    files = archive.groupBy("file_key").agg(
-        F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("byte_size")
-    )
-    return files.withColumn("total_files", archive.select(F.count_distinct("file_key")).scalar())
-
-
-def restore_archive(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add the archived files to a landing folder. Long files are cut so that no task writes one whole."""
-    offset = F.greatest(F.col("line_no") - 2, F.lit(0))
-    lines = archive.withColumn("skipped", offset - offset % lines_per_piece)
-    later_pieces = (
-        lines.where(F.col("line_no") > lines_per_piece + 1).select("file_key", "skipped").distinct()
-    )
-    headers = archive.where(F.col("line_no") == 1).join(later_pieces, "file_key")
-    longest_key = archive.agg(F.max(F.length("file_key"))).first()[0] or 1
-    key_parts = {
-        f"key{level}": F.substring("file_key", start + 1, _KEY_CHARACTERS_PER_FOLDER)
-        for level, start in enumerate(range(0, longest_key, _KEY_CHARACTERS_PER_FOLDER))
-    }
-    piece = [*key_parts, "skipped"]
-    (
-        lines.unionByName(headers)
-        .withColumns(key_parts)
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, "line_no")
-        .select(*piece, "line_text")
-        .write.partitionBy(*piece)
-        .option("maxRecordsPerFile", 0)
-        .mode("append")
-        .text(folder)
-    )
-
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, size and ``uris`` of every non-empty file below ``folder``, without reading any content."""
-    if not paths.exists(spark, folder):
-        return no_rows(spark, struct(file_key=TEXT, byte_size=LONG, uris=ArrayType(TEXT)))
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    uri = F.col("_metadata.file_path")
-    return files.groupBy(file_key(spark, folder, uri).alias("file_key")).agg(
-        F.sum("length").alias("byte_size"), F.collect_list(uri).alias("uris")
+_HEADER_READERS = 16
+_BEING_WRITTEN = re.compile(rf"/_temporary/\d+/|/\.spark-staging-|{re.escape(task_files.UNFINISHED)}$")
+# Spark skips a name that starts with an underscore or a dot, and takes the other characters for patterns.
+_UNREADABLE_BY_SPARK = re.compile(r"/[_.][^/]*$|[*?\[\]{}\\:]")
+
+# An object store allows keys that no file can have. Those are spelled out, escaped, below this folder.
+_ESCAPED = "escaped-keys"
+_NAME_BYTES = 200
+
+
+class LandedFile(NamedTuple):
+    key: str
+    size: int
+    modified: int
+    path: str
+
+
+def list_files(spark: SparkSession, root: str, folder: str = LANDING) -> list[LandedFile]:
+    """Every file below ``root/folder``, by key. Only success markers and files still being written are left out."""
+    root = paths.qualified(spark, root)
+    files = []
+    for name, size, modified in paths.walk(spark, f"{root}/{folder}"):
+        place = f"{folder}/{name}"
+        if not (_BEING_WRITTEN.search(place) or (place.endswith("/_SUCCESS") and not size)):
+            files.append(LandedFile(key_at(place), size, modified, f"{root}/{place}"))
+    return sorted(files)
+
+
+def file_table(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
+    return small_table(spark, [(file.key, file.size) for file in files], struct(file_key=TEXT, byte_size=LONG))
+
+
+def place_of(key: str) -> str:
+    """Where below the root a key's file lies: at the key itself, if a file can have that path and be listed there."""
+    top, _, rest = key.partition("/")
+    if not _is_plain_name(top):
+        return place_of(f"{_ESCAPED}/{key}")
+    if all(map(_is_plain_name, key.split("/"))) and not (_BEING_WRITTEN.search(key) or rest.startswith(_ESCAPED)):
+        return key
+    escaped = quote(rest, safe="").replace(".", "%2E").replace("_", "%5F")
+    names = [escaped[start : start + _NAME_BYTES] for start in range(0, len(escaped), _NAME_BYTES)]
+    return "/".join([top, _ESCAPED, *names, "file.txt"])
+
+
+def key_at(place: str) -> str:
+    """The inverse of ``place_of``."""
+    top, *names = place.split("/")
+    is_escaped = names[:1] == [_ESCAPED] and names[-1] == "file.txt"
+    return f"{top}/{unquote(''.join(names[1:-1]))}" if is_escaped else place
+
+
+def read_lines(spark: SparkSession, files: Sequence[LandedFile], spare_folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files' lines (``uri``, ``block``, ``line_text``) and a row for each file (``uri``, ``file_key``, ``header``).
+
+    Only its first line is read to get a file's header. Files that Spark would skip or misread because of their
+    names are first copied to ``spare_folder`` by tasks.
+    """
+    headers = struct(uri=TEXT, file_key=TEXT, header=TEXT)
+    files = [file for file in files if file.size]
+    if not files:
+        return no_rows(spark, struct(uri=TEXT, block=LONG, line_text=TEXT)), no_rows(spark, headers)
+    readable = _readable_paths(spark, files, spare_folder)
+    with ThreadPoolExecutor(_HEADER_READERS) as readers:
+        heads = list(readers.map(lambda path: (paths.uri(spark, path), paths.first_line(spark, path)), readable))
+    lines = spark.read.text(readable, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
+    return lines, small_table(spark, [(uri, file.key, header) for file, (uri, header) in zip(files, heads)], headers)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below ``folder`` with its file's ``uri`` and the start of the ``block`` it lies in."""
-    return _located(spark.read.text(folder, recursiveFileLookup=True))
-
-
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """``read_lines`` as a stream of the files that arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(folder, recursiveFileLookup=True))
-
+def _is_plain_name(name: str) -> bool:
+    is_checksum = name.startswith(".") and name.endswith(".crc")
+    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= _NAME_BYTES and not is_checksum
 
-def file_key(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The key of the file at ``uri``, which lies below the landing ``folder``."""
-    above = paths.absolute_path(spark, folder).rpartition("/")[0]
-    path = _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-    key_parts = F.regexp_extract_all(path, F.lit(r"/key\d+=(?!__HIVE_DEFAULT_PARTITION__)([^/]+)"), 1)
-    is_piece = path.rlike(r"/key0=.*/skipped=\d+/")
-    return F.when(is_piece, _unescape(F.array_join(key_parts, ""))).otherwise(F.substr(path, F.lit(len(above) + 2)))
 
+def _readable_paths(spark: SparkSession, files: Sequence[LandedFile], spare_folder: str) -> list[str]:
+    def copy_of(number: int, file: LandedFile) -> str:
+        # The ending stays, since it says how a file is compressed.
+        return f"{spare_folder}/{number}.{re.sub('[^a-z0-9]', '', PurePosixPath(file.key).suffix)[:8] or 'txt'}"
 
-def lines_skipped(uri: Column) -> Column:
-    """How many lines of a restored file lie between its header and this piece; 0 for a plain file."""
-    return F.coalesce(F.regexp_extract(uri, r"/skipped=(\d+)/", 1).try_cast("bigint"), F.lit(0))
-
-
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
+    copies = {file: copy_of(n, file) for n, file in enumerate(files) if _UNREADABLE_BY_SPARK.search(place_of(file.key))}
+    if copies:
+        jobs = [(paths.uri(spark, file.path), paths.uri(spark, copy)) for file, copy in copies.items()]
+        copying = map_batches(small_table(spark, jobs, struct(source=TEXT, target=TEXT)), _copy_files, "target string")
+        copying.write.format("noop").mode("append").save()
+    return [copies.get(file, file.path) for file in files]
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for job in batch.to_pylist():
+            task_files.concatenate([job["source"]], job["target"])
+        yield batch.select(["target"])

@@ -1,10 +1,13 @@
-"""Questions about paths, answered by the file system that Spark itself uses for them."""
+"""Paths, folders and small files, through the file system that Spark itself uses for them."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\w+=.*")
@@ -12,7 +15,7 @@ _WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and fully qualified path object for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -29,6 +32,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in children]
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """For every file below ``path``: its path from there, its size and its modification time in milliseconds."""
+    file_system, location = resolve(spark, path)
+    folders = [("", location)] if file_system.exists(location) else []
+    while folders:
+        above, folder = folders.pop()
+        for status in file_system.listStatus(folder):
+            child = status.getPath()
+            if status.isDirectory():
+                folders.append((f"{above}{child.getName()}/", child))
+            else:
+                yield above + child.getName(), status.getLen(), status.getModificationTime()
+
+
+def require_empty(spark: SparkSession, path: str) -> None:
+    if child_names(spark, path):
+        raise FileExistsError(f"won't write into {path}: it isn't empty")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but a Spark job's output, before a mistyped one is overwritten."""
     for name in child_names(spark, path):
@@ -42,7 +64,47 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.toString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
-    _, location = resolve(spark, path)
-    return location.toUri().getPath()
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full and escaped, as Spark reports it in ``_metadata.file_path``."""
+    _, location = resolve(spark, qualified(spark, path))
+    return location.toUri().toString().replace(":///", ":/", 1)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that is still free."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"couldn't rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file, which may be compressed. The rest of the file isn't read."""
+    file_system, location = resolve(spark, path)
+    codecs = _java(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec = codecs.getCodec(location)
+    with closing(file_system.open(location)) as stream:
+        text = _java(spark._jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return _java(spark._jvm, "java.io.BufferedReader")(text).readLine()
+
+
+@lru_cache(maxsize=None)
+def _java(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

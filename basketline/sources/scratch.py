@@ -5,6 +5,7 @@ Every executor can reach that folder, so what is kept there outlives the loss of
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,13 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A folder that this run has just created under a fresh name, and may therefore clear."""
+    """A folder that this run has just created under a fresh name, and may therefore remove.
 
-    def __init__(self, spark: SparkSession):
+    It lies in shared scratch space unless a ``parent`` is named. A ``with`` block removes it at the end.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._path = f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
-        file_system, location = paths.resolve(spark, self._path)
-        file_system.mkdirs(location)
+        self.name = f"work-{uuid.uuid4().hex}"
+        self._path = f"{parent or shared_folder(spark)}/{self.name}"
+        paths.make_folder(spark, self._path)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
 
     @property
     def path(self) -> str:
@@ -47,11 +57,15 @@ class ScratchFolder:
 
     def clear(self, child: str) -> None:
         """Remove one direct subfolder."""
-        if not child.isidentifier():
+        if not re.fullmatch(r"[\w=]+", child):
             raise ValueError(f"{child!r} is not the plain name of a subfolder")
         file_system, location = paths.resolve(self._spark, f"{self._path}/{child}")
         file_system.delete(location, True)
 
+    def remove(self) -> None:
+        file_system, location = paths.resolve(self._spark, self._path)
+        file_system.delete(location, True)
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""

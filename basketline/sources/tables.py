@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketline.functions.dates import year_month
@@ -26,6 +28,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """Rows held in memory as a DataFrame that, unlike one made from a list, needs no Python worker to be read."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 @dataclass(frozen=True, eq=False)
 class Partitioning:
     """The name of an integer partition column and the expression that gives its value."""
@@ -53,7 +61,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return self._scan([self.path] if paths.exists(self.spark, self.path) else [])
+        return self.scan([self.path] if paths.exists(self.spark, self.path) else [])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from this table, its whole content."""
@@ -63,7 +71,8 @@ class Table:
     def recreate(self) -> None:
         self.replace(no_rows(self.spark, self.schema))
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders that have this table's schema."""
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
@@ -82,7 +91,7 @@ class PartitionedTable(Table):
         """All rows, or those of some partitions without so much as listing the others' files."""
         if partitions is None:
             return super().read()
-        return self._scan([self._folder(value) for value in self.partitions().intersection(partitions)])
+        return self.scan([self._folder(value) for value in self.partitions().intersection(partitions)])
 
     def partitions(self) -> set[int]:
         """The months or buckets that have a folder."""
@@ -105,10 +114,13 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Like ``overwrite_partitions``, but those ``partitions`` that get no rows end up empty."""
-        emptied = self.partitions().intersection(partitions) - self.partitions_of(rows)
+        stored = self.partitions().intersection(partitions)
+        old_files = {value: set(paths.child_names(self.spark, self._folder(value))) for value in stored}
         self.overwrite_partitions(rows)
-        for value in emptied:
-            no_rows(self.spark, self.schema).write.parquet(self._folder(value), mode="overwrite")
+        for value, names in old_files.items():
+            # Every write names its files afresh, so a folder with the same names got no rows.
+            if names == set(paths.child_names(self.spark, self._folder(value))):
+                no_rows(self.spark, self.schema).write.parquet(self._folder(value), mode="overwrite")
 
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"

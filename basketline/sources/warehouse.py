@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketline import schemas
 from basketline.sources.landing import LANDING
+from basketline.sources.register import FileRegister
 from basketline.sources.scratch import ScratchFolder
 from basketline.sources.tables import PartitionedTable, Table, by_month
 
@@ -16,7 +17,6 @@ FACT_ORDER = ("date", "category_id", "sku_id")
 RESULT_ORDER = ("dimension", "dimension_id", "date")
 
 OUTPUT = "output"
-MONTHLY_QUOTES = f"{LANDING}/monthly_quotes"
 
 
 class Warehouse:
@@ -27,7 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.landing = f"{root}/{LANDING}"
-        self.monthly_quotes = f"{root}/{MONTHLY_QUOTES}"
+        self.register = FileRegister(spark, root)
         self.output = f"{root}/{OUTPUT}"
         self.export = f"{self.output}/{RESULTS}"
         self.chart = Table(spark, f"{self.output}/chart", schemas.CHART, ("series", "bucket"))
@@ -35,6 +35,7 @@ class Warehouse:
         self.products = Table(spark, f"{root}/{PRODUCTS}", schemas.PRODUCT, ("sku_id",))
         self.results = PartitionedTable(spark, f"{root}/{RESULTS}", schemas.RESULT, RESULT_ORDER, by_month())
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.REJECTED_LINE, ("file_key", "line_no"))
+        self.ledger = Table(spark, f"{root}/file_ledger", schemas.LEDGER, ("file_key",))
         self._scratch: ScratchFolder | None = None
 
     @classmethod
@@ -49,16 +50,16 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         return {FACTS: self.facts, PRODUCTS: self.products, RESULTS: self.results}
 
-    def clear_own_files(self) -> bool:
-        """Remove the landing and output folders if this run created them, and say whether it did.
+    def discard_files(self) -> list[str]:
+        """Take all landed and output files out of use for good, and return their keys.
 
-        Files below a root that the caller named may be someone else's only copy, so they stay.
+        They are deleted if this run created the root. Below a root that the caller named they stay on disk.
         """
-        if self._scratch is None:
-            return False
-        self._scratch.clear(LANDING)
-        self._scratch.clear(OUTPUT)
-        return True
+        went = self.register.discard(LANDING, OUTPUT)
+        if self._scratch:
+            self._scratch.clear(LANDING)
+            self._scratch.clear(OUTPUT)
+        return went
 
     def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which the three stored tables go by their names."""

@@ -11,28 +11,35 @@ from basketline.operators.cleaning import valid_quotes
 from basketline.operators.corrections import corrections_in_force, is_usable
 from basketline.operators.daily_index import drop_undefined, fisher_levels
 from basketline.operators.feed_lines import CheckedLines
+from basketline.operators.joins import lookup_join
 from basketline.operators.matching import match_sides, year_ago_sides
 from basketline.schemas import DOUBLE, LONG, TEXT, struct
 from basketline.sources.scratch import checkpoint
-from basketline.sources.tables import PartitionedTable, by_month
+from basketline.sources.tables import by_month
 from basketline.sources.warehouse import FACT_ORDER, FACTS, RESULT_ORDER, RESULTS
+from basketline.streaming.arrivals import Arrivals
 from basketline.streaming.job import StreamingJob
-from basketline.workflows.increments import BatchLog, RunningFacts, RunningTable
+from basketline.workflows.increments import BatchLog, RunningFacts, RunningTable, UpsertTable
 
 
 class LandedFileFacts(StreamingJob):
-    """Turns CSV files into daily facts as they land; feed it ``landing.stream_lines``."""
+    """Turns CSV files into daily facts as they land below ``root``; start it on its ``arrivals.stream()``.
 
-    def __init__(self, spark: SparkSession, folder: str, landing_folder: str):
+    Files with names that Spark skips, such as ``_late.csv``, are looked for at the start and after every batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, root: str):
         super().__init__(folder)
-        self._landing = landing_folder
+        self._spark = spark
+        self.arrivals = Arrivals(spark, root, f"{folder}/relayed")
         self._facts = RunningFacts(spark, f"{folder}/{FACTS}")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schemas.REJECTED_LINE)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        with CheckedLines.from_files(batch, self._landing) as lines:
+        with CheckedLines.from_files(self._spark, self.arrivals.files_of(batch)) as lines:
             self.quarantine.append(lines.rejected(), batch_no)
             self._facts.absorb(lines.accepted(), batch_no)
+        self.arrivals.relay_skipped()
 
     def read(self) -> DataFrame:
         return self._facts.read().select(*schemas.FACT.names)
@@ -49,7 +56,7 @@ class LiveIndex(StreamingJob):
         super().__init__(folder)
         self._facts = RunningFacts(spark, f"{folder}/{FACTS}")
         schema = struct(schemas.LEVEL, index_value=DOUBLE)
-        self._levels = PartitionedTable(spark, f"{folder}/{RESULTS}", schema, RESULT_ORDER, by_month())
+        self._levels = UpsertTable(spark, f"{folder}/{RESULTS}", schema, RESULT_ORDER, by_month())
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         quoted = self._facts.absorb(valid_quotes(batch), batch_no)
@@ -57,10 +64,8 @@ class LiveIndex(StreamingJob):
         stored = self._facts.months()
         months = {month for month in self._levels.partitions_of(days) if with_base_months([month]) <= stored}
         revised = F.broadcast(days)  # at most two rows per calendar day
-        facts = self._facts.read(with_base_months(months))
-        fresh = fisher_levels(match_sides(year_ago_sides(facts).join(revised, "date", "left_semi")))
-        standing = self._levels.read(months).join(revised, "date", "left_anti")
-        self._levels.overwrite_partitions(standing.unionByName(fresh))
+        fresh = year_ago_sides(self._facts.read(with_base_months(months))).join(revised, "date", "left_semi")
+        self._levels.absorb(fisher_levels(match_sides(fresh)), batch_no)
 
     def read(self) -> DataFrame:
         return drop_undefined(self._levels.read())
@@ -79,13 +84,14 @@ class CorrectionsInForce(StreamingJob):
             spark, f"{folder}/history", schemas.CORRECTION, FACT_ORDER, by_month(), lambda rows: rows.distinct()
         )
         schema = struct(schemas.FACT, correction_id=LONG, change_kind=TEXT, correction_count=LONG)
-        self._in_force = PartitionedTable(spark, f"{folder}/in_force", schema, FACT_ORDER, by_month())
+        self._in_force = UpsertTable(spark, f"{folder}/in_force", schema, FACT_ORDER, by_month())
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         usable = batch.where(is_usable()).select(*schemas.CORRECTION.names).distinct()
-        months = self._in_force.partitions_of(self._history.absorb(usable, batch_no))
-        winners = corrections_in_force(self._history.read(months), F.count("*").alias("correction_count"))
-        self._in_force.overwrite_partitions(winners)
+        corrected = checkpoint(self._history.absorb(usable, batch_no).select(*schemas.FACT_KEY).distinct())
+        history = self._history.read(self._history.partitions_of(corrected))
+        concerned = lookup_join(history, corrected, schemas.FACT_KEY, "left_semi")
+        self._in_force.absorb(corrections_in_force(concerned, F.count("*").alias("correction_count")), batch_no)
 
     def read(self) -> DataFrame:
         return self._in_force.read().select(

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType
 
 from basketline.functions.columns import sums
-from basketline.functions.dates import date_range
+from basketline.functions.dates import date_range, month_start
 from basketline.operators.cleaning import dated_quotes, quote_fault, valid_quotes
 from basketline.operators.joins import lookup_join
 from basketline.operators.quality import quote_findings
 from basketline.operators.series import JUMP_LIMIT, is_jump, with_steps
 from basketline.schemas import DATE, DOUBLE, INT, LONG, SERIES_KEY, TEXT, struct
 from basketline.sources.scratch import checkpoint
-from basketline.sources.tables import PartitionedTable, Table, by_hash, by_month
+from basketline.sources.tables import Table, by_hash, by_month
 from basketline.streaming.job import StreamingJob
-from basketline.workflows.increments import BatchLog, RunningTable
+from basketline.workflows.increments import BatchLog, RunningTable, UpsertTable
 
 
 class FeedHealth(StreamingJob):
@@ -82,38 +82,56 @@ class QuoteChecks(StreamingJob):
 class JumpAlerts(StreamingJob):
     """Keeps the list of jumps in published series, withdrawing those that later rows disprove.
 
-    A late row can move a point or fall into a gap. So each series in a batch has its alerts redone
-    from the batch's earliest date on, for which only one older point is needed.
+    A late row can move a point or fall into a gap, which changes the steps in its month and the first step of the
+    series' next month. A table of the months in which each series has points says which those are, and which
+    month precedes them, so no other month's points are read. Alerts are stored per series and month.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: float = JUMP_LIMIT, buckets: int = 8):
         super().__init__(folder)
         self._limit = limit
-        key = struct(**dict.fromkeys(SERIES_KEY, TEXT), date=DATE)
-        order = tuple(key.names)
-        points = struct(key, total=DecimalType(28, 4), publications=LONG)
-        self._points = RunningTable(spark, f"{folder}/points", points, order, by_month(), _sum_points)
-        alerts = struct(key, previous_date=DATE, step=DOUBLE)
-        self._alerts = PartitionedTable(spark, f"{folder}/alerts", alerts, order, by_hash(*SERIES_KEY, buckets=buckets))
+        series = struct(**dict.fromkeys(SERIES_KEY, TEXT))
+        key = (*SERIES_KEY, "date")
+        points = struct(series, date=DATE, total=DecimalType(28, 4), publications=LONG)
+        self._points = RunningTable(spark, f"{folder}/points", points, key, by_month(), _sum_points)
+        months, by_series = struct(series, months=ArrayType(DATE)), by_hash(*SERIES_KEY, buckets=buckets)
+        self._months = RunningTable(spark, f"{folder}/months", months, SERIES_KEY, by_series, _unite_months)
+        alerts = struct(series, date=DATE, jumps=ArrayType(struct(date=DATE, previous_date=DATE, step=DOUBLE)))
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", alerts, key, by_month())
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         published = batch.withColumns({"total": F.col("yoy_pct"), "publications": F.lit(1)})
         arrived = self._points.absorb(_sum_points(published), batch_no)
-        changed = checkpoint(arrived.groupBy(*SERIES_KEY).agg(F.min("date").alias("since")))
-        affected = F.coalesce(F.col("date") >= F.col("since"), F.lit(False))
-        point = F.round(F.col("total") / F.col("publications"), 8)
-        points = (
-            lookup_join(self._points.read(), changed, SERIES_KEY)
-            .groupBy(*SERIES_KEY, F.when(affected, F.col("date")))
-            .agg(F.max("date").alias("date"), F.max_by(point, "date").alias("point"))
-        )
-        redone = with_steps(points, "point").where(is_jump(F.col("step"), self._limit))
-        buckets = self._alerts.partitions_of(changed)
-        standing = lookup_join(self._alerts.read(buckets), changed, SERIES_KEY, "left").where(~affected).drop("since")
-        self._alerts.replace_partitions(buckets, checkpoint(standing.union(redone.select(*standing.columns))))
+        touched = arrived.groupBy(*SERIES_KEY).agg(F.collect_set(month_start("date")).alias("months"))
+        needed = checkpoint(self._months_around(self._months.absorb(touched, batch_no)))
+
+        stored = self._points.read(self._points.partitions_of(needed.withColumnRenamed("month", "date")))
+        points = lookup_join(stored.withColumn("month", month_start("date")), needed, [*SERIES_KEY, "month"])
+        steps = with_steps(points.withColumn("point", F.round(F.col("total") / F.col("publications"), 8)), "point")
+        alert = F.struct("date", "previous_date", F.col("step").cast("double"))
+        jumps = F.collect_list(F.when(is_jump(F.col("step"), self._limit), alert)).alias("jumps")
+        redone = steps.where("redo").groupBy(*SERIES_KEY, "month").agg(jumps)
+        self._alerts.absorb(redone.withColumnRenamed("month", "date"), batch_no)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().select(*SERIES_KEY, F.inline("jumps"))
+
+    def _months_around(self, touched: DataFrame) -> DataFrame:
+        """Each series' touched months and their neighbours, and whether to ``redo`` a month's alerts."""
+        month = F.col("month")
+        before = F.array_max(F.filter("months", lambda other: other < month))
+        after = F.array_min(F.filter("months", lambda other: other > month))
+        return (
+            lookup_join(self._months.read(), touched.select(*SERIES_KEY, F.explode("months").alias("month")), SERIES_KEY)
+            .select(*SERIES_KEY, F.posexplode(F.array(before, month, after)).alias("place", "month"))
+            .where(month.isNotNull())
+            .groupBy(*SERIES_KEY, "month")
+            .agg((F.max("place") > 0).alias("redo"))
+        )
+
+
+def _unite_months(series: DataFrame) -> DataFrame:
+    return series.groupBy(*SERIES_KEY).agg(F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"))
 
 
 def _sum_points(points: DataFrame) -> DataFrame:

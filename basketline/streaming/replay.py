@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.sources import landing
+from basketline.sources import archive
 from basketline.sources.scratch import ScratchFolder
 from basketline.sources.tables import PARQUET_OPTIONS
+from basketline.streaming.facts import LandedFileFacts
 from basketline.streaming.job import StreamingJob
 
 DELIVERIES = 3
@@ -44,9 +45,9 @@ def replay(job: StreamingJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     return job.read()
 
 
-def replay_files(job: StreamingJob, archives: Sequence[DataFrame], landing_folder: str) -> DataFrame:
-    """``replay`` for archived text files, which arrive whole in a landing folder."""
-    for archive in archives:
-        landing.restore_archive(archive, landing_folder)
-        job.start(landing.stream_lines(archive.sparkSession, landing_folder)).awaitTermination()
+def replay_files(job: LandedFileFacts, deliveries: Sequence[DataFrame], root: str) -> DataFrame:
+    """``replay`` for archived text files, which arrive whole in the landing area below ``root``."""
+    for delivery in deliveries:
+        archive.restore(delivery, root)
+        job.start(job.arrivals.stream()).awaitTermination()
     return job.read()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,18 @@ from pyspark.sql.types import StructType
 
 from basketline.operators import cleaning
 from basketline.schemas import DATE, LONG, struct
-from basketline.sources.scratch import checkpoint
-from basketline.sources.tables import PartitionedTable, Partitioning, by_month
+from basketline.sources import paths
+from basketline.sources.journal import Journal
+from basketline.sources.scratch import ScratchFolder
+from basketline.sources.tables import PartitionedTable, Partitioning, by_month, conform
 from basketline.sources.warehouse import FACT_ORDER
 
+# A partition with this many layers has its newest ones folded into one.
+_MOST_LAYERS = 8
+
+# For each partition, the names of the folders that hold its layers, oldest first.
+Layers = Mapping[int, Sequence[str]]
+
 
 class BatchLog:
     """An append-only table with one partition per batch, so that a replayed batch replaces itself."""
@@ -30,10 +39,14 @@ class BatchLog:
 
 
 class RunningTable:
-    """Summaries that ``combine`` can fold together, kept as a partitioned table.
+    """Summaries that ``combine`` can fold together, kept as layers of a partitioned table.
 
-    Every partition carries the number of the last batch folded into it. A batch that is replayed,
-    whole or after a partial write, thus skips the partitions that already have it.
+    A batch is written as a new layer beside the stored ones, which it neither reads nor changes. It counts from the
+    moment that a journal entry names it, so a crash at any point leaves the table as it was before or after the
+    batch, and a batch that is replayed is skipped. Reading combines a partition's layers. Now and then the small,
+    recent ones are folded, so a row is rewritten only a logarithmic number of times.
+
+    Folded layers are removed if this object wrote them. Those of earlier runs stay on disk, unused.
     """
 
     def __init__(
@@ -45,30 +58,100 @@ class RunningTable:
         partitioning: Partitioning,
         combine: Callable[[DataFrame], DataFrame],
     ):
-        self._table = PartitionedTable(spark, path, struct(schema, batch_no=LONG), order, partitioning)
+        self._table = PartitionedTable(spark, f"{path}/layers", schema, order, partitioning)
+        self._journal = Journal(spark, f"{path}/commits")
         self._combine = combine
+        self._written: dict[str, ScratchFolder] = {}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(partitions).drop("batch_no")
+        _, layers = self._committed()
+        chosen = {value: names for value, names in layers.items() if partitions is None or value in partitions}
+        single = self._scan({value: names for value, names in chosen.items() if len(names) == 1})
+        layered = self._scan({value: names for value, names in chosen.items() if len(names) > 1})
+        return single.union(conform(self._combine(layered), self._table.schema))
 
     def partitions(self) -> set[int]:
-        return self._table.partitions()
+        return set(self._committed()[1])
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        return self._table.partitions_of(rows)
 
     def absorb(self, summaries: DataFrame, batch_no: int) -> DataFrame:
-        """Fold a batch, itself already combined, into the partitions it touches. Numbers must rise.
+        """Add a batch that is itself already combined. Numbers must rise.
 
-        Returns the batch as computed, for steps that depend on what it held.
+        Returns the batch's rows, for steps that depend on what it held.
         """
-        table = self._table
-        summaries = checkpoint(summaries)
-        touched = table.partitions_of(summaries)
-        pending = touched - table.partitions_of(table.read(touched).where(F.col("batch_no") >= batch_no))
-        if pending:
-            stored = pending & table.partitions()
-            late, new = (summaries.where(table.partitioning.value.isin(*part)) for part in (stored, pending - stored))
-            merged = self._combine(self.read(stored).unionByName(late))
-            table.overwrite_partitions(merged.unionByName(new).withColumn("batch_no", F.lit(batch_no)))
-        return summaries
+        last_batch, layers = self._committed()
+        if batch_no <= last_batch:
+            return summaries
+        layers = self._folded(last_batch, layers)
+        added = self._write(summaries)
+        self._commit(batch_no, {value: [*layers.get(value, ()), *added.get(value, ())] for value in {*layers, *added}})
+        return self._scan(added)
+
+    def _folded(self, last_batch: int, layers: Layers) -> Layers:
+        recent = {value: self._recent(value, names) for value, names in layers.items() if len(names) >= _MOST_LAYERS}
+        if not recent:
+            return layers
+        merged = self._write(self._combine(self._scan(recent)))
+        shortened = {value: [*layers[value][: -len(names)], *merged.get(value, ())] for value, names in recent.items()}
+        self._commit(last_batch, {**layers, **shortened})
+        for value, names in recent.items():
+            for name in self._written.keys() & set(names):
+                self._written[name].clear(self._child(value))
+        return {**layers, **shortened}
+
+    def _recent(self, partition: int, names: Sequence[str]) -> Sequence[str]:
+        """The newest layers, back to one that is over twice as large as all after it together."""
+        sizes = [sum(size for _, size, _ in paths.walk(self._table.spark, self._folder(partition, name))) for name in names]
+        first = len(names) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
+
+    def _write(self, rows: DataFrame) -> Layers:
+        folder = ScratchFolder(self._table.spark, self._table.path)
+        self._written[folder.name] = folder
+        layer = replace(self._table, path=folder.path)
+        layer.append(rows)
+        return {value: [folder.name] for value in layer.partitions()}
+
+    def _scan(self, layers: Layers) -> DataFrame:
+        return self._table.scan([self._folder(value, name) for value, names in layers.items() for name in names])
+
+    def _folder(self, partition: int, name: str) -> str:
+        return f"{self._table.path}/{name}/{self._child(partition)}"
+
+    def _child(self, partition: int) -> str:
+        return f"{self._table.partitioning.name}={partition}"
+
+    def _committed(self) -> tuple[int, Layers]:
+        entry = self._journal.latest()
+        return entry.get("batch_no", -1), {int(value): names for value, names in entry.get("layers", {}).items()}
+
+    def _commit(self, batch_no: int, layers: Layers) -> None:
+        self._journal.append({"batch_no": batch_no, "layers": layers})
+
+
+class UpsertTable(RunningTable):
+    """A ``RunningTable`` with one row per ``key``, in which a later batch's row replaces an earlier one's."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], partitioning: Partitioning
+    ):
+        stamped = struct(schema, batch_no=LONG)
+
+        def latest(rows: DataFrame) -> DataFrame:
+            values = [name for name in stamped.names if name not in key]
+            return rows.groupBy(*key).agg(*[F.max_by(name, "batch_no").alias(name) for name in values])
+
+        super().__init__(spark, path, stamped, key, partitioning, latest)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return super().read(partitions).drop("batch_no")
+
+    def absorb(self, summaries: DataFrame, batch_no: int) -> DataFrame:
+        return super().absorb(summaries.withColumn("batch_no", F.lit(batch_no)), batch_no).drop("batch_no")
 
 
 class RunningFacts:

@@ -5,14 +5,14 @@
 * ``full`` first lands a quote feed as monthly CSV, then imports.
 * ``reset`` discards the old state and rebuilds everything from the feed alone.
 
-Tables are replaced, never added to, so any mode can be run again.
+Tables are replaced, never added to, so any mode can be run again. ``run_stage`` runs one stage alone.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
@@ -20,7 +20,7 @@ from basketline.functions.dates import FREQUENCIES
 from basketline.operators.daily_index import Categories
 from basketline.operators.series import JUMP_LIMIT
 from basketline.schemas import QUOTE
-from basketline.sources import csv_files, landing
+from basketline.sources import paths
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import stages
 
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 MODES = ("deploy", "import", "full", "reset")
 FEED_MODES = ("full", "reset")
+STAGES = ("load", "index", "report")
 
 # The categories in the published index, unless a run names others.
 CONFIGURED_CATEGORIES = (1101010001, 1101010002, 1101010003, 1101010004, 1101010005)
@@ -39,6 +40,9 @@ class Settings:
     calculator: str = "fisher"
     jump_limit: float = JUMP_LIMIT
     chart_freq: str = "D"
+    sku_rows: bool = False
+    month_over_month: bool = False
+    reconcile: bool = False
 
     def __post_init__(self) -> None:
         _require_one_of("calculator", self.calculator, list(stages.CALCULATORS))
@@ -47,8 +51,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class RunReport:
+    """``discarded`` holds the keys of the landed and output files that a reset took out of use."""
+
     landed_files: int
-    removed_files: int = 0
+    discarded: Sequence[str] = ()
     published: bool = False
     jumps: Sequence[Row] = ()
 
@@ -59,47 +65,70 @@ def run(
     """Run one mode. ``full`` and ``reset`` need a ``feed`` of raw quotes."""
     _require_one_of("mode", mode, MODES)
     settings = settings or Settings()
-    resets, removed = mode == "reset", 0
+    discarded: Sequence[str] = ()
     if mode in FEED_MODES:
         if feed is None or not set(QUOTE.names) <= set(feed.columns):
             raise ValueError(f"mode {mode!r} needs a quote feed with the columns {', '.join(QUOTE.names)}")
-        if resets:
-            removed = _discard_old_state(warehouse)
-        csv_files.write_monthly_quotes(feed, warehouse.monthly_quotes, keep_other_months=not resets)
+        if mode == "reset":
+            discarded = _discard_old_state(warehouse)
+        warehouse.register.land(feed, keep_other_months=mode != "reset")
 
-    landed = stages.count_landed(warehouse)
-    log.info("%d files have landed in %s", landed.total, warehouse.landing)
+    landed = warehouse.register.landed()
+    count = len(landed.all)
+    log.info("%d files have landed in %s", count, warehouse.landing)
     if mode == "deploy":
-        return RunReport(landed.total)
-    if mode == "import" and not landed.total:
+        return RunReport(count)
+    if mode == "import" and not count:
         log.warning("there is nothing to import; the tables stay as they are")
-        return RunReport(landed.total)
-    if resets and landed.delivered:
-        log.warning("%d files that others delivered stay on disk and aren't loaded", landed.delivered)
-        landed = replace(landed, delivered=0)
-
-    stages.load(warehouse, landed)
-    jumps = stages.index(
-        warehouse,
-        warehouse.facts.read(),
-        settings.categories,
-        calculator=settings.calculator,
-        jump_limit=settings.jump_limit,
-    )
-    stages.report(warehouse, settings.chart_freq, calculator=settings.calculator)
-    log.info("the chart and the export are in %s", warehouse.output)
-    return RunReport(landed.total, removed, published=True, jumps=jumps)
-
-
-def _discard_old_state(warehouse: Warehouse) -> int:
-    """Recreate the tables, clear the folders if they are this run's own and count the files that went."""
-    for table in (*warehouse.tables.values(), warehouse.quarantine):
+        return RunReport(count)
+
+    stages.load(warehouse, landed, calculator=settings.calculator, reconcile=settings.reconcile)
+    jumps = run_stage(warehouse, "index", settings)
+    run_stage(warehouse, "report", settings)
+    return RunReport(count, discarded, published=True, jumps=jumps)
+
+
+def run_stage(warehouse: Warehouse, stage: str, settings: Settings | None = None) -> Sequence[Row]:
+    """Run one stage on what the warehouse holds, and return the jumps that it found, if any.
+
+    ``load`` reads the landed files and, if there are none, leaves the tables alone. ``index`` reads only the fact
+    table, and ``report`` only the result table.
+    """
+    _require_one_of("stage", stage, STAGES)
+    settings = settings or Settings()
+    if stage == "index":
+        return stages.index(
+            warehouse,
+            categories=settings.categories,
+            calculator=settings.calculator,
+            jump_limit=settings.jump_limit,
+            sku_rows=settings.sku_rows,
+            month_over_month=settings.month_over_month,
+        )
+    if stage == "report":
+        stages.report(warehouse, settings.chart_freq, calculator=settings.calculator)
+        log.info("the chart and the export are in %s", warehouse.output)
+    elif (landed := warehouse.register.landed()).all:
+        stages.load(warehouse, landed, calculator=settings.calculator, reconcile=settings.reconcile)
+    else:
+        log.warning("there is nothing to load; the tables stay as they are")
+    return ()
+
+
+def _discard_old_state(warehouse: Warehouse) -> list[str]:
+    """Recreate the tables and discard the files. A folder that can't be replaced stops this before it begins."""
+    tables = [*warehouse.tables.values(), warehouse.quarantine]
+    if paths.exists(warehouse.spark, warehouse.ledger.path):
+        tables.append(warehouse.ledger)
+    for path in (warehouse.export, warehouse.chart.path, *(table.path for table in tables)):
+        paths.require_replaceable(warehouse.spark, path)
+    for table in tables:
         table.recreate()
-    landed, output = (landing.list_files(warehouse.spark, f).count() for f in (warehouse.landing, warehouse.output))
-    if not warehouse.clear_own_files():
-        return 0
-    log.info("removed %d landed and %d output files", landed, output)
-    return landed + output
+    discarded = warehouse.discard_files()
+    for key in discarded:
+        log.info("discarded %s", key)
+    log.info("discarded %d landed and output files", len(discarded))
+    return discarded
 
 
 def _require_one_of(what: str, value: str, choices: Sequence[str]) -> None:

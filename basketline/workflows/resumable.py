@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
 from basketline.operators import cleaning
 from basketline.operators.feed_lines import CheckedLines
-from basketline.schemas import FACT, INT, LONG, TEXT, struct
-from basketline.sources import landing
-from basketline.sources.scratch import checkpoint
+from basketline.schemas import FACT, INT, LONG, struct
+from basketline.sources.journal import Journal
+from basketline.sources.landing import LandedFile
+from basketline.sources.register import FileRegister
 from basketline.sources.tables import PartitionedTable, Partitioning, by_month
 from basketline.sources.warehouse import FACT_ORDER, FACTS
 
@@ -22,52 +24,49 @@ FILES_PER_STEP = 10_000
 @dataclass(frozen=True)
 class Step:
     number: int
-    files: DataFrame
+    files: Sequence[LandedFile]
 
 
 class ResumableLoad:
-    """Loads the files below ``landing_folder`` into a fact table below ``folder``, each exactly once.
+    """Loads the landed files of a ``root`` into the fact table there, each exactly once.
 
-    A step writes the quote totals of its files and only then enters those files in a ledger. Totals
-    that the ledger doesn't vouch for are never read, and the step that next takes their number
+    A step writes the quote totals of its files and only then enters those files in a journal. Totals
+    that the journal doesn't vouch for are never read, and the step that next takes their number
     replaces them.
     """
 
-    def __init__(self, spark: SparkSession, landing_folder: str, folder: str):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._landing = landing_folder
-        by_step = Partitioning("step", F.col("step_no"))
+        self._register = FileRegister(spark, root)
+        self._finished = Journal(spark, f"{root}/finished_steps")
         totals = struct(cleaning.FACT_SUMMARY, file_count=LONG, step_no=INT)
-        self._totals = PartitionedTable(spark, f"{folder}/step_totals", totals, (), by_step)
-        self.ledger = PartitionedTable(spark, f"{folder}/ledger", struct(file_key=TEXT, step_no=INT), (), by_step)
+        by_step = Partitioning("step", F.col("step_no"))
+        self._totals = PartitionedTable(spark, f"{root}/step_totals", totals, (), by_step)
         facts = struct(FACT, quote_count=LONG, file_count=LONG)
-        self.facts = PartitionedTable(spark, f"{folder}/{FACTS}", facts, FACT_ORDER, by_month())
+        self.facts = PartitionedTable(spark, f"{root}/{FACTS}", facts, FACT_ORDER, by_month())
 
     def run(self, files_per_step: int = FILES_PER_STEP) -> None:
         """Load all unfinished files, then publish the fact table."""
-        while step := self.next_step(files_per_step):
+        for step in self.remaining_steps(files_per_step):
             self.write(step)
             self.commit(step)
-        finished = self._totals.read(range(self._finished_steps()))
+        finished = self._totals.read(range(len(self._finished.entries())))
         combined = cleaning.combine_summaries(finished, *sums("file_count"))
         self.facts.replace(cleaning.finish_facts(combined, "quote_count", "file_count"))
 
-    def next_step(self, files: int) -> Step | None:
-        """The next ``files`` files that aren't in the ledger, or None if there are none."""
-        waiting = landing.list_files(self._spark, self._landing).join(self.ledger.read(), "file_key", "left_anti")
-        chosen = checkpoint(waiting.orderBy("file_key").limit(files))
-        return None if chosen.isEmpty() else Step(self._finished_steps(), chosen)
+    def remaining_steps(self, files_per_step: int) -> list[Step]:
+        """The files that no finished step has taken, from one listing. Steps must be committed in this order."""
+        finished = self._finished.entries()
+        loaded = {key for entry in finished for key in entry["file_keys"]}
+        waiting = [file for file in self._register.files() if file.key not in loaded]
+        starts = range(0, len(waiting), files_per_step)
+        return [Step(n, waiting[start : start + files_per_step]) for n, start in enumerate(starts, len(finished))]
 
     def write(self, step: Step) -> None:
-        uris = [uri for file in step.files.collect() for uri in file.uris]
-        lines = landing.read_lines(self._spark, self._landing).where(F.col("uri").isin(uris))
-        with CheckedLines.from_files(lines, self._landing) as checked:
+        with CheckedLines.from_files(self._spark, step.files) as checked:
             per_file = cleaning.summarise_quotes(checked.accepted(), within=["file_key"])
             totals = cleaning.combine_summaries(per_file, F.count("*").alias("file_count"))
             self._totals.replace_partitions([step.number], totals.withColumn("step_no", F.lit(step.number)))
 
     def commit(self, step: Step) -> None:
-        self.ledger.overwrite_partitions(step.files.withColumn("step_no", F.lit(step.number)))
-
-    def _finished_steps(self) -> int:
-        return len(self.ledger.partitions_of(self.ledger.read()))
+        self._finished.append({"file_keys": [file.key for file in step.files]})

@@ -3,111 +3,160 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketline.functions import labels
-from basketline.operators import cleaning, daily_index, series
+from basketline.functions import formulas, labels
+from basketline.functions.dates import span_of
+from basketline.operators import cleaning, daily_index, matching, series
 from basketline.operators.daily_index import Categories
-from basketline.operators.feed_lines import CheckedLines
-from basketline.operators.matching import comparable_span, matched_totals
+from basketline.operators.feed_lines import CheckedLines, file_totals
 from basketline.operators.products import derive_products
-from basketline.schemas import VALID_QUOTE
-from basketline.sources import csv_files, landing
+from basketline.schemas import LEDGER, LEVEL_KEY, LINE_COUNTS, VALID_QUOTE
+from basketline.sources import csv_files, landing, paths
+from basketline.sources.landing import LandedFile
+from basketline.sources.register import LandedFiles
 from basketline.sources.scratch import checkpoint
 from basketline.sources.tables import no_rows
-from basketline.sources.warehouse import MONTHLY_QUOTES, Warehouse
+from basketline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CALCULATORS = {
-    "fisher": (daily_index.fisher_levels, labels.FISHER_YOY),
-    "jevons": (daily_index.jevons_levels, labels.JEVONS),
-}
-
 
 @dataclass(frozen=True)
-class LandedFiles:
-    """How many files these jobs have landed by month themselves, and how many others have delivered."""
+class Calculator:
+    """An index formula, the sums over matched pairs that it takes, and its name in the result table."""
 
-    monthly: int
-    delivered: int
+    index_type: str
+    components: Sequence[str]
+    formula: Callable[[], Column]
+    needs_sales: bool
 
-    @property
-    def total(self) -> int:
-        return self.monthly + self.delivered
 
+CALCULATORS = {
+    "fisher": Calculator(labels.FISHER_YOY, formulas.COMPONENTS, formulas.fisher, needs_sales=True),
+    "jevons": Calculator(labels.JEVONS, formulas.JEVONS_COMPONENTS, formulas.jevons, needs_sales=False),
+}
 
-def count_landed(warehouse: Warehouse) -> LandedFiles:
-    is_monthly = F.col("file_key").startswith(f"{MONTHLY_QUOTES}/")
-    files = landing.list_files(warehouse.spark, warehouse.landing)
-    return LandedFiles(*files.agg(F.count_if(is_monthly), F.count_if(~is_monthly)).first())
 
+class ReconciliationError(RuntimeError):
+    """The fact table doesn't hold what the landed files delivered."""
 
-def load(warehouse: Warehouse, files: LandedFiles | None = None, *, append: bool = False) -> None:
-    """Clean the landed files into the fact table, and rebuild the product dimension from that table.
 
-    Only the kinds of file that ``files`` counts are read; by default, all. Rejected lines of delivered
-    files go to the quarantine table. With ``append``, stored facts stay and the new ones are added
-    beside them, even under the same key.
+def load(
+    warehouse: Warehouse,
+    files: LandedFiles | None = None,
+    *,
+    append: bool = False,
+    calculator: str = "fisher",
+    reconcile: bool = False,
+) -> None:
+    """Clean the landed ``files``, by default all, into the fact table, and rebuild the product dimension from it.
+
+    Rejected lines of delivered files go to the quarantine table. With ``append``, stored facts stay and the new
+    ones are added beside them, even under the same key. A calculator that needs no sales rejects no quote for
+    them and stores unusable ones as 0. With ``reconcile``, a ledger of what each file delivered is written, and
+    its sales must add up to what the fact table gained.
     """
-    write = warehouse.facts.append if append else warehouse.facts.replace
-    with _landed_quotes(warehouse, files or count_landed(warehouse)) as quotes:
-        write(cleaning.daily_facts(quotes))
+    spark, needs_sales = warehouse.spark, CALCULATORS[calculator].needs_sales
+    files = files or warehouse.register.landed()
+    sales_before = _total(warehouse.facts.read(), "sales") if append and reconcile else 0
+    quotes, ledgers = [no_rows(spark, VALID_QUOTE)], [no_rows(spark, LEDGER)]
+    with ExitStack() as in_use:
+        if files.monthly:
+            own, accepted = _own_quotes(warehouse, files.monthly), cleaning.quote_fault(needs_sales).isNull()
+            quotes.append(own.where(accepted).withColumn("sales", cleaning.known_sales()).select(*VALID_QUOTE.names))
+            ledgers.append(file_totals(own, accepted, empty=F.lit(False), header=F.lit(False)))
+        if files.delivered:
+            checked = in_use.enter_context(CheckedLines.from_files(spark, files.delivered, needs_sales))
+            warehouse.quarantine.replace(checked.rejected())
+            quotes.append(checked.accepted())
+            if reconcile:
+                ledgers.append(checked.ledger())
+        facts = cleaning.daily_facts(reduce(DataFrame.union, quotes))
+        write = warehouse.facts.append if append else warehouse.facts.replace
+        # A price that rounds to 0 has no logarithm, and without sales its fact says nothing else.
+        write(facts if needs_sales else facts.where(F.col("price") > 0))
+        if reconcile:
+            _reconcile(warehouse, files, reduce(DataFrame.union, ledgers), sales_before)
     warehouse.products.replace(derive_products(warehouse.facts.read()))
 
 
 def index(
     warehouse: Warehouse,
-    facts: DataFrame,
+    facts: DataFrame | None = None,
     categories: Categories = None,
     *,
     calculator: str = "fisher",
     jump_limit: float = series.JUMP_LIMIT,
+    sku_rows: bool = False,
+    month_over_month: bool = False,
 ) -> list[Row]:
-    """Replace the result table with the daily year-over-year index, and return the overall jumps.
+    """Replace the result table with the daily year-over-year index of ``facts``, by default the stored ones.
 
-    A jump is logged as a warning but doesn't hold back the results.
+    ``sku_rows`` adds a series per SKU, and ``month_over_month`` fills ``mom_pct``, which is otherwise 0. The
+    overall jumps are returned and logged as a warning, but they don't hold back the results.
     """
-    calculate, index_type = CALCULATORS[calculator]
-    matched = matched_totals(daily_index.in_categories(facts, categories), span=comparable_span(facts))
-    levels = checkpoint(calculate(matched))
-    jumps = sorted(series.overall_jumps(levels, jump_limit).collect())  # at most one row per day
-    if jumps:
-        largest = max(jumps, key=lambda jump: abs(jump.step))
-        log.warning(
-            "the overall index jumps on %d days, by up to %+.1f points on %s; the source data may be polluted",
-            len(jumps),
-            largest.step,
-            largest.date,
-        )
-    warehouse.results.replace(daily_index.result_rows(daily_index.drop_undefined(levels), index_type))
+    chosen = CALCULATORS[calculator]
+    level_sums = daily_index.detailed_sums if sku_rows else daily_index.level_sums
+    if facts is None:
+        facts, span = warehouse.facts.read(), matching.after_first_year(span_of(warehouse.facts.partitions()))
+    else:
+        span = matching.comparable_span(facts)
+    facts = daily_index.in_categories(facts, categories)
+
+    yearly = level_sums(matching.matched_totals(facts, span=span), *chosen.components)
+    levels = checkpoint(yearly.select(*LEVEL_KEY, chosen.formula().alias("index_value")))
+    jumps = _warn_of_jumps(levels, jump_limit)
+    published = daily_index.drop_undefined(levels)
+    if month_over_month:
+        monthly = level_sums(matching.match_sides(matching.month_ago_sides(facts, span)), *chosen.components)
+        changes = monthly.select(*LEVEL_KEY, (chosen.formula() - 100).alias("mom_pct"))
+        published = published.join(changes, list(LEVEL_KEY), "left")
+    warehouse.results.replace(daily_index.result_rows(published, chosen.index_type))
     return jumps
 
 
 def report(warehouse: Warehouse, freq: str = "D", *, calculator: str = "fisher") -> None:
     """Write the chart's table at the given frequency, and the export of all daily results."""
-    _, index_type = CALCULATORS[calculator]
     results = warehouse.results.read()
-    warehouse.chart.replace(series.chart_lines(results, freq, index_type))
+    warehouse.chart.replace(series.chart_lines(results, freq, CALCULATORS[calculator].index_type))
     csv_files.write_export(results, warehouse.export)
 
 
-@contextmanager
-def _landed_quotes(warehouse: Warehouse, files: LandedFiles) -> Iterator[DataFrame]:
-    spark = warehouse.spark
-    quotes = no_rows(spark, VALID_QUOTE).drop("file_key")
-    if files.monthly:
-        landed = csv_files.read_monthly_quotes(spark, warehouse.monthly_quotes)
-        quotes = cleaning.valid_quotes(landed).select(*quotes.columns)
-    if not files.delivered:
-        yield quotes
-        return
-    lines = landing.read_lines(spark, warehouse.landing).where(~F.col("uri").contains(f"/{MONTHLY_QUOTES}/"))
-    with CheckedLines.from_files(lines, warehouse.landing) as checked:
-        warehouse.quarantine.replace(checked.rejected())
-        yield quotes.union(checked.accepted().select(*quotes.columns))
+def _own_quotes(warehouse: Warehouse, files: Sequence[LandedFile]) -> DataFrame:
+    """Files that these jobs landed need no checking line by line, and may have line breaks in their titles."""
+    quotes = csv_files.read_monthly_files(warehouse.spark, [file.path for file in files])
+    file_key = F.substr("uri", F.lit(len(paths.uri(warehouse.spark, warehouse.root)) + 2))
+    return cleaning.dated_quotes(quotes.withColumn("file_key", file_key))
+
+
+def _reconcile(warehouse: Warehouse, files: LandedFiles, totals: DataFrame, sales_before: int) -> None:
+    listed = landing.file_table(warehouse.spark, files.all)
+    warehouse.ledger.replace(listed.join(totals, "file_key", "left").fillna(0, LINE_COUNTS))
+    delivered = _total(warehouse.ledger.read(), "accepted_sales")
+    stored = _total(warehouse.facts.read(), "sales") - sales_before
+    if delivered != stored:
+        raise ReconciliationError(f"the landed files delivered {delivered} units, but the fact table took {stored}")
+
+
+def _total(rows: DataFrame, name: str) -> int:
+    return int(rows.agg(F.sum(F.col(name).cast("decimal(28,0)"))).first()[0] or 0)
+
+
+def _warn_of_jumps(levels: DataFrame, limit: float) -> list[Row]:
+    jumps = sorted(series.overall_jumps(levels, limit).collect())  # at most one row per day
+    if jumps:
+        largest = max(jumps, key=lambda jump: abs(jump.step))
+        log.warning(
+            "the overall index jumps on %d days, by up to %+.1f points on %s; the source data may be polluted",
+            len(jumps),
+            largest.step,
+            largest.date,
+        )
+    return jumps

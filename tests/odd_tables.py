@@ -54,6 +54,11 @@ ODD_FILES = {
     "bronze/odd/header_only.csv": [HEADER],
     "bronze/odd/blank_header.csv": ["", HEADER, "lone"],
     "bronze/odd/broken_header.csv": ['"' + HEADER, "1,1101010001,plain,2.5,2024-02-29,3"],
+    **{
+        f"bronze/{name}": [HEADER, "1,1101010001,no price,,2024-02-29,3"]
+        for name in (".hidden", "_SUCCESS", "_dir/12:30.txt", "monthly_quotes/a.csv", "../up.csv", "é" * 200)
+    },
+    "output/notes.txt": ["left by an earlier run"],
     "Bronze/odd/elsewhere.csv": [HEADER, "1,1101010001,plain,999,2024-02-29,3"],
 }
 
@@ -152,6 +157,12 @@ def _odd_rows():
             (55, 404, "orphan", True, INF),
             (56, 56, "its own parent", False, 0.0),
         ],
+        "shop_quotes": [
+            (-number, pick((1, 2, None)), pick((1, 2, None)), 7, pick(_DAYS), pick((None, NAN, 0.0, 3.0, 9e13)), -1)
+            for number in range(1, 200)
+        ]
+        * 2,
+        "quote_reviews": [(-number, pick((None, "unsure", "regular"))) for number in range(150, 250)],
         "category_rates": [(7, "2024-02-29", 0.5), (8, "2024-02-29", -1.0), (8, "2024-03-01", NAN)],
     }
 

@@ -1,12 +1,13 @@
 import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketline.operators import attribution, daily_index, panel, promotions, robust_index
-from basketline.operators.matching import comparable_span, matched_totals
+from basketline.operators.matching import comparable_span, matched_pairs, matched_totals
 from tests.rows import day, facts, plain
 
 # Two SKUs in two categories; the second sells nothing in the later year.
@@ -100,6 +101,31 @@ def test_short_dips_are_promotions_but_lasting_cuts_are_not(spark):
     assert [price for _, price in plain(found, "date", "regular_price")] == regular
 
 
+@pytest.mark.parametrize(
+    "prices",
+    [[10] * 20 + [8] * 3 + [None] * 30 + [8] * 20, [10] * 20 + [8] * 5, [8] * 5 + [10] * 20],
+    ids=["a cut before a gap", "a cut in the latest days", "a low launch price"],
+)
+def test_a_low_price_without_a_higher_one_on_both_sides_is_regular(spark, prices):
+    rows = [(day("2025-01-01") + timedelta(n), 1, 100, price, 1) for n, price in enumerate(prices) if price]
+    assert promotions.with_regular_price(facts(spark, *rows)).where("price <> regular_price").isEmpty()
+
+
+@pytest.mark.parametrize("price", [10**10, 9 * 10**13])
+def test_a_sku_that_dwarfs_the_others_keeps_its_exact_effect(spark, price):
+    # With the giant the index is 100. Without it, it is 100 · 13.7 / 11.3.
+    prices = {1: (price, price), 2: (10.1, 12.3), 3: (1.2, 1.4)}
+    table = facts(spark, *[(f"{2026 + year}-05-01", sku, 1, both[year], 1000) for sku, both in prices.items() for year in (0, 1)])
+    assert plain(attribution.influential_skus(matched_totals(table), top=1), "sku_id", "effect") == [(1, -21.238938)]
+
+
+def test_breadth_counts_items_whatever_the_size_of_their_move(spark):
+    later = {1: 11, 2: 10.01, 3: 10, 4: 1, 5: 0}
+    table = facts(spark, *[(date, sku, 1, p, 1) for sku in later for date, p in [("2026-05-01", 10), ("2027-05-01", later[sku])]])
+    breadth = attribution.diffusion(matched_totals(table))
+    assert plain(breadth, "item_count", "rising", "falling", "diffusion_index") == [(4, 2, 1, 62.5)] * 2
+
+
 def crowded_key(spark, rows_per_side, price):
     return spark.range(2 * rows_per_side).selectExpr(
         "make_date(2026 + id % 2, 5, 1) AS date",
@@ -117,6 +143,39 @@ def test_ten_billion_pairs_of_one_key_are_never_formed(spark):
     assert plain(robust_index.core_inflation(table)) == [("2027-05-01", 10**10, 110, 110)]
 
 
+@pytest.mark.parametrize("price", ["10", "1 + id"], ids=["copies", "distinct prices"])
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, configure, price):
+    configure({"spark.sql.shuffle.partitions": 32})
+    pairs = matched_pairs(crowded_key(spark, 3000, price))
+    made = [row["count"] for row in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(made) == 3000**2 and max(made) < 3000**2 / 5
+
+
+def test_quantiles_of_a_key_with_many_prices_are_exact_without_its_pairs(spark):
+    n = 50_000
+    table, base = crowded_key(spark, n, f"{n} + id DIV 2"), np.arange(n, 2 * n)
+
+    def partners_up_to(relative):
+        return np.clip(np.floor(base * relative / 100) - n + 1, 0, n)
+
+    def quantile(share, weights):
+        low, high = 1.0, 1000.0
+        while high - low > 1e-11:
+            middle = (low + high) / 2
+            low, high = (low, middle) if weights @ partners_up_to(middle) >= share * n * weights.sum() else (middle, high)
+        return high
+
+    def moment_up_to(share):
+        cut = quantile(share, base)
+        partners = partners_up_to(cut)
+        return 100 * (partners * (2 * n + partners - 1) / 2).sum() - cut * (base @ partners - share * n * base.sum())
+
+    trimmed = (moment_up_to(0.9) - moment_up_to(0.1)) / (0.8 * n * base.sum())
+    assert robust_index.core_inflation(table).first()[1:] == pytest.approx((n * n, quantile(0.5, base), trimmed), rel=1e-11)
+    expected = (n * n, *(quantile(share, np.ones(n)) for share in (0.1, 0.5, 0.9)))
+    assert robust_index.relative_percentiles(table).first()[2:] == pytest.approx(expected, rel=1e-11)
+
+
 def test_screening_a_key_with_many_prices_takes_linear_time(spark):
     n = 50_000
     kept = sum(min(n, 4 * p0) - math.ceil(p0 / 4) + 1 for p0 in range(1, n + 1))

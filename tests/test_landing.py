@@ -12,15 +12,21 @@ from basketline.functions.fields import read_integer, read_number, read_text, sp
 from basketline.operators.feed_lines import CheckedLines, check_lines
 from basketline.schemas import TEXT, struct
 from basketline.sources import csv_files, landing
+from basketline.sources.archive import inventory, restore
 from tests.odd_tables import HEADER, ODD_FILES
 from tests.rows import archived, frame, plain, quotes
 
-# Spark skips files whose names start with an underscore, such as its own markers.
-VISIBLE_FILES = {key: lines for key, lines in ODD_FILES.items() if key.startswith("bronze/") and "/_" not in key}
+LANDED = {key: lines for key, lines in ODD_FILES.items() if key.startswith("bronze/")}
 
 
-def checked_files(spark, folder):
-    return CheckedLines.from_files(landing.read_lines(spark, str(folder)), str(folder))
+def land(root, key, content):
+    path = root / landing.place_of(key)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
+def checked_files(spark, root):
+    return CheckedLines.from_files(spark, landing.list_files(spark, str(root)))
 
 
 def everything(lines):
@@ -29,7 +35,7 @@ def everything(lines):
 
 @pytest.fixture(scope="module")
 def archive(spark):
-    return frame(spark, "landed_lines", archived(VISIBLE_FILES))
+    return frame(spark, "landed_lines", archived(LANDED))
 
 
 def test_each_line_is_accepted_or_rejected_for_its_first_fault(archive):
@@ -48,22 +54,44 @@ def test_each_line_is_accepted_or_rejected_for_its_first_fault(archive):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_files_split_into_blocks_keep_their_keys_and_line_numbers(spark, configure, archive, tmp_path, ending):
     configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
-    for key, lines in VISIBLE_FILES.items():
-        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / key).write_bytes("".join(line + ending for line in lines).encode())
-    assert everything(checked_files(spark, tmp_path / "bronze")) == everything(CheckedLines.from_archive(archive))
+    for key, lines in LANDED.items():
+        land(tmp_path, key, "".join(line + ending for line in lines).encode())
+    assert everything(checked_files(spark, tmp_path)) == everything(CheckedLines.from_archive(archive))
 
 
-def test_an_archive_restored_in_pieces_reads_like_the_archive(spark, archive, tmp_path):
-    landing.restore_archive(archive.repartition(5), str(tmp_path), lines_per_piece=5)
-    assert len(list(tmp_path.rglob("skipped=20"))) == 1
-    assert everything(checked_files(spark, tmp_path)) == everything(CheckedLines.from_archive(archive))
-    assert plain(landing.list_files(spark, str(tmp_path)), "file_key") == [(key,) for key in sorted(VISIBLE_FILES)]
+@pytest.mark.parametrize("lines_per_piece", [3, 1000])
+def test_an_archive_is_restored_byte_for_byte_under_its_keys(spark, archive, tmp_path, lines_per_piece):
+    root = tmp_path / "a root"
+    restore(archive.repartition(5), str(root), lines_per_piece)
+    listed = landing.file_table(spark, landing.list_files(spark, str(root)))
+    assert plain(listed) == plain(inventory(archive), "file_key", "byte_size")
+    for key in ("bronze/odd/a b+c%20[茶].csv", "bronze/odd/_no_sales.csv"):
+        assert (root / key).read_text(encoding="utf-8").splitlines() == LANDED[key]
+    assert [path.name for path in root.iterdir()] == ["bronze"]
+
+
+def test_only_markers_and_unfinished_files_are_left_out_of_a_listing(spark, tmp_path):
+    for name in ("a.csv", "_late.csv", ".hidden", "_SUCCESS", "job/_temporary/0/part-0", "b.csv._COPYING_"):
+        (tmp_path / "bronze" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "bronze" / name).touch()
+    keys = [file.key for file in landing.list_files(spark, str(tmp_path))]
+    assert keys == ["bronze/.hidden", "bronze/_late.csv", "bronze/a.csv"]
+
+
+def test_finding_a_header_reads_no_later_block(spark, tmp_path):
+    whole = gzip.compress("\n".join([HEADER, *map(str, range(500_000))]).encode())
+    # The file is cut off on purpose, so that whatever reads its end fails.
+    land(tmp_path, "bronze/a.csv.gz", whole[:-1000])
+    lines, headers = landing.read_lines(spark, landing.list_files(spark, str(tmp_path)), str(tmp_path))
+    assert plain(headers, "file_key", "header") == [("bronze/a.csv.gz", HEADER)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lines.count()
 
 
-def test_compressed_files_and_very_long_lines_are_read(spark, tmp_path):
+@pytest.mark.parametrize("name", ["a b+c%20茶.csv.gz", "_a.csv.gz"])
+def test_compressed_files_and_very_long_lines_are_read(spark, tmp_path, name):
     title = '"' + 'a,""' * 100_000 + '"'
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,2,{title},3,2025-01-01,4".encode()))
+    land(tmp_path, f"bronze/{name}", gzip.compress(f"{HEADER}\n1,2,{title},3,2025-01-01,4".encode()))
     assert plain(checked_files(spark, tmp_path).accepted().drop("file_key")) == [(1, 2, "2025-01-01", 3, 4)]
 
 
@@ -99,7 +127,7 @@ def test_lines_split_as_the_csv_module_splits_them(spark):
 
 def test_the_line_check_stays_small_enough_for_the_jvm_to_compile(spark, configure, tmp_path, capsys):
     configure({"spark.sql.adaptive.enabled": False})
-    (tmp_path / "a.csv").write_text(HEADER)
-    lines = landing.read_lines(spark, str(tmp_path))
-    check_lines(lines, lines.select("uri", lines.line_text.alias("header")), "uri").explain("codegen")
+    land(tmp_path, "bronze/a.csv", HEADER.encode())
+    lines, headers = landing.read_lines(spark, landing.list_files(spark, str(tmp_path)), str(tmp_path))
+    check_lines(lines, headers, "uri").explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7500

@@ -10,7 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from basketline.models import anomalies, classification, clustering, forecasting, imputation, regressions, seasonality
+from basketline.models import (
+    anomalies,
+    classification,
+    clustering,
+    forecasting,
+    imputation,
+    regressions,
+    reviews,
+    seasonality,
+    succession,
+)
 from basketline.operators import assortment
 from basketline.operators.cleaning import priced_quotes, valid_quotes
 from basketline.operators.panel import sku_panel
@@ -33,18 +43,26 @@ def test_elasticity_is_recovered_despite_sku_levels_and_a_slipped_point(spark):
     assert plain(regressions.price_elasticities(table)) == [(1, 24, 2, -2), (2, 2, 1, None)]
 
 
-@pytest.mark.parametrize("direct_categories", [1000, 0], ids=["solved directly", "iterated"])
-def test_hedonic_prices_equal_a_dense_least_squares_fit(spark, odd_dir, direct_categories):
+def test_hedonic_prices_equal_a_dense_least_squares_fit(spark, odd_dir):
     apart = {"product_id": -1, "category_id": -1, "brand": "apart", "pack_grams": 10, "start_price": 3.0}
     products = read_table(spark, odd_dir, "product_catalog").union(catalog(spark, apart))
     used = products.toPandas().dropna(subset="category_id").query("pack_grams > 0 and start_price > 0")
     brand = used.brand.fillna("").str.strip().str.lower()
     design = np.column_stack([pd.get_dummies(used.category_id), pd.get_dummies(brand), np.log(used.pack_grams)])
     expected = np.exp(design @ np.linalg.lstsq(design, np.log(used.start_price))[0])
-    fitted = dict(regressions.hedonic_fit(products, direct_categories).select("product_id", "fitted_price").collect())
+    fitted = dict(regressions.hedonic_fit(products).select("product_id", "fitted_price").collect())
     assert fitted == pytest.approx(dict(zip(used.product_id, expected)), rel=1e-8)
 
 
+@pytest.mark.parametrize("categories", [1000, 1001])
+def test_hedonic_prices_are_exact_for_any_number_of_categories(spark, categories):
+    products = spark.range(6 * categories).selectExpr(
+        "id AS product_id", "id DIV 6 AS category_id", "string(id % 3) AS brand", "int(100 + id % 7) AS pack_grams"
+    )
+    priced = products.selectExpr("*", "(1 + category_id) * (1 + int(brand)) * sqrt(pack_grams) AS start_price")
+    assert regressions.hedonic_fit(priced).where("abs(fitted_price / start_price - 1) < 1e-9").count() == 6 * categories
+
+
 def test_hedonic_prices_need_no_variation_in_pack_size(spark):
     alike = [{"product_id": n, "category_id": 1, "pack_grams": 300, "start_price": p} for n, p in enumerate([1, 3, 9])]
     assert plain(regressions.hedonic_fit(catalog(spark, *alike)), "fitted_price") == [(3,)] * 3
@@ -94,6 +112,10 @@ def test_k_means_reaches_the_best_split_in_any_row_order(spark):
     assert plain(clustering.k_means(table.repartition(4), ["x", "y"], 3, seed=1)) == plain(found)
 
 
+def test_k_means_goes_on_until_it_settles():
+    assert clustering._settled(np.array([[1000.0]]), lambda centres: 0.9 * centres) < 0.01
+
+
 def test_k_means_copes_with_identical_points(spark):
     table = frame(spark, struct(x=DOUBLE, y=DOUBLE), [(0.1, 0.7)] * 3)
     assert plain(clustering.k_means(table, ["x", "y"], 4, seed=1), "cluster_id") == [(0,)] * 3
@@ -112,6 +134,16 @@ def test_a_forecast_follows_small_steps_but_not_promotions_or_the_future(spark):
         assert plain(forecasts, "actual_index") == [(100 + future,)] * 27 + [(None,)]
 
 
+def test_a_forecast_draws_on_points_more_than_four_weeks_old(spark):
+    # Excursions of 20 days end at the back-test's origin and at the cutoff. Four weeks would take them for the norm.
+    changes = [2] * 100 + [-40] * 20 + [2] * 14
+    rows = [(date, "sku", "1", change) for date, change in zip(days("2025-01-01", 134), changes)]
+    rows += [(date, "sku", "2", change) for date, change in zip(days("2025-01-15", 134), changes)]
+    rows += [(date, "sku", "3", change) for date, _, _, change in rows[:134]]
+    forecasts = forecasting.backtest(results(spark, *rows)).where("dimension_id = '2'")
+    assert plain(forecasts, "forecast_index") == [(102,)] * 14
+
+
 def test_the_forecast_beats_repeating_the_last_point(spark, data_root):
     published = read_table(spark, str(data_root / "sf0.1"), "stored_results")
     key = ["dimension", "dimension_id", "index_type"]
@@ -177,6 +209,52 @@ def test_trend_season_and_festival_are_recovered_despite_churn(spark):
     np.testing.assert_allclose(found.filter(like="_factor").prod(axis=1) * found.trend, found.index_value)
 
 
+def test_the_season_fades_with_shorter_series_and_lasting_moves_are_kept(spark):
+    lengths = {1: 730, 2: 729, 3: 20}
+    rows = [
+        (date, category, category, round(10 * math.exp(0.1 * math.sin(2 * math.pi * number / 365.25)), 4), 1)
+        for category, length in lengths.items()
+        for number, date in enumerate(days("2023-01-01", length))
+    ]
+    rows += [(date, 4, 4, 10 if number < 600 else 50, 1) for number, date in enumerate(days("2023-01-01", 900))]
+    found = seasonality.seasonally_adjust(seasonality.daily_log_levels(facts(spark, *rows))).toPandas()
+    peaks = found.groupby("category_id")[["seasonal_factor", "season_determined"]].max()
+    assert peaks.seasonal_factor[[1, 2, 3]].tolist() == pytest.approx([1.105, 1.105, 1], abs=0.005)
+    assert peaks.season_determined[[1, 2, 3]].tolist() == pytest.approx([1, 1, 0], abs=0.05)
+    assert sorted(found[found.category_id == 4].index_value) == pytest.approx([100] * 600 + [500] * 300)
+
+
+def test_held_out_reviews_are_predicted(spark, data_root):
+    tables = [read_table(spark, str(data_root / "sf0.1"), name) for name in ("shop_quotes", "quote_reviews")]
+    held_out = reviews.judge_with_holdout(*tables).where("data_role = 'holdout'").toPandas()
+    is_error, flagged = held_out.verdict == "feed_error", held_out.predicted_verdict == "feed_error"
+    print("FIGURES", (held_out.verdict == held_out.predicted_verdict).mean(), is_error[flagged].mean(), flagged[is_error].mean())
+    assert (held_out.verdict == held_out.predicted_verdict).mean() > 0.9
+    assert min(is_error[flagged].mean(), flagged[is_error].mean()) > 0.8
+
+
+def test_recorded_relaunches_are_found_without_looking_at_the_record(spark, data_root):
+    products, stored = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("product_catalog", "stored_facts"))
+    found = succession.suggest_predecessors(products.drop("replaces_id"), stored).toPandas().set_index("product_id")
+    recorded = products.toPandas().set_index("product_id").replaces_id[found.index]
+    possible = pd.to_datetime(recorded.map(found.last_seen)) < pd.to_datetime(found.first_seen)
+    right, suggested = found.suggested_id == recorded, found.dropna(subset="suggested_id")
+    print("FIGURES", right.sum() / len(suggested), right[possible].mean())
+    assert right.sum() > 0.92 * max(len(suggested), possible.sum())
+    assert suggested.suggested_id.is_unique and (suggested.suggested_id.map(found.last_seen) < suggested.first_seen).all()
+
+
+def test_a_smaller_pack_is_a_relaunch_unless_a_rival_fits_better(spark):
+    packs = {1: 500, 2: 450, 3: 500, 4: 500}
+    same = {"category_id": 1, "name": "Acme rice", "start_price": 9.0}
+    products = catalog(spark, *[{"product_id": n, "pack_grams": grams, **same} for n, grams in packs.items()], {"product_id": 5})
+    seen = {1: "2025-01-05", 2: "2025-01-06", 3: "2025-01-06", 4: "2025-01-07"}
+    found = succession.suggest_predecessors(products, facts(spark, *[(date, n, 1, 9, 1) for n, date in seen.items()]))
+    assert plain(found, "product_id", "suggested_id") == [(1, None), (2, None), (3, 1), (4, 3), (5, None)]
+    alone = succession.suggest_predecessors(products, facts(spark, *[(seen[n], n, 1, 9, 1) for n in (1, 2)]))
+    assert plain(alone.dropna(), "product_id", "suggested_id") == [(2, 1)]
+
+
 def test_product_estimates_are_close_and_unmoved_by_repeats(spark):
     valid = spark.range(150_000).selectExpr(
         "id % 100000 AS product_id", "IF(id < 3, 1, 2) AS category_id", "make_date(2025, 1 + id DIV 75000, 9) AS date"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from basketline import limits
@@ -45,8 +46,10 @@ def test_query_on_empty_tables(spark, empty_dir, name):
     "name",
     [
         "apply_fact_corrections",
+        "approx_inflation_quantiles",
         "core_inflation",
         "expand_calendar",
+        "match_year_ago",
         "price_outliers",
         "quarantine_csv_lines",
         "scan_quotes_csv",
@@ -66,6 +69,19 @@ def test_query_without_ansi_mode_or_adaptive_execution(spark, configure, odd_dir
     assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
 
 
+def test_series_come_out_in_order(spark, odd_dir):
+    keys = [(row.dimension, row.dimension_id, row.index_type, row.date) for row in QUERIES["order_series"][0](spark, odd_dir).collect()]
+    assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(("name", "order"), [("chart_series", ["series", "bucket"]), ("product_dimension", ["sku_id"])])
+def test_files_are_written_in_one_overall_order(spark, configure, odd_dir, name, order):
+    configure({"spark.sql.adaptive.enabled": False})
+    files = sorted(QUERIES[name][0](spark, odd_dir).inputFiles())
+    keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=order).to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main([])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

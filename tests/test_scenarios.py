@@ -20,6 +20,15 @@ def test_prices_compound_from_the_first_day_and_rejects_are_explained(spark):
     assert rejected == [(2, "rate"), (3, "rate"), (4, "rate"), (5, "start_price")]
 
 
+def test_a_scenario_becomes_a_feed_at_planned_sales(spark):
+    scenario = Scenario(frame(spark, "category_rates", [(1, "2025-03-07", 0.1), (1, "2025-03-08", 0.00001)]))
+    product = {"product_id": 5, "category_id": 1, "name": "rice", "start_price": 20, "base_sales": 3}
+    assert plain(scenario.quotes(catalog(spark, product))) == [
+        (5, 1, "rice", 22, "2025-03-07", 3),
+        (5, 1, "rice", 22.0002, "2025-03-08", 3),
+    ]
+
+
 def test_days_without_a_rate_are_reported(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING, "basketline"):
         grid = scenarios.expand_calendar(spark, odd_dir)

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketline.sources import landing
 from basketline.streaming.facts import CorrectionsInForce, LandedFileFacts, LiveIndex
 from basketline.streaming.monitors import FeedHealth, JumpAlerts, QuoteChecks
 from basketline.streaming.products import LatestPrices, QuoteSessions
@@ -55,15 +54,20 @@ def feed(spark, *rows):
 def test_landed_files_merge_into_stored_days(spark, folder, tmp_path):
     bronze = Path(tmp_path, "bronze")
     bronze.mkdir()
-    job = LandedFileFacts(spark, folder, str(bronze))
+    job = LandedFileFacts(spark, folder, str(tmp_path))
     (bronze / "a.csv").write_text(f"{HEADER}\n1,7,a,2,2025-01-01,1\n")
-    job.start(landing.stream_lines(spark, str(bronze))).awaitTermination()
+    job.start(job.arrivals.stream()).awaitTermination()
     # The last line is corrupted on purpose.
     (bronze / "b.csv").write_text("sales,price,change_date,category_id,product_id\n3,8,20250101,7,1\nbroken\n")
-    run_with_a_crash(job, landing.stream_lines(spark, str(bronze)))
+    run_with_a_crash(job, job.arrivals.stream())
     assert plain(job.read()) == [("2025-01-01", 1, 7, 4, 4)]
     assert plain(job.quarantine.read()) == [("bronze/b.csv", 3, "fields", "broken")]
 
+    (bronze / "_late.csv").write_text(f"{HEADER}\n1,7,a,4,2025-01-01,5\n")
+    for _ in range(2):
+        job.start(job.arrivals.stream()).awaitTermination()
+    assert plain(job.read()) == [("2025-01-01", 1, 7, 4, 9)]
+
 
 def test_a_late_quote_revises_its_own_date_and_the_next_year(spark, folder, deliver):
     job = LiveIndex(spark, folder)
@@ -84,6 +88,30 @@ def test_an_alert_is_withdrawn_when_a_late_point_fills_the_gap(spark, folder, de
     assert plain(standing, "dimension_id", "previous_date") == [("2", "2025-01-01")]
 
 
+def make_unreadable(folder, pattern):
+    """Corrupt stored files on purpose, so that a batch fails if it reads them."""
+    files = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
+def test_a_new_point_reads_only_its_month_and_the_one_before(spark, folder):
+    job = JumpAlerts(spark, folder)
+    job.absorb(results(spark, *[(f"2025-0{month}-01", "sku", "1", 99 * (month == 1)) for month in range(1, 7)]), 0)
+    make_unreadable(folder, "points/layers/*/ym=20250[1-5]")
+    job.absorb(results(spark, ("2025-09-01", "sku", "1", 70)), 1)
+    assert plain(job.read(), "previous_date", "step") == [("2025-01-01", -99), ("2025-06-01", 70)]
+
+
+@pytest.mark.parametrize("job_type", [LatestPrices, QuoteSessions])
+def test_a_batch_of_quotes_reads_none_of_the_stored_state(spark, folder, job_type):
+    job = job_type(spark, folder)
+    job.absorb(feed(spark, (2, "2025-01-02", "2025-01-02")), 0)
+    make_unreadable(folder, "**")
+    job.absorb(feed(spark, (3, "2025-01-03", "2025-01-03")), 1)
+
+
 def test_an_older_quote_never_displaces_the_latest_price(spark, folder, deliver):
     job = LatestPrices(spark, folder)
     deliver(job, feed(spark, (2, "2025-01-02", "2025-01-02")))

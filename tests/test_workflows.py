@@ -12,11 +12,12 @@ import pytest
 
 from basketline import cli, schemas
 from basketline.operators.cleaning import valid_quotes
-from basketline.sources import csv_files, landing, scratch
+from basketline.sources import archive, csv_files, landing, scratch
 from basketline.sources.inputs import read_table
-from basketline.sources.tables import Table
+from basketline.sources.journal import Journal
+from basketline.sources.tables import PartitionedTable, Table
 from basketline.sources.warehouse import Warehouse
-from basketline.workflows import modes, upkeep
+from basketline.workflows import increments, modes, stages, upkeep
 from basketline.workflows.increments import RunningFacts
 from basketline.workflows.resumable import ResumableLoad
 from tests.odd_tables import HEADER
@@ -87,20 +88,77 @@ def test_a_full_run_replaces_old_rows_and_loads_both_kinds_of_file(spark, config
 
 def test_reset_clears_folders_that_the_run_created(spark):
     warehouse = Warehouse.temporary(spark)
-    old_files = dict.fromkeys(["bronze/a.csv", "bronze/b.csv"], [HEADER, "9,9,old,9,2020-01-01,9"])
-    for folder in (warehouse.landing, f"{warehouse.landing}_old"):
-        landing.restore_archive(frame(spark, "landed_lines", archived(old_files)), folder)
-    assert modes.run(warehouse, "reset", quotes(spark, *FEED)).removed_files == 2
+    old_files = dict.fromkeys(["bronze/a.csv", "output/b.csv", "bronze_old/a.csv"], [HEADER, "9,9,old,9,2020-01-01,9"])
+    archive.restore(frame(spark, "landed_lines", archived(old_files)), warehouse.root)
+    assert modes.run(warehouse, "reset", quotes(spark, *FEED)).discarded == ["bronze/a.csv", "output/b.csv"]
     assert plain(warehouse.products.read(), "sku_id") == [(1,)]
-    assert landing.list_files(spark, f"{warehouse.landing}_old").count() == 2
+    left = {file.key for top in ("bronze", "bronze_old", "output") for file in landing.list_files(spark, warehouse.root, top)}
+    assert left & set(old_files) == {"bronze_old/a.csv"}
 
 
-def test_reset_neither_removes_nor_loads_the_files_of_others(spark, warehouse):
-    theirs = deliver(warehouse, "theirs.csv", "9,9,old,9,2020-01-01,9")
-    assert modes.run(warehouse, "reset", quotes(spark, *FEED)).removed_files == 0
-    assert theirs.exists()
+def test_a_reset_lasts_without_deleting_the_files_of_others(spark, warehouse):
+    theirs = [deliver(warehouse, f"{sku}.csv", f"{sku},9,old,9,2020-01-01,9") for sku in (8, 9)]
+    warehouse.register.land(quotes(spark, (7, 7, "", 7, "2019-01-01", 7)))
+    (own,) = warehouse.register.landed().monthly
+    assert modes.run(warehouse, "reset", quotes(spark, *FEED)).discarded == ["bronze/8.csv", "bronze/9.csv", own.key]
+    assert all(path.exists() for path in theirs)
     assert plain(warehouse.products.read(), "sku_id") == [(1,)]
 
+    deliver(warehouse, "9.csv", "5,9,new,9,2020-01-01,9")
+    modes.run_stage(Warehouse(spark, warehouse.root), "load")
+    assert plain(warehouse.products.read(), "sku_id") == [(1,), (5,)]
+    again = warehouse.discard_files()
+    assert "bronze/9.csv" in again and "bronze/8.csv" not in again
+    assert any(key.startswith("output/index_result/") for key in again)
+
+
+def test_every_landed_file_is_loaded_and_entered_in_the_ledger(spark, warehouse):
+    for name in ("a.csv", "_late.csv", ".hidden", "monthly_quotes/a.csv"):
+        deliver(warehouse, name, "1,1,a,2,2025-01-01,3", "", "1,2")
+    Path(warehouse.landing, "empty.csv").touch()
+    warehouse.register.land(quotes(spark, *FEED, (None,) * 6))
+    assert modes.run(warehouse, "import", settings=modes.Settings(reconcile=True)).landed_files == 8
+    ledger = {key.removeprefix("bronze/"): counts for key, *counts in plain(warehouse.ledger.read())}
+    assert ledger.pop("empty.csv") == [0, 0, 0, 0, 0, None, None]
+    for name in ("a.csv", "_late.csv", ".hidden", "monthly_quotes/a.csv"):
+        assert ledger.pop(name) == [4, 1, 1, 1, 3, "2025-01-01", "2025-01-01"]
+    assert [counts[:5] for counts in ledger.values()] == [[2, 0, 1, 0, 5], [2, 0, 1, 0, 5], [2, 0, 0, 1, 0]]
+
+
+def test_a_load_that_loses_sales_fails_its_reconciliation(warehouse, monkeypatch):
+    deliver(warehouse, "a.csv", "1,1,a,2,2025-01-01,3")
+    monkeypatch.setattr(PartitionedTable, "replace", lambda table, rows: None)
+    with pytest.raises(stages.ReconciliationError, match="delivered 3 units"):
+        stages.load(warehouse, reconcile=True)
+
+
+@pytest.mark.parametrize("mode", ["full", "import"])
+def test_jevons_needs_no_sales(spark, warehouse, mode):
+    feed = quotes(spark, *[(*quote[:-1], None) for quote in FEED])
+    if mode == "import":
+        lines = ["product_id,category_id,price,change_date", f"1,{GRAINS},10,2024-05-01", f"1,{GRAINS},12,2025-05-01"]
+        deliver(warehouse, "a.csv").write_text("\n".join(lines))
+    modes.run(warehouse, mode, feed, modes.Settings(calculator="jevons"))
+    assert plain(warehouse.results.read(), "index_type", "index_value") == [("jevons", 120)] * 2
+    assert warehouse.quarantine.read().isEmpty()
+
+
+def test_each_stage_runs_alone_from_the_command_line(spark, warehouse):
+    prices = {"2024-05-01": 10, "2025-04-01": 16, "2025-05-01": 12}
+    delivery = deliver(warehouse, "a.csv", *[f"1,7,a,{price},{date},5" for date, price in prices.items()])
+    cli.main(["--stage", "load", "--root", warehouse.root])
+    assert warehouse.results.read().isEmpty()
+    delivery.write_text("would be rejected if read again")
+    stored = files_of(warehouse.facts.path, 202505)
+
+    cli.main(["--stage", "index", "--root", warehouse.root, "--categories", "7", "--sku-rows", "--month-over-month"])
+    published = plain(warehouse.results.read(), "dimension", "dimension_id", "yoy_pct", "mom_pct")
+    assert published == [("category", "7", 20, -25), ("overall", "ALL", 20, -25), ("sku", "1", 20, -25)]
+    assert files_of(warehouse.facts.path, 202505) == stored and not Path(warehouse.output).exists()
+
+    cli.main(["--stage", "report", "--root", warehouse.root])
+    assert plain(warehouse.chart.read(), "series") == [("Cat 7",), ("Overall",)]
+
 
 def test_bad_requests_are_refused_before_anything_is_written(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown mode"):
@@ -203,31 +261,61 @@ def test_merging_products_again_changes_no_row(spark, warehouse):
         assert plain(warehouse.products.read(), "name") == [("a",), ("c",), ("d",)]
 
 
-def test_an_increment_counts_once_even_after_a_partial_write(spark, tmp_path):
-    def increment(price, *months):
-        return valid_quotes(quotes(spark, *[(1, 1, "", price, f"2025-0{month}-01", 1) for month in months]))
+def increment(spark, price, *months, skus=1):
+    return valid_quotes(quotes(spark, *[(sku, 1, "", price, f"2025-0{m}-01", 1) for m in months for sku in range(skus)]))
+
 
+def test_a_crash_inside_a_commit_loses_nothing_and_a_replay_counts_once(spark, tmp_path, monkeypatch):
+    RunningFacts(spark, str(tmp_path)).absorb(increment(spark, 0.00004, 1, 2, 3), 0)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr("basketline.sources.paths.rename", Mock(side_effect=OSError("made-up crash")))
+        RunningFacts(spark, str(tmp_path)).absorb(increment(spark, 100_000, 2, 3), 1)
     table = RunningFacts(spark, str(tmp_path))
-    table.absorb(increment(0.00004, 1, 2, 3), 0)
-    january = files_of(tmp_path, 202501)
-    table.absorb(increment(100_000, 2), 1)
+    assert plain(table.read(), "price", "quote_count") == [(0, 1)] * 3
     for _ in range(2):
-        table.absorb(increment(100_000, 2, 3), 1)
+        table.absorb(increment(spark, 100_000, 2, 3), 1)
         assert plain(table.read(), "price", "quote_count") == [(0, 1), (2, 2), (2, 2)]
-    assert files_of(tmp_path, 202501) == january
+
+
+def test_small_batches_are_folded_without_reading_or_writing_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "_MOST_LAYERS", 3)
+    table = RunningFacts(spark, str(tmp_path))
+    bulk = spark.range(20_000).selectExpr(
+        "id AS product_id", "1L AS category_id", "DATE '2025-01-01' AS date", "1 + sqrt(id) AS price", "1L AS sales"
+    )
+    table.absorb(bulk, 0)
+    stored = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    for number in range(1, 6):
+        table.absorb(increment(spark, 1, 1), number)
+    for path, content in stored.items():
+        assert not any(path.read_bytes())
+        path.write_bytes(content)
+    assert plain(table.read().where("quote_count > 1"), "sku_id", "quote_count") == [(0, 6)]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= len(stored) + 2
+
+
+def test_a_journal_is_found_again_at_any_length(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    assert writer.latest() == {}
+    for number in range(9):
+        writer.append({"number": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"number": number}
 
 
 @pytest.mark.parametrize("finished_steps", [0, 2])
 def test_a_restarted_load_counts_every_file_once(spark, warehouse, finished_steps):
-    paths = [deliver(warehouse, f"{price}.csv", *[f"1,1,a,{price},2025-01-01,1"] * 2) for price in (1, 2, 4)]
-    stopped = ResumableLoad(spark, warehouse.landing, warehouse.root)
-    for path in paths[:finished_steps]:
-        step = stopped.next_step(1)
+    prices = {"1.csv": 1, "2.csv": 2, "_4.csv": 4}
+    paths = [deliver(warehouse, name, *[f"1,1,a,{price},2025-01-01,1"] * 2) for name, price in prices.items()]
+    stopped = ResumableLoad(spark, warehouse.root)
+    steps = stopped.remaining_steps(1)
+    for step, path in zip(steps[:finished_steps], paths):
         stopped.write(step)
         stopped.commit(step)
         path.write_text(f"{HEADER}\n1,1,would show if read again,1000,2025-01-01,1000")
-    stopped.write(stopped.next_step(1))
-    restarted = ResumableLoad(spark, warehouse.landing, warehouse.root)
+    stopped.write(steps[finished_steps])
+    restarted = ResumableLoad(spark, warehouse.root)
     for _ in range(2):
         restarted.run(files_per_step=2)
         assert plain(restarted.facts.read()) == [("2025-01-01", 1, 1, 2, 6, 6, 3)]
