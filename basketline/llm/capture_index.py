@@ -22,6 +22,7 @@ from basketline.llm.loser_tree import merge_runs
 from basketline.llm.ranges import balanced_ranges, task_count
 from basketline.operators.joins import lookup_join, spread
 from basketline.sources.scratch import checkpoint, stage
+from basketline.sources.tasks import map_batches
 
 # A record's place breaks ties, so the order is total.
 _KEY = ["url_key", "fetched_at", "archive", "offset"]
@@ -80,7 +81,7 @@ def _sorted_runs(captures: DataFrame) -> DataFrame:
             yield run.append_column("run", pa.repeat(name, len(run))).append_column("line", pa.array(np.arange(len(run))))
 
     added = [StructField("run", LongType()), StructField("line", LongType())]
-    return captures.mapInArrow(sort, StructType([*captures.schema, *added]))
+    return captures.transform(map_batches, sort, StructType([*captures.schema, *added]))
 
 
 def _merge_range(slices: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketline.limits import ROWS_PER_TASK, limit_for
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint
+from basketline.sources.tasks import map_batches
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(links.toDF("node", "root").where("node != root"))
     while True:
         lots = max(1, math.ceil(edges.count() / limit_for(edges, ROWS_PER_TASK)))
-        edges = checkpoint(edges.repartition(lots, "node", "root").mapInArrow(_collapse_lot, "node long, root long").distinct())
+        edges = checkpoint(edges.repartition(lots, "node", "root").transform(map_batches, _collapse_lot, "node long, root long").distinct())
         if _is_stars(edges):
             return edges
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))

@@ -27,6 +27,7 @@ from basketline.llm.ranges import task_count
 from basketline.llm.suffix_tree import ROOT, ContextTree, Transitions, common_contexts, tokens_of
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint, stage
+from basketline.sources.tasks import map_batches
 
 _TOKENS_PER_SHARD = 2_000_000
 _FEWEST_SHARDS = 32
@@ -136,7 +137,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     tokens_per_copy = max(1, model.train_tokens / max(shards, task_count(docs)))
     copies = F.greatest(F.round(F.col("tokens") / tokens_per_copy).cast("int"), F.lit(1))
     counts = model.counts.select("shard", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"), F.lit(True).alias("is_counts"), "packet")
-    asked = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text")).mapInArrow(occurrences, f"{_PACKETS}, sender long")
+    asked = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text")).transform(map_batches, occurrences, f"{_PACKETS}, sender long")
     dealt = lookup_join(asked, model.counts.select("shard", copies.alias("copies")), ["shard"], "left").select(
         "shard", F.pmod(F.hash("sender"), F.coalesce("copies", F.lit(1))).alias("copy"), F.lit(False).alias("is_counts"), "packet"
     )
@@ -144,7 +145,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         counts.unionByName(dealt)
         .repartition(max(shards, task_count(docs)), "shard", "copy")
         .sortWithinPartitions("shard", F.desc("is_counts"))
-        .mapInArrow(document_sums, _SUMS)
+        .transform(map_batches, document_sums, _SUMS)
     )
     return sums.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
 
@@ -165,7 +166,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> t
                 columns = [contexts.view(np.int64), parents.view(np.int64), np.full(len(counts), depth), counts]
                 yield pa.record_batch(columns, ["context", "parent", "depth", "count"])
 
-    reported = texts.mapInArrow(reports, "context long, parent long, depth long, count long")
+    reported = texts.transform(map_batches, reports, "context long, parent long, depth long, count long")
     summed = checkpoint(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
     train_tokens = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     found = summed.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * train_tokens)).toArrow()
@@ -196,8 +197,8 @@ def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> Data
             packet = _packets(*seen.with_suffixes(shared.value).rows(), shards)
             yield packet.set_column(1, "tokens", pa.array([seen.counts.sum()]))
 
-    counted = texts.mapInArrow(count_blocks, _PACKETS)
-    return counted.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(add_up, _PACKETS)
+    counted = texts.transform(map_batches, count_blocks, _PACKETS)
+    return counted.repartitionById(shards, "shard").sortWithinPartitions("shard").transform(map_batches, add_up, _PACKETS)
 
 
 def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
@@ -213,7 +214,7 @@ def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
             columns = [np.bincount(which, term) for term in (seen.counts, np.ones(len(which)), log_ratio)]
             yield pa.record_batch([nodes.astype(np.int64), *columns], ["node", *names])
 
-    per_shard = counts.mapInArrow(sums, "node long, total double, distinct double, log_ratio double")
+    per_shard = counts.transform(map_batches, sums, "node long, total double, distinct double, log_ratio double")
     found = per_shard.groupBy("node").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     by_node = np.zeros((len(names), len(tree.hashes)))
     by_node[:, found["node"].to_numpy()] = [found[name].to_numpy() for name in names]

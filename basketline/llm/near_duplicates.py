@@ -26,6 +26,7 @@ from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.minhash import Similarity
 from basketline.operators.joins import lookup_join, spread
 from basketline.sources.scratch import checkpoint, stage
+from basketline.sources.tasks import map_batches
 
 _TILE_MEMBERS = 256
 _TILE_SHINGLES = 500_000
@@ -98,7 +99,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch({name: block[name] for name in _MEMBER} | columns)
 
-    return texts.mapInArrow(sign, _SIGNED)
+    return texts.transform(map_batches, sign, _SIGNED)
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _screened(seats: DataFrame, signed: DataFrame, similarity: Similarity) -> Da
     different = tiles.groupBy("seats").agg(F.min("tile").alias("tile")).select("tile", F.inline("seats"))
     with_sketches = different.join(signed.select(*_MEMBER, "n_shingles", "sketch"), _MEMBER)
     gathered = spread(with_sketches, "tile").groupBy("tile").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
-    return gathered.mapInArrow(screen, _SCREENED).distinct().withColumn("tile", F.xxhash64("members", "one", "other"))
+    return gathered.transform(map_batches, screen, _SCREENED).distinct().withColumn("tile", F.xxhash64("members", "one", "other"))
 
 
 def _surviving_pairs(seats: pa.StructArray, similarity: Similarity) -> tuple[list[dict], np.ndarray, np.ndarray] | None:
@@ -210,4 +211,4 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     needed = lookup_join(texts, checkpoint(wanted.select(*_MEMBER).distinct()), _MEMBER).dropDuplicates(_MEMBER)
     fetched = spread(wanted.join(needed, _MEMBER), "tile").groupBy("tile")
     with_texts = fetched.agg(F.sort_array(F.collect_list(F.struct(*_MEMBER, "text"))).alias("members"))
-    return with_texts.join(tiles.drop("members"), "tile").mapInArrow(verify, "node long, root long")
+    return with_texts.join(tiles.drop("members"), "tile").transform(map_batches, verify, "node long, root long")

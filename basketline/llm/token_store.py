@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketline.llm import task_files
 from basketline.llm.batches import binary_array, offsets_of
 from basketline.llm.expressions import filled_id
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import balanced_ranges, task_count
 from basketline.operators.joins import lookup_join, spread
+from basketline.sources import paths, task_files
 from basketline.sources.scratch import checkpoint
+from basketline.sources.tasks import map_batches
 
 _INDEX = pa.schema(
     {
@@ -59,8 +60,8 @@ def write_tokens(
     null one come last. An empty table gives an empty store.
     """
     spark = encoded.sparkSession
-    task_files.require_new(spark, path)
-    folder = task_files.folder_uri(spark, path)
+    paths.require_empty(spark, path)
+    folder = paths.uri(spark, path)
     key = F.struct(filled_id().alias("doc_id"))
     parts = balanced_ranges(encoded, key, F.lit(1), task_count(encoded), docs_per_part)
 
@@ -82,7 +83,7 @@ def write_tokens(
         encoded.select(parts.number_of(key).alias("part"), "doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
         .transform(spread, "part")
         .sortWithinPartitions("part", filled_id(), "ids")
-        .mapInArrow(write_parts, from_arrow_schema(_INDEX))
+        .transform(map_batches, write_parts, from_arrow_schema(_INDEX))
     )
     _placed_in_stream(written).write.parquet(f"{path}/chunks")
 
@@ -93,7 +94,7 @@ def chunk_index(spark: SparkSession, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document: ``doc_id``, ``start`` in the stream, ``n_tokens`` and its ``ids``, four bytes each."""
-    folder = task_files.folder_uri(spark, path)
+    folder = paths.uri(spark, path)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unclaimed: list[np.ndarray] = []
@@ -105,12 +106,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch([chunk["doc_ids"], starts, np.diff(offsets), binary_array(ids, 4 * offsets)], _DOCUMENTS)
                 unclaimed = [ids[offsets[-1] :]]
 
-    return _by_part(chunk_index(spark, path)).mapInArrow(read_parts, from_arrow_schema(_DOCUMENTS))
+    return _by_part(chunk_index(spark, path)).transform(map_batches, read_parts, from_arrow_schema(_DOCUMENTS))
 
 
 def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The stream's ids from ``start`` up to ``stop``: a row of ``start`` and ``ids`` for each chunk that has some."""
-    folder = task_files.folder_uri(spark, path)
+    folder = paths.uri(spark, path)
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids in _decoded_chunks(folder, batches):
@@ -118,7 +119,7 @@ def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataF
             yield pa.record_batch([[first], [ids[first - chunk["first_token"] : stop - chunk["first_token"]].tobytes()]], _STRETCHES)
 
     overlaps = F.greatest("first_token", F.lit(start)) < F.least(F.col("first_token") + F.col("n_tokens"), F.lit(stop))
-    return _by_part(chunk_index(spark, path).where(overlaps)).mapInArrow(read_chunks, from_arrow_schema(_STRETCHES))
+    return _by_part(chunk_index(spark, path).where(overlaps)).transform(map_batches, read_chunks, from_arrow_schema(_STRETCHES))
 
 
 def _part_file(folder: str, part: int) -> str:

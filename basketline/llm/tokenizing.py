@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from basketline.functions.columns import ColumnOrName
 from basketline.llm.batches import BLOCK_BYTES, binary_array, offsets_of, raw_bytes, slices
 from basketline.llm.expressions import text_or_empty
+from basketline.sources.tasks import send_package
 
 _REMEMBERED_BYTES = 128 * 1024 * 1024
 _ENTRY_OVERHEAD = 130
@@ -81,8 +82,10 @@ def narrowest_id_bytes(tokenizer_path: str) -> int:
 
 
 def shared_definition(tokenizer_path: str) -> Broadcast[str]:
-    """The tokenizer's file, sent to the executors so that they needn't have it."""
-    return SparkSession.active().sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    """The tokenizer's file, sent to the executors with the code that uses it, so that they needn't have either."""
+    spark = SparkSession.active()
+    send_package(spark)
+    return spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
 
 @lru_cache(maxsize=1)

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketline.llm import task_files
 from basketline.llm.batches import BLOCK_BYTES
 from basketline.llm.expressions import NO_ID, filled_id, text_or_empty
 from basketline.llm.ranges import task_count
 from basketline.llm.warc_records import Record, read_records
 from basketline.operators.joins import lookup_join, spread
+from basketline.sources import paths, task_files
 from basketline.sources.scratch import checkpoint
+from basketline.sources.tasks import map_batches
 
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
@@ -57,8 +58,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
     Each archive takes about ``archive_bytes`` of payloads at most. The list of archives is committed last.
     """
     spark = pages.sparkSession
-    task_files.require_new(spark, path)
-    folder = task_files.folder_uri(spark, path)
+    paths.require_empty(spark, path)
+    folder = paths.uri(spark, path)
     payload = text_or_empty("html").cast("binary")
     digested = pages.select(
         filled_id("page_id").alias("page_id"),
@@ -91,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
         }
     )
     in_order = records.repartitionById(archives, "archive").sortWithinPartitions("archive", "page_id", "url", "fetched_at", "digest")
-    in_order.mapInArrow(write, "archive string").write.parquet(f"{path}/manifest")
+    in_order.transform(map_batches, write, "archive string").write.parquet(f"{path}/manifest")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
@@ -100,7 +101,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -
     ``payload_bytes`` and ``payload_digest`` describe the full payload: a response's are taken from the bytes read,
     a revisit's from its headers. ``with_payloads`` adds the responses' ``payload``.
     """
-    folder = task_files.folder_uri(spark, path)
+    folder = paths.uri(spark, path)
     schema = _CAPTURES if with_payloads else _CAPTURES.remove(_CAPTURES.get_field_index("payload"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -
             yield pa.RecordBatch.from_pylist(captures, schema)
 
     manifest = spark.read.schema("archive string").parquet(f"{path}/manifest")
-    return spread(manifest).mapInArrow(read, from_arrow_schema(schema))
+    return spread(manifest).transform(map_batches, read, from_arrow_schema(schema))
 
 
 def _fetch_time(pages: DataFrame) -> Column:
