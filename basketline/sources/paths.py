@@ -46,6 +46,12 @@ def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
                 yield above + child.getName(), status.getLen(), status.getModificationTime()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_empty(spark: SparkSession, path: str) -> None:
     if child_names(spark, path):
         raise FileExistsError(f"won't write into {path}: it isn't empty")
