@@ -18,6 +18,7 @@ from basketline.llm.expressions import let, running, text_or_empty
 
 MIN_SCORE = 0.5
 
+_SPAN_FIELDS = ("kind", "start", "end", "score")
 _CONTEXT_CHARS = 40
 _SUPPORT = 0.35
 _DOUBT = 0.2
@@ -27,13 +28,17 @@ _DOUBTING_WORDS = ("version", "isbn", "sku", "order", "invoice", "serial", "chec
 
 @dataclass(frozen=True)
 class Recognizer:
-    """A kind of personal data. A match that ``validator`` confirms starts at ``score``; ``context`` words raise it."""
+    """A kind of personal data. A match that ``validator`` confirms starts at ``score``; ``context`` words raise it.
+
+    Every confirmed match has one of the ``markers``, the inside of a character class.
+    """
 
     kind: str
     pattern: str
     score: float
     context: tuple[str, ...]
     validator: Callable[[Column], Column] | None = None
+    markers: str = "0-9"
 
 
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
@@ -54,6 +59,7 @@ CORE_RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
         ("email", "mail", "contact", "kontakt", "courriel", "correo"),
+        markers="@",
     ),
     Recognizer(
         "ip",
@@ -113,7 +119,10 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
     text = text_or_empty(text)
     found = F.concat(*[_confirmed_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])
     ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
-    return F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "score")]))
+    # One quick scan spares a text without any marker all the others.
+    worth_searching = text.rlike(f"[{''.join(sorted({recognizer.markers for recognizer in recognizers}))}]")
+    spans = F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in _SPAN_FIELDS]))
+    return F.when(worth_searching, spans).otherwise(F.array())
 
 
 def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> DataFrame:
@@ -188,7 +197,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
     def narrow(wide: Column) -> Column:
         # The decoder drops one leading byte-order mark, which must not be the text's own.
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), wide), "UTF-32")
+        return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), wide), "UTF-32")
 
     furthest_ends = running(spans["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(furthest_ends, lambda reached: rebuild(wide, reached)))

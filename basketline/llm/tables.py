@@ -7,10 +7,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketline.sources import paths
+
+_WORTH_DEALING = 4 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with all the columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with all the columns it has.
+
+    Text costs much work per byte, so a table that is too small to be read by every core is dealt out to them.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < cores and _WORTH_DEALING < paths.total_size(spark, path) < _ROW_GROUP_BYTES:
+        return table.repartition(cores)
+    return table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
