@@ -31,11 +31,20 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dictionaries, made for about ``BLOCK_BYTES`` of a batch at a time."""
+    for batch in batches:
+        step = max(1, len(batch) * BLOCK_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), step):
+            yield from batch[start : start + step].to_pylist()
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and the offsets of its values in them."""
     _, offset_buffer, data = values.buffers()
     wide = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
-    offsets = np.frombuffer(offset_buffer, np.int64 if wide else np.int32, values.offset + len(values) + 1)[values.offset :]
+    all_offsets = np.frombuffer(offset_buffer, np.int64 if wide else np.int32, values.offset + len(values) + 1)
+    offsets = all_offsets[values.offset :]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 

@@ -73,9 +73,11 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for ids in _id_lists(definition.value, texts):
-                yield pa.StructArray.from_arrays([ids, _worker_decoder(definition.value).decode(ids)], ["ids", "decoded"])
+                decoded = _worker_decoder(definition.value).decode(ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return docs.withColumn("ids", both(text_or_empty())).withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
+    unpacked = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", both(text_or_empty())).withColumns(unpacked)
 
 
 class FragmentEncoder:
@@ -96,7 +98,8 @@ class FragmentEncoder:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        without_model = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        emptied = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        without_model = Tokenizer.from_str(json.dumps(spec | emptied))
         self._normalizer, self._pre_tokenizer = without_model.normalizer, without_model.pre_tokenizer
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -170,7 +173,8 @@ class Decoder:
         tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), self._spellings.take(flat[known]))
         if not self._as_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -186,7 +190,7 @@ def _id_lists(definition: str, texts: pa.Array) -> Iterator[pa.ListArray]:
 
 def _supported_model(spec: dict) -> dict:
     model = spec["model"]
-    extras = [name for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(name)]
+    extras = list(filter(model.get, ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")))
     flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
     extras += [flag for flag in flags if any(token[flag] for token in spec["added_tokens"])]
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(spec["pre_tokenizer"]):

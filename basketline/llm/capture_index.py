@@ -28,7 +28,11 @@ from basketline.sources.tasks import map_batches
 _KEY = ["url_key", "fetched_at", "archive", "offset"]
 _CARRIED = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "length"]
 _RANGES_PER_TASK = 4
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#:]*)(?::(?:80|443)(?![^/?#]))?([^/?#]*)([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www[0-9]*\.)?"  # scheme, user and www
+    r"([^/?#:]*)(?::(?:80|443)(?![^/?#]))?([^/?#]*)"  # host and port
+    r"([^?#]*)\??([^#]*)"  # path and query
+)
 
 
 def url_key(url: Column) -> Column:
@@ -60,7 +64,8 @@ def capture_histories(captures: DataFrame, captures_per_range: int = 200_000) ->
     ranges = balanced_ranges(runs, F.struct(*_KEY), F.lit(1), _RANGES_PER_TASK * task_count(runs), captures_per_range)
     first_positions = list(accumulate((summary.rows for summary in ranges.summaries), initial=0))
     sliced = runs.withColumn("position", ranges.lookup(ranges.number_of(F.struct(*_KEY)), first_positions))
-    merged = spread(sliced, "position").groupBy("position").applyInArrow(_merge_range, sliced.drop("run", "line").schema)
+    by_range = spread(sliced, "position").groupBy("position")
+    merged = by_range.applyInArrow(_merge_range, sliced.drop("run", "line").schema)
     index = checkpoint(merged)
 
     histories = index.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("n_captures"))
@@ -78,10 +83,11 @@ def _sorted_runs(captures: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             run = batch.sort_by([(name, "ascending") for name in _KEY])
             name = xxhash.xxh3_64_intdigest(f"{run['archive'][0]}@{run['offset'][0]}".encode()) >> 1
-            yield run.append_column("run", pa.repeat(name, len(run))).append_column("line", pa.array(np.arange(len(run))))
+            run = run.append_column("run", pa.repeat(name, len(run)))
+            yield run.append_column("line", pa.array(np.arange(len(run))))
 
     added = [StructField("run", LongType()), StructField("line", LongType())]
-    return captures.transform(map_batches, sort, StructType([*captures.schema, *added]))
+    return map_batches(captures, sort, StructType([*captures.schema, *added]))
 
 
 def _merge_range(slices: pa.Table) -> pa.Table:

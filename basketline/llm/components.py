@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(links.toDF("node", "root").where("node != root"))
     while True:
         lots = max(1, math.ceil(edges.count() / limit_for(edges, ROWS_PER_TASK)))
-        edges = checkpoint(edges.repartition(lots, "node", "root").transform(map_batches, _collapse_lot, "node long, root long").distinct())
+        collapsed = map_batches(edges.repartition(lots, "node", "root"), _collapse_lot, "node long, root long")
+        edges = checkpoint(collapsed.distinct())
         if _is_stars(edges):
             return edges
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
@@ -48,7 +49,8 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 def _collapse_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if lot := list(batches):
         table = pa.Table.from_batches(lot)
-        yield pa.record_batch(list(spanning_stars(table["node"].to_numpy(), table["root"].to_numpy())), ["node", "root"])
+        nodes, roots = spanning_stars(table["node"].to_numpy(), table["root"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots})
 
 
 def _is_stars(edges: DataFrame) -> bool:

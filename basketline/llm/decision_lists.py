@@ -93,7 +93,7 @@ def _grow(examples: Examples, target: np.ndarray) -> list[Condition]:
     """Add the condition with the highest information gain until only targets are covered or nothing gains."""
     conditions = []
     while not target.all():
-        options = [_best_threshold(name, values, target, above) for name, values in examples.items() for above in (True, False)]
+        options = [_best_threshold(name, examples[name], target, above) for name in examples for above in (True, False)]
         gain, condition = max(options, key=lambda option: option[0])
         if gain <= 0:
             break

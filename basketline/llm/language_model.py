@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.llm.batches import run_starts, text_blocks
+from basketline.llm.batches import rows_of, run_starts, text_blocks
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import task_count
@@ -57,7 +57,8 @@ class Smoothing:
         rows, nodes = np.arange(len(states)), states
         while (deeper := nodes != ROOT).any():
             rows, nodes = rows[deeper], nodes[deeper]
-            own[rows] += handed_down[rows] * np.maximum(seen.counts_of(places[rows], nodes) - self.discount, 0) / self.totals[nodes]
+            discounted = np.maximum(seen.counts_of(places[rows], nodes) - self.discount, 0)
+            own[rows] += handed_down[rows] * discounted / self.totals[nodes]
             handed_down[rows] *= self.discount * self.distinct[nodes] / self.totals[nodes]
             nodes = self.tree.parents[nodes]
         return own + handed_down * at_root
@@ -131,15 +132,18 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 if row["is_counts"]:
                     seen = Transitions.from_runs(*arrays)
                 else:
-                    yield _scored(smoothing, seen, *arrays)
+                    yield _scored(smoothing, seen, arrays)
 
     # A shard that holds a very frequent token is copied, and its packets are dealt among the copies.
     tokens_per_copy = max(1, model.train_tokens / max(shards, task_count(docs)))
     copies = F.greatest(F.round(F.col("tokens") / tokens_per_copy).cast("int"), F.lit(1))
-    counts = model.counts.select("shard", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"), F.lit(True).alias("is_counts"), "packet")
-    asked = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text")).transform(map_batches, occurrences, f"{_PACKETS}, sender long")
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    counts = model.counts.select("shard", every_copy.alias("copy"), F.lit(True).alias("is_counts"), "packet")
+    texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
+    asked = map_batches(texts, occurrences, f"{_PACKETS}, sender long")
+    one_copy = F.pmod(F.hash("sender"), F.coalesce("copies", F.lit(1)))
     dealt = lookup_join(asked, model.counts.select("shard", copies.alias("copies")), ["shard"], "left").select(
-        "shard", F.pmod(F.hash("sender"), F.coalesce("copies", F.lit(1))).alias("copy"), F.lit(False).alias("is_counts"), "packet"
+        "shard", one_copy.alias("copy"), F.lit(False).alias("is_counts"), "packet"
     )
     sums = (
         counts.unionByName(dealt)
@@ -162,11 +166,12 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> t
         for block in text_blocks(batches):
             tokens, _ = tokens_of(block["text"])
             root = (0, np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([len(tokens)]))
-            for depth, contexts, parents, counts in [root, *common_contexts(tokens, max_depth, min_share / 2 * len(tokens))]:
+            common = common_contexts(tokens, max_depth, min_share / 2 * len(tokens))
+            for depth, contexts, parents, counts in [root, *common]:
                 columns = [contexts.view(np.int64), parents.view(np.int64), np.full(len(counts), depth), counts]
                 yield pa.record_batch(columns, ["context", "parent", "depth", "count"])
 
-    reported = texts.transform(map_batches, reports, "context long, parent long, depth long, count long")
+    reported = map_batches(texts, reports, "context long, parent long, depth long, count long")
     summed = checkpoint(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
     train_tokens = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     found = summed.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * train_tokens)).toArrow()
@@ -183,7 +188,8 @@ def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> Data
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, _ = tokens_of(block["text"])
-            yield _packets(*Transitions.summed(tokens, shared.value.longest_suffixes(tokens), np.ones(len(tokens))).rows(), shards)
+            seen = Transitions.summed(tokens, shared.value.longest_suffixes(tokens), np.ones(len(tokens)))
+            yield _packets(*seen.rows(), shards)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in _by_shard(batches):
@@ -197,8 +203,8 @@ def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> Data
             packet = _packets(*seen.with_suffixes(shared.value).rows(), shards)
             yield packet.set_column(1, "tokens", pa.array([seen.counts.sum()]))
 
-    counted = texts.transform(map_batches, count_blocks, _PACKETS)
-    return counted.repartitionById(shards, "shard").sortWithinPartitions("shard").transform(map_batches, add_up, _PACKETS)
+    counted = map_batches(texts, count_blocks, _PACKETS)
+    return map_batches(counted.repartitionById(shards, "shard").sortWithinPartitions("shard"), add_up, _PACKETS)
 
 
 def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
@@ -214,23 +220,23 @@ def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
             columns = [np.bincount(which, term) for term in (seen.counts, np.ones(len(which)), log_ratio)]
             yield pa.record_batch([nodes.astype(np.int64), *columns], ["node", *names])
 
-    per_shard = counts.transform(map_batches, sums, "node long, total double, distinct double, log_ratio double")
+    per_shard = map_batches(counts, sums, "node long, total double, distinct double, log_ratio double")
     found = per_shard.groupBy("node").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     by_node = np.zeros((len(names), len(tree.hashes)))
     by_node[:, found["node"].to_numpy()] = [found[name].to_numpy() for name in names]
     return by_node
 
 
-def _scored(
-    smoothing: Smoothing, seen: Transitions, tokens: np.ndarray, runs: np.ndarray, states: np.ndarray, doc_ids: np.ndarray
-) -> pa.RecordBatch:
+def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -> pa.RecordBatch:
     """What one packet's tokens add to their documents."""
+    tokens, runs, states, doc_ids = packet
     places = seen.places_of(tokens)
     counts = np.repeat(seen.counts_of(places, ROOT), runs)
     at_root = smoothing.at_root(counts)
     in_state = smoothing.after(seen, np.repeat(places, runs), states, at_root)
     documents, which = np.unique(doc_ids.view(np.int64), return_inverse=True)
-    known, base_score, score = (np.bincount(which, term) for term in (counts > 0, np.log10(at_root), np.log10(in_state)))
+    terms = counts > 0, np.log10(at_root), np.log10(in_state)
+    known, base_score, score = (np.bincount(which, term) for term in terms)
     columns = [documents, np.bincount(which), known.astype(np.int64), base_score, score]
     return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
@@ -245,16 +251,14 @@ def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards:
         firsts = start + run_starts(tokens[start:stop])
         runs = np.diff(firsts, append=stop).astype(np.uint32)
         packets.append(codec.pack(tokens[firsts], runs, nodes[start:stop], values[start:stop]))
-    return pa.record_batch([shard_of[bounds[:-1]], np.diff(bounds), pa.array(packets, pa.binary())], ["shard", "tokens", "packet"])
+    columns = {"shard": shard_of[bounds[:-1]], "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())}
+    return pa.record_batch(columns)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
     """Each row with its packet's tokens, run lengths, nodes and values."""
     codec = PlaneCodec()
-    for batch in batches:
-        for number in range(len(batch)):
-            (row,) = batch.slice(number, 1).to_pylist()
-            yield row, codec.unpack(row["packet"])
+    return ((row, codec.unpack(row["packet"])) for row in rows_of(batches))
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[dict, list[np.ndarray]]]]]:

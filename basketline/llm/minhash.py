@@ -63,7 +63,8 @@ class Similarity:
 
     def plausible(self, sketches: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Which of the pairs, given as two arrays of row numbers, survive their sizes and every batch of hashes."""
-        alive = np.flatnonzero(100 * np.minimum(sizes[one], sizes[other]) >= self.percent * np.maximum(sizes[one], sizes[other]))
+        smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
+        alive = np.flatnonzero(100 * smaller >= self.percent * larger)
         matches = np.zeros(len(alive), np.int64)
         for number, least in enumerate(self.least_matches):
             batch = np.ascontiguousarray(sketches[:, number * _BATCH : (number + 1) * _BATCH])

@@ -5,9 +5,9 @@ Groups need only enough links to connect them, so the pairs of a bucket are neve
 1. Documents with the same shingle set are collapsed into one.
 2. Each member of a bucket is compared with the bucket's first member. That joins most of every group.
 3. In a bucket that still spans several groups, the members outside its largest group are compared with all members
-   of other groups. No link that could join two groups is left untried.
+   of other groups. No candidate that could join two groups is left untried.
 
-Comparisons happen in tiles of bounded size, so a bucket of any size is spread over many tasks.
+Comparisons happen in ``tiles`` of bounded size, so a bucket of any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,27 +20,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.llm.batches import raw_bytes, text_blocks
+from basketline.llm import tiles
+from basketline.llm.batches import text_blocks
 from basketline.llm.components import connected_components
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.minhash import Similarity
-from basketline.operators.joins import lookup_join, spread
+from basketline.llm.tiles import MEMBER
+from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint, stage
 from basketline.sources.tasks import map_batches
 
-_TILE_MEMBERS = 256
-_TILE_SHINGLES = 500_000
-# An id alone doesn't name a text where rows share it.
-_MEMBER = ["doc_id", "text_hash"]
 _SIGNED = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>, sketch binary"
-_SCREENED = "members array<struct<doc_id: long, text_hash: long>>, one array<int>, other array<int>"
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (its group's smallest id) and ``kept`` (being that id).
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, its group's smallest id, and ``kept``, being that.
 
     A text without words, or a null one, is linked with nothing. Repeated rows are all returned, and rows that share
-    an id but not a text are compared each by its own text. A null id counts as larger than any other.
+    an id but not a text are compared each by its own text. A null id counts as larger than any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _components(docs, similarity).select(
         restored_id().alias("doc_id"),
@@ -52,12 +50,12 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, unchanged, and just one of those that repeat an id and a text."""
-    copies = _components(docs, similarity).groupBy(*_MEMBER, "component_id").count()
+    copies = _components(docs, similarity).groupBy(*MEMBER, "component_id").count()
     stays = F.col("doc_id") == F.col("component_id")
-    exceptions = checkpoint(copies.where(~stays | (F.col("count") > 1)).select(*_MEMBER, stays.alias("stays")))
-    marked = lookup_join(docs.select(*_member_columns(), F.struct("*").alias("row")), exceptions, _MEMBER, "left")
+    exceptions = checkpoint(copies.where(~stays | (F.col("count") > 1)).select(*MEMBER, stays.alias("stays")))
+    marked = lookup_join(docs.select(*_member_columns(), F.struct("*").alias("row")), exceptions, MEMBER, "left")
     single = marked.where(F.col("stays").isNull())
-    return single.unionByName(marked.where("stays").dropDuplicates(_MEMBER)).select("row.*")
+    return single.unionByName(marked.where("stays").dropDuplicates(MEMBER)).select("row.*")
 
 
 def _member_columns() -> list[Column]:
@@ -66,149 +64,47 @@ def _member_columns() -> list[Column]:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*_member_columns(), text_or_empty().alias("text"))
-    signed = stage(_signed(texts, similarity))
-    sets = checkpoint(
-        signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min(F.struct(*_MEMBER)).alias("first"), F.count("*").alias("copies"))
-    )
-    first_of_set = sets.where("copies > 1").select("set_hash", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
-    classed = lookup_join(signed, first_of_set, ["set_hash"], "left")
+    classed = _with_first_of_set(stage(_signed(texts, similarity)))
     is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    distinct = classed.where(F.col("first_id").isNull()).unionByName(checkpoint(classed.where(is_first).dropDuplicates(_MEMBER)))
+    unique = classed.where(F.col("first_id").isNull() & (F.col("n_shingles") > 0))
+    distinct = unique.unionByName(checkpoint(classed.where(is_first).dropDuplicates(MEMBER)))
     members = checkpoint(_bucket_members(distinct))
 
     def links_in(seats: DataFrame) -> DataFrame:
-        return _verified(checkpoint(_screened(seats, distinct, similarity)), texts, similarity)
+        return tiles.verified(checkpoint(tiles.screened(seats, distinct, similarity)), texts, similarity)
 
-    roots = connected_components(links_in(_seats_beside_first(members)))
-    roots = connected_components(roots.union(links_in(_seats_across_groups(members, roots))))
-    nodes = classed.select(*_MEMBER, "n_shingles", F.coalesce("first_id", "doc_id").alias("node"))
+    roots = connected_components(links_in(tiles.seats_beside_first(members)))
+    roots = connected_components(roots.union(links_in(tiles.seats_across_groups(members, roots))))
+    nodes = classed.select(*MEMBER, "n_shingles", F.coalesce("first_id", "doc_id").alias("node"))
     return lookup_join(nodes, roots, ["node"], "left").withColumn("component_id", F.coalesce("root", "node"))
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An empty set never reaches a bucket, so any signature will do for it.
+        stand_in = np.zeros(1, np.uint64)
         for block in text_blocks(batches):
             sets = similarity.shingle_sets(block["text"])
-            # An empty set never reaches a bucket, so any signature will do for it.
-            bands, sketches = similarity.signatures([shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets])
+            bands, sketches = similarity.signatures([shingles if len(shingles) else stand_in for shingles in sets])
             columns = {
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_hash": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "bands": pa.array(list(bands), pa.list_(pa.int64())),
                 "sketch": pa.array(map(bytes, sketches), pa.binary()),
             }
-            yield pa.record_batch({name: block[name] for name in _MEMBER} | columns)
+            yield pa.record_batch({name: block[name] for name in MEMBER} | columns)
+
+    return map_batches(texts, sign, _SIGNED)
+
 
-    return texts.transform(map_batches, sign, _SIGNED)
+def _with_first_of_set(signed: DataFrame) -> DataFrame:
+    """Name the first of the rows that have the same shingle set; null for a row that is alone or has no shingles."""
+    sets = signed.where("n_shingles > 0").groupBy("set_hash").agg(*tiles.first_member(), F.count("*").alias("copies"))
+    return lookup_join(signed, checkpoint(sets.where("copies > 1").drop("copies")), ["set_hash"], "left")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """A row for each member of a bucket that has several."""
-    entries = signed.where("n_shingles > 0").select(*_MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
+    entries = signed.select(*MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
     shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     return lookup_join(entries, shared, ["bucket"])
-
-
-def _tiles_needed(members: Column, shingles: Column) -> Column:
-    return F.ceil(F.greatest(members / _TILE_MEMBERS, F.least(members, shingles / _TILE_SHINGLES)))
-
-
-def _seats_beside_first(members: DataFrame) -> DataFrame:
-    """Tiles that set each bucket's first member against the others, once however many buckets they share.
-
-    A seat places a member in a ``tile``. Those that ``probe`` are compared with those that are ``probed``, unless
-    the two are of one ``group``.
-    """
-    first = F.min(F.struct(*_MEMBER))
-    firsts = checkpoint(members.groupBy("bucket").agg(first["doc_id"].alias("first_id"), first["text_hash"].alias("first_hash")))
-    owner = ["first_id", "first_hash"]
-    partners = checkpoint(lookup_join(members, firsts, ["bucket"]).where("doc_id != first_id").drop("bucket").distinct())
-    sizes = partners.groupBy(*owner).agg(_tiles_needed(F.count("*"), F.sum("n_shingles")).alias("tiles")).where("tiles > 1")
-    tile = F.xxhash64(*owner, F.pmod(F.xxhash64(*_MEMBER), F.coalesce("tiles", F.lit(1))))
-    both = F.array(
-        F.struct(F.col("first_id").alias("doc_id"), F.col("first_hash").alias("text_hash"), F.lit(True).alias("probe")),
-        F.struct(*_MEMBER, F.lit(False).alias("probe")),
-    )
-    seats = lookup_join(partners, checkpoint(sizes), owner, "left").select(tile.alias("tile"), F.inline(both)).distinct()
-    return seats.withColumns({"probed": ~F.col("probe"), "group": F.col("doc_id")})
-
-
-def _seats_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles that set a bucket's strays, the members outside its largest group, against each other and that group.
-
-    The strays are dealt into the first lots and the largest group into the rest. A tile is a lot of strays and a
-    lot that is the same or a later one.
-    """
-    grouped = lookup_join(members, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    grouped = grouped.withColumn("group", F.coalesce("root", "doc_id"))
-    per_group = grouped.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
-    largest = F.max(F.struct("members", "shingles", "group"))
-    open_buckets = per_group.groupBy("bucket").agg(
-        largest["group"].alias("largest"),
-        _tiles_needed(F.sum("members") - largest["members"], F.sum("shingles") - largest["shingles"]).alias("stray_lots"),
-        _tiles_needed(largest["members"], largest["shingles"]).alias("group_lots"),
-    )
-    stray, strays, rest = F.col("group") != F.col("largest"), F.col("stray_lots"), F.col("group_lots")
-    lot = F.when(stray, F.pmod(F.xxhash64(*_MEMBER), strays)).otherwise(strays + F.pmod(F.xxhash64(*_MEMBER), rest))
-    met = F.explode(F.sequence(F.lit(0), strays + F.when(stray, rest).otherwise(0) - 1))
-    seated = lookup_join(grouped, checkpoint(open_buckets.where(strays > 0)), ["bucket"]).select("*", lot.alias("lot"), met.alias("met"))
-    return seated.select(
-        F.xxhash64("bucket", F.least("lot", "met"), F.greatest("lot", "met")).alias("tile"),
-        *_MEMBER,
-        (F.col("lot") <= F.col("met")).alias("probe"),
-        (F.col("lot") >= F.col("met")).alias("probed"),
-        "group",
-    )
-
-
-def _screened(seats: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile with pairs that survive the Bayesian test: the ``members`` concerned and those pairs of them."""
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if survivors := [found for tile in batch["seats"] if (found := _surviving_pairs(tile.values, similarity))]:
-                members, one, other = zip(*survivors)
-                yield pa.record_batch([pa.array(members), pa.array(one), pa.array(other)], ["members", "one", "other"])
-
-    seat = F.struct(*_MEMBER, "probe", "probed", "group", "n_shingles", "sketch")
-    tiles = seats.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct(*_MEMBER, "probe", "probed", "group"))).alias("seats"))
-    # Small groups meet in many bands alike, and each such tile is needed only once.
-    different = tiles.groupBy("seats").agg(F.min("tile").alias("tile")).select("tile", F.inline("seats"))
-    with_sketches = different.join(signed.select(*_MEMBER, "n_shingles", "sketch"), _MEMBER)
-    gathered = spread(with_sketches, "tile").groupBy("tile").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
-    return gathered.transform(map_batches, screen, _SCREENED).distinct().withColumn("tile", F.xxhash64("members", "one", "other"))
-
-
-def _surviving_pairs(seats: pa.StructArray, similarity: Similarity) -> tuple[list[dict], np.ndarray, np.ndarray] | None:
-    probe, probed, group, sizes = (seats.field(name).to_numpy(zero_copy_only=False) for name in ("probe", "probed", "group", "n_shingles"))
-    meets = np.outer(probe, probed)
-    one, other = np.nonzero(np.triu(meets | meets.T) & (group[:, None] != group))
-    sketches = raw_bytes(seats.field("sketch"))[0].reshape(len(seats), -1)
-    alive = similarity.plausible(sketches, sizes, one, other)
-    if not len(alive):
-        return None
-    concerned, places = np.unique(np.concatenate([one[alive], other[alive]]), return_inverse=True)
-    members = pa.StructArray.from_arrays([seats.field(name) for name in _MEMBER], _MEMBER).take(concerned)
-    return members.to_pylist(), *places.astype(np.int32).reshape(2, -1)
-
-
-def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that hold on the whole shingle sets. A pair that the tile has already connected isn't tested."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for members, one, other in zip(batch["members"], batch["one"], batch["other"]):
-                ids, sets = members.values.field("doc_id").to_pylist(), similarity.shingle_sets(members.values.field("text"))
-                groups = np.arange(len(ids))
-                for a, b in zip(one.values.to_numpy(), other.values.to_numpy()):
-                    if groups[a] != groups[b] and similarity.confirmed(sets[a], sets[b]):
-                        groups[groups == groups[b]] = groups[a]
-                        links.append((ids[a], ids[b]))
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
-
-    wanted = checkpoint(tiles.select("tile", F.inline("members")))
-    needed = lookup_join(texts, checkpoint(wanted.select(*_MEMBER).distinct()), _MEMBER).dropDuplicates(_MEMBER)
-    fetched = spread(wanted.join(needed, _MEMBER), "tile").groupBy("tile")
-    with_texts = fetched.agg(F.sort_array(F.collect_list(F.struct(*_MEMBER, "text"))).alias("members"))
-    return with_texts.join(tiles.drop("members"), "tile").transform(map_batches, verify, "node long, root long")

@@ -72,12 +72,14 @@ def _ranked_by_length(stored: DataFrame, histogram: dict[int, int]) -> DataFrame
     """Number the pieces of each length from 0. A frequent length is dealt into lots that are numbered apart."""
     lot_size = max(1, min(_PIECES_PER_TASK, sum(histogram.values()) // task_count(stored)))
     lots = [-(-histogram.get(length, 0) // lot_size) for length in range(max(histogram, default=0) + 1)]
-    lot = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.get(constant_array(lots, LongType()), F.col("length").cast("int")))
+    lots_of_length = F.get(constant_array(lots, LongType()), F.col("length").cast("int"))
+    lot = F.pmod(F.xxhash64("row.doc_id", "row.piece"), lots_of_length)
     dealt = stored.withColumn("lot", lot)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     offsets = checkpoint(dealt.groupBy("length", "lot").count().select("length", "lot", earlier.alias("earlier")))
     # Ordering by the whole content makes a retried task give the same ranks, even to rows that share an id.
-    content = [F.col("row")[field.name] for field in stored.schema["row"].dataType if "map<" not in field.simpleString()]
+    fields = stored.schema["row"].dataType
+    content = [F.col("row")[field.name] for field in fields if "map<" not in field.simpleString()]
     within_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy(*content))
     return lookup_join(dealt, offsets, ["length", "lot"]).withColumn("rank", F.col("earlier") + within_lot - 1)
 

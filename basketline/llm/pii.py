@@ -95,7 +95,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[(0-9])(?<![0-9+])(?<![0-9][ .-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![ .-]?[0-9])",
+        r"(?=[(0-9])(?<![0-9+])(?<![0-9][ .-])"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![ .-]?[0-9])",
         0.3,
         _PHONE_WORDS,
         validators.is_phone_number,
@@ -125,12 +126,16 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
     return F.when(worth_searching, spans).otherwise(F.array())
 
 
-def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> DataFrame:
+def find_pii(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Add the ``pii_spans`` of each row's text as ``spans``. A null or empty text has none; every row stays."""
     return docs.withColumn("spans", evaluate_once(pii_spans(F.col("text"), recognizers, min_score)))
 
 
-def redact_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> DataFrame:
+def redact_pii(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Replace each span by its kind, as in ``[EMAIL]``, and bring ``n_chars`` up to date if there is such a column.
 
     Overlapping spans get one placeholder, that of the first. Every row stays, repeated ones too, and one without
@@ -171,7 +176,8 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     def adjusted(nearby: Column) -> Column:
         def mentions(words: Sequence[str]) -> Column:
-            return nearby.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int") if words else F.lit(0)
+            any_word = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+            return nearby.rlike(any_word).cast("int") if words else F.lit(0)
 
         score = recognizer.score + _SUPPORT * mentions(recognizer.context) - _DOUBT * mentions(_DOUBTING_WORDS)
         return F.round(F.least(score, F.lit(1.0)), 4)

@@ -41,7 +41,9 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(described, ",")
 
     core = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
     return find_pii(read_corpus_table(spark, data_dir, "documents")).select(
@@ -110,7 +113,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ScratchFolder(spark).path
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return capture_histories(read_archives(spark, folder)).select(*record, "url_key", "position", "capture_no", "n_captures")
+    index = capture_histories(read_archives(spark, folder))
+    return index.select(*record, "url_key", "position", "capture_no", "n_captures")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,11 @@ def locate(key: Column, splitters: Sequence, key_type: DataType) -> Column:
     """How many of the ascending ``splitters`` are at most ``key``, by binary search."""
     bounds = constant_array(splitters, key_type)
     strides = F.lit([1 << bit for bit in range(len(splitters).bit_length(), -1, -1)])
-    return F.aggregate(
-        strides, F.lit(0), lambda found, stride: found + F.when(F.get(bounds, found + stride - 1) <= key, stride).otherwise(0)
-    )
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, found + stride - 1) <= key, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def balanced_ranges(
@@ -74,13 +76,13 @@ def balanced_ranges(
     keyed = checkpoint(rows.select(key.alias("key"), weight.cast("long").alias("weight")))
     found = _measured(keyed, [])
     share = min(sum(summary.weight for summary in found.summaries) / ranges, most_weight)
-    attempt = 0
-    while overfull := [s for s in found.summaries if s.weight > (_OVERFULL if attempt else 1) * share and s.low != s.high]:
+    attempt, limit = 0, share
+    while overfull := [part for part in found.summaries if part.weight > limit and part.low != part.high]:
         # A range's highest key always cuts it, should the sample miss everything but the lowest.
         drawn = _sampled_splitters(keyed, found, overfull, share, attempt)
         fallback = [s.high for s in overfull if not drawn.get(s.number)]
         found = _measured(keyed, sorted({*found.splitters, *fallback, *(k for keys in drawn.values() for k in keys)}))
-        attempt += 1
+        attempt, limit = attempt + 1, _OVERFULL * share
     return found
 
 
@@ -88,7 +90,10 @@ def _measured(keyed: DataFrame, splitters: list[Row]) -> KeyRanges:
     key_type = keyed.schema["key"].dataType
     number = KeyRanges(splitters, key_type, []).number_of(F.col("key"))
     summaries = keyed.groupBy(number.alias("number")).agg(
-        F.count("*").alias("rows"), F.sum("weight").alias("weight"), F.min("key").alias("low"), F.max("key").alias("high")
+        F.count("*").alias("rows"),
+        F.sum("weight").alias("weight"),
+        F.min("key").alias("low"),
+        F.max("key").alias("high"),
     )
     return KeyRanges(splitters, key_type, sorted(summaries.collect()))
 

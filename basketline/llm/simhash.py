@@ -39,9 +39,11 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), max_weight:
 
     terms = F.sort_array(F.transform(words_of(F.lower("text")), lambda word: F.xxhash64(word)))
     votes = docs.select(*keys, F.explode_outer(let(terms, weighted)).alias("fingerprint"))
-    counters = F.array(*[F.sum(F.shiftrightunsigned("fingerprint", bit).bitwiseAND(_TWO_COUNTERS)) for bit in range(_HALF)])
-    tally = F.struct(counters.alias("counters"), F.count("fingerprint").alias("votes"))
-    return votes.groupBy(*keys).agg(tally.alias("fingerprint")).withColumn("fingerprint", _majority(F.col("fingerprint")))
+    term = F.col("fingerprint")
+    counters = F.array(*[F.sum(F.shiftrightunsigned(term, bit).bitwiseAND(_TWO_COUNTERS)) for bit in range(_HALF)])
+    tally = F.struct(counters.alias("counters"), F.count(term).alias("votes"))
+    tallies = votes.groupBy(*keys).agg(tally.alias("fingerprint"))
+    return tallies.withColumn("fingerprint", _majority(F.col("fingerprint")))
 
 
 def hamming_distance(one: Column, other: Column) -> Column:
@@ -54,11 +56,12 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """Every pair of distinct fingerprints within ``radius`` bits, once: ``fingerprint``, a larger ``other``, ``distance``.
+    """Each pair of distinct fingerprints within ``radius`` bits: ``fingerprint``, a larger ``other``, ``distance``.
 
     Documents with one fingerprint form a class; ``prints`` itself says which documents belong to it.
     """
-    pairs = _neighbours(_classes(prints), radius, blocks).select("fingerprint", F.explode("near.fingerprint").alias("other"))
+    neighbours = _neighbours(_classes(prints), radius, blocks)
+    pairs = neighbours.select("fingerprint", F.explode("near.fingerprint").alias("other"))
     distance = hamming_distance(F.col("fingerprint"), F.col("other"))
     return pairs.where(F.col("fingerprint") < F.col("other")).withColumn("distance", distance)
 
@@ -108,7 +111,8 @@ def _neighbours(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
     """
     masks = constant_array(_table_masks(radius, blocks), LongType())
     bucket = ["mask", "prefix"]
-    entries = classes.withColumn("mask", F.explode(masks)).withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    prefix = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    entries = classes.withColumn("mask", F.explode(masks)).withColumn("prefix", prefix)
     sizes = entries.groupBy(*bucket).count().where("count > 1")
     shared = checkpoint(sizes.select(*bucket, F.ceil(F.col("count") / _TILE).alias("tiles")))
     tiles = checkpoint(
@@ -117,7 +121,8 @@ def _neighbours(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
         .agg(F.collect_list(F.struct("fingerprint", "members")).alias("entries"))
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    probes = tiles.select(*bucket, F.col("tile").alias("row"), every_tile.alias("column"), F.col("entries.fingerprint").alias("probes"))
+    own = F.col("entries.fingerprint").alias("probes")
+    probes = tiles.select(*bucket, F.col("tile").alias("row"), every_tile.alias("column"), own)
     stored = tiles.select(*bucket, every_tile.alias("row"), F.col("tile").alias("column"), "entries")
     cell = [*bucket, "row", "column"]
 
@@ -126,5 +131,6 @@ def _neighbours(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
         first_mask = F.get(F.filter(masks, lambda mask: differing.bitwiseAND(mask) == 0), 0)
         return F.bit_count(differing).between(1, radius) & (first_mask == F.col("mask"))
 
-    met = spread(probes, *cell).join(spread(stored, *cell), cell).select("mask", "entries", F.explode("probes").alias("fingerprint"))
+    cells = spread(probes, *cell).join(spread(stored, *cell), cell)
+    met = cells.select("mask", "entries", F.explode("probes").alias("fingerprint"))
     return met.select("fingerprint", F.filter("entries", is_new_neighbour).alias("near"))

@@ -33,7 +33,9 @@ def token_before(tokens: np.ndarray, positions: np.ndarray, distance: int, neare
     return earlier if nearer is None else np.where(nearer == END, nearer, earlier)
 
 
-def common_contexts(tokens: np.ndarray, max_depth: int, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def common_contexts(
+    tokens: np.ndarray, max_depth: int, least: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per depth, the contexts that occur ``least`` times or more: depth, hashes, their parents' hashes, counts."""
     positions, parents, earliest = np.arange(len(tokens)), np.zeros_like(tokens), None
     for depth in range(1, max_depth + 1):

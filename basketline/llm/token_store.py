@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketline.llm.batches import binary_array, offsets_of
+from basketline.llm.batches import binary_array, offsets_of, rows_of
 from basketline.llm.expressions import filled_id
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import balanced_ranges, task_count
@@ -45,6 +45,9 @@ _INDEX = pa.schema(
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 _STRETCHES = pa.schema({"start": pa.int64(), "ids": pa.binary()})
 
+# A chunk's ids, and the id and length of each document that ends in it.
+_Chunk = tuple[np.ndarray, list[tuple[int, int]]]
+
 
 def write_tokens(
     encoded: DataFrame,
@@ -66,25 +69,16 @@ def write_tokens(
     parts = balanced_ranges(encoded, key, F.lit(1), task_count(encoded), docs_per_part)
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PlaneCodec(plane_bits)
-        rows = (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["ids"]))
-        for part, members in groupby(rows, key=lambda row: row[0]):
-            documents = ((doc_id, np.frombuffer(ids.as_buffer(), f"<u{id_bytes}")) for _, doc_id, ids in members)
-            index = []
-            with task_files.created(_part_file(folder, part)) as file:
-                for number, (ids, ended) in enumerate(_chunks(documents, chunk_tokens)):
-                    planes = codec.split(ids)
-                    place = (part, file.tell(), plane_bits, [len(plane) for plane in planes], number * chunk_tokens, len(ids))
-                    index.append(dict(zip(_INDEX.names, (*place, [doc[0] for doc in ended], [doc[1] for doc in ended]))))
-                    file.write(b"".join(planes))
-            yield pa.RecordBatch.from_pylist(index, _INDEX)
-
-    written = checkpoint(
+        for part, rows in groupby(rows_of(batches), key=lambda row: row["part"]):
+            documents = ((row["doc_id"], np.frombuffer(row["ids"], f"<u{id_bytes}")) for row in rows)
+            yield _write_part(folder, part, _chunks(documents, chunk_tokens), plane_bits)
+
+    dealt = (
         encoded.select(parts.number_of(key).alias("part"), "doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-        .transform(spread, "part")
+        .repartitionById(len(parts.splitters) + 1, "part")
         .sortWithinPartitions("part", filled_id(), "ids")
-        .transform(map_batches, write_parts, from_arrow_schema(_INDEX))
     )
+    written = checkpoint(map_batches(dealt, write_parts, from_arrow_schema(_INDEX)))
     _placed_in_stream(written).write.parquet(f"{path}/chunks")
 
 
@@ -103,10 +97,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             if chunk["doc_ids"]:
                 ids, offsets = np.concatenate(unclaimed), offsets_of(np.array(chunk["doc_lengths"]))
                 starts = chunk["first_token"] + chunk["n_tokens"] - len(ids) + offsets[:-1]
-                yield pa.record_batch([chunk["doc_ids"], starts, np.diff(offsets), binary_array(ids, 4 * offsets)], _DOCUMENTS)
+                columns = [chunk["doc_ids"], starts, np.diff(offsets), binary_array(ids, 4 * offsets)]
+                yield pa.record_batch(columns, _DOCUMENTS)
                 unclaimed = [ids[offsets[-1] :]]
 
-    return _by_part(chunk_index(spark, path)).transform(map_batches, read_parts, from_arrow_schema(_DOCUMENTS))
+    return map_batches(_by_part(chunk_index(spark, path)), read_parts, from_arrow_schema(_DOCUMENTS))
 
 
 def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -115,19 +110,43 @@ def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataF
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids in _decoded_chunks(folder, batches):
-            first = max(start, chunk["first_token"])
-            yield pa.record_batch([[first], [ids[first - chunk["first_token"] : stop - chunk["first_token"]].tobytes()]], _STRETCHES)
+            skipped = max(0, start - chunk["first_token"])
+            inside = ids[skipped : stop - chunk["first_token"]]
+            yield pa.record_batch([[chunk["first_token"] + skipped], [inside.tobytes()]], _STRETCHES)
 
     overlaps = F.greatest("first_token", F.lit(start)) < F.least(F.col("first_token") + F.col("n_tokens"), F.lit(stop))
-    return _by_part(chunk_index(spark, path).where(overlaps)).transform(map_batches, read_chunks, from_arrow_schema(_STRETCHES))
+    chunks = _by_part(chunk_index(spark, path).where(overlaps))
+    return map_batches(chunks, read_chunks, from_arrow_schema(_STRETCHES))
 
 
 def _part_file(folder: str, part: int) -> str:
     return f"{folder}/planes/part-{part:06d}.bin"
 
 
-def _chunks(documents: Iterable[tuple[int, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, list[tuple[int, int]]]]:
-    """The documents' ids in chunks of ``size``, each with the id and length of the documents that end in it."""
+def _write_part(folder: str, part: int, chunks: Iterable[_Chunk], plane_bits: int) -> pa.RecordBatch:
+    """Write one file, and return its index rows with ``first_token`` counted from the start of the part."""
+    codec, index, first_token = PlaneCodec(plane_bits), [], 0
+    with task_files.created(_part_file(folder, part)) as file:
+        for ids, ended in chunks:
+            planes = codec.split(ids)
+            index.append(
+                {
+                    "part": part,
+                    "file_offset": file.tell(),
+                    "plane_bits": plane_bits,
+                    "plane_sizes": [len(plane) for plane in planes],
+                    "first_token": first_token,
+                    "n_tokens": len(ids),
+                    "doc_ids": [doc_id for doc_id, _ in ended],
+                    "doc_lengths": [length for _, length in ended],
+                }
+            )
+            file.write(b"".join(planes))
+            first_token += len(ids)
+    return pa.RecordBatch.from_pylist(index, _INDEX)
+
+
+def _chunks(documents: Iterable[tuple[int, np.ndarray]], size: int) -> Iterator[_Chunk]:
     held, filled, ended = [], 0, []
     for doc_id, ids in documents:
         rest = ids

@@ -157,7 +157,8 @@ def _certain_cuts(spec: dict) -> tuple[np.ndarray, np.ndarray]:
     """
     between, before = np.zeros((2, 256, 256), dtype=bool)
     if _splits_into_words(spec):
-        alphanumeric, punctuation = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
+        alphanumeric = list((string.ascii_letters + string.digits).encode())
+        punctuation = list(string.punctuation.encode())
         between[np.ix_(alphanumeric + punctuation, list(b" \t\n\r"))] = True
         between[np.ix_(alphanumeric, punctuation)] = True
         before[ord(" "), ord("!") :] = True
@@ -173,10 +174,12 @@ def _splits_into_words(spec: dict) -> bool:
         return [] if spec[part] is None else spec[part].get(key, [spec[part]])
 
     def harmless(step: dict) -> bool:
-        return step["type"] in ("NFC", "Lowercase") or (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
+        collapses_spaces = (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
+        return collapses_spaces or step["type"] in ("NFC", "Lowercase")
 
     def plain(token: dict) -> bool:
-        return " " not in token["content"] and not any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        options = map(token.get, ("single_word", "lstrip", "rstrip", "normalized"))
+        return " " not in token["content"] and not any(options)
 
     match steps("pre_tokenizer", "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketline.llm.batches import BLOCK_BYTES
+from basketline.llm.batches import BLOCK_BYTES, rows_of
 from basketline.llm.expressions import NO_ID, filled_id, text_or_empty
 from basketline.llm.ranges import task_count
 from basketline.llm.warc_records import Record, read_records
@@ -69,14 +69,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
         F.length(payload).alias("payload_bytes"),
         F.sha2(payload, 256).alias("digest"),
     )
-    payloads = checkpoint(digested.groupBy("digest", "payload_bytes").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")))
-    revisited = payloads.where((F.col("copies") > 1) & (F.col("payload_bytes") >= min_revisit_bytes)).select("digest", "original")
+    by_payload = digested.groupBy("digest", "payload_bytes")
+    payloads = checkpoint(by_payload.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")))
+    is_revisited = (F.col("copies") > 1) & (F.col("payload_bytes") >= min_revisit_bytes)
+    revisited = payloads.where(is_revisited).select("digest", "original")
     stored_bytes = payloads.agg(F.sum(F.col("payload_bytes") + _HEADER_BYTES * F.col("copies"))).first()[0] or 0
     archives = max(task_count(pages), -(-stored_bytes // archive_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch.slice(start, 256).to_pylist())
-        for number, members in groupby(rows, key=lambda row: row["archive"]):
+        for number, members in groupby(rows_of(batches), key=lambda row: row["archive"]):
             name = f"part-{number:06d}.warc.gz"
             with task_files.created(f"{folder}/archives/{name}") as file:
                 for row in members:
@@ -91,8 +92,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
             "archive": F.pmod(F.xxhash64("page_id", "url", "digest"), F.lit(archives)).cast("int"),
         }
     )
-    in_order = records.repartitionById(archives, "archive").sortWithinPartitions("archive", "page_id", "url", "fetched_at", "digest")
-    in_order.transform(map_batches, write, "archive string").write.parquet(f"{path}/manifest")
+    dealt = records.repartitionById(archives, "archive")
+    in_order = dealt.sortWithinPartitions("archive", "page_id", "url", "fetched_at", "digest")
+    map_batches(in_order, write, "archive string").write.parquet(f"{path}/manifest")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
@@ -130,7 +132,8 @@ def _fetch_time(pages: DataFrame) -> Column:
             in_utc = F.col("fetched_at")
         case _:
             return F.lit(UNKNOWN_TIME)
-    return F.coalesce(F.concat(F.replace(F.substring(in_utc.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z")), F.lit(UNKNOWN_TIME))
+    to_the_second = F.substring(in_utc.cast("string"), 1, 19)
+    return F.coalesce(F.concat(F.translate(to_the_second, " ", "T"), F.lit("Z")), F.lit(UNKNOWN_TIME))
 
 
 def _record(page: dict) -> Record:
@@ -154,7 +157,8 @@ def _capture(record: Record) -> dict:
     if fields["WARC-Type"] == "response":
         payload, size, digest = record.payload, len(record.payload), hashlib.sha256(record.payload).hexdigest()
     else:
-        payload, size, digest = None, int(record.http_fields["Content-Length"]), fields["WARC-Payload-Digest"].partition(":")[2]
+        _, _, digest = fields["WARC-Payload-Digest"].partition(":")
+        payload, size = None, int(record.http_fields["Content-Length"])
     return {
         "page_id": _page_id(fields["WARC-Record-ID"]),
         "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],

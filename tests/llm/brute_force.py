@@ -35,7 +35,12 @@ def core_spans(text: str | None) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
-    spans = [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text or "") if valid(m[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, valid) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -60,7 +65,8 @@ def duplicate_groups(rows: Rows) -> dict[int, int]:
         for shingle in found:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    return components(list(sets), [(a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)])
+    links = [(a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)]
+    return components(list(sets), links)
 
 
 class SuffixTree:
@@ -74,8 +80,10 @@ class SuffixTree:
                 for context in contexts:
                     self.after[context][token] += 1
         self.total = defaultdict(int, {context: after.total() for context, after in self.after.items()})
-        frequent = [context for context in self.after if context and self.total[context] >= max(min_count, min_share * self.total[()])]
-        self.retained = {context[start:] for context in frequent if self._divergence(context) >= min_divergence for start in range(len(context))}
+        least = max(min_count, min_share * self.total[()])
+        frequent = [context for context in self.after if context and self.total[context] >= least]
+        passed = [context for context in frequent if self._divergence(context) >= min_divergence]
+        self.retained = {context[start:] for context in passed for start in range(len(context))}
 
     def scores(self, text: str | None) -> tuple[int, int, float, float]:
         root, positions = self.after[()], list(self._positions(text))
@@ -85,13 +93,15 @@ class SuffixTree:
             base_score += math.log10(probability)
             for context in filter(self.retained.__contains__, contexts):
                 after = self.after[context]
-                probability = (max(after[token] - self.discount, 0) + self.discount * len(after) * probability) / self.total[context]
+                handed_down = self.discount * len(after) * probability
+                probability = (max(after[token] - self.discount, 0) + handed_down) / self.total[context]
             score += math.log10(probability)
         return len(positions), sum(token in root for _, token in positions), base_score, score
 
     def _divergence(self, context: tuple) -> float:
         after, total, suffix = self.after[context], self.total[context], context[1:]
-        divergence = sum(n / total * math.log(n / total * self.total[suffix] / self.after[suffix][token]) for token, n in after.items())
+        expected = {token: total * self.after[suffix][token] / self.total[suffix] for token in after}
+        divergence = sum(n * math.log(n / expected[token]) for token, n in after.items()) / total
         return divergence - (len(after) - 1) * math.log(total) / (2 * total)
 
     def _positions(self, text: str | None):

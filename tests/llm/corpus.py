@@ -23,10 +23,10 @@ ODD_TEXTS = [
     "One TWO  three\nfour",
     "a a a a a a a a a a a a",
     "same line\nsame line\n\n \n\nsame line\r\nother",
-    "Éclair ÉCLAIR éclair İstanbul ΟΔΟΣ straße é 日本語のテキスト 🙂🙃 \U0001d4b3",
-    "no break   wide   line \x85 next \x1c unit \x00 nul ﻿ mark",
+    "Éclair ÉCLAIR éclair İstanbul ΟΔΟΣ straße e\u0301 日本語のテキスト 🙂🙃 \U0001d4b3",
+    "no\xa0break \u2003 wide \u2028 line \x85 next \x1c unit \x00 nul \ufeff mark",
     "it's they'LL we'd 'd ''s 1,234.50 a.b,c!? <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
-    "trailing spaces   \n\n  leading  é  x 　y ",
+    "trailing spaces   \n\n  leading  é  x \u3000y ",
     "x" * 3000 + " " + "ab" * 2000 + " " + "7" * 500,
 ]
 
@@ -49,7 +49,8 @@ def odd_rows() -> Rows:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], partitions: int = 3) -> DataFrame:
-    table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
+    records = [{"doc_id": doc_id, "text": text} for doc_id, text in rows]
+    table = pa.Table.from_pylist(records, pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
     return spark.createDataFrame(table).repartition(partitions)
 
 

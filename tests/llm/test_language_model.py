@@ -31,7 +31,8 @@ def model(spark, training_rows):
 def test_scores_equal_those_of_a_dictionary_of_all_contexts(spark, training_rows, model):
     rows = [*training_rows, (-1, phrases(500)), (-2, "never seen words red light is go"), (None, "red light")]
     expected = brute_force.SuffixTree(text for _, text in training_rows)
-    scores = {row.doc_id: row[1:] for row in score_documents(with_clashing_columns(documents(spark, rows, 5), "score"), model).collect()}
+    docs = with_clashing_columns(documents(spark, rows, 5), "score")
+    scores = {row.doc_id: row[1:] for row in score_documents(docs, model).collect()}
     assert model.train_tokens == expected.total[()]
     assert len(np.unique(model.states)) == len(expected.retained) + 1
     assert scores == {doc_id: pytest.approx(expected.scores(text), rel=1e-10) for doc_id, text in rows}
@@ -52,7 +53,8 @@ def test_contexts_that_tell_nothing_are_forgotten():
 
 
 def test_rows_that_share_an_id_are_added_up(spark, model):
-    once, twice = sorted(score_documents(documents(spark, [(1, "red light"), (2, "red light"), (2, "red light")]), model).collect())
+    docs = documents(spark, [(doc_id, "red light") for doc_id in (1, 2, 2)])
+    once, twice = sorted(score_documents(docs, model).collect())
     assert twice[1:] == pytest.approx([2 * figure for figure in once[1:]])
 
 
@@ -60,7 +62,8 @@ def test_a_word_that_fills_most_of_the_corpus(spark):
     rows = [(doc_id, f"the the the the rare{doc_id} the the") for doc_id in range(300)]
     docs = documents(spark, rows, 6)
     expected = brute_force.SuffixTree(text for _, text in rows).scores(rows[0][1])
-    assert [row[1:] for row in score_documents(docs, fit_suffix_tree(docs)).collect()] == [pytest.approx(expected)] * 300
+    scores = score_documents(docs, fit_suffix_tree(docs)).collect()
+    assert [row[1:] for row in scores] == [pytest.approx(expected)] * 300
 
 
 def test_learning_from_nothing(spark):

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from basketline.limits import BROADCAST_BYTES, ROWS_PER_TASK
-from basketline.llm import near_duplicates
+from basketline.llm import tiles
 from basketline.llm.batches import word_hashes
 from basketline.llm.components import connected_components, spanning_stars
 from basketline.llm.minhash import Similarity
@@ -76,7 +76,8 @@ def test_groups_equal_comparing_all_pairs(spark):
     just_below = [numbered("b", 0, 104), numbered("b", 0, 78)]
     chain = [numbered("c", 10 * step, 10 * step + 100) for step in range(12)]
     passage = [prose(200 + seed, 60) + numbered(" d", 0, 90) for seed in range(25)]
-    texts = [*at_threshold, *just_below, *chain, *passage, *["Copy of  THIS", "copy OF\nthis"] * 40, "", None, *family(300, 30)]
+    copies = ["Copy of  THIS", "copy OF\nthis"] * 40
+    texts = [*at_threshold, *just_below, *chain, *passage, *copies, "", None, *family(300, 30)]
     ids = random.Random(0).sample(range(1, 1000), len(texts))
     groups = assert_equal_to_brute_force(spark, [*zip(ids, texts), *odd_rows()])
     assert groups[ids[0]] == groups[ids[1]] and groups[ids[2]] != groups[ids[3]] and groups[ids[4]] == groups[ids[15]]
@@ -84,14 +85,15 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_a_large_family_in_small_tiles_without_broadcasts(spark, configure, monkeypatch):
     configure({BROADCAST_BYTES: "0"})
-    monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 12)
+    monkeypatch.setattr(tiles, "_LOT_MEMBERS", 12)
     groups = assert_equal_to_brute_force(spark, list(enumerate(family(1, 160))))
     assert 5 < len(set(groups.values())) < 100
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (7, other), (None, third), (8, None), (9, None), (9, None)]
+    longer = text + " more"
+    rows = [(7, text), (3, longer), (3, longer), (None, text), (7, other), (None, third), (8, None), *[(9, None)] * 2]
     docs = with_clashing_columns(documents(spark, rows), "row", "text_hash", "kept")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

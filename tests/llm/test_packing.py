@@ -27,7 +27,8 @@ def sequences_planned(histogram: dict[int, int], capacity: int) -> int:
 @given(st.dictionaries(st.integers(3, 20), st.floats(0, 10), min_size=1, max_size=4))
 def test_the_knapsack_equals_trying_everything(price_of):
     sizes, prices = map(np.array, zip(*sorted(price_of.items())))
-    best = max(np.dot(copies, prices) for copies in product(*(range(20 // size + 1) for size in sizes)) if np.dot(copies, sizes) <= 20)
+    choices = product(*(range(20 // size + 1) for size in sizes))
+    best = max(np.dot(copies, prices) for copies in choices if np.dot(copies, sizes) <= 20)
     chosen = list(dearest_configuration(sizes, prices, 20))
     assert sizes[chosen].sum() <= 20 and prices[chosen].sum() == pytest.approx(best)
 
@@ -76,6 +77,9 @@ def test_sequences_hold_every_document_whole_or_in_full_pieces(spark):
     for sequence in sequences:
         assert len(sequence.ids) == 2 * sum(piece.length for piece in sequence.pieces) <= 64
         for piece in sequence.pieces:
-            found[piece.doc_id, piece.piece, bytes(sequence.ids[2 * piece.offset : 2 * (piece.offset + piece.length)])] += 1
-    assert found == Counter((doc_id, start // 64, ids[start : start + 64]) for doc_id, ids in rows for start in range(0, len(ids or b""), 64))
+            ids = bytes(sequence.ids[2 * piece.offset : 2 * (piece.offset + piece.length)])
+            found[piece.doc_id, piece.piece, ids] += 1
+    assert found == Counter(
+        (doc_id, at // 64, ids[at : at + 64]) for doc_id, ids in rows for at in range(0, len(ids or b""), 64)
+    )
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))

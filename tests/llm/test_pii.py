@@ -12,7 +12,8 @@ CARD = "4111 1111 1111 1111"
 CORE_KINDS = {recognizer.kind for recognizer in CORE_RECOGNIZERS}
 FRAGMENTS = [
     *"ab.@-+_ ()0195\né🙂",
-    *["ann@example.org", "10.0.0.255", "1.2.3.256", "007.0.00.1", CARD, "4111111111111112", "+1 (555) 555-0100", " order "],
+    *["ann@example.org", "10.0.0.255", "1.2.3.256", "007.0.00.1"],
+    *[CARD, "4111111111111112", "+1 (555) 555-0100", " order "],
 ]
 
 
@@ -23,7 +24,8 @@ def spans_of(spark, texts):
 
 def test_core_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *("".join(draw.choices(FRAGMENTS, k=40)) for _ in range(600))]
+    jumbles = ["".join(draw.choices(FRAGMENTS, k=40)) for _ in range(600)]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *jumbles]
     found = [[span[:3] for span in spans if span.kind in CORE_KINDS] for spans in spans_of(spark, texts)]
     assert found == [brute_force.core_spans(text) for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == CORE_KINDS
@@ -56,7 +58,8 @@ def test_nearby_words_move_the_score_but_core_spans_stay(spark):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    texts = ["1" * 300_000, "a" * 300_000, "1 " * 100_000, "+1" + " " * 200_000, "a@" + "b." * 100_000 + "c", "é a@b.cd " * 20_000]
+    texts = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 100_000, "+1" + " " * 200_000]
+    texts += ["a@" + "b." * 100_000 + "c", "é a@b.cd " * 20_000]
     *runs, domain, many = spans_of(spark, texts)
     assert runs == [[]] * 4
     assert [span[:3] for span in domain] == [("email", 0, len(texts[4]))]
@@ -68,12 +71,13 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         (None, None),
         ("", ""),
         ("nothing here 1.2.3", "nothing here 1.2.3"),
-        (f"﻿🙂 ann@example.org,﻿{CARD}\n10.0.0.1", "﻿🙂 [EMAIL],﻿[CARD]\n[IP]"),
+        (f"\ufeff🙂 ann@example.org,\ufeff{CARD}\n10.0.0.1", "\ufeff🙂 [EMAIL],\ufeff[CARD]\n[IP]"),
         ("é root@10.0.0.1.example.org é", "é [EMAIL] é"),
         ("é root@10.0.0.1.example.org é", "é [EMAIL] é"),
         ("é a@b.cd " * 20_000, "é [EMAIL] " * 20_000),
     ]
-    docs = with_clashing_columns(documents(spark, [(None, text) for text, _ in cases]), "spans").selectExpr("*", "-1L AS n_chars")
+    docs = documents(spark, [(None, text) for text, _ in cases])
+    docs = with_clashing_columns(docs, "spans").selectExpr("*", "-1L AS n_chars")
     redacted = redact_pii(docs)
     assert redacted.dtypes == docs.dtypes
     expected = [(None, after, "mine", -1 if after == before else len(after)) for before, after in cases]

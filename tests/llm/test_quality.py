@@ -15,7 +15,8 @@ LABEL = "doc_id long, quality int"
 
 def test_counts_equal_plain_counting(spark):
     draw = random.Random(0)
-    babble = [(None, " ".join(draw.choices(["a", "A", "b", "ab", "#|", "\n", "\n\n"], k=length))) for length in range(120)]
+    parts = ["a", "A", "b", "ab", "#|", "\n", "\n\n"]
+    babble = [(None, " ".join(draw.choices(parts, k=length))) for length in range(120)]
     rows = [*odd_rows(), *babble, babble[-1]]
     judged = judge_quality(with_clashing_columns(documents(spark, rows), "kept", "n_words", "statistics"), []).collect()
     assert len(judged) == len(rows)
@@ -53,7 +54,7 @@ def test_learned_rules_reject_held_out_junk_and_keep_clean_text(spark):
 
     kept = keep_good(with_clashing_columns(docs, "kept"), rules).collect()
     assert len(rules) == 2
-    assert sorted((row.doc_id, row.kept) for row in kept) == [(number, "mine") for number in range(480) if number % 6 > 1]
+    assert sorted((row.doc_id, row.kept) for row in kept) == [(n, "mine") for n in range(480) if n % 6 > 1]
 
 
 def test_the_first_rule_that_covers_a_text_is_named(spark):

@@ -37,7 +37,8 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:
-    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()}
+    rows = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] for row in rows}
 
 
 @pytest.fixture(scope="module")
@@ -88,9 +89,9 @@ def test_stored_tokens(spark, sample_dir, texts):
 
 def test_packed_pieces(spark, sample_dir, texts):
     ended = {doc_id: [*ids, 0] for doc_id, ids in library_ids(queries.WORD_TOKENIZER, texts).items()}
-    pieces = [(doc_id, start, ids[start : start + 2048]) for doc_id, ids in ended.items() for start in range(0, len(ids), 2048)]
+    pieces = [(doc_id, at, ids[at : at + 2048]) for doc_id, ids in ended.items() for at in range(0, len(ids), 2048)]
     found = sorted(queries.packed_pieces(spark, sample_dir).collect())
-    assert [row[:5] for row in found] == [(doc_id, start // 2048, start, len(ids), crc32(ids)) for doc_id, start, ids in pieces]
+    assert [row[:5] for row in found] == [(doc_id, at // 2048, at, len(ids), crc32(ids)) for doc_id, at, ids in pieces]
     assert len({row.sequence_id for row in found}) <= sum(row.length for row in found) // 2048 + 2
 
 
@@ -125,7 +126,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts, tmp_p
         assert (label["doc_id"] in good) == (label["quality"] == 1 and n_words >= max(50, 2 * n_repeat_words))
     assert set(distinct) == set(brute_force.duplicate_groups(list(good.items())).values()) < set(good)
     assert set(redacted) == set(distinct)
-    assert any(map(brute_force.core_spans, distinct.values())) and not any(map(brute_force.core_spans, redacted.values()))
+    assert any(map(brute_force.core_spans, distinct.values()))
+    assert not any(map(brute_force.core_spans, redacted.values()))
     packed = {doc_id: [] for doc_id in redacted}
     for piece in sorted(results[3]):
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()

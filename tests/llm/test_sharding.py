@@ -33,18 +33,23 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark):
 
 
 def test_shards_follow_a_given_key_and_are_written_in_slot_order(spark, tmp_path):
-    sharded = assign_shards(documents(spark, [(number, f"{number % 50:02d}\"'") for number in range(600)]), 4, key=F.col("text"))
+    docs = documents(spark, [(number, f"{number % 50:02d}\"'") for number in range(600)])
+    sharded = assign_shards(docs, 4, key=F.col("text"))
     in_order = [(row.text, row.doc_id) for members in by_shard(sharded).values() for row in members]
     assert in_order == sorted(in_order) and len(in_order) == 600
     write_shards(sharded, str(tmp_path / "shards"))
-    assert [row.slot for row in spark.read.parquet(str(tmp_path / "shards" / "shard=2")).collect()] == list(range(len(by_shard(sharded)[2])))
+    written = spark.read.parquet(str(tmp_path / "shards" / "shard=2")).collect()
+    assert [row.slot for row in written] == list(range(len(by_shard(sharded)[2])))
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), *[(1, "same")] * 40, (None, None), (None, "x")], [(1, "only")]], ids=["odd", "one"])
+@pytest.mark.parametrize(
+    "rows", [[*odd_rows(), *[(1, "same")] * 40, (None, None), (None, "x")], [(1, "only")]], ids=["odd", "one"]
+)
 def test_every_row_gets_a_slot(spark, rows):
     shards = by_shard(assign_shards(with_clashing_columns(documents(spark, rows), "shard", "slot", "size", "key"), 16))
     assert set(shards) <= set(range(16))
-    assert Counter((row.doc_id, row.text, row.key) for members in shards.values() for row in members) == Counter((*row, "mine") for row in rows)
+    placed = Counter((row.doc_id, row.text, row.key) for members in shards.values() for row in members)
+    assert placed == Counter((*row, "mine") for row in rows)
 
 
 def test_ranges_that_a_poor_sample_leaves_overfull_are_cut_again(spark, monkeypatch):

@@ -22,8 +22,9 @@ def distance(one: int, other: int) -> int:
 
 
 def voted(text: str | None) -> int:
-    weights = {xxhash.xxh64_intdigest(term.encode(), SPARK_HASH_SEED): min(n, 3) for term, n in Counter(words((text or "").lower())).items()}
-    return signed(sum(1 << bit for bit in range(64) if sum(w if term >> bit & 1 else -w for term, w in weights.items()) > 0))
+    terms = Counter(xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words((text or "").lower()))
+    votes = [sum(min(n, 3) * (1 if term >> bit & 1 else -1) for term, n in terms.items()) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
 
 def test_fingerprints_equal_a_vote_bit_by_bit(spark):
@@ -35,7 +36,7 @@ def test_fingerprints_equal_a_vote_bit_by_bit(spark):
 def test_distance_grows_with_the_edit(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     rows = enumerate([text, text + " one more", text[: len(text) // 2] + other[: len(other) // 2], other])
-    original, *changed = (fingerprint for _, fingerprint in sorted(simhash.fingerprints(documents(spark, rows)).collect()))
+    original, *changed = (row.fingerprint for row in sorted(simhash.fingerprints(documents(spark, rows)).collect()))
     slight, half, unrelated = (distance(original, fingerprint) for fingerprint in changed)
     assert slight <= 3 < half < unrelated
 
@@ -45,9 +46,11 @@ def test_block_tables_find_exactly_the_pairs_within_the_radius(spark, monkeypatc
     monkeypatch.setattr(simhash, "_TILE", 16)
     draw = random.Random(radius)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))]
-    flipped = [draw.choice([centres[2], draw.choice(centres)]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(400)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(400)]
+    flipped = [draw.choice([centres[2], draw.choice(centres)]) ^ bits for bits in flips]
     values = list(map(signed, flipped))
-    prints = with_clashing_columns(spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long"), "n_near", "members")
+    prints = spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long")
+    prints = with_clashing_columns(prints, "n_near", "members")
 
     pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2) if distance(a, b) <= radius]
     assert sorted(simhash.near_fingerprints(prints, radius, blocks).collect()) == pairs

@@ -28,7 +28,8 @@ def write(spark, path, stream, id_bytes=2, **options):
 def test_planes_round_trip(numbers, width, plane_bits):
     values, codec = np.array(numbers, np.uint64).astype(f"<u{width}"), PlaneCodec(plane_bits)
     assert len(codec.split(values)) == 8 * width // plane_bits
-    assert [array.tolist() for array in codec.unpack(codec.pack(values, values[::2]))] == [values.tolist(), values[::2].tolist()]
+    whole, halved = codec.unpack(codec.pack(values, values[::2]))
+    assert (whole.tolist(), halved.tolist()) == (values.tolist(), values[::2].tolist())
 
 
 def test_unused_high_bits_cost_next_to_nothing():
@@ -38,7 +39,8 @@ def test_unused_high_bits_cost_next_to_nothing():
 
 @pytest.mark.parametrize(("id_bytes", "plane_bits"), [(2, 8), (4, 1)])
 def test_documents_come_back_in_id_order(spark, tmp_path, id_bytes, plane_bits):
-    lengths = {-9: 0, -4: CHUNK, 0: 0, 3: 1, 8: 50 * CHUNK + 7, **{100 + n: 3 * n for n in range(40)}, 2**62: CHUNK - 1, None: 5}
+    lengths = {-9: 0, -4: CHUNK, 0: 0, 3: 1, 8: 50 * CHUNK + 7}
+    lengths |= {100 + n: 3 * n for n in range(40)} | {2**62: CHUNK - 1, None: 5}
     stream = stream_of(lengths, 256**id_bytes)
     stream.insert(4, stream[3])
     store = tmp_path / "a store"
@@ -46,7 +48,7 @@ def test_documents_come_back_in_id_order(spark, tmp_path, id_bytes, plane_bits):
 
     found = sorted(read_documents(spark, str(store)).collect(), key=lambda row: (row.start, row.n_tokens))
     starts = np.cumsum([0, *(len(ids) for _, ids in stream)])
-    assert [tuple(row) for row in found] == [(doc_id, start, len(ids), ids.astype("<u4").tobytes()) for (doc_id, ids), start in zip(stream, starts)]
+    assert found == [(doc_id, at, len(ids), ids.astype("<u4").tobytes()) for (doc_id, ids), at in zip(stream, starts)]
     index = chunk_index(spark, str(store)).collect()
     assert sum(chunk.n_tokens < CHUNK for chunk in index) <= len({chunk.part for chunk in index}) > 1
     assert sum(sum(chunk.plane_sizes) for chunk in index) == sum(file.stat().st_size for file in store.glob("planes/*"))
@@ -61,7 +63,8 @@ def test_a_stretch_needs_only_its_own_chunks_and_damage_is_noticed(spark, tmp_pa
 
     parts = sorted(read_stretch(spark, str(tmp_path), 130, 2222).collect())
     assert parts[0].start == 130
-    assert b"".join(part.ids for part in parts) == np.concatenate([ids for _, ids in stream])[130:2222].astype("<u4").tobytes()
+    all_ids = np.concatenate([ids for _, ids in stream]).astype("<u4")
+    assert b"".join(part.ids for part in parts) == all_ids[130:2222].tobytes()
     with pytest.raises(PythonException, match="Zstd"):
         read_documents(spark, str(tmp_path)).collect()
     with pytest.raises(FileExistsError):

@@ -15,7 +15,8 @@ from basketline.llm import bpe, tokenizing
 from basketline.llm.tokenizing import LibraryEncoder, PieceEncoder, token_ids
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
-AWKWARD = [*"ab Z1.,'<|>!\n\t\r é́  \x85\x1c日Σİ🙂", "  ", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"]
+AWKWARD = [*"ab Z1.,'<|>!\n\t\r é\u0301\xa0\u2003\x85\x1c日Σİ🙂"]
+AWKWARD += ["  ", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), max_size=4)
 
 
@@ -60,7 +61,8 @@ def test_an_unfamiliar_tokenizer_is_given_whole_texts(definition):
     prefixing = {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": False}
     changed = json.dumps(json.loads(definition) | {"pre_tokenizer": prefixing})
     text = "words, and more\nwords."
-    assert encoded_in_pieces(PieceEncoder(changed, 2, LibraryEncoder(changed)), [text]) == [ids_of(Tokenizer.from_str(changed), text)]
+    encoder = PieceEncoder(changed, 2, LibraryEncoder(changed))
+    assert encoded_in_pieces(encoder, [text]) == [ids_of(Tokenizer.from_str(changed), text)]
 
 
 def test_no_token_spans_a_forced_boundary(definition, library):

@@ -43,15 +43,17 @@ def test_url_keys(spark):
         "example.net/a@b": "net,example)/a@b",
         None: "",
     }
-    assert dict(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key(F.col("url"))).collect()) == keys
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert dict(urls.select("url", url_key(F.col("url"))).collect()) == keys
 
 
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     just_enough, too_short, nested = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00" * 5
     htmls = [just_enough, too_short, nested, None, "", prose(1, 100_000)]
     rows = [(number - 4, f"http://example.com/{number}", htmls[number % 6]) for number in range(18)]
-    rows += [rows[0], rows[6], (50, None, nested), (51, "http://example.com/a b\r\nc: d", "own"), (None, "", just_enough)]
-    write_archives(with_clashing_columns(spark.createDataFrame(rows, PAGE), "digest", "archive", "fetched_at"), str(tmp_path))
+    rows += [rows[0], rows[6], (50, None, nested), (51, "http://a.example/a b\r\nc: d", "own"), (None, "", just_enough)]
+    pages = with_clashing_columns(spark.createDataFrame(rows, PAGE), "digest", "archive", "fetched_at")
+    write_archives(pages, str(tmp_path))
     captures = read_archives(spark, str(tmp_path), with_payloads=True).collect()
 
     def expected(page_id, url, html):
@@ -70,7 +72,8 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
 def test_the_index_is_in_one_order_although_one_url_has_a_third_of_the_captures(spark, tmp_path):
     draw, start = random.Random(0), datetime(2024, 11, 3, 7, tzinfo=timezone.utc)
     urls = ["https://www.hot.example/", *(f"http://{host}.example/{path}" for host in "abé🙂～" for path in range(20))]
-    rows = [(n, urls[0] if n % 3 == 0 else draw.choice(urls), f"page {n}", start + timedelta(minutes=draw.randrange(200))) for n in range(900)]
+    times = [start + timedelta(minutes=draw.randrange(200)) for _ in range(900)]
+    rows = [(n, urls[0] if n % 3 == 0 else draw.choice(urls), f"page {n}", time) for n, time in enumerate(times)]
     write_archives(spark.createDataFrame(rows, f"{PAGE}, fetched_at timestamp"), str(tmp_path), archive_bytes=60_000)
     index = sorted(capture_histories(read_archives(spark, str(tmp_path)), 40).collect(), key=lambda row: row.position)
 
