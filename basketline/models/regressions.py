@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
 from basketline.functions.prices import LOG_DUST, is_price
-from basketline.operators import two_way
+from basketline.operators.additive_fit import additive_fit
 from basketline.operators.joins import lookup_join
 from basketline.schemas import ITEM_KEY
 from basketline.sources.scratch import checkpoint
@@ -70,7 +70,7 @@ def hedonic_fit(catalog: DataFrame) -> DataFrame:
     cells = products.groupBy("entity", "slot").agg(
         F.count("*").cast("double").alias("weight"), *[F.avg(name).alias(name) for name in outcomes]
     )
-    cell_fits = checkpoint(two_way.iterated_fit(checkpoint(cells), outcomes))
+    cell_fits = checkpoint(additive_fit(cells, outcomes))
     explained = lookup_join(products, cell_fits, ["entity", "slot"])
     price_left, size_left = (F.col(name) - F.col(f"fitted_{name}") for name in outcomes)
     covariance, variance = explained.agg(F.avg(price_left * size_left), F.avg(size_left * size_left)).first()

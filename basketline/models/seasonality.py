@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +14,7 @@ from basketline.functions.dates import month_start
 from basketline.operators.joins import lookup_join
 from basketline.operators.two_way import slot_effects
 from basketline.sources.scratch import checkpoint
-
-# The decomposition travels with the tasks, so executors don't need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from basketline.sources.tasks import send_package
 
 _YEAR = 365.25
 _HARMONICS = 3
@@ -74,6 +70,7 @@ def seasonally_adjust(levels: DataFrame) -> DataFrame:
     leaves out the season and the festivals. ``season_determined`` runs from 0, where the days can't tell a season
     from the trend and none is taken out, to 1. A task gets one row per day of one category.
     """
+    send_package(levels.sparkSession)
     return levels.groupBy("category_id", "base_month").applyInPandas(_decompose, _DECOMPOSED)
 
 

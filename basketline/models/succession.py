@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.prices import is_price
-from basketline.operators.joins import lookup_join
 from basketline.operators.ranking import running_totals
 from basketline.sources.scratch import checkpoint
 
 _BLOCKS = (("list_price",), ("brand", "list_price"), ("brand", "pack_grams", "category_id"), ("brand", "words"))
 _LOTS_PER_DAY = 64
+_EVENT = ("product_id", "block", "turn", "vanished")
 
 
 def selling_spans(facts: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def selling_spans(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.col("sku_id").alias("product_id")).agg(F.min(fact).alias("first"), F.max(fact).alias("last"))
 
 
-def suggest_predecessors(catalog: DataFrame, facts: DataFrame, neighbours: int = 12, min_evidence: float = 5.0) -> DataFrame:
+def suggest_predecessors(
+    catalog: DataFrame, facts: DataFrame, neighbours: int = 12, min_evidence: float = 5.0
+) -> DataFrame:
     """Each catalogued product's ``first_seen``, ``last_seen`` and the ``suggested_id`` that it likely relaunches.
 
     A suggested product was last seen before this one was first seen, and is suggested only once. The catalogue's
@@ -36,8 +38,11 @@ def suggest_predecessors(catalog: DataFrame, facts: DataFrame, neighbours: int =
     """
     products = checkpoint(catalog.select("product_id", *_traits()).join(selling_spans(facts), "product_id", "left"))
     new, old = (_at_edge(products, edge) for edge in ("first", "last"))
-    compared = _candidates(new, old, neighbours).join(new.select("product_id", F.struct("*").alias("new")), "product_id")
-    compared = compared.join(old.select(F.col("product_id").alias("suggested_id"), F.struct("*").alias("old")), "suggested_id")
+    compared = (
+        _candidates(new, old, neighbours)
+        .join(new.select("product_id", F.struct("*").alias("new")), "product_id")
+        .join(old.select(F.col("product_id").alias("suggested_id"), F.struct("*").alias("old")), "suggested_id")
+    )
     scored = compared.select("product_id", "suggested_id", _evidence(F.col("new"), F.col("old")).alias("evidence"))
     links = _one_to_one(scored.where(F.col("evidence") >= min_evidence))
     seen = products.select("product_id", F.col("first.date").alias("first_seen"), F.col("last.date").alias("last_seen"))
@@ -73,13 +78,14 @@ def _candidates(new: DataFrame, old: DataFrame, neighbours: int) -> DataFrame:
         # A launch comes before an end on the same day, and lots spread a day on which very many do either.
         lot = F.pmod(F.xxhash64("product_id"), F.lit(_LOTS_PER_DAY))
         turn = (2 * F.unix_date("date").cast("long") + vanished) * _LOTS_PER_DAY + lot
-        return products.select("product_id", block.alias("block"), turn.alias("turn"), F.lit(vanished).alias("vanished"))
+        return products.select("product_id", block, turn, F.lit(vanished)).toDF(*_EVENT)
 
     both = events(new, 0).union(events(old, 1))
     timeline = checkpoint(running_totals(both, ["block"], ["turn", "product_id"], ["vanished"], F.col("turn")))
     earlier = F.col("vanished_before")
-    launches = timeline.where("vanished = 0").select("product_id", "block", F.explode(F.sequence(earlier - neighbours, earlier - 1)).alias("number"))
-    ends = timeline.where("vanished = 1").select(F.col("product_id").alias("suggested_id"), "block", earlier.alias("number"))
+    latest = F.explode(F.sequence(earlier - neighbours, earlier - 1))
+    launches = timeline.where("vanished = 0").select("product_id", "block", latest.alias("number"))
+    ends = timeline.where("vanished = 1").select("product_id", "block", earlier).toDF("suggested_id", "block", "number")
     return launches.join(ends, ["block", "number"]).select("product_id", "suggested_id").distinct()
 
 
@@ -95,7 +101,8 @@ def _evidence(new: Column, old: Column) -> Column:
     def agreement(name: str, if_equal: float, if_not: float) -> Column:
         return F.when(new[name] == old[name], if_equal).when(new[name] != old[name], if_not).otherwise(0.0)
 
-    shared_words = F.try_divide(F.size(F.array_intersect(new["words"], old["words"])), F.size(F.array_union(new["words"], old["words"])))
+    titles = new["words"], old["words"]
+    shared_words = F.try_divide(F.size(F.array_intersect(*titles)), F.size(F.array_union(*titles)))
     price_step = F.abs(F.log(new["price"]) - F.log(old["price"]))
     return F.round(
         agreement("brand", 1.0, -6.0)
@@ -103,7 +110,7 @@ def _evidence(new: Column, old: Column) -> Column:
         + agreement("category_id", 1.0, -2.0)
         + agreement("list_price", 5.0, -3.0)
         + 4 * F.coalesce(shared_words, F.lit(0.0)) ** 2
-        + 3 - F.log(F.datediff(new["date"], old["date"]))
+        + (3 - F.log(F.datediff(new["date"], old["date"])))
         - 2 * F.least(price_step, F.lit(0.5)),
         6,
     )

@@ -82,7 +82,8 @@ class CheckedLines:
     def _numbered(self, chosen: DataFrame) -> DataFrame:
         if "line_no" in chosen.columns:
             return chosen
-        return lookup_join(chosen, self._shifts, ["uri", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
+        placed = lookup_join(chosen, self._shifts, ["uri", "block"])
+        return placed.withColumn("line_no", F.col("position") + F.col("shift"))
 
     @cached_property
     def _shifts(self) -> DataFrame:

@@ -34,8 +34,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [8 * (F.array_size(name) + 2) for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts + arrays), F.lit(8 * (len(rows.columns) + 1)))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -146,7 +146,8 @@ def matched_pairs(facts: DataFrame, keys: Sequence[str] = ITEM_KEY) -> DataFrame
 
     key, pairs_per_task = ["date", *keys], limit_for(facts, ROWS_PER_TASK)
     sides = year_ago_sides(facts, comparable_span(facts))
-    heavy = checkpoint(match_sides(sides, keys).where(F.col("pair_count") > pairs_per_task).select(*key, "rows0", "rows1"))
+    counted = match_sides(sides, keys)
+    heavy = checkpoint(counted.where(F.col("pair_count") > pairs_per_task).select(*key, "rows0", "rows1"))
     if heavy.isEmpty():
         return paired(sides)
     tiled = _in_tiles(lookup_join(sides, heavy, key), key, math.isqrt(pairs_per_task) // 2 + 1)
@@ -163,11 +164,11 @@ def _in_tiles(sides: DataFrame, key: Sequence[str], lot_size: int) -> DataFrame:
     counted = sides.groupBy(*key, "rows0", "rows1", "is_base", "price", "sales").count()
     bundles = counted.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(bundle_size))))
     own = F.pmod(F.xxhash64("price", "sales", "dealt"), F.when(is_base, base_lots).otherwise(current_lots))
-    other = F.col("other")
+    other, copies = F.col("other"), F.least(F.col("count") - F.col("dealt"), F.lit(bundle_size))
     return (
         checkpoint(spread(bundles, *key, "price", "sales", "dealt"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_base, current_lots).otherwise(base_lots) - 1)))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col("count") - F.col("dealt"), F.lit(bundle_size)))))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .withColumn("base_lot", F.when(is_base, own).otherwise(other))
         .withColumn("current_lot", F.when(is_base, other).otherwise(own))
     )

@@ -36,10 +36,11 @@ def with_regular_price(panel: DataFrame, longest_days: int = 14) -> DataFrame:
         ends = F.filter("after", lambda end: end["day"] - start["day"] <= longest_days + 1)
         return F.array_max(F.transform(ends, lambda end: F.least(start["price"], end["price"])))
 
+    rim = F.array_max(F.transform("before", level_from))
     return (
         panel.withColumn("day", F.unix_date("date"))
         .withColumns({"before": clearly_higher(-longest_days, -1), "after": clearly_higher(1, longest_days)})
-        .select(*panel.columns, F.coalesce(F.array_max(F.transform("before", level_from)), price).alias("regular_price"))
+        .select(*panel.columns, F.coalesce(rim, price).alias("regular_price"))
     )
 
 

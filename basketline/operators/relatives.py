@@ -46,7 +46,8 @@ def relatives_at(
     few = min(_LISTED_PAIRS, limit_for(sides, ROWS_PER_TASK))
     kind = F.when(matching.has_one_price_per_side(), "plain").when(F.col("pair_count") <= few, "few").otherwise("many")
     prices = [F.col("low0").alias("price0"), F.col("low1").alias("price1")]
-    keys = checkpoint(matching.match_sides(sides).select(*FACT_KEY, kind.alias("kind"), *prices, "rows0", "rows1", "sales0"))
+    totals = matching.match_sides(sides)
+    keys = checkpoint(totals.select(*FACT_KEY, kind.alias("kind"), *prices, "rows0", "rows1", "sales0"))
 
     def levels_of(kind: str) -> DataFrame:
         return checkpoint(matching.price_levels(sides, keys.where(F.col("kind") == kind).select(*FACT_KEY)))

@@ -12,19 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
 from basketline.operators import matrices
-from basketline.operators.joins import lookup_join
-from basketline.sources.scratch import checkpoint
-
-# The kernels travel with the tasks, so executors need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(matrices)
-
-_SOLVED = 1e-10
+from basketline.sources.tasks import map_batches
 
 
 def cross_products(cells: DataFrame, products: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -36,7 +29,7 @@ def cross_products(cells: DataFrame, products: Mapping[str, tuple[str, str]]) ->
         .agg(F.collect_list(F.struct("slot", *values)).alias("cells"))
         .sortWithinPartitions("group")
         .drop("entity")
-        .mapInArrow(partial(matrices.block_products, products=dict(products)), schema)
+        .transform(map_batches, partial(matrices.block_products, products=dict(products)), schema)
         .groupBy("group", "a", "b")
         .agg(*sums("shared", *products))
     )
@@ -73,61 +66,5 @@ def slot_effects(cells: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     return solve(cross_products(centred, products), solver, columns)
 
 
-def iterated_fit(cells: DataFrame, outcomes: Sequence[str]) -> DataFrame:
-    """Each cell's least-squares ``fitted_<outcome>``: a slot effect plus an entity effect, for any number of both.
-
-    These ``cells`` have no ``group``. The slot effects come from the preconditioned conjugate-gradient method, which
-    needs at most about one pass over the cells per slot, and far fewer where entities connect the slots well.
-    Only a few sums per pass leave the executors.
-    """
-    weight = F.col("weight")
-
-    def each(part: str, value: Callable[[str], Column]) -> dict[str, Column]:
-        return {f"{part}_{name}": value(name) for name in outcomes}
-
-    def of(part: str, name: str) -> Column:
-        return F.col(f"{part}_{name}")
-
-    def totals(rows: DataFrame, term: Callable[[str], Column]) -> dict[str, float]:
-        return rows.agg(*[F.coalesce(F.sum(weight * term(name)), F.lit(0.0)).alias(name) for name in outcomes]).first().asDict()
-
-    def slot_means(rows: DataFrame, part: str) -> DataFrame:
-        means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(f"{part}_{name}") for name in outcomes]
-        return _less_entity_means(rows, outcomes).groupBy("slot").agg(*sums("weight"), *means)
-
-    def cells_with(part: str) -> DataFrame:
-        values = state.select("slot", *[of(part, name).alias(name) for name in outcomes])
-        return lookup_join(cells.drop(*outcomes), values, ["slot"])
-
-    start = each("effect", lambda name: F.lit(0.0)) | each("direction", lambda name: of("error", name))
-    state = checkpoint(slot_means(cells, "error").withColumns(start))
-    squares = totals(state, lambda name: of("error", name) ** 2)
-    while unsolved := [name for name in outcomes if squares[name] > _SOLVED**2]:
-        state = checkpoint(state.drop("weight").join(slot_means(cells_with("direction"), "image"), "slot"))
-        curvature = totals(state, lambda name: of("direction", name) * of("image", name))
-        # Without curvature, all that is left of the error is rounding, and a step of 0 ends that outcome's search.
-        steps = {name: squares[name] / curvature[name] if name in unsolved and curvature[name] > 0 else 0.0 for name in outcomes}
-        state = state.withColumns(
-            each("effect", lambda name: of("effect", name) + steps[name] * of("direction", name))
-            | each("error", lambda name: of("error", name) - steps[name] * of("image", name) if steps[name] else F.lit(0.0))
-        )
-        before, squares = squares, totals(state, lambda name: of("error", name) ** 2)
-        kept = {name: squares[name] / before[name] if steps[name] else 0.0 for name in outcomes}
-        turned = each("direction", lambda name: of("error", name) + kept[name] * of("direction", name))
-        state = state.withColumns(turned).drop(*[f"image_{name}" for name in outcomes])
-
-    effects = state.select("slot", *[f"effect_{name}" for name in outcomes])
-    unexplained = {name: F.col(name) - of("effect", name) for name in outcomes}
-    residuals = _less_entity_means(lookup_join(cells, effects, ["slot"]).withColumns(each("seen", F.col) | unexplained), outcomes)
-    return residuals.select("entity", "slot", *[(of("seen", name) - F.col(name)).alias(f"fitted_{name}") for name in outcomes])
-
-
-def _less_entity_means(cells: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Subtract each entity's weighted mean. A join does it, since one entity may have a cell in every slot."""
-    means = [(F.sum(F.col("weight") * F.col(name)) / F.sum("weight")).alias(f"mean_{name}") for name in values]
-    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in values}
-    return cells.join(cells.groupBy("entity").agg(*means), "entity").withColumns(centred)
-
-
 def _weighted_deviation(value: str) -> Column:
     return F.col("weight") * (F.col(value) - entity_mean(F.col(value)))

@@ -40,7 +40,7 @@ def import_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed file, whatever its name. Returns the ledger of what each delivered, checked against the facts."""
+    """Load every landed file, whatever its name. Returns the checked ledger of what each delivered."""
     warehouse = common.warehouse_with_landed_files(spark, data_dir)
     modes.run_stage(warehouse, "load", modes.Settings(reconcile=True))
     return warehouse.ledger.read()

@@ -60,7 +60,9 @@ FROM {sql.LANDED_RECORDS} WHERE line_text <> '' AND reason IS NOT NULL
 
 CLEAN_QUOTES = f"SELECT * FROM {sql.CLEAN_FACTS}"
 
-_PRICED_FACTS = sql.facts_of(f"(SELECT * REPLACE (0 AS sales) FROM {sql.LANDED_RECORDS} WHERE well_formed AND {sql.IS_PRICED})")
+_PRICED_FACTS = sql.facts_of(
+    f"(SELECT * REPLACE (0 AS sales) FROM {sql.LANDED_RECORDS} WHERE well_formed AND {sql.IS_PRICED})"
+)
 
 IMPORT_WITHOUT_SALES = f"""
 SELECT date, {sql.DIMENSIONS}, 'jevons' AS index_type, round(100 * exp(avg(ln(p1 / p0))), 6) AS index_value

@@ -94,7 +94,8 @@ def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = common.read_facts(spark, data_dir).groupBy(dates.month_start("date").alias("month_start"))
     months = by_month.agg(F.count("*").alias("fact_rows"))
     spine = dates.month_range(F.min("month_start"), F.max("month_start"))
-    return months.select(spine.alias("spine")).select(F.explode("spine").alias("month_start")).join(months, "month_start", "left").fillna(0)
+    calendar = months.select(spine.alias("spine")).select(F.explode("spine").alias("month_start"))
+    return calendar.join(months, "month_start", "left").fillna(0)
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

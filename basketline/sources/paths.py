@@ -107,7 +107,8 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     codecs = _java(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
     codec = codecs.getCodec(location)
     with closing(file_system.open(location)) as stream:
-        text = _java(spark._jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        plain = codec.createInputStream(stream) if codec else stream
+        text = _java(spark._jvm, "java.io.InputStreamReader")(plain, "UTF-8")
         return _java(spark._jvm, "java.io.BufferedReader")(text).readLine()
 
 

@@ -121,8 +121,9 @@ class JumpAlerts(StreamingJob):
         month = F.col("month")
         before = F.array_max(F.filter("months", lambda other: other < month))
         after = F.array_min(F.filter("months", lambda other: other > month))
+        each_month = touched.select(*SERIES_KEY, F.explode("months").alias("month"))
         return (
-            lookup_join(self._months.read(), touched.select(*SERIES_KEY, F.explode("months").alias("month")), SERIES_KEY)
+            lookup_join(self._months.read(), each_month, SERIES_KEY)
             .select(*SERIES_KEY, F.posexplode(F.array(before, month, after)).alias("place", "month"))
             .where(month.isNotNull())
             .groupBy(*SERIES_KEY, "month")

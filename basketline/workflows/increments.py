@@ -103,7 +103,7 @@ class RunningTable:
 
     def _recent(self, partition: int, names: Sequence[str]) -> Sequence[str]:
         """The newest layers, back to one that is over twice as large as all after it together."""
-        sizes = [sum(size for _, size, _ in paths.walk(self._table.spark, self._folder(partition, name))) for name in names]
+        sizes = [paths.total_size(self._table.spark, self._folder(partition, name)) for name in names]
         first = len(names) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1

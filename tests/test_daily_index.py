@@ -115,13 +115,15 @@ def test_a_low_price_without_a_higher_one_on_both_sides_is_regular(spark, prices
 def test_a_sku_that_dwarfs_the_others_keeps_its_exact_effect(spark, price):
     # With the giant the index is 100. Without it, it is 100 · 13.7 / 11.3.
     prices = {1: (price, price), 2: (10.1, 12.3), 3: (1.2, 1.4)}
-    table = facts(spark, *[(f"{2026 + year}-05-01", sku, 1, both[year], 1000) for sku, both in prices.items() for year in (0, 1)])
+    rows = [(f"{2026 + year}-05-01", sku, 1, both[year], 1000) for sku, both in prices.items() for year in (0, 1)]
+    table = facts(spark, *rows)
     assert plain(attribution.influential_skus(matched_totals(table), top=1), "sku_id", "effect") == [(1, -21.238938)]
 
 
 def test_breadth_counts_items_whatever_the_size_of_their_move(spark):
     later = {1: 11, 2: 10.01, 3: 10, 4: 1, 5: 0}
-    table = facts(spark, *[(date, sku, 1, p, 1) for sku in later for date, p in [("2026-05-01", 10), ("2027-05-01", later[sku])]])
+    rows = [("2026-05-01", sku, 1, 10, 1) for sku in later] + [("2027-05-01", sku, 1, later[sku], 1) for sku in later]
+    table = facts(spark, *rows)
     breadth = attribution.diffusion(matched_totals(table))
     assert plain(breadth, "item_count", "rising", "falling", "diffusion_index") == [(4, 2, 1, 62.5)] * 2
 
@@ -162,7 +164,8 @@ def test_quantiles_of_a_key_with_many_prices_are_exact_without_its_pairs(spark):
         low, high = 1.0, 1000.0
         while high - low > 1e-11:
             middle = (low + high) / 2
-            low, high = (low, middle) if weights @ partners_up_to(middle) >= share * n * weights.sum() else (middle, high)
+            reached = weights @ partners_up_to(middle) >= share * n * weights.sum()
+            low, high = (low, middle) if reached else (middle, high)
         return high
 
     def moment_up_to(share):
@@ -171,7 +174,8 @@ def test_quantiles_of_a_key_with_many_prices_are_exact_without_its_pairs(spark):
         return 100 * (partners * (2 * n + partners - 1) / 2).sum() - cut * (base @ partners - share * n * base.sum())
 
     trimmed = (moment_up_to(0.9) - moment_up_to(0.1)) / (0.8 * n * base.sum())
-    assert robust_index.core_inflation(table).first()[1:] == pytest.approx((n * n, quantile(0.5, base), trimmed), rel=1e-11)
+    expected = (n * n, quantile(0.5, base), trimmed)
+    assert robust_index.core_inflation(table).first()[1:] == pytest.approx(expected, rel=1e-11)
     expected = (n * n, *(quantile(share, np.ones(n)) for share in (0.1, 0.5, 0.9)))
     assert robust_index.relative_percentiles(table).first()[2:] == pytest.approx(expected, rel=1e-11)
 

@@ -234,20 +234,23 @@ def test_held_out_reviews_are_predicted(spark, data_root):
 
 
 def test_recorded_relaunches_are_found_without_looking_at_the_record(spark, data_root):
-    products, stored = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("product_catalog", "stored_facts"))
+    tables = str(data_root / "sf0.1")
+    products, stored = (read_table(spark, tables, name) for name in ("product_catalog", "stored_facts"))
     found = succession.suggest_predecessors(products.drop("replaces_id"), stored).toPandas().set_index("product_id")
     recorded = products.toPandas().set_index("product_id").replaces_id[found.index]
     possible = pd.to_datetime(recorded.map(found.last_seen)) < pd.to_datetime(found.first_seen)
     right, suggested = found.suggested_id == recorded, found.dropna(subset="suggested_id")
     print("FIGURES", right.sum() / len(suggested), right[possible].mean())
     assert right.sum() > 0.92 * max(len(suggested), possible.sum())
-    assert suggested.suggested_id.is_unique and (suggested.suggested_id.map(found.last_seen) < suggested.first_seen).all()
+    assert suggested.suggested_id.is_unique
+    assert (suggested.suggested_id.map(found.last_seen) < suggested.first_seen).all()
 
 
 def test_a_smaller_pack_is_a_relaunch_unless_a_rival_fits_better(spark):
     packs = {1: 500, 2: 450, 3: 500, 4: 500}
     same = {"category_id": 1, "name": "Acme rice", "start_price": 9.0}
-    products = catalog(spark, *[{"product_id": n, "pack_grams": grams, **same} for n, grams in packs.items()], {"product_id": 5})
+    packed = [{"product_id": n, "pack_grams": grams, **same} for n, grams in packs.items()]
+    products = catalog(spark, *packed, {"product_id": 5})
     seen = {1: "2025-01-05", 2: "2025-01-06", 3: "2025-01-06", 4: "2025-01-07"}
     found = succession.suggest_predecessors(products, facts(spark, *[(date, n, 1, 9, 1) for n, date in seen.items()]))
     assert plain(found, "product_id", "suggested_id") == [(1, None), (2, None), (3, 1), (4, 3), (5, None)]

@@ -91,20 +91,23 @@ def test_rolling_geks_splices_each_window_on_to_the_published_levels(months):
 
 def test_rolling_geks_links_no_months_more_than_twelve_apart(spark):
     later = {1: "2021-01-10", 2: "2021-02-10", 3: "2024-01-10"}
-    rows = [(date, 1, category, price, 1) for category in later for date, price in [("2020-01-10", 5), (later[category], 10)]]
-    rolling = multilateral.rolling_geks(monthly_index.unit_values(facts(spark, *rows))).where("year(month_start) > 2020")
+    rows = [("2020-01-10", 1, category, 5, 1) for category in later]
+    rows += [(date, 1, category, 10, 1) for category, date in later.items()]
+    rolling = multilateral.rolling_geks(monthly_index.unit_values(facts(spark, *rows))).where("month_start >= '2021'")
     assert plain(rolling, "category_id", "splice_months", "index_value") == [(1, 1, 200), (2, 0, 100), (3, 0, 100)]
 
 
 def test_a_yearly_change_splits_at_the_turn_of_the_year(spark):
     prices = {"2024-03-01": 10, "2024-12-01": 12, "2025-03-01": 15}
-    chained = monthly_index.chained_fisher(monthly_index.unit_values(facts(spark, *[(d, 1, 1, p, 1) for d, p in prices.items()])))
+    table = facts(spark, *[(date, 1, 1, price, 1) for date, price in prices.items()])
+    chained = monthly_index.chained_fisher(monthly_index.unit_values(table))
     assert plain(monthly_index.base_effects(chained)) == [(1, "2025-03-01", 50, 20, 25)]
 
 
 def test_a_missing_price_moves_with_its_category(spark):
     # Prices rise by a tenth in February, nobody is seen in March, and so April has no change either.
     seen = [(1, 1, 50), (1, 5, 70), (2, 1, 10), (2, 2, 11), (2, 4, 99)]
-    months = monthly_index.unit_values(facts(spark, *[(f"2025-0{month}-09", sku, 1, price, 1) for sku, month, price in seen]))
+    table = facts(spark, *[(f"2025-0{month}-09", sku, 1, price, 1) for sku, month, price in seen])
+    months = monthly_index.unit_values(table)
     found = plain(monthly_index.imputed_prices(months).where("sku_id = 1"), "month_start", "price", "is_imputed")
     assert [row[1:] for row in found] == [(50, False), (55, True), (55, True), (55, True), (70, False)]

@@ -70,7 +70,8 @@ def test_query_without_ansi_mode_or_adaptive_execution(spark, configure, odd_dir
 
 
 def test_series_come_out_in_order(spark, odd_dir):
-    keys = [(row.dimension, row.dimension_id, row.index_type, row.date) for row in QUERIES["order_series"][0](spark, odd_dir).collect()]
+    rows = QUERIES["order_series"][0](spark, odd_dir).collect()
+    keys = [(row.dimension, row.dimension_id, row.index_type, row.date) for row in rows]
     assert keys == sorted(keys)
 
 

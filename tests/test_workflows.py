@@ -92,7 +92,8 @@ def test_reset_clears_folders_that_the_run_created(spark):
     archive.restore(frame(spark, "landed_lines", archived(old_files)), warehouse.root)
     assert modes.run(warehouse, "reset", quotes(spark, *FEED)).discarded == ["bronze/a.csv", "output/b.csv"]
     assert plain(warehouse.products.read(), "sku_id") == [(1,)]
-    left = {file.key for top in ("bronze", "bronze_old", "output") for file in landing.list_files(spark, warehouse.root, top)}
+    folders = ("bronze", "bronze_old", "output")
+    left = {file.key for folder in folders for file in landing.list_files(spark, warehouse.root, folder)}
     assert left & set(old_files) == {"bronze_old/a.csv"}
 
 
@@ -261,8 +262,8 @@ def test_merging_products_again_changes_no_row(spark, warehouse):
         assert plain(warehouse.products.read(), "name") == [("a",), ("c",), ("d",)]
 
 
-def increment(spark, price, *months, skus=1):
-    return valid_quotes(quotes(spark, *[(sku, 1, "", price, f"2025-0{m}-01", 1) for m in months for sku in range(skus)]))
+def increment(spark, price, *months):
+    return valid_quotes(quotes(spark, *[(0, 1, "", price, f"2025-0{month}-01", 1) for month in months]))
 
 
 def test_a_crash_inside_a_commit_loses_nothing_and_a_replay_counts_once(spark, tmp_path, monkeypatch):
