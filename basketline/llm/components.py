@@ -15,18 +15,25 @@ from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint
 from basketline.sources.tasks import map_batches
 
+LINKS = "node array<long>, root array<long>"
+
+_LINKS_PER_LOT = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of non-null ids, each ``node`` that can reach a smaller id, with the smallest as its ``root``.
+    """From two columns of nodes, each ``node`` that can reach a smaller one, with the smallest as its ``root``.
+
+    A node is an array of whole numbers, so that it can be a compound key. All have the same length.
 
     Each round deals the links into bounded lots, collapses every lot by itself, and then applies the large-star
     and small-star steps of Kiveris et al. (2014). Rounds grow with the logarithm of a component's size, and a node
     with very many links is only ever aggregated or looked up, never gathered.
     """
     edges = checkpoint(links.toDF("node", "root").where("node != root"))
+    lot_size = min(_LINKS_PER_LOT, limit_for(edges, ROWS_PER_TASK))
     while True:
-        lots = max(1, math.ceil(edges.count() / limit_for(edges, ROWS_PER_TASK)))
-        collapsed = map_batches(edges.repartition(lots, "node", "root"), _collapse_lot, "node long, root long")
+        lots = max(1, math.ceil(edges.count() / lot_size))
+        collapsed = map_batches(edges.repartition(lots, "node", "root"), _collapse_lot, LINKS)
         edges = checkpoint(collapsed.distinct())
         if _is_stars(edges):
             return edges
@@ -35,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same connections by the fewest links: every node but a component's smallest, and that smallest."""
-    ids, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ids, ends = np.unique(np.concatenate([one, other]), axis=0, return_inverse=True)
     roots, ends = np.arange(len(ids)), ends.reshape(2, -1)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -46,11 +53,16 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return ids[joined], ids[roots[joined]]
 
 
+def link_batch(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """Two matrices with a node in each row, in the form of ``LINKS``."""
+    offsets = np.arange(len(nodes) + 1, dtype=np.int32) * nodes.shape[1]
+    return pa.record_batch([pa.ListArray.from_arrays(offsets, end.ravel()) for end in (nodes, roots)], ["node", "root"])
+
+
 def _collapse_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if lot := list(batches):
-        table = pa.Table.from_batches(lot)
-        nodes, roots = spanning_stars(table["node"].to_numpy(), table["root"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+    lot = [[end.flatten().to_numpy().reshape(len(end), -1) for end in batch.columns] for batch in filter(len, batches)]
+    if lot:
+        yield link_batch(*spanning_stars(*map(np.concatenate, zip(*lot))))
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -25,7 +25,7 @@ from basketline.llm.batches import text_blocks
 from basketline.llm.components import connected_components
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.minhash import Similarity
-from basketline.llm.tiles import MEMBER
+from basketline.llm.tiles import MEMBER, as_node
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint, stage
 from basketline.sources.tasks import map_batches
@@ -40,18 +40,19 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     an id but not a text are compared each by its own text. A null id counts as larger than any other. Other
     columns are ignored, and an empty table gives no rows.
     """
+    component_id = F.col("root")[0]
     return _components(docs, similarity).select(
         restored_id().alias("doc_id"),
         "n_shingles",
-        restored_id("component_id").alias("component_id"),
-        (F.col("doc_id") == F.col("component_id")).alias("kept"),
+        restored_id(component_id).alias("component_id"),
+        (F.col("doc_id") == component_id).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``duplicate_groups`` keeps, unchanged, and just one of those that repeat an id and a text."""
-    copies = _components(docs, similarity).groupBy(*MEMBER, "component_id").count()
-    stays = F.col("doc_id") == F.col("component_id")
+    """One row of each of the ``duplicate_groups``, unchanged: that with the smallest id, once if it is repeated."""
+    copies = _components(docs, similarity).groupBy(*MEMBER, "root").count()
+    stays = as_node() == F.col("root")
     exceptions = checkpoint(copies.where(~stays | (F.col("count") > 1)).select(*MEMBER, stays.alias("stays")))
     marked = lookup_join(docs.select(*_member_columns(), F.struct("*").alias("row")), exceptions, MEMBER, "left")
     single = marked.where(F.col("stays").isNull())
@@ -65,9 +66,8 @@ def _member_columns() -> list[Column]:
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*_member_columns(), text_or_empty().alias("text"))
     classed = _with_first_of_set(stage(_signed(texts, similarity)))
-    is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    unique = classed.where(F.col("first_id").isNull() & (F.col("n_shingles") > 0))
-    distinct = unique.unionByName(checkpoint(classed.where(is_first).dropDuplicates(MEMBER)))
+    unique = classed.where(F.col("first").isNull() & (F.col("n_shingles") > 0))
+    distinct = unique.unionByName(checkpoint(classed.where(as_node() == F.col("first")).dropDuplicates(MEMBER)))
     members = checkpoint(_bucket_members(distinct))
 
     def links_in(seats: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     roots = connected_components(links_in(tiles.seats_beside_first(members)))
     roots = connected_components(roots.union(links_in(tiles.seats_across_groups(members, roots))))
-    nodes = classed.select(*MEMBER, "n_shingles", F.coalesce("first_id", "doc_id").alias("node"))
-    return lookup_join(nodes, roots, ["node"], "left").withColumn("component_id", F.coalesce("root", "node"))
+    nodes = classed.select(*MEMBER, "n_shingles", F.coalesce("first", as_node()).alias("node"))
+    return lookup_join(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,8 +98,9 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_first_of_set(signed: DataFrame) -> DataFrame:
-    """Name the first of the rows that have the same shingle set; null for a row that is alone or has no shingles."""
-    sets = signed.where("n_shingles > 0").groupBy("set_hash").agg(*tiles.first_member(), F.count("*").alias("copies"))
+    """Name the ``first`` of the rows with the same shingle set; null for a row that is alone or has no shingles."""
+    by_set = signed.where("n_shingles > 0").groupBy("set_hash")
+    sets = by_set.agg(F.min(as_node()).alias("first"), F.count("*").alias("copies"))
     return lookup_join(signed, checkpoint(sets.where("copies > 1").drop("copies")), ["set_hash"], "left")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm.batches import raw_bytes
+from basketline.llm.components import LINKS, link_batch
 from basketline.llm.minhash import Similarity
 from basketline.operators.joins import lookup_join, spread
 from basketline.sources.scratch import checkpoint
@@ -25,29 +26,28 @@ MEMBER = ["doc_id", "text_hash"]
 
 _LOT_MEMBERS = 256
 _LOT_SHINGLES = 500_000
-_FIRST = ["first_id", "first_hash"]
 _SEAT = [*MEMBER, "probe", "probed", "group"]
 _SCREENED = "members array<struct<doc_id: long, text_hash: long>>, one array<int>, other array<int>"
 
 
-def first_member() -> list[Column]:
-    """Aggregates: the ``first_id`` and ``first_hash`` of a group of members."""
-    return [F.min(F.struct(*MEMBER))[name].alias(alias) for name, alias in zip(MEMBER, _FIRST)]
+def as_node() -> Column:
+    """The row's member as a node of the graph of links."""
+    return F.array(*MEMBER)
 
 
 def seats_beside_first(members: DataFrame) -> DataFrame:
     """Tiles that set each bucket's first member against the others, once however many buckets they share."""
-    firsts = checkpoint(members.groupBy("bucket").agg(*first_member()))
-    others = lookup_join(members, firsts, ["bucket"]).where("doc_id != first_id")
+    firsts = checkpoint(members.groupBy("bucket").agg(F.min(as_node()).alias("first")))
+    others = lookup_join(members, firsts, ["bucket"]).where(as_node() != F.col("first"))
     partners = checkpoint(others.drop("bucket").distinct())
-    lots = partners.groupBy(*_FIRST).agg(_lots_needed(F.count("*"), F.sum("n_shingles")).alias("lots"))
-    dealt = lookup_join(partners, checkpoint(lots.where("lots > 1")), _FIRST, "left")
+    lots = partners.groupBy("first").agg(_lots_needed(F.count("*"), F.sum("n_shingles")).alias("lots"))
+    dealt = lookup_join(partners, checkpoint(lots.where("lots > 1")), ["first"], "left")
 
-    tile = F.xxhash64(*_FIRST, _lot_among(F.coalesce("lots", F.lit(1))))
-    first = [F.col(name).alias(alias) for name, alias in zip(_FIRST, MEMBER)]
+    tile = F.xxhash64("first", _lot_among(F.coalesce("lots", F.lit(1))))
+    first = [F.col("first")[place].alias(name) for place, name in enumerate(MEMBER)]
     both = F.array(F.struct(*first, F.lit(True).alias("probe")), F.struct(*MEMBER, F.lit(False).alias("probe")))
     seats = dealt.select(tile.alias("tile"), F.inline(both)).distinct()
-    return seats.withColumns({"probed": ~F.col("probe"), "group": F.col("doc_id")})
+    return seats.withColumns({"probed": ~F.col("probe"), "group": F.col("probe").cast("long")})
 
 
 def seats_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def seats_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
     The strays are dealt into the first lots and the largest group into the rest. A tile is a lot of strays and a
     lot that is the same or a later one.
     """
-    grouped = lookup_join(members, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    grouped = grouped.withColumn("group", F.coalesce("root", "doc_id"))
+    grouped = lookup_join(members.withColumn("node", as_node()), roots, ["node"], "left")
+    grouped = grouped.withColumn("group", F.xxhash64(F.coalesce("root", "node")))
     seated = lookup_join(grouped, checkpoint(_divided_buckets(grouped)), ["bucket"])
 
     is_stray, stray_lots, group_lots = F.col("group") != F.col("largest"), F.col("stray_lots"), F.col("group_lots")
@@ -94,12 +94,13 @@ def verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         for batch in batches:
             rows = zip(batch["seats"], batch["one"], batch["other"])
             links = [link for row in rows for link in _confirmed_links(*(cell.values for cell in row), similarity)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+            if links:
+                yield link_batch(*map(np.array, zip(*links)))
 
     wanted = tiles.select("tile", F.inline("members"))
     needed = lookup_join(texts, checkpoint(wanted.select(*MEMBER).distinct()), MEMBER).dropDuplicates(MEMBER)
     with_texts = _gathered(spread(wanted.join(needed, MEMBER), "tile"), [*MEMBER, "text"])
-    return map_batches(with_texts.join(tiles.drop("members"), "tile"), verify, "node long, root long")
+    return map_batches(with_texts.join(tiles.drop("members"), "tile"), verify, LINKS)
 
 
 def _lots_needed(members: Column, shingles: Column) -> Column:
@@ -150,11 +151,11 @@ def _surviving_pairs(seats: pa.StructArray, similarity: Similarity) -> tuple[lis
 
 def _confirmed_links(
     seats: pa.StructArray, one: pa.Array, other: pa.Array, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A pair that earlier links of the tile already connect isn't tested."""
-    ids, sets = seats.field("doc_id").to_pylist(), similarity.shingle_sets(seats.field("text"))
-    groups = np.arange(len(ids))
+    nodes = np.column_stack([seats.field(name).to_numpy() for name in MEMBER])
+    sets, groups = similarity.shingle_sets(seats.field("text")), np.arange(len(nodes))
     for a, b in zip(one.to_numpy(), other.to_numpy()):
         if groups[a] != groups[b] and similarity.confirmed(sets[a], sets[b]):
             groups[groups == groups[b]] = groups[a]
-            yield ids[a], ids[b]
+            yield nodes[a], nodes[b]

@@ -57,8 +57,9 @@ def test_components_of_a_graph_that_needs_many_lots(spark, configure):
     ids = random.Random(0).sample(range(10_000), 600)
     links = [*zip(ids[:299], ids[1:300]), *((10**6, other) for other in ids[300:])]
     expected = brute_force.components([*ids, 10**6], links)
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+    graph = spark.createDataFrame(links, "a long, b long").selectExpr("array(a, -a)", "array(b, -b)")
+    found = sorted(connected_components(graph).collect())
+    assert found == sorted(([node, -node], [root, -root]) for node, root in expected.items() if node != root)
 
 
 @pytest.mark.parametrize(("shared", "banded", "surviving"), [(300, 1.0, 1.0), (200, 0.87, 0.0), (60, 0.016, 0.0)])
