@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from basketline.session import build_session
@@ -10,6 +11,10 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Properties are about results. A first call's imports, or a busy machine, must not fail them.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():
