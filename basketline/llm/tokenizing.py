@@ -27,9 +27,10 @@ from basketline.llm.batches import BLOCK_BYTES, binary_array, offsets_of, raw_by
 from basketline.llm.expressions import text_or_empty
 from basketline.sources.tasks import send_package
 
-_REMEMBERED_BYTES = 128 * 1024 * 1024
-_ENTRY_OVERHEAD = 130
+_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BATCHES = 1000
 _PIECES_PER_CALL = 4096
+_ENCODED = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 # The splitting pattern of tokenizers that drop white space and mark word ends.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes, in UTF-8, of the white space outside ASCII.
@@ -101,8 +102,7 @@ class PieceEncoder:
         self._encoder = encoder
         self._id_type = np.dtype(f"<u{id_bytes}")
         self._cut_between, self._cut_before = _certain_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known: list[pa.RecordBatch] = []
 
     def encode_blocks(self, texts: pa.Array) -> Iterator[pa.BinaryArray]:
         """The packed ids of each text, for a bounded block of texts at a time."""
@@ -124,29 +124,30 @@ class PieceEncoder:
         return np.flatnonzero(cut)
 
     def _ids_of(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            some = missing[first : first + _PIECES_PER_CALL]
-            for index, ids in zip(some, self._packed([pieces[index].decode(errors="replace") for index in some])):
-                found[index] = self._known[pieces[index]] = ids
-                self._known_bytes += _ENTRY_OVERHEAD + len(pieces[index]) + len(ids)
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._forget_newest()
-        return pa.array(found, pa.binary())
-
-    def _packed(self, pieces: list[str]) -> list[bytes]:
-        encoded = list(self._encoder.encode(pieces))
+        """Known pieces are held as Arrow arrays, which take a fifth of the memory of a dictionary."""
+        known = pa.Table.from_batches(self._known, _ENCODED)
+        places = pc.index_in(known["piece"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct)) == 0)
+        new = distinct.take(missing)
+        learned = [self._encoded(new[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL)]
+        self._remember(learned)
+        ids = [*known["ids"].filter(places.is_valid()).chunks, *(batch["ids"] for batch in learned)]
+        return pa.chunked_array(ids, pa.binary()).combine_chunks().take(np.argsort(np.concatenate([found, missing])))
+
+    def _encoded(self, pieces: pa.BinaryArray) -> pa.RecordBatch:
+        raw = pieces.to_numpy(zero_copy_only=False)
+        encoded = list(self._encoder.encode([piece.decode(errors="replace") for piece in raw]))
         flat = np.array([token for ids in encoded for token in ids], self._id_type)
         offsets = offsets_of(np.array([len(ids) for ids in encoded])) * self._id_type.itemsize
-        return binary_array(flat, offsets).to_numpy(zero_copy_only=False).tolist()
-
-    def _forget_newest(self) -> None:
-        """Frequent pieces turn up early, so the latest are the least likely to be needed again."""
-        while self._known_bytes > _REMEMBERED_BYTES * 3 // 4:
-            piece, ids = self._known.popitem()
-            self._known_bytes -= _ENTRY_OVERHEAD + len(piece) + len(ids)
+        return pa.record_batch([pa.array(raw, pa.binary()), binary_array(flat, offsets)], _ENCODED)
+
+    def _remember(self, learned: list[pa.RecordBatch]) -> None:
+        """Frequent pieces turn up early, so room is made in the middle: the oldest and the newest stay."""
+        self._known += learned
+        held = sum(batch.get_total_buffer_size() for batch in self._known)
+        while held > _REMEMBERED_BYTES or len(self._known) > _REMEMBERED_BATCHES:
+            held -= self._known.pop(len(self._known) // 2).get_total_buffer_size()
 
 
 def _certain_cuts(spec: dict) -> tuple[np.ndarray, np.ndarray]:
