@@ -228,7 +228,6 @@ def test_held_out_reviews_are_predicted(spark, data_root):
     tables = [read_table(spark, str(data_root / "sf0.1"), name) for name in ("shop_quotes", "quote_reviews")]
     held_out = reviews.judge_with_holdout(*tables).where("data_role = 'holdout'").toPandas()
     is_error, flagged = held_out.verdict == "feed_error", held_out.predicted_verdict == "feed_error"
-    print("FIGURES", (held_out.verdict == held_out.predicted_verdict).mean(), is_error[flagged].mean(), flagged[is_error].mean())
     assert (held_out.verdict == held_out.predicted_verdict).mean() > 0.9
     assert min(is_error[flagged].mean(), flagged[is_error].mean()) > 0.8
 
@@ -240,7 +239,6 @@ def test_recorded_relaunches_are_found_without_looking_at_the_record(spark, data
     recorded = products.toPandas().set_index("product_id").replaces_id[found.index]
     possible = pd.to_datetime(recorded.map(found.last_seen)) < pd.to_datetime(found.first_seen)
     right, suggested = found.suggested_id == recorded, found.dropna(subset="suggested_id")
-    print("FIGURES", right.sum() / len(suggested), right[possible].mean())
     assert right.sum() > 0.92 * max(len(suggested), possible.sum())
     assert suggested.suggested_id.is_unique
     assert (suggested.suggested_id.map(found.last_seen) < suggested.first_seen).all()
