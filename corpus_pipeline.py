@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter by quality, drop near duplicates, redact, and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns they were given. An empty table passes through all of them as an empty one.
+All but the last return the columns they were given, whatever those are called. Texts of any length are processed
+whole, a null id counts as the largest, and an empty table passes through all stages as an empty one.
 """
 
 from __future__ import annotations
