@@ -36,7 +36,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the array of each whole text's token ids under a byte-level BPE file of the ``tokenizers`` format.
 
     A null or empty text has none. No special token is added, but one that is spelled out in a text is recognised.
-    Every row is encoded on its own, whatever its id and however often it is repeated.
+    Every row is encoded on its own, whatever its id and however often it is repeated. A column that is already
+    called ``ids`` is replaced, and an empty table gives no rows.
     """
     definition = shared_definition(tokenizer_path)
 

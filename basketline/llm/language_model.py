@@ -17,6 +17,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,9 +112,9 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` predicts each token from the longest retained suffix of what precedes it; ``base_score`` uses the
     root alone. A null or empty text is just the end token. Rows that share an id, or have none, are added up.
+    Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    shared, shards = broadcast((model.smoothing, model.states)), model.shards
+    shared, shards = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states)), model.shards
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smoothing, states = shared.value
@@ -121,8 +122,7 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
             tokens, lengths = tokens_of(block["text"])
             doc_ids, order = block["doc_id"].to_numpy(), np.argsort(tokens)
             reached = states[smoothing.tree.longest_suffixes(tokens)]
-            packets = _packets(tokens[order], reached[order], np.repeat(doc_ids, lengths)[order], shards)
-            yield packets.append_column("sender", pa.repeat(doc_ids[0], len(packets)))
+            yield _packets(tokens[order], reached[order], np.repeat(doc_ids, lengths)[order], shards)
 
     def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smoothing, _ = shared.value
@@ -134,26 +134,28 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 else:
                     yield _scored(smoothing, seen, arrays)
 
-    # A shard that holds a very frequent token is copied, and its packets are dealt among the copies.
-    tokens_per_copy = max(1, model.train_tokens / max(shards, task_count(docs)))
-    copies = F.greatest(F.round(F.col("tokens") / tokens_per_copy).cast("int"), F.lit(1))
-    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
-    counts = model.counts.select("shard", every_copy.alias("copy"), F.lit(True).alias("is_counts"), "packet")
     texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
-    asked = map_batches(texts, occurrences, f"{_PACKETS}, sender long")
-    one_copy = F.pmod(F.hash("sender"), F.coalesce("copies", F.lit(1)))
-    dealt = lookup_join(asked, model.counts.select("shard", copies.alias("copies")), ["shard"], "left").select(
-        "shard", one_copy.alias("copy"), F.lit(False).alias("is_counts"), "packet"
-    )
-    sums = (
-        counts.unionByName(dealt)
-        .repartition(max(shards, task_count(docs)), "shard", "copy")
-        .sortWithinPartitions("shard", F.desc("is_counts"))
-        .transform(map_batches, document_sums, _SUMS)
-    )
+    sums = map_batches(_behind_their_counts(map_batches(texts, occurrences, _PACKETS), model), document_sums, _SUMS)
     return sums.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
 
 
+def _behind_their_counts(asked: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """Bring each packet into a task that has been handed its shard's counts just before.
+
+    A shard that holds a very frequent token is copied, and the sending tasks are dealt among its copies. So a task
+    that is retried sends the same tokens to the same copy, in whatever order it reads its rows.
+    """
+    tasks = max(model.shards, task_count(asked))
+    needed = F.round(F.col("tokens") / max(1, model.train_tokens / tasks)).cast("int")
+    shards = model.counts.withColumn("copies", F.greatest(needed, F.lit(1)))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    one_copy = F.spark_partition_id() % F.coalesce("copies", F.lit(1))
+    counts = shards.select("shard", every_copy.alias("copy"), F.lit(True).alias("is_counts"), "packet")
+    dealt = lookup_join(asked, shards.where("copies > 1").select("shard", "copies"), ["shard"], "left")
+    both = counts.union(dealt.select("shard", one_copy, F.lit(False), "packet"))
+    return both.repartition(tasks, "shard", "copy").sortWithinPartitions("shard", F.desc("is_counts"))
+
+
 def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
     """A tree that holds every context with ``min_share`` of the tokens, and the number of tokens.
 
@@ -178,7 +180,8 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> t
     hashes, parents, depths = (np.append(0, found[name].to_numpy()) for name in ("context", "parent", "depth"))
     order = np.argsort(hashes.view(np.uint64))
     hashes, parents = hashes.view(np.uint64)[order], parents.view(np.uint64)[order]
-    return ContextTree(hashes, np.searchsorted(hashes, parents).astype(np.uint32), depths[order]), train_tokens
+    parent_nodes = pc.index_in(parents, pa.array(hashes)).fill_null(ROOT).to_numpy().astype(np.uint32)
+    return ContextTree(hashes, parent_nodes, depths[order]), train_tokens
 
 
 def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:

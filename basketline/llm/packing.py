@@ -40,7 +40,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Only the histogram of lengths
     leaves the executors, and the plan made from it has a size that depends on ``capacity`` alone. The n-th piece
     of a length then takes the plan's n-th slot for that length. Ties and repeated rows get a slot each, and an
-    empty table gives no rows.
+    empty table gives no rows. Columns with the names of the added ones are replaced.
     """
     stored = stage(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")))
     histogram = dict(stored.groupBy("length").count().collect())

@@ -30,7 +30,8 @@ _DOUBTING_WORDS = ("version", "isbn", "sku", "order", "invoice", "serial", "chec
 class Recognizer:
     """A kind of personal data. A match that ``validator`` confirms starts at ``score``; ``context`` words raise it.
 
-    Every confirmed match has one of the ``markers``, the inside of a character class.
+    Every confirmed match has one of the ``markers``, the inside of a character class. The matches of a ``fallback``
+    count only where no other span covers them.
     """
 
     kind: str
@@ -39,8 +40,10 @@ class Recognizer:
     context: tuple[str, ...]
     validator: Callable[[Column], Column] | None = None
     markers: str = "0-9"
+    fallback: bool = False
 
 
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
 # The length of an IBAN, and the countries that use it. Others are matched by their grouping alone.
 _IBAN_COUNTRIES = {
@@ -68,13 +71,7 @@ CORE_RECOGNIZERS = (
         ("ip", "address", "host", "server", "client", "login"),
         validators.is_ip_address,
     ),
-    Recognizer(
-        "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
-        0.8,
-        ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-        validators.is_card_number,
-    ),
+    Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.8, _CARD_WORDS, validators.is_card_number),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.75, _PHONE_WORDS, validators.is_phone_number),
 )
 RECOGNIZERS = (
@@ -108,6 +105,23 @@ RECOGNIZERS = (
         ("token", "secret", "password", "passwd", "key", "apikey", "bearer", "credential"),
         validators.mixes_letters_and_digits,
     ),
+    # The core patterns run on into a number next to theirs, such as an expiry date, and then fail their checks.
+    Recognizer(
+        "adjoining_card",
+        r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])",
+        0.6,
+        _CARD_WORDS,
+        validators.is_card_number,
+        fallback=True,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+        0.6,
+        _PHONE_WORDS,
+        validators.is_phone_number,
+        fallback=True,
+    ),
 )
 
 
@@ -119,7 +133,8 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
     """
     text = text_or_empty(text)
     found = F.concat(*[_confirmed_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])
-    ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
+    fallbacks = [recognizer.kind for recognizer in recognizers if recognizer.fallback]
+    ordered = _without_covered(F.sort_array(F.filter(found, lambda span: span["score"] >= min_score)), fallbacks)
     # One quick scan spares a text without any marker all the others.
     worth_searching = text.rlike(f"[{''.join(sorted({recognizer.markers for recognizer in recognizers}))}]")
     spans = F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in _SPAN_FIELDS]))
@@ -129,7 +144,11 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
 def find_pii(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add the ``pii_spans`` of each row's text as ``spans``. A null or empty text has none; every row stays."""
+    """Add the ``pii_spans`` of each row's text as ``spans``. A null or empty text has none.
+
+    Every row stays and is searched whole, whatever its id, its length and its repeats. A column that is already
+    called ``spans`` is replaced, and an empty table gives no rows.
+    """
     return docs.withColumn("spans", evaluate_once(pii_spans(F.col("text"), recognizers, min_score)))
 
 
@@ -173,6 +192,15 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
 
 
+def _without_covered(ordered: Column, kinds: Sequence[str]) -> Column:
+    """Drop the spans of these kinds that lie inside an earlier one."""
+
+    def needed(spans: Column, reached: Column) -> Column:
+        return F.filter(spans, lambda s, i: (i == 0) | ~s["kind"].isin(*kinds) | (s["end"] > F.get(reached, i - 1)))
+
+    return let(ordered, lambda spans: let(running(spans["end"], F.greatest), lambda reached: needed(spans, reached)))
+
+
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     def adjusted(nearby: Column) -> Column:
         def mentions(words: Sequence[str]) -> Column:

@@ -57,7 +57,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words, null and empty ones included, and texts with over half their
     words in repeated windows. A document is kept if it passes that and no learned rule covers it. Every row is
-    judged on its own text alone, whatever its id and however often it is repeated.
+    judged on its own whole text, whatever its id and however often it is repeated. Columns with the names
+    of the added ones are replaced, and an empty table gives no rows.
     """
     judged = docs.withColumn("kept", evaluate_once(_verdict(rules)))
     return judged.withColumns({name: F.col("kept")[name] for name in VERDICT_COLUMNS})

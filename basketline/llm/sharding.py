@@ -24,7 +24,8 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     the shards even. A shard is made of many small ranges, and no task sorts more than one range at a time.
 
     A null text has size 1, and a null id sorts last within its key. Repeated rows get a slot each, in one shard.
-    With fewer documents than shards some shards stay empty; an empty table gives no rows. ``docs`` is read twice.
+    With fewer documents than shards some shards stay empty; an empty table gives no rows. A text is never cut, so a
+    very long one enlarges its shard. Columns with the names of the added ones are replaced. ``docs`` is read twice.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -31,7 +31,8 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), max_weight:
     The terms are the lower-cased words. Each votes on every bit, for it where its own hash has the bit and against
     it where not. Its weight is its frequency in the text, up to ``max_weight`` so that the commonest words of a
     language don't make all its texts alike. A tie gives 0, so a null or wordless text has the fingerprint 0.
-    Rows with equal keys, null ones included, vote together; repeating a row changes nothing.
+    Rows with equal keys, null ones included, vote together; repeating a row changes nothing. Other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def weighted(hashes: Column) -> Column:
@@ -73,7 +74,8 @@ def count_near(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame
     others = _neighbours(classes, radius, blocks).select("fingerprint", in_reach.alias("n_near"))
     own = classes.where("members > 1").select("fingerprint", (F.col("members") - 1).alias("n_near"))
     totals = checkpoint(others.unionByName(own).groupBy("fingerprint").agg(F.sum("n_near").alias("n_near")))
-    return lookup_join(prints.drop("n_near"), totals, ["fingerprint"], "left").fillna({"n_near": 0})
+    rows = prints.drop("n_near").select("fingerprint", F.struct("*").alias("row"))
+    return lookup_join(rows, totals, ["fingerprint"], "left").fillna({"n_near": 0}).select("row.*", "n_near")
 
 
 def _majority(tally: Column) -> Column:

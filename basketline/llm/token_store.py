@@ -60,7 +60,8 @@ def write_tokens(
     """Write ``doc_id`` and ``ids``, packed as ``token_ids`` gives them, to a new store.
 
     Null ids count as none. Rows that share a ``doc_id`` are all stored, ordered by their bytes, and those with a
-    null one come last. An empty table gives an empty store.
+    null one come last. A long document runs on through many chunks. Other columns are ignored, and an empty table
+    gives an empty store.
     """
     spark = encoded.sparkSession
     paths.require_empty(spark, path)

@@ -46,6 +46,9 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
         'token = "0123456789abcdef0123456789abcdef"': ["secret"],
         "api_key=0123456789abcdef0123456789abcdef": ["secret"],
         "commit 0123456789abcdef0123456789abcdef": [],
+        f"{CARD} and +1 (555) 555-0100": ["card", "phone"],
+        f"{CARD} 12 2030": ["adjoining_card"],
+        "+1 (555) 555-0100 4111111111111111": ["adjoining_phone", "adjoining_card"],
         "the key is incomprehensibilitiesness": [],
     }
     assert dict(zip(cases, ([span.kind for span in spans] for spans in spans_of(spark, list(cases))))) == cases
