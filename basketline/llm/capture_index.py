@@ -7,22 +7,19 @@ order, are the index. A URL with very many captures spans several ranges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from basketline.llm.batches import run_starts
 from basketline.llm.loser_tree import merge_runs
 from basketline.llm.ranges import balanced_ranges, task_count
 from basketline.operators.joins import lookup_join, spread
 from basketline.sources.scratch import checkpoint, stage
-from basketline.sources.tasks import map_batches
+from basketline.sources.tasks import send_package
 
 # A record's place breaks ties, so the order is total.
 _KEY = ["url_key", "fetched_at", "archive", "offset"]
@@ -60,13 +57,13 @@ def capture_histories(captures: DataFrame, captures_per_range: int = 200_000) ->
     ``capture_no`` counts from 0 through the ``n_captures`` of one URL key. Other columns than those of
     ``read_archives`` are left out, and so are payloads. No captures give no rows.
     """
+    send_package(captures.sparkSession)
     runs = stage(_sorted_runs(captures.withColumn("url_key", url_key(F.col("url"))).select(*_KEY, *_CARRIED)))
     ranges = balanced_ranges(runs, F.struct(*_KEY), F.lit(1), _RANGES_PER_TASK * task_count(runs), captures_per_range)
     first_positions = list(accumulate((summary.rows for summary in ranges.summaries), initial=0))
     sliced = runs.withColumn("position", ranges.lookup(ranges.number_of(F.struct(*_KEY)), first_positions))
     by_range = spread(sliced, "position").groupBy("position")
-    merged = by_range.applyInArrow(_merge_range, sliced.drop("run", "line").schema)
-    index = checkpoint(merged)
+    index = checkpoint(by_range.applyInArrow(_merge_range, sliced.drop("run", "line").schema))
 
     histories = index.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("n_captures"))
     return lookup_join(index, checkpoint(histories.where("n_captures > 1")), ["url_key"], "left").select(
@@ -77,17 +74,9 @@ def capture_histories(captures: DataFrame, captures_per_range: int = 200_000) ->
 
 
 def _sorted_runs(captures: DataFrame) -> DataFrame:
-    """Sort each batch where it is, without a shuffle. A ``run`` is named after its first record."""
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            run = batch.sort_by([(name, "ascending") for name in _KEY])
-            name = xxhash.xxh3_64_intdigest(f"{run['archive'][0]}@{run['offset'][0]}".encode()) >> 1
-            run = run.append_column("run", pa.repeat(name, len(run)))
-            yield run.append_column("line", pa.array(np.arange(len(run))))
-
-    added = [StructField("run", LongType()), StructField("line", LongType())]
-    return map_batches(captures, sort, StructType([*captures.schema, *added]))
+    """Each task sorts the captures it has read, without a shuffle, and numbers the lines of that ``run``."""
+    numbers = {"run": F.spark_partition_id(), "line": F.monotonically_increasing_id()}
+    return captures.sortWithinPartitions(*_KEY).withColumns(numbers)
 
 
 def _merge_range(slices: pa.Table) -> pa.Table:

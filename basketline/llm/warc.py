@@ -17,7 +17,7 @@ from basketline.llm.batches import BLOCK_BYTES, rows_of
 from basketline.llm.expressions import NO_ID, filled_id, text_or_empty
 from basketline.llm.ranges import task_count
 from basketline.llm.warc_records import Record, read_records
-from basketline.operators.joins import lookup_join, spread
+from basketline.operators.joins import lookup_join
 from basketline.sources import paths, task_files
 from basketline.sources.scratch import checkpoint
 from basketline.sources.tasks import map_batches
@@ -25,6 +25,7 @@ from basketline.sources.tasks import map_batches
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
 _HEADER_BYTES = 500
+_MANIFEST = "number long, archive string"
 _NO_URL = "about:invalid"
 _ID_PREFIX = "urn:page:"
 _RECORD_ID = re.compile(rf"<{_ID_PREFIX}(-?[0-9]+):")
@@ -53,7 +54,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and
     the others are revisits of it. Rows that repeat that id and payload are responses too. A timestamp column
     ``fetched_at`` gives the records' dates; without one they get ``UNKNOWN_TIME``. Null html is an empty payload,
-    a null id counts as the largest, and white space and control characters in a URL are percent-encoded.
+    a null id counts as the largest, and white space and control characters in a URL are percent-encoded. Other
+    columns are ignored, a page of any length is one record, and an empty table gives no archive.
 
     Each archive takes about ``archive_bytes`` of payloads at most. The list of archives is committed last.
     """
@@ -82,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
             with task_files.created(f"{folder}/archives/{name}") as file:
                 for row in members:
                     file.write(_record(row).compressed())
-            yield pa.record_batch({"archive": [name]})
+            yield pa.record_batch({"number": [number], "archive": [name]})
 
     refers_to = F.nullif(F.col("original"), F.col("page_id"))
     records = lookup_join(digested, revisited, ["digest"], "left").withColumns(
@@ -94,7 +96,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100, ar
     )
     dealt = records.repartitionById(archives, "archive")
     in_order = dealt.sortWithinPartitions("archive", "page_id", "url", "fetched_at", "digest")
-    map_batches(in_order, write, "archive string").write.parquet(f"{path}/manifest")
+    map_batches(in_order, write, _MANIFEST).write.parquet(f"{path}/manifest")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
@@ -119,8 +121,9 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -
                         captures, held = [], 0
             yield pa.RecordBatch.from_pylist(captures, schema)
 
-    manifest = spark.read.schema("archive string").parquet(f"{path}/manifest")
-    return spread(manifest).transform(map_batches, read, from_arrow_schema(schema))
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
+    one_each = manifest.repartitionById(max(1, manifest.count()), F.col("number").cast("int"))
+    return map_batches(one_each, read, from_arrow_schema(schema))
 
 
 def _fetch_time(pages: DataFrame) -> Column:
