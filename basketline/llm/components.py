@@ -31,13 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = checkpoint(links.toDF("node", "root").where("node != root"))
     lot_size = min(_LINKS_PER_LOT, limit_for(edges, ROWS_PER_TASK))
-    while True:
-        lots = max(1, math.ceil(edges.count() / lot_size))
-        collapsed = map_batches(edges.repartition(lots, "node", "root"), _collapse_lot, LINKS)
-        edges = checkpoint(collapsed.distinct())
+    while (lots := math.ceil(edges.count() / lot_size)) > 1:
+        edges = checkpoint(map_batches(edges.repartition(lots, "node", "root"), _collapse_lot, LINKS).distinct())
         if _is_stars(edges):
             return edges
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    # Links that fill just one lot are stars as soon as it is collapsed.
+    return checkpoint(map_batches(edges.repartition(1), _collapse_lot, LINKS))
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

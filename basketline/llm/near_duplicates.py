@@ -65,17 +65,18 @@ def _member_columns() -> list[Column]:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*_member_columns(), text_or_empty().alias("text"))
-    classed = _with_first_of_set(stage(_signed(texts, similarity)))
-    unique = classed.where(F.col("first").isNull() & (F.col("n_shingles") > 0))
-    distinct = unique.unionByName(checkpoint(classed.where(as_node() == F.col("first")).dropDuplicates(MEMBER)))
-    members = checkpoint(_bucket_members(distinct))
+    signed = stage(_signed(texts, similarity))
+    sets = stage(_distinct_sets(signed))
+    members = checkpoint(tiles.bucket_members(sets))
 
     def links_in(seats: DataFrame) -> DataFrame:
-        return tiles.verified(checkpoint(tiles.screened(seats, distinct, similarity)), texts, similarity)
+        return tiles.verified(checkpoint(tiles.screened(seats, sets, similarity)), texts, similarity)
 
     roots = connected_components(links_in(tiles.seats_beside_first(members)))
     roots = connected_components(roots.union(links_in(tiles.seats_across_groups(members, roots))))
-    nodes = classed.select(*MEMBER, "n_shingles", F.coalesce("first", as_node()).alias("node"))
+    copied = sets.where("copies > 1").select("set_hash", as_node().alias("node"))
+    rows = lookup_join(signed.select(*MEMBER, "n_shingles", "set_hash"), copied, ["set_hash"], "left")
+    nodes = rows.withColumn("node", F.coalesce("node", as_node()))
     return lookup_join(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
 
 
@@ -97,15 +98,8 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sign, _SIGNED)
 
 
-def _with_first_of_set(signed: DataFrame) -> DataFrame:
-    """Name the ``first`` of the rows with the same shingle set; null for a row that is alone or has no shingles."""
-    by_set = signed.where("n_shingles > 0").groupBy("set_hash")
-    sets = by_set.agg(F.min(as_node()).alias("first"), F.count("*").alias("copies"))
-    return lookup_join(signed, checkpoint(sets.where("copies > 1").drop("copies")), ["set_hash"], "left")
-
-
-def _bucket_members(signed: DataFrame) -> DataFrame:
-    """A row for each member of a bucket that has several."""
-    entries = signed.select(*MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return lookup_join(entries, shared, ["bucket"])
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """For each shingle set that isn't empty, the first of the rows that have it and the number of those ``copies``."""
+    first = F.min(F.struct(*MEMBER, "n_shingles", "bands", "sketch"))
+    sets = signed.where("n_shingles > 0").groupBy("set_hash").agg(first.alias("first"), F.count("*").alias("copies"))
+    return sets.select("set_hash", "first.*", "copies")

@@ -35,19 +35,25 @@ def as_node() -> Column:
     return F.array(*MEMBER)
 
 
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """A row for each member of a bucket that has several, with the bucket's first member and the ``lots`` it needs."""
+    entries = signed.select(*MEMBER, "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        *[F.min_by(name, "doc_id").alias(f"first_{name}") for name in MEMBER],
+        _lots_needed(F.count("*"), F.sum("n_shingles")).alias("lots"),
+        F.count("*").alias("members"),
+    )
+    return lookup_join(entries, checkpoint(buckets.where("members > 1").drop("members")), ["bucket"])
+
+
 def seats_beside_first(members: DataFrame) -> DataFrame:
     """Tiles that set each bucket's first member against the others, once however many buckets they share."""
-    firsts = checkpoint(members.groupBy("bucket").agg(F.min(as_node()).alias("first")))
-    others = lookup_join(members, firsts, ["bucket"]).where(as_node() != F.col("first"))
-    partners = checkpoint(others.drop("bucket").distinct())
-    lots = partners.groupBy("first").agg(_lots_needed(F.count("*"), F.sum("n_shingles")).alias("lots"))
-    dealt = lookup_join(partners, checkpoint(lots.where("lots > 1")), ["first"], "left")
-
-    tile = F.xxhash64("first", _lot_among(F.coalesce("lots", F.lit(1))))
-    first = [F.col("first")[place].alias(name) for place, name in enumerate(MEMBER)]
-    both = F.array(F.struct(*first, F.lit(True).alias("probe")), F.struct(*MEMBER, F.lit(False).alias("probe")))
-    seats = dealt.select(tile.alias("tile"), F.inline(both)).distinct()
-    return seats.withColumns({"probed": ~F.col("probe"), "group": F.col("probe").cast("long")})
+    first = [f"first_{name}" for name in MEMBER]
+    tile = F.min(F.xxhash64("bucket", _lot_among(F.col("lots"))))
+    partners = members.where(as_node() != F.array(*first)).groupBy(*first, *MEMBER).agg(tile.alias("tile"))
+    probing = F.struct(*[F.col(f"first_{name}").alias(name) for name in MEMBER], F.lit(True).alias("probe"))
+    seats = partners.select("tile", F.inline(F.array(probing, F.struct(*MEMBER, F.lit(False).alias("probe")))))
+    return seats.distinct().withColumns({"probed": ~F.col("probe"), "group": F.col("probe").cast("long")})
 
 
 def seats_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -63,13 +69,16 @@ def seats_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
     is_stray, stray_lots, group_lots = F.col("group") != F.col("largest"), F.col("stray_lots"), F.col("group_lots")
     lot = F.when(is_stray, _lot_among(stray_lots)).otherwise(stray_lots + _lot_among(group_lots))
     met = F.explode(F.sequence(F.lit(0), stray_lots + F.when(is_stray, group_lots).otherwise(0) - 1))
-    return seated.select("*", lot.alias("lot"), met.alias("met")).select(
+    seats = seated.select("*", lot.alias("lot"), met.alias("met")).select(
         F.xxhash64("bucket", F.least("lot", "met"), F.greatest("lot", "met")).alias("tile"),
         *MEMBER,
         (F.col("lot") <= F.col("met")).alias("probe"),
         (F.col("lot") >= F.col("met")).alias("probed"),
         "group",
     )
+    # Small groups meet in many bands alike, and each such tile is needed only once.
+    different = _gathered(seats, _SEAT).groupBy("seats").agg(F.min("tile").alias("tile"))
+    return different.select("tile", F.inline("seats"))
 
 
 def screened(seats: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -80,9 +89,7 @@ def screened(seats: DataFrame, signed: DataFrame, similarity: Similarity) -> Dat
             if survivors := [found for tile in batch["seats"] if (found := _surviving_pairs(tile.values, similarity))]:
                 yield pa.record_batch([pa.array(column) for column in zip(*survivors)], ["members", "one", "other"])
 
-    # Small groups meet in many bands alike, and each such tile is needed only once.
-    different = _gathered(seats, _SEAT).groupBy("seats").agg(F.min("tile").alias("tile"))
-    sketched = different.select("tile", F.inline("seats")).join(signed.select(*MEMBER, "n_shingles", "sketch"), MEMBER)
+    sketched = seats.join(signed.select(*MEMBER, "n_shingles", "sketch").hint("merge"), MEMBER)
     tiles = _gathered(spread(sketched, "tile"), [*_SEAT, "n_shingles", "sketch"])
     return map_batches(tiles, screen, _SCREENED).distinct().withColumn("tile", F.xxhash64("members", "one", "other"))
 
@@ -98,9 +105,9 @@ def verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                 yield link_batch(*map(np.array, zip(*links)))
 
     wanted = tiles.select("tile", F.inline("members"))
-    needed = lookup_join(texts, checkpoint(wanted.select(*MEMBER).distinct()), MEMBER).dropDuplicates(MEMBER)
-    with_texts = _gathered(spread(wanted.join(needed, MEMBER), "tile"), [*MEMBER, "text"])
-    return map_batches(with_texts.join(tiles.drop("members"), "tile"), verify, LINKS)
+    needed = lookup_join(texts, wanted.select(*MEMBER), MEMBER, "left_semi").dropDuplicates(MEMBER)
+    with_texts = _gathered(spread(wanted.join(needed.hint("merge"), MEMBER), "tile"), [*MEMBER, "text"])
+    return map_batches(with_texts.join(tiles.drop("members").hint("merge"), "tile"), verify, LINKS)
 
 
 def _lots_needed(members: Column, shingles: Column) -> Column:
