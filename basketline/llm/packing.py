@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
@@ -16,7 +17,8 @@ from basketline.llm.ranges import constant_array, task_count
 from basketline.operators.joins import lookup_join
 from basketline.sources.scratch import checkpoint, stage
 
-_PIECES_PER_TASK = 1_000_000
+_TOKENS_PER_LOT = 32_000_000
+_LOTS_PER_TASK = 4
 _SLOTS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -70,8 +72,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _ranked_by_length(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt into lots that are numbered apart."""
-    lot_size = max(1, min(_PIECES_PER_TASK, sum(histogram.values()) // task_count(stored)))
-    lots = [-(-histogram.get(length, 0) // lot_size) for length in range(max(histogram, default=0) + 1)]
+    tokens = [length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)]
+    lot_size = max(1, min(_TOKENS_PER_LOT, sum(tokens) // (_LOTS_PER_TASK * task_count(stored))))
+    lots = [math.ceil(count / lot_size) for count in tokens]
     lots_of_length = F.get(constant_array(lots, LongType()), F.col("length").cast("int"))
     lot = F.pmod(F.xxhash64("row.doc_id", "row.piece"), lots_of_length)
     dealt = stored.withColumn("lot", lot)
