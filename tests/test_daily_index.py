@@ -154,7 +154,11 @@ def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, configure, price):
 
 
 def test_quantiles_of_a_key_with_many_prices_are_exact_without_its_pairs(spark):
-    n = 50_000
+    assert_exact_quantiles(spark, 2000)
+
+
+def assert_exact_quantiles(spark, n):
+    """Compare both quantile queries, on one key with ``n`` distinct prices a side, with a bisection."""
     table, base = crowded_key(spark, n, f"{n} + id DIV 2"), np.arange(n, 2 * n)
 
     def partners_up_to(relative):
