@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.operators.joins import lookup_join
@@ -15,6 +15,9 @@ from basketline.sources.scratch import checkpoint, stage
 _DISCOUNT = -0.1
 _ORDINARY_CUT = -0.5
 _ORDINARY_RISE = 0.35
+# A price has lasted if it is this close to the median of so many quoted days before it, or after it.
+_SAME_LEVEL = 0.1
+_NEIGHBOUR_DAYS = 5
 
 _PRIOR_LOG_ODDS = -6.0
 
@@ -23,7 +26,8 @@ def score_quotes(valid: DataFrame) -> DataFrame:
     """Every valid quote with its evidence, an ``error_score`` between 0 and 1 and a ``verdict``.
 
     The score is a scorecard on the log-odds scale, meant for ranking a review queue. The verdict is
-    "error" above 0.5, else "promotion" for a discount, else "regular".
+    "error" above 0.5, else "promotion" for a discount, else "regular". A price that lasts
+    for several days isn't odd, however far it is from its month's median.
     """
     score = 1 / (1 + F.exp(-_error_log_odds()))
     verdict = (
@@ -40,6 +44,8 @@ def quote_evidence(valid: DataFrame) -> DataFrame:
     ``price_deviation`` and ``sales_lift`` are log ratios to the month's median price and mean sales.
     ``peer_gap`` is the log ratio to the product's other quotes of the day, if there are any, and
     ``discount_share`` is the part of the category's quotes that are discounted on that day.
+    ``level_gap`` is the distance in log price to the nearer of the medians of the five quoted days before
+    and the five after; it is null if neither side has that many.
     """
     columns = ["product_id", "category_id", "date", "price", "sales"]
     deviation = F.col("price_deviation")
@@ -49,29 +55,40 @@ def quote_evidence(valid: DataFrame) -> DataFrame:
         )
     )
     months = quotes.groupBy("product_id", "month_start").agg(F.avg("sales").alias("usual_sales"))
-    peers = (
+    level = F.avg(F.log("price")).alias("level")
+    days = (
         quotes.groupBy("product_id", "date")
-        .agg((F.count("*") - 1).alias("peers"), F.sum(deviation).alias("deviations"))
-        .where(F.col("peers") > 0)
+        .agg((F.count("*") - 1).alias("peers"), F.sum(deviation).alias("deviations"), level)
+        .withColumns({"before": _neighbouring_level(-1), "after": _neighbouring_level(1)})
+        .drop("level")
     )
     markets = quotes.groupBy("category_id", "date").agg(
         F.avg((deviation < _DISCOUNT).cast("double")).alias("discount_share")
     )
     described = lookup_join(quotes, checkpoint(months), ["product_id", "month_start"])
-    described = lookup_join(described, checkpoint(peers), ["product_id", "date"], "left")
+    described = lookup_join(described, checkpoint(days), ["product_id", "date"])
     return lookup_join(described, checkpoint(markets), ["category_id", "date"]).select(
         *columns,
         deviation,
         (F.log1p("sales") - F.log1p("usual_sales")).alias("sales_lift"),
-        (deviation - (F.col("deviations") - deviation) / F.col("peers")).alias("peer_gap"),
+        (deviation - F.try_divide(F.col("deviations") - deviation, "peers")).alias("peer_gap"),
         "discount_share",
+        F.least(*[F.abs(F.log("price") - F.col(side)) for side in ("before", "after")]).alias("level_gap"),
     )
 
 
+def _neighbouring_level(direction: int) -> Column:
+    """The median ``level`` of a product's next quoted days in one direction. The calendar bounds the window."""
+    by_day = Window.partitionBy("product_id").orderBy("date")
+    levels = [F.lead("level", direction * step).over(by_day) for step in range(1, _NEIGHBOUR_DAYS + 1)]
+    return F.when(levels[-1].isNotNull(), F.sort_array(F.array(*levels))[_NEIGHBOUR_DAYS // 2])
+
+
 def _error_log_odds() -> Column:
     deviation = F.col("price_deviation")
     decades = F.abs(deviation) / math.log(10)
-    oddness = F.greatest(deviation / _ORDINARY_CUT, deviation / _ORDINARY_RISE)
+    extent = F.greatest(deviation / _ORDINARY_CUT, deviation / _ORDINARY_RISE)
+    oddness = F.when(F.col("level_gap") < _SAME_LEVEL, 0).otherwise(extent)
     slipped_point = (decades > 0.5) & (F.abs(decades - F.rint(decades)) < 0.1)
     # Buyers answer a real discount, and real discounts cluster on the same days.
     buyer_response = _clip(F.try_divide("sales_lift", -deviation), -0.5, 1)
