@@ -10,7 +10,10 @@ from functools import lru_cache
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\w+=.*")
+# The folder in which a table records its revisions. Spark's readers pass over names that start like this.
+REVISIONS = "_revisions"
+
+_WRITTEN_BY_JOBS = re.compile(rf"part-.*|_SUCCESS|_temporary|\.spark-staging-.*|\w+=.*|{REVISIONS}")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -60,7 +63,7 @@ def require_empty(spark: SparkSession, path: str) -> None:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but a Spark job's output, before a mistyped one is overwritten."""
     for name in child_names(spark, path):
-        if not _WRITTEN_BY_SPARK.fullmatch(name):
+        if not _WRITTEN_BY_JOBS.fullmatch(name):
             raise FileExistsError(f"won't replace {path}: it holds {name!r}, which no job wrote")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from basketline.functions.dates import year_month
 from basketline.sources import paths
+from basketline.sources.journal import Journal
+from basketline.sources.scratch import ScratchFolder
 
 # These rows compress to a few bytes, so a row group of the default size would be too much for one task.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": 250_000}
@@ -89,20 +91,27 @@ class PartitionedTable(Table):
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions without so much as listing the others' files."""
-        if partitions is None:
+        revision = self._revisions().latest()
+        if partitions is None and not revision:
             return super().read()
-        return self.scan([self._folder(value) for value in self.partitions().intersection(partitions)])
+        wanted = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        in_place = self.scan([self._folder(value) for value in wanted.difference(revision.get("partitions", ()))])
+        if not revision:
+            return in_place
+        return in_place.union(self._saved_rows(revision).where(self.partitioning.value.isin(sorted(wanted))))
 
     def partitions(self) -> set[int]:
-        """The months or buckets that have a folder."""
+        """The months or buckets that have a folder or are being revised."""
         folders = (child.partition("=") for child in paths.child_names(self.spark, self.path))
-        return {int(value) for name, _, value in folders if name == self.partitioning.name}
+        in_place = {int(value) for name, _, value in folders if name == self.partitioning.name}
+        return in_place.union(self._revisions().latest().get("partitions", ()))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The months or buckets in which ``rows`` belong."""
         return {value for (value,) in rows.select(self.partitioning.value).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
+        self._finish_revision()
         self._writer(rows).parquet(self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -122,6 +131,33 @@ class PartitionedTable(Table):
             if names == set(paths.child_names(self.spark, self._folder(value))):
                 no_rows(self.spark, self.schema).write.parquet(self._folder(value), mode="overwrite")
 
+    def revise(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``partitions``, all or none of them, even if the application dies meanwhile.
+
+        The rows are saved beside the table and named in its journal before any old file goes. Until they are in
+        place, ``read`` takes them from there, and the next revision or append finishes the swap.
+        """
+        journal = self._revisions()
+        saved = ScratchFolder(self.spark, journal.folder)
+        saved.keep(conform(rows, self.schema), "rows")
+        self._finish_revision()
+        journal.append({"partitions": sorted(partitions), "rows": f"{saved.name}/rows"})
+        self._finish_revision()
+        saved.remove()
+
+    def _finish_revision(self) -> None:
+        journal = self._revisions()
+        if revision := journal.latest():
+            self.replace_partitions(revision["partitions"], self._saved_rows(revision))
+            journal.append({})
+
+    def _revisions(self) -> Journal:
+        """Its last entry names the revision that isn't in place yet, or is empty."""
+        return Journal(self.spark, f"{self.path}/{paths.REVISIONS}")
+
+    def _saved_rows(self, revision: dict) -> DataFrame:
+        return self.scan([f"{self._revisions().folder}/{revision['rows']}"])
+
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{self.partitioning.name}={partition}"
 

@@ -23,7 +23,7 @@ def backfill(results: PartitionedTable, facts: DataFrame, span: DateSpan, catego
     levels = daily_index.fisher_levels(matched_totals(daily_index.in_categories(facts, categories), span=span))
     fresh = daily_index.result_rows(daily_index.drop_undefined(levels))
     other_days = results.read(months).where(~F.col("date").between(*span_bounds(span)))
-    results.replace_partitions(months, checkpoint(other_days.unionByName(fresh)))
+    results.revise(months, other_days.unionByName(fresh))
 
 
 def merge_corrections(facts: PartitionedTable, feed: DataFrame, unusable: Table) -> None:
@@ -31,7 +31,7 @@ def merge_corrections(facts: PartitionedTable, feed: DataFrame, unusable: Table)
     unusable.replace(feed.where(~corrections.is_usable()).distinct())
     in_force = checkpoint(corrections.corrections_in_force(feed))
     months = facts.partitions_of(in_force)
-    facts.replace_partitions(months, corrections.apply_corrections(facts.read(months), in_force))
+    facts.revise(months, corrections.apply_corrections(facts.read(months), in_force))
 
 
 def upsert_products(products: Table, incoming: DataFrame) -> DataFrame:

@@ -253,6 +253,32 @@ def test_corrections_can_empty_a_month_and_be_applied_again(spark, warehouse):
     assert files_of(table.path, 202501) == january
 
 
+@pytest.mark.parametrize("next_job", ["revise", "append", "replace"])
+def test_a_crash_while_months_are_swapped_loses_nothing(spark, warehouse, monkeypatch, next_job):
+    def lose_february(table, *_):
+        facts(spark).write.parquet(f"{table.path}/ym=202502", mode="overwrite")
+        raise OSError("made-up crash")
+
+    table = warehouse.facts
+    table.replace(facts(spark, *[(f"2025-0{month}-01", 1, 1, 5, 5) for month in (1, 2, 3)]))
+    revised = table.read([202502]).union(facts(spark, ("2025-02-02", 1, 1, 6, 5), ("2025-04-01", 1, 1, 7, 5)))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(PartitionedTable, "replace_partitions", lose_february)
+        table.revise([202502, 202503, 202504], revised)
+    expected = [("2025-01-01", 5), ("2025-02-01", 5), ("2025-02-02", 6), ("2025-04-01", 7)]
+    assert plain(table.read(), "date", "price") == expected
+    assert plain(table.read([202503, 202504]), "date", "price") == expected[3:]
+    assert table.read([]).isEmpty()
+
+    late = facts(spark, ("2025-04-02", 1, 1, 8, 5))
+    if next_job == "revise":
+        table.revise([202504], table.read([202504]).union(late))
+    else:
+        getattr(table, next_job)(late)
+    expected = [*([] if next_job == "replace" else expected), ("2025-04-02", 8)]
+    assert plain(table.read(), "date", "price") == plain(spark.read.parquet(table.path), "date", "price") == expected
+
+
 def test_merging_products_again_changes_no_row(spark, warehouse):
     warehouse.products.replace(frame(spark, schemas.PRODUCT, [(1, "a", 1, "x"), (2, "b", 1, "x")]))
     incoming = frame(spark, schemas.PRODUCT, [(2, "c", 2, "y"), (3, "d", 2, "y")])
