@@ -21,6 +21,8 @@ _CLASSES = 128
 _SWEEPS = 20
 _LEARNING_RATE = 0.3
 _ROUNDS = 3
+_PATIENCE = 3
+_TOLERANCE = 3e-5
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,42 @@ class Pattern:
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use each length exactly as often as ``histogram`` has it, in few sequences.
 
-    The program's solution is rounded in order of falling lengths, each configuration's remainder being carried
-    to the next, and the program is solved again for what that leaves over. A rounded configuration is closed by
-    the pieces that fit its last gap best. The few pieces that remain in the end are placed by best fit alone.
+    Of a rounded solution, the full sequences are final. The others are taken apart and their pieces solved for
+    again, which gathers their gaps into fewer sequences. That ends within ``_TOLERANCE`` of the number that the
+    tokens alone would fill, or when ``_PATIENCE`` solutions in a row have each saved no more than that share.
     """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    negligible, in_vain = _TOLERANCE * fewest, 0
+    best = plan = _rounded_solution(histogram, capacity)
+    while in_vain < _PATIENCE and _sequences_in(best) - fewest > negligible:
+        full = [pattern for pattern in plan if sum(pattern.lengths) == capacity]
+        plan = full + _rounded_solution(Counter(histogram) - _pieces_in(full), capacity)
+        in_vain = 0 if _sequences_in(best) - _sequences_in(plan) > negligible else in_vain + 1
+        best = min(best, plan, key=_sequences_in)
+    return best
+
+
+def _sequences_in(patterns: Sequence[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in patterns)
+
+
+def _pieces_in(patterns: Sequence[Pattern]) -> Counter[int]:
+    pieces: Counter[int] = Counter()
+    for pattern in patterns:
+        for length in pattern.lengths:
+            pieces[length] += pattern.repeats
+    return pieces
+
+
+def _rounded_solution(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The program's solution in whole sequences.
+
+    It is rounded in order of falling lengths, each configuration's remainder being carried to the next, and the
+    program is solved again for what that leaves over. A rounded configuration is closed by the pieces that fit its
+    last gap best. The few pieces that remain in the end are placed by best fit alone.
+    """
     stock = _Stock(histogram, capacity)
     stock.fill([capacity], histogram.get(capacity, 0))
     for _ in range(_ROUNDS):

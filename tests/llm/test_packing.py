@@ -56,7 +56,13 @@ def test_the_plan_beats_best_fit_decreasing_where_that_is_known_to_be_bad():
 def test_document_like_lengths_leave_little_padding(copies):
     lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 20_000).astype(int) % 2048 + 1
     histogram = {length: count * copies for length, count in Counter(lengths.tolist()).items()}
-    assert sequences_planned(histogram, 2048) <= 1.002 * math.ceil(int(lengths.sum()) * copies / 2048)
+    assert sequences_planned(histogram, 2048) <= 1.0003 * math.ceil(int(lengths.sum()) * copies / 2048)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_small_corpus_is_packed_within_one_sequence_of_the_bound(seed):
+    lengths = np.random.default_rng(seed).lognormal(6.2, 0.9, 1000).astype(int) % 2048 + 1
+    assert sequences_planned(Counter(lengths.tolist()), 2048) <= math.ceil(lengths.sum() / 2048) + 1
 
 
 def test_a_length_that_cannot_fit_is_refused():
