@@ -15,6 +15,11 @@ _LONG_WORD = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def use_system_allocator() -> None:
+    """Make this worker give back the memory that Arrow frees. Its own pool keeps it, and workers outlive tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive stretches whose sizes add up to at most ``limit``; a larger item stands alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -24,10 +29,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows again, in blocks with about ``BLOCK_BYTES`` of ``text``, which must not be null."""
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows again, in blocks with about ``block_bytes`` of ``text``, which must not be null."""
     for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
             yield batch[rows]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm import tiles
-from basketline.llm.batches import text_blocks
+from basketline.llm.batches import text_blocks, use_system_allocator
 from basketline.llm.components import connected_components
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.minhash import Similarity
@@ -31,6 +31,8 @@ from basketline.sources.scratch import checkpoint, stage
 from basketline.sources.tasks import map_batches
 
 _SIGNED = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>, sketch binary"
+# Shingling takes about twenty times the memory of its texts.
+_SIGNED_AT_ONCE = 1024 * 1024
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,9 +84,10 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_system_allocator()
         # An empty set never reaches a bucket, so any signature will do for it.
         stand_in = np.zeros(1, np.uint64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _SIGNED_AT_ONCE):
             sets = similarity.shingle_sets(block["text"])
             bands, sketches = similarity.signatures([shingles if len(shingles) else stand_in for shingles in sets])
             columns = {

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketline.functions.columns import ColumnOrName
-from basketline.llm.batches import BLOCK_BYTES, binary_array, offsets_of, raw_bytes, slices
+from basketline.llm.batches import BLOCK_BYTES, binary_array, offsets_of, raw_bytes, slices, use_system_allocator
 from basketline.llm.expressions import text_or_empty
 from basketline.sources.tasks import send_package
 
@@ -92,6 +92,7 @@ def shared_definition(tokenizer_path: str) -> Broadcast[str]:
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str, id_bytes: int, encoder: Callable[[str], Encoder]) -> PieceEncoder:
     """The worker's one encoder, which keeps what it has learned from task to task."""
+    use_system_allocator()
     return PieceEncoder(definition, id_bytes, encoder(definition))
 
 
