@@ -1,9 +1,11 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The tree's contexts each hold a least share of the training tokens, so their number is bounded and the tree is
-broadcast. What follows them is not bounded: every token after every context is counted. Those counts stay in a
-table that is sharded by the following token, so a shard holds all that is needed to smooth its tokens'
-probabilities down to the root. Scoring sends each token, with its state, to its shard.
+The tree may have any number of contexts, and is kept in two parts. Where a context lies affects no result.
+
+The trunk has the contexts that hold some share of all tokens, so it is small and is broadcast. What follows them is
+counted in a table that is sharded by the following token, which spreads even the most frequent context. All other
+contexts form branches that hang from the trunk. Each branch is rare, so it lies whole, with its counts, in one shard
+of a second table. Scoring sends a token to its branch, if it may have one, and then to its own shard of the counts.
 
 Tokens are a text's words, with A to Z in lower case, and one end token. They are compared by 64-bit hashes.
 """
@@ -18,18 +20,21 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.llm.batches import rows_of, run_starts, text_blocks
+from basketline.llm.batches import rows_of, run_starts, text_blocks, use_system_allocator
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import task_count
-from basketline.llm.suffix_tree import ROOT, ContextTree, Transitions, common_contexts, tokens_of
+from basketline.llm.sieve import Sieve, build_sieve, range_of
+from basketline.llm.suffix_tree import ROOT, Branches, ContextTree, Transitions, common_contexts, tokens_of
 from basketline.operators.joins import lookup_join
-from basketline.sources.scratch import checkpoint, stage
+from basketline.sources.scratch import ScratchFolder, checkpoint, stage
 from basketline.sources.tasks import map_batches
 
+_TRUNK_SHARE = 2e-5
 _TOKENS_PER_SHARD = 2_000_000
 _FEWEST_SHARDS = 32
 _ROWS_BEFORE_MERGING = 1_000_000
@@ -54,6 +59,11 @@ class Smoothing:
 
     def after(self, seen: Transitions, places: np.ndarray, states: np.ndarray, at_root: np.ndarray) -> np.ndarray:
         """The probability of each token in its state, given that at the root."""
+        own, handed_down = self.weights(seen, places, states)
+        return own + handed_down * at_root
+
+    def weights(self, seen: Transitions, places: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that the nodes below the root give each token, and the weight that they leave to the root."""
         own, handed_down = np.zeros(len(states)), np.ones(len(states))
         rows, nodes = np.arange(len(states)), states
         while (deeper := nodes != ROOT).any():
@@ -62,16 +72,22 @@ class Smoothing:
             own[rows] += handed_down[rows] * discounted / self.totals[nodes]
             handed_down[rows] *= self.discount * self.distinct[nodes] / self.totals[nodes]
             nodes = self.tree.parents[nodes]
-        return own + handed_down * at_root
+        return own, handed_down
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``states`` maps each node to its longest retained suffix. ``counts`` has one packet for each of ``shards``."""
+    """``states`` maps each node of the trunk to its longest retained suffix.
+
+    ``counts`` and ``branches`` have up to one packet for each of ``shards``. ``sieve`` passes the branches' contexts.
+    """
 
     smoothing: Smoothing
     states: np.ndarray
     counts: DataFrame
+    branches: DataFrame
+    sieve: Sieve
+    max_depth: int
     shards: int
 
     @property
@@ -82,29 +98,35 @@ class SuffixTreeModel:
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 4,
-    min_share: float = 2e-5,
     min_count: int = 20,
     min_divergence: float = 0.05,
     discount: float = 0.85,
 ) -> SuffixTreeModel:
     """Learn from every whole ``text``. A null one is empty, and a repeated row counts again.
 
-    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_share`` of the tokens and
-    ``min_count`` of them. It is retained if the Kullback-Leibler divergence of what follows it from what follows
-    its suffix reaches ``min_divergence`` nats. A sample diverges by chance alone, so the divergence is first
-    reduced by Schwarz's penalty for the context's parameters. From an empty table every token has probability 1.
+    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_count`` tokens, however large the
+    corpus. It is retained if the Kullback-Leibler divergence of what follows it from what follows its suffix
+    reaches ``min_divergence`` nats. A sample diverges by chance alone, so the divergence is first reduced by
+    Schwarz's penalty for the context's parameters. From an empty table every token has probability 1.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    tree, train_tokens = _candidate_contexts(texts, max_depth, min_share)
+    trunk, train_tokens = _trunk(texts, max_depth, _TRUNK_SHARE)
     shards = max(_FEWEST_SHARDS, math.ceil(train_tokens / _TOKENS_PER_SHARD))
-    counts = stage(_transition_counts(texts, tree, shards))
+    counts = stage(_transition_counts(texts, trunk, shards))
+    totals, distinct, log_ratios = _node_sums(counts, trunk)
+    smoothing = Smoothing(trunk, totals, distinct, discount)
 
-    totals, distinct, log_ratios = _node_sums(counts, tree)
-    occurrences = np.maximum(totals, 1)
-    divergence = log_ratios / occurrences - np.log(occurrences / occurrences[tree.parents])
-    chance = (distinct - 1) * np.log(occurrences) / (2 * occurrences)
-    passed = (totals >= max(min_count, min_share * train_tokens)) & (divergence - chance >= min_divergence)
-    return SuffixTreeModel(Smoothing(tree, totals, distinct, discount), tree.states_keeping(passed), counts, shards)
+    shared = docs.sparkSession.sparkContext.broadcast(smoothing)
+    with ScratchFolder(docs.sparkSession) as scratch:
+        grown = scratch.keep(_grown_branches(texts, shared, max_depth, min_count, shards), "grown")
+        ratios = _ratios_to_trunk(grown, counts, shards, train_tokens)
+        branches = stage(_pruned(_behind_their_counts(ratios, grown, shards), shared, min_divergence))
+
+    divergence = _divergence(totals, distinct, log_ratios, totals[trunk.parents])
+    passed = (totals >= min_count) & (divergence >= min_divergence)
+    passed[_anchors(branches)] = True
+    sieve = build_sieve(branches, _branch_contexts, 1, train_tokens // max(1, min_count))
+    return SuffixTreeModel(smoothing, trunk.states_keeping(passed), counts, branches, sieve, max_depth, shards)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -114,18 +136,38 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     root alone. A null or empty text is just the end token. Rows that share an id, or have none, are added up.
     Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
     """
-    shared, shards = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states)), model.shards
+    shared = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states, model.sieve))
+    shards, max_depth = model.shards, model.max_depth
+
+    def located(block: pa.RecordBatch, on_branch: bool) -> list[np.ndarray]:
+        smoothing, states, sieve = shared.value
+        tokens, lengths = tokens_of(block["text"])
+        nodes = smoothing.tree.longest_suffixes(tokens)
+        paths = smoothing.tree.paths_beyond(tokens, nodes, max_depth, sieve.passes)
+        rows = np.flatnonzero((paths[0] != 0) == on_branch)
+        doc_ids = np.repeat(block["doc_id"].to_numpy(), lengths)
+        return [column[rows] for column in (tokens, states[nodes], doc_ids, *(paths if on_branch else ()))]
+
+    def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            tokens, states, doc_ids = located(block, False)
+            order = np.argsort(tokens)
+            yield _packets(tokens[order], states[order], doc_ids[order], shards)
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smoothing, states = shared.value
+    def on_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            tokens, lengths = tokens_of(block["text"])
-            doc_ids, order = block["doc_id"].to_numpy(), np.argsort(tokens)
-            reached = states[smoothing.tree.longest_suffixes(tokens)]
-            yield _packets(tokens[order], reached[order], np.repeat(doc_ids, lengths)[order], shards)
+            tokens, states, doc_ids, *paths = located(block, True)
+            yield _coded_packets(range_of(paths[0], shards), tokens, states, doc_ids, *paths)
+
+    def down_to_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packets in _by_shard(batches):
+            for columns in _gathered(_branch_weights(packets, shared.value[0].discount)):
+                order = np.argsort(columns[0])
+                tokens, states, doc_ids, *weights = (column[order] for column in columns)
+                yield _packets(tokens, states, doc_ids, shards, *weights)
 
     def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smoothing, _ = shared.value
+        smoothing, *_ = shared.value
         for _, packets in _by_shard(batches):
             seen = _nothing_seen()
             for row, arrays in packets:
@@ -135,19 +177,27 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                     yield _scored(smoothing, seen, arrays)
 
     texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
-    sums = map_batches(_behind_their_counts(map_batches(texts, occurrences, _PACKETS), model), document_sums, _SUMS)
+    at_branches = _behind_their_counts(map_batches(texts, on_branches, _PACKETS), model.branches, shards)
+    asked = map_batches(texts, on_trunk, _PACKETS).union(map_batches(at_branches, down_to_trunk, _PACKETS))
+    sums = map_batches(_behind_copied_counts(asked, model.counts, shards, model.train_tokens), document_sums, _SUMS)
     return sums.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
 
 
-def _behind_their_counts(asked: DataFrame, model: SuffixTreeModel) -> DataFrame:
+def _behind_their_counts(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
+    """Bring all packets of a shard into one task, just after that shard of ``table``."""
+    both = table.withColumn("is_counts", F.lit(True)).union(asked.withColumn("is_counts", F.lit(False)))
+    return both.repartitionById(shards, "shard").sortWithinPartitions("shard", F.desc("is_counts"))
+
+
+def _behind_copied_counts(asked: DataFrame, table: DataFrame, shard_count: int, train_tokens: int) -> DataFrame:
     """Bring each packet into a task that has been handed its shard's counts just before.
 
     A shard that holds a very frequent token is copied, and the sending tasks are dealt among its copies. So a task
     that is retried sends the same tokens to the same copy, in whatever order it reads its rows.
     """
-    tasks = max(model.shards, task_count(asked))
-    needed = F.round(F.col("tokens") / max(1, model.train_tokens / tasks)).cast("int")
-    shards = model.counts.withColumn("copies", F.greatest(needed, F.lit(1)))
+    tasks = max(shard_count, task_count(asked))
+    needed = F.round(F.col("tokens") / max(1, train_tokens / tasks)).cast("int")
+    shards = table.withColumn("copies", F.greatest(needed, F.lit(1)))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     one_copy = F.spark_partition_id() % F.coalesce("copies", F.lit(1))
     counts = shards.select("shard", every_copy.alias("copy"), F.lit(True).alias("is_counts"), "packet")
@@ -156,11 +206,11 @@ def _behind_their_counts(asked: DataFrame, model: SuffixTreeModel) -> DataFrame:
     return both.repartition(tasks, "shard", "copy").sortWithinPartitions("shard", F.desc("is_counts"))
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
-    """A tree that holds every context with ``min_share`` of the tokens, and the number of tokens.
+def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[ContextTree, int]:
+    """A tree that holds every context with a ``share`` of the tokens, and the number of tokens.
 
     Each block reports the contexts that have half that share of it. What goes unreported is below half the share
-    of the whole, so the reports of a true candidate add up to the other half. At most ``2 / min_share`` contexts
+    of the whole, so the reports of a true candidate add up to the other half. At most ``2 / share`` contexts
     per depth reach that, which bounds what is collected here. Their exact counts are taken afterwards.
     """
 
@@ -168,7 +218,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> t
         for block in text_blocks(batches):
             tokens, _ = tokens_of(block["text"])
             root = (0, np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([len(tokens)]))
-            common = common_contexts(tokens, max_depth, min_share / 2 * len(tokens))
+            common = common_contexts(tokens, max_depth, share / 2 * len(tokens))
             for depth, contexts, parents, counts in [root, *common]:
                 columns = [contexts.view(np.int64), parents.view(np.int64), np.full(len(counts), depth), counts]
                 yield pa.record_batch(columns, ["context", "parent", "depth", "count"])
@@ -176,7 +226,7 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> t
     reported = map_batches(texts, reports, "context long, parent long, depth long, count long")
     summed = checkpoint(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")))
     train_tokens = summed.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    found = summed.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * train_tokens)).toArrow()
+    found = summed.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * train_tokens)).toArrow()
     hashes, parents, depths = (np.append(0, found[name].to_numpy()) for name in ("context", "parent", "depth"))
     order = np.argsort(hashes.view(np.uint64))
     hashes, parents = hashes.view(np.uint64)[order], parents.view(np.uint64)[order]
@@ -230,13 +280,140 @@ def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
     return by_node
 
 
+def _divergence(totals: np.ndarray, distinct: np.ndarray, log_ratios: np.ndarray, at_parent: np.ndarray) -> np.ndarray:
+    """Each node's divergence from its parent, less what chance explains."""
+    occurrences = np.maximum(totals, 1)
+    divergence = log_ratios / occurrences - np.log(occurrences / np.maximum(at_parent, 1))
+    return divergence - (distinct - 1) * np.log(occurrences) / (2 * occurrences)
+
+
+def _grown_branches(texts: DataFrame, shared: Broadcast, max_depth: int, min_count: int, shards: int) -> DataFrame:
+    """Every context beyond the trunk that occurs ``min_count`` times, with its counts, as one packet per shard."""
+
+    def beyond_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        use_system_allocator()
+        for block in text_blocks(batches):
+            (tokens, _), trunk = tokens_of(block["text"]), shared.value.tree
+            paths = trunk.paths_beyond(tokens, trunk.longest_suffixes(tokens), max_depth, None)
+            yield paths[paths != 0]
+
+    train_tokens = int(shared.value.totals[ROOT])
+    sieve = texts.sparkSession.sparkContext.broadcast(build_sieve(texts, beyond_trunk, min_count, train_tokens))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            (tokens, _), trunk = tokens_of(block["text"]), shared.value.tree
+            nodes = trunk.longest_suffixes(tokens)
+            paths = trunk.paths_beyond(tokens, nodes, max_depth, sieve.value.passes)
+            rows = np.flatnonzero(paths[0])
+            yield _coded_packets(range_of(paths[0, rows], shards), tokens[rows], nodes[rows], *paths[:, rows])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, packets in _by_shard(batches):
+            tokens, anchors, *paths = map(np.concatenate, zip(*(_decoded(arrays) for _, arrays in packets)))
+            yield _branch_packet(shard, Branches.grown(tokens, anchors, paths, min_count))
+
+    sent = map_batches(texts, occurrences, _PACKETS)
+    return map_batches(sent.repartitionById(shards, "shard").sortWithinPartitions("shard"), grow, _PACKETS)
+
+
+def _ratios_to_trunk(grown: DataFrame, counts: DataFrame, shards: int, train_tokens: int) -> DataFrame:
+    """For the first node of each branch, parts of the sum of c·ln(c / c at the parent), which lies in the trunk."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, arrays in _unpacked(batches):
+            branches = Branches.from_arrays(arrays)
+            first = branches.tree.parents[branches.seen.nodes] == ROOT
+            tokens, nodes, times = (column[first] for column in branches.seen.rows())
+            senders = np.full(len(nodes), row["shard"], np.uint32)
+            yield _coded_packets(range_of(tokens, shards), tokens, branches.anchors[nodes], nodes, times, senders)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packets in _by_shard(batches):
+            for row, arrays in packets:
+                if row["is_counts"]:
+                    seen = Transitions.from_runs(*arrays)
+                    continue
+                tokens, anchors, nodes, times, senders = _decoded(arrays)
+                log_ratio = times * np.log(times / seen.counts_of(seen.places_of(tokens), anchors))
+                nodes, which = np.unique(nodes, return_inverse=True)
+                yield _one_packet(senders[0], times.sum(), nodes, np.bincount(which, log_ratio).view(np.uint64))
+
+    asked = _behind_copied_counts(map_batches(grown, ask, _PACKETS), counts, shards, train_tokens)
+    return map_batches(asked, answer, _PACKETS)
+
+
+def _pruned(grown_and_ratios: DataFrame, shared: Broadcast, min_divergence: float) -> DataFrame:
+    """The branches' contexts that diverge from their parents, and their suffixes."""
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, packets in _by_shard(batches):
+            branches = Branches.from_arrays(next(packets)[1])
+            seen, parents = branches.seen, branches.tree.parents
+            above = parents[seen.nodes]
+            ratios = seen.counts / np.where(above == ROOT, seen.counts, seen.counts_of(seen.places, above))
+            totals, log_ratios = branches.per_node(seen.counts), branches.per_node(seen.counts * np.log(ratios))
+            for _, (nodes, parts) in packets:
+                log_ratios[nodes] += parts.view(float)
+            at_parent = np.where(parents == ROOT, shared.value.totals[branches.anchors], totals[parents])
+            divergence = _divergence(totals, branches.per_node(), log_ratios, at_parent)
+            yield _branch_packet(shard, branches.keeping(divergence >= min_divergence))
+
+    return map_batches(grown_and_ratios, prune, _PACKETS)
+
+
+def _anchors(branches: DataFrame) -> np.ndarray:
+    """The nodes of the trunk that a branch hangs from."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, arrays in _unpacked(batches):
+            yield pa.record_batch({"node": np.unique(Branches.from_arrays(arrays).anchors).astype(np.int64)})
+
+    return map_batches(branches, distinct, "node long").distinct().toArrow()["node"].to_numpy()
+
+
+def _branch_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (Branches.from_arrays(arrays).tree.hashes[1:] for _, arrays in _unpacked(batches))
+
+
+def _branch_weights(packets: Iterator[tuple[dict, list[np.ndarray]]], discount: float) -> Iterator[list[np.ndarray]]:
+    """One shard's tokens, states and documents, with the ``Smoothing.weights`` of their branches."""
+    branches = None
+    for row, arrays in packets:
+        if row["is_counts"]:
+            branches = Branches.from_arrays(arrays)
+            smoothing = Smoothing(branches.tree, branches.per_node(branches.seen.counts), branches.per_node(), discount)
+            continue
+        tokens, states, doc_ids, *paths = _decoded(arrays)
+        weights = np.zeros(len(tokens)), np.ones(len(tokens))
+        if branches:
+            weights = smoothing.weights(branches.seen, branches.seen.places_of(tokens), branches.tree.ends_of(paths))
+        yield [tokens, states, doc_ids, *(weight.view(np.uint64) for weight in weights)]
+
+
+def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The same columns in fewer and longer parts, which make larger packets."""
+    held, waiting = [], 0
+    for part in parts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > _ROWS_BEFORE_MERGING:
+            yield list(map(np.concatenate, zip(*held)))
+            held, waiting = [], 0
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
 def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -> pa.RecordBatch:
     """What one packet's tokens add to their documents."""
-    tokens, runs, states, doc_ids = packet
+    tokens, runs, states, doc_ids, *from_branches = packet
     places = seen.places_of(tokens)
     counts = np.repeat(seen.counts_of(places, ROOT), runs)
     at_root = smoothing.at_root(counts)
     in_state = smoothing.after(seen, np.repeat(places, runs), states, at_root)
+    if from_branches:
+        own, handed_down = (weight.view(float) for weight in _decoded(from_branches))
+        in_state = own + handed_down * in_state
     documents, which = np.unique(doc_ids.view(np.int64), return_inverse=True)
     terms = counts > 0, np.log10(at_root), np.log10(in_state)
     known, base_score, score = (np.bincount(which, term) for term in terms)
@@ -244,22 +421,51 @@ def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -
     return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards: int, *more: np.ndarray) -> pa.RecordBatch:
     """Rows in token order as one compressed packet per shard, a few bytes a row where Spark rows would take dozens."""
     codec = PlaneCodec()
-    shard_of = ((tokens >> 32) * shards >> 32).astype(np.int32)
+    shard_of = range_of(tokens, shards).astype(np.int32)
     bounds = np.append(run_starts(shard_of), len(tokens))
     packets = []
     for start, stop in pairwise(bounds):
         firsts = start + run_starts(tokens[start:stop])
         runs = np.diff(firsts, append=stop).astype(np.uint32)
-        packets.append(codec.pack(tokens[firsts], runs, nodes[start:stop], values[start:stop]))
+        coded = _coded(*(column[start:stop] for column in more))
+        packets.append(codec.pack(tokens[firsts], runs, nodes[start:stop], values[start:stop], *coded))
     columns = {"shard": shard_of[bounds[:-1]], "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())}
     return pa.record_batch(columns)
 
 
+def _coded_packets(shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Rows in any order as one packet of ``_coded`` columns per shard."""
+    codec, order = PlaneCodec(), np.argsort(shard_of, kind="stable")
+    bounds = np.append(run_starts(shard_of[order]), len(order))
+    packets = [codec.pack(*_coded(*(column[order[a:b]] for column in columns))) for a, b in pairwise(bounds)]
+    shards = shard_of[order[bounds[:-1]]].astype(np.int32)
+    return pa.record_batch({"shard": shards, "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())})
+
+
+def _branch_packet(shard: int, branches: Branches) -> pa.RecordBatch:
+    return _one_packet(shard, branches.seen.counts.sum(), *branches.arrays())
+
+
+def _one_packet(shard: int, tokens: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    packet = PlaneCodec().pack(*arrays)
+    return pa.record_batch({"shard": np.array([shard], np.int32), "tokens": [int(tokens)], "packet": [packet]})
+
+
+def _coded(*columns: np.ndarray) -> list[np.ndarray]:
+    """Each column as its distinct values and its rows' places among them, so that a hash is sent only once."""
+    encoded = (pc.dictionary_encode(column) for column in columns)
+    return [part.to_numpy() for column in encoded for part in (column.dictionary, column.indices)]
+
+
+def _decoded(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    return [values[places] for values, places in zip(arrays[::2], arrays[1::2])]
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
-    """Each row with its packet's tokens, run lengths, nodes and values."""
+    """Each row with the arrays in its packet."""
     codec = PlaneCodec()
     return ((row, codec.unpack(row["packet"])) for row in rows_of(batches))
 

@@ -5,7 +5,7 @@ Node 0 is the root, the empty context. A node's parent is its context without th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +72,33 @@ class ContextTree:
             nodes[positions] = found[known]
         return nodes
 
+    def paths_beyond(
+        self, tokens: np.ndarray, nodes: np.ndarray, max_depth: int, wanted: Callable[[np.ndarray], np.ndarray] | None
+    ) -> np.ndarray:
+        """Row ``n`` has the contexts that are ``n + 1`` tokens longer than ``nodes``; 0 from the first unwanted one."""
+        paths, reached = np.zeros((max(1, max_depth), len(tokens)), np.uint64), self.depths[nodes]
+        positions, contexts, earliest = np.arange(len(tokens)), np.zeros_like(tokens), None
+        for depth in range(1, max_depth + 1):
+            earliest = token_before(tokens, positions, depth, earliest)
+            contexts = chain(contexts, earliest)
+            if wanted:
+                going = np.flatnonzero((reached[positions] >= depth) | wanted(contexts))
+                positions, contexts, earliest = positions[going], contexts[going], earliest[going]
+            steps = depth - 1 - reached[positions]
+            beyond = np.flatnonzero(steps >= 0)
+            paths[steps[beyond], positions[beyond]] = contexts[beyond]
+        return paths
+
+    def ends_of(self, paths: Sequence[np.ndarray]) -> np.ndarray:
+        """The deepest node on each path of contexts."""
+        nodes, rows = np.zeros(len(paths[0]), np.uint32), np.arange(len(paths[0]))
+        for contexts in paths:
+            at = np.minimum(np.searchsorted(self.hashes, contexts[rows]), len(self.hashes) - 1)
+            known = (self.hashes[at] == contexts[rows]) & (at != ROOT)
+            rows = rows[known]
+            nodes[rows] = at[known]
+        return nodes
+
     def states_keeping(self, passed: np.ndarray) -> np.ndarray:
         """Each node's longest suffix in the tree that keeps the ``passed`` nodes and their suffixes."""
         kept, states = passed.copy(), np.arange(len(passed), dtype=np.uint32)
@@ -129,6 +156,60 @@ class Transitions:
         return _looked_up(self.keys, self.counts, places << _NODE_BITS | nodes, 0)
 
 
+@dataclass(frozen=True)
+class Branches:
+    """Whole subtrees of a larger tree, under a stand-in root. ``anchors`` has the node that each hangs from there."""
+
+    tree: ContextTree
+    anchors: np.ndarray
+    seen: Transitions
+
+    @classmethod
+    def grown(cls, tokens: np.ndarray, anchors: np.ndarray, paths: Sequence[np.ndarray], least: int) -> Branches:
+        """The contexts that occur ``least`` times or more, from the path of each of their occurrences."""
+        root, rows = np.zeros(1, np.uint64), np.arange(len(tokens))
+        levels, above = [(root, root, np.zeros(1, np.int64), np.zeros(1, np.uint32))], np.zeros_like(tokens)
+        for depth, contexts in enumerate(paths, 1):
+            rows = rows[contexts[rows] != 0]
+            rows = rows[np.argsort(contexts[rows])]
+            starts = run_starts(contexts[rows])
+            examples = rows[starts[np.diff(starts, append=len(rows)) >= least]]
+            levels.append((contexts[examples], above[examples], np.full(len(examples), depth), anchors[examples]))
+            above = contexts
+        hashes, parents, depths, anchors = map(np.concatenate, zip(*levels))
+        order = np.argsort(hashes)
+        parent_nodes = np.searchsorted(hashes[order], parents[order]).astype(np.uint32)
+        tree = ContextTree(hashes[order], parent_nodes, depths[order])
+        seen = Transitions.summed(tokens, tree.ends_of(paths), np.ones(len(tokens))).with_suffixes(tree)
+        return cls(tree, anchors[order], seen).keeping(np.ones(len(order), bool))
+
+    @classmethod
+    def from_arrays(cls, arrays: Sequence[np.ndarray]) -> Branches:
+        hashes, parents, depths, anchors, *runs = arrays
+        return cls(ContextTree(hashes, parents, depths.astype(np.int64)), anchors, Transitions.from_runs(*runs))
+
+    def arrays(self) -> list[np.ndarray]:
+        tree, seen = self.tree, self.seen
+        runs = np.bincount(seen.places).astype(np.uint32)
+        return [tree.hashes, tree.parents, tree.depths, self.anchors, seen.tokens, runs, seen.nodes, seen.counts]
+
+    def per_node(self, terms: np.ndarray | None = None) -> np.ndarray:
+        """The sum of ``terms`` over each node's transitions, or else their number."""
+        return np.bincount(self.seen.nodes, terms, len(self.anchors)).astype(float)
+
+    def keeping(self, passed: np.ndarray) -> Branches:
+        """Only the ``passed`` nodes and their suffixes. The stand-in root keeps no counts."""
+        tree, seen = self.tree, self.seen
+        kept = tree.states_keeping(passed) == np.arange(len(passed))
+        numbers, rows = (np.cumsum(kept) - 1).astype(np.uint32), kept[seen.nodes] & (seen.nodes != ROOT)
+        places, runs = np.unique(seen.places[rows], return_counts=True)
+        return Branches(
+            ContextTree(tree.hashes[kept], numbers[tree.parents[kept]], tree.depths[kept]),
+            self.anchors[kept],
+            Transitions.from_runs(seen.tokens[places], runs, numbers[seen.nodes[rows]], seen.counts[rows]),
+        )
+
+
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)

@@ -72,7 +72,7 @@ def duplicate_groups(rows: Rows) -> dict[int, int]:
 class SuffixTree:
     """Every context of every token in a dictionary."""
 
-    def __init__(self, texts, max_depth=4, min_share=2e-5, min_count=20, min_divergence=0.05, discount=0.85):
+    def __init__(self, texts, max_depth=4, min_count=20, min_divergence=0.05, discount=0.85):
         self.max_depth, self.discount = max_depth, discount
         self.after: dict[tuple, Counter] = defaultdict(Counter)
         for text in texts:
@@ -80,8 +80,7 @@ class SuffixTree:
                 for context in contexts:
                     self.after[context][token] += 1
         self.total = defaultdict(int, {context: after.total() for context, after in self.after.items()})
-        least = max(min_count, min_share * self.total[()])
-        frequent = [context for context in self.after if context and self.total[context] >= least]
+        frequent = [context for context in self.after if context and self.total[context] >= min_count]
         passed = [context for context in frequent if self._divergence(context) >= min_divergence]
         self.retained = {context[start:] for context in passed for start in range(len(context))}
 

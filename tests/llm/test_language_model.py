@@ -6,7 +6,9 @@ import random
 import numpy as np
 import pytest
 
+from basketline.llm import language_model
 from basketline.llm.language_model import fit_suffix_tree, score_documents
+from basketline.llm.sieve import Sieve
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
@@ -38,6 +40,28 @@ def test_scores_equal_those_of_a_dictionary_of_all_contexts(spark, training_rows
     assert scores == {doc_id: pytest.approx(expected.scores(text), rel=1e-10) for doc_id, text in rows}
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    texts = ["a " * 10_000] * 220 + ["a rare pair " + "a " * 10_000] * 20 + ["rarer couple"] * 19
+    expected = brute_force.SuffixTree(texts, max_depth=1)
+    assert ("rare",) in expected.retained and ("rarer",) not in expected.retained
+    rows = [(1, "rare pair"), (2, "rarer couple")]
+    scores = score_documents(documents(spark, rows), fit_suffix_tree(documents(spark, enumerate(texts)), max_depth=1))
+    assert [row[1:] for row in sorted(scores.collect())] == [pytest.approx(expected.scores(text)) for _, text in rows]
+
+
+@pytest.mark.parametrize("share, crowded_sieve", [(0.01, False), (0.01, True), (3, False)])
+def test_scores_do_not_depend_on_where_contexts_are_kept(spark, training_rows, monkeypatch, share, crowded_sieve):
+    monkeypatch.setattr(language_model, "_TRUNK_SHARE", share)
+    if crowded_sieve:
+        monkeypatch.setattr(language_model, "build_sieve", lambda *_: Sieve(np.full(1, 255, np.uint8)))
+    rows = [*training_rows, (-1, phrases(500)), (-2, "never seen words red light is go"), (None, "red light")]
+    expected = brute_force.SuffixTree(text for _, text in training_rows)
+    model = fit_suffix_tree(documents(spark, training_rows))
+    scores = {row.doc_id: row[1:] for row in score_documents(documents(spark, rows), model).collect()}
+    assert len(np.unique(model.states)) < len(expected.retained)
+    assert scores == {doc_id: pytest.approx(expected.scores(text), rel=1e-10) for doc_id, text in rows}
+
+
 def test_a_long_context_predicts_held_out_text(spark, model):
     rows = [(1, "w1 red light is stop"), (2, "w1 red light is go"), (3, phrases(777))]
     right, wrong, unseen = sorted(score_documents(documents(spark, rows), model).collect())
