@@ -1,25 +1,45 @@
 """Finding which vanished product a new one relaunches, for feeds that don't say so.
 
 This is record linkage. Products that share some traits form a block, and a new product is compared with those of
-its blocks that vanished last before it appeared. Each comparison adds up evidence on a log-odds scale, and the
+its blocks that vanished before it appeared. Each comparison adds up evidence on a log-odds scale, and the
 best-supported links are taken one to one.
+
+Evidence falls with the days between two products, so strong links are close in time. Those are settled first, and
+only the products left over look further back. Products that no comparison can tell apart are compared as one lot.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.prices import is_price
-from basketline.operators.ranking import running_totals
+from basketline.limits import ROWS_PER_TASK, limit_for
+from basketline.operators.joins import spread
 from basketline.sources.scratch import checkpoint
-
-_BLOCKS = (("list_price",), ("brand", "list_price"), ("brand", "pack_grams", "category_id"), ("brand", "words"))
-_LOTS_PER_DAY = 64
-_EVENT = ("product_id", "block", "turn", "vanished")
+from basketline.sources.tasks import map_batches
+
+# Each block with the most ``_evidence`` of a pair that needs it, a day apart. Only pairs of one brand and list price
+# exceed 10: the others lack the list price's 5, differ in brand, or have no brand and so no words either.
+_BLOCKS = {
+    ("list_price",): 10.0,
+    ("brand", "list_price"): 15.0,
+    ("brand", "pack_grams", "category_id"): 10.0,
+    ("brand", "words"): 10.0,
+}
+# Links with so much evidence are settled before weaker ones are looked for. This affects no result.
+_EARLY_FLOORS = (13.0, 9.0)
+_LOTS_PER_TILE = 256
+_COMPARED = ("brand", "pack_grams", "list_price", "category_id", "words", "date", "price")
+_SIDES = ("new", "old")
+# Two lots, and how many products of each are still unlinked.
+_PAIR = ("evidence", "new_lot", "old_lot", "new_left", "old_left")
 
 
 def selling_spans(facts: DataFrame) -> DataFrame:
@@ -28,23 +48,20 @@ def selling_spans(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.col("sku_id").alias("product_id")).agg(F.min(fact).alias("first"), F.max(fact).alias("last"))
 
 
-def suggest_predecessors(
-    catalog: DataFrame, facts: DataFrame, neighbours: int = 12, min_evidence: float = 5.0
-) -> DataFrame:
+def suggest_predecessors(catalog: DataFrame, facts: DataFrame, min_evidence: float = 5.0) -> DataFrame:
     """Each catalogued product's ``first_seen``, ``last_seen`` and the ``suggested_id`` that it likely relaunches.
 
     A suggested product was last seen before this one was first seen, and is suggested only once. The catalogue's
-    own ``replaces_id`` isn't used. ``neighbours`` is how far back a product looks in each of its blocks.
+    own ``replaces_id`` isn't used. A product looks back as far as a link could still reach ``min_evidence``.
     """
     products = checkpoint(catalog.select("product_id", *_traits()).join(selling_spans(facts), "product_id", "left"))
-    new, old = (_at_edge(products, edge) for edge in ("first", "last"))
-    compared = (
-        _candidates(new, old, neighbours)
-        .join(new.select("product_id", F.struct("*").alias("new")), "product_id")
-        .join(old.select(F.col("product_id").alias("suggested_id"), F.struct("*").alias("old")), "suggested_id")
-    )
-    scored = compared.select("product_id", "suggested_id", _evidence(F.col("new"), F.col("old")).alias("evidence"))
-    links = _one_to_one(scored.where(F.col("evidence") >= min_evidence))
+    new, old = (checkpoint(_in_lots(_at_edge(products, edge))) for edge in ("first", "last"))
+    unlinked, taken = [_lots(new, "new"), _lots(old, "old")], []
+    for floor in [*(floor for floor in _EARLY_FLOORS if floor > min_evidence), min_evidence]:
+        if taken:
+            unlinked = [checkpoint(_without(lots, taken[-1], side)) for lots, side in zip(unlinked, _SIDES)]
+        taken.append(checkpoint(_one_to_one(_pairs_reaching(*unlinked, floor))))
+    links = _paired_by_rank(reduce(DataFrame.union, taken), new, old)
     seen = products.select("product_id", F.col("first.date").alias("first_seen"), F.col("last.date").alias("last_seen"))
     return seen.join(links, "product_id", "left")
 
@@ -70,33 +87,56 @@ def _at_edge(products: DataFrame, edge: str) -> DataFrame:
     return products.where(fact.isNotNull()).withColumns(then).drop("first", "last")
 
 
-def _candidates(new: DataFrame, old: DataFrame, neighbours: int) -> DataFrame:
-    """Within a block, vanished products are numbered in time, and a new one takes the latest numbers before it."""
+def _in_lots(products: DataFrame) -> DataFrame:
+    """Products that are alike form a ``lot``, named after the one with the largest id and so the highest ``rank``."""
+    alike = Window.partitionBy(*_COMPARED)
+    lot, rank = F.max("product_id").over(alike), F.row_number().over(alike.orderBy("product_id"))
+    return products.distinct().withColumns({"lot": lot, "rank": rank})
+
+
+def _lots(products: DataFrame, side: str) -> DataFrame:
+    lots = products.where("product_id = lot").select("lot", "rank", F.struct(*_COMPARED))
+    return lots.toDF(f"{side}_lot", f"{side}_left", side)
+
 
-    def events(products: DataFrame, vanished: int) -> DataFrame:
-        block = F.explode(F.array_compact(F.array(*map(_block_key, _BLOCKS))))
-        # A launch comes before an end on the same day, and lots spread a day on which very many do either.
-        lot = F.pmod(F.xxhash64("product_id"), F.lit(_LOTS_PER_DAY))
-        turn = (2 * F.unix_date("date").cast("long") + vanished) * _LOTS_PER_DAY + lot
-        return products.select("product_id", block, turn, F.lit(vanished)).toDF(*_EVENT)
+def _pairs_reaching(new: DataFrame, old: DataFrame, floor: float) -> DataFrame:
+    """Every pair of lots that shares a block and has ``floor`` evidence. A crowded cell is compared in tiles."""
+    new, old = _in_cells(new, "new", floor), _in_cells(old, "old", floor)
+    tiles = F.ceil(F.count("*") / _LOTS_PER_TILE)
+    sizes = [lots.groupBy("cell").agg(tiles.alias(f"{side}_tiles")) for lots, side in zip((new, old), _SIDES)]
+    cells = checkpoint(sizes[0].join(sizes[1], "cell"))
+    key = ["cell", "new_tile", "old_tile"]
 
-    both = events(new, 0).union(events(old, 1))
-    timeline = checkpoint(running_totals(both, ["block"], ["turn", "product_id"], ["vanished"], F.col("turn")))
-    earlier = F.col("vanished_before")
-    latest = F.explode(F.sequence(earlier - neighbours, earlier - 1))
-    launches = timeline.where("vanished = 0").select("product_id", "block", latest.alias("number"))
-    ends = timeline.where("vanished = 1").select("product_id", "block", earlier).toDF("suggested_id", "block", "number")
-    return launches.join(ends, ["block", "number"]).select("product_id", "suggested_id").distinct()
+    def tiled(lots: DataFrame, side: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(f"{side}_lot"), F.col(f"{side}_tiles")).alias(f"{side}_tile")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile")
+        return spread(lots.join(cells, "cell").select(*lots.columns, own, every), *key)
 
+    compared = tiled(new, "new", "old").join(tiled(old, "old", "new").hint("merge"), key)
+    evidence = F.when(F.col("old.date") < F.col("new.date"), _evidence(F.col("new"), F.col("old")))
+    return compared.withColumn("evidence", evidence).where(F.col("evidence") >= floor).select(*_PAIR).distinct()
 
-def _block_key(traits: tuple[str, ...]) -> Column:
+
+def _in_cells(lots: DataFrame, side: str, floor: float) -> DataFrame:
+    """Cut each block into periods as long as a link with ``floor`` evidence can be. A launch looks into two at most."""
+    day, cells = F.unix_date(F.col(side)["date"]), []
+    for traits, most in _BLOCKS.items():
+        # No two dates lie e^23 days apart.
+        reach = F.lit(math.ceil(math.exp(min(most - floor + 1e-6, 23))) or 1).cast("long")
+        block = _block_key(F.col(side), traits)
+        for end in [day - 1, day - reach] if side == "new" else [day]:
+            cells.append(F.when(block.isNotNull(), F.xxhash64(block, F.floor(end / reach))))
+    return lots.withColumn("cell", F.explode(F.array_distinct(F.array_compact(F.array(*cells)))))
+
+
+def _block_key(product: Column, traits: tuple[str, ...]) -> Column:
     """Null if a trait is missing."""
-    complete = reduce(and_, [F.col(name).isNotNull() for name in traits])
-    return F.when(complete, F.xxhash64(F.lit(" ".join(traits)), *traits))
+    complete = reduce(and_, [product[name].isNotNull() for name in traits])
+    return F.when(complete, F.xxhash64(F.lit(" ".join(traits)), *[product[name] for name in traits]))
 
 
 def _evidence(new: Column, old: Column) -> Column:
-    """A trait that either product lacks counts neither way."""
+    """A trait that either product lacks counts neither way. The bounds in ``_BLOCKS`` follow from these weights."""
 
     def agreement(name: str, if_equal: float, if_not: float) -> Column:
         return F.when(new[name] == old[name], if_equal).when(new[name] != old[name], if_not).otherwise(0.0)
@@ -116,15 +156,50 @@ def _evidence(new: Column, old: Column) -> Column:
     )
 
 
-def _one_to_one(scored: DataFrame) -> DataFrame:
-    """The greedy matching: take the links that are the best of both their products, drop their rivals, and repeat."""
-    ends = ("product_id", "suggested_id")
-    link = F.struct("evidence", *ends)
-    taken = scored.select(*ends).limit(0)
-    while not (scored := checkpoint(scored)).isEmpty():
-        for_new, for_old = (scored.groupBy(end).agg(F.max(link).alias("link")).select("link.*") for end in ends)
-        mutual = checkpoint(for_new.intersect(for_old).select(*ends))
-        taken = taken.union(mutual)
-        for end in ends:
-            scored = scored.join(mutual.select(end), end, "left_anti")
-    return taken
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    """The greedy matching. Each pair that it takes links as many products as both its lots then have left.
+
+    Pairs that are the best of both their lots are taken side by side, for as long as that thins out many pairs.
+    Close rivals have to wait for each other, so the rest is streamed through one task, strongest first.
+    """
+    taken, before = pairs.limit(0), math.inf
+    while limit_for(pairs, ROWS_PER_TASK) < (count := (pairs := checkpoint(pairs)).count()) <= 0.75 * before:
+        best = F.max(F.struct(*_PAIR)).alias("pair")
+        for_new, for_old = (pairs.groupBy(f"{side}_lot").agg(best).select("pair.*") for side in _SIDES)
+        mutual = checkpoint(for_new.intersect(for_old))
+        taken, before = taken.union(mutual), count
+        for side in _SIDES:
+            pairs = _without(pairs, mutual, side)
+    in_order = pairs.repartition(1).sortWithinPartitions(*map(F.desc, _PAIR))
+    return taken.union(map_batches(in_order, _take_in_order, pairs.schema))
+
+
+def _take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    left_new, left_old = {}, {}
+    for batch in batches:
+        taken = []
+        for evidence, new_lot, old_lot, new_left, old_left in zip(*batch.to_pydict().values()):
+            new_left, old_left = left_new.get(new_lot, new_left), left_old.get(old_lot, old_left)
+            if links := min(new_left, old_left):
+                taken.append((evidence, new_lot, old_lot, new_left, old_left))
+                left_new[new_lot], left_old[old_lot] = new_left - links, old_left - links
+        if taken:
+            yield pa.record_batch(list(zip(*taken)), schema=batch.schema)
+
+
+def _without(rows: DataFrame, taken: DataFrame, side: str) -> DataFrame:
+    """Count the linked products off one side's lots, and drop the rows of a lot that is used up."""
+    lot, left = f"{side}_lot", f"{side}_left"
+    used = taken.groupBy(lot).agg(F.sum(F.least("new_left", "old_left")).cast("int").alias("used"))
+    counted_off = rows.join(used, lot, "left").withColumn(left, F.col(left) - F.coalesce("used", F.lit(0)))
+    return counted_off.where(F.col(left) > 0).select(*rows.columns)
+
+
+def _paired_by_rank(taken: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each pair of lots links the products that it found left, from the highest rank down."""
+    steps = taken.withColumn("step", F.explode(F.sequence(F.lit(0), F.least("new_left", "old_left") - 1)))
+    links = steps.withColumns({f"{side}_rank": F.col(f"{side}_left") - F.col("step") for side in _SIDES})
+    for products, side, name in zip((new, old), _SIDES, ("product_id", "suggested_id")):
+        key = [f"{side}_lot", f"{side}_rank"]
+        links = links.join(products.select("lot", "rank", "product_id").toDF(*key, name), key)
+    return links.select("product_id", "suggested_id")

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from basketline.limits import ROWS_PER_TASK
 from basketline.models import (
     anomalies,
     classification,
@@ -256,6 +257,44 @@ def test_a_smaller_pack_is_a_relaunch_unless_a_rival_fits_better(spark):
     assert plain(alone.dropna(), "product_id", "suggested_id") == [(2, 1)]
 
 
+def test_whole_ranges_relaunched_on_one_day_are_linked(spark):
+    alike = [f"Acme rice {n}" for n in range(1000)]
+    close_rivals = [f"Bolt tea {''.join(letters)}" for letters in product("abcde", repeat=4)]
+    ended, launched = alike + close_rivals[:300], alike + close_rivals[300:600]
+    same = {"category_id": 1, "pack_grams": 500, "start_price": 9.0}
+    products = catalog(spark, *[{"product_id": n, "name": name, **same} for n, name in enumerate(ended + launched)])
+    seen = facts(spark, *[("2025-01-05" if n < 1300 else "2025-01-06", n, 1, 9, 1) for n in range(2600)])
+    found = succession.suggest_predecessors(products, seen).dropna()
+    assert plain(found, "product_id", "suggested_id") == [(1300 + n, n) for n in range(1300)]
+
+
+def test_relaunch_links_equal_a_greedy_choice_among_all_pairs_of_a_block(spark, configure):
+    configure({ROWS_PER_TASK: "200"})
+    draw = random.Random(0)
+    choices = {
+        "name": [None, "Acme rice", "Acme brown rice", "Bolt rice"],
+        "category_id": [1, 2],
+        "pack_grams": [None, 450, 500],
+        "start_price": [None, 9.0, 12.0],
+    }
+    traits = [{"product_id": n, **{name: draw.choice(some) for name, some in choices.items()}} for n in range(300)]
+    dates = draw.choices([day("2020-01-01") + dt.timedelta(n) for n in range(2000)], k=300)
+    products, seen = catalog(spark, *traits), facts(spark, *[(d, n, 1, 500 + n, 1) for n, d in enumerate(dates)])
+
+    spans = products.select("product_id", *succession._traits()).join(succession.selling_spans(seen), "product_id")
+    each, new, old = succession._at_edge(spans, "first").select(F.struct("*")), F.col("new"), F.col("old")
+    share_a_block = """new.list_price = old.list_price OR new.brand = old.brand
+        AND (new.words = old.words OR new.pack_grams = old.pack_grams AND new.category_id = old.category_id)"""
+    pairs = each.toDF("new").crossJoin(each.toDF("old")).where("old.date < new.date").where(share_a_block)
+    scored = pairs.select(succession._evidence(new, old), new["product_id"], old["product_id"]).collect()
+    expected = {}
+    for evidence, launched, ended in sorted(scored, reverse=True):
+        if evidence >= 5 and launched not in expected and ended not in expected.values():
+            expected[launched] = ended
+    found = succession.suggest_predecessors(products, seen).dropna()
+    assert plain(found, "product_id", "suggested_id") == sorted(expected.items())
+
+
 def test_product_estimates_are_close_and_unmoved_by_repeats(spark):
     valid = spark.range(150_000).selectExpr(
         "id % 100000 AS product_id", "IF(id < 3, 1, 2) AS category_id", "make_date(2025, 1 + id DIV 75000, 9) AS date"
