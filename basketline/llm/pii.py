@@ -132,7 +132,11 @@ def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
     overlap; one that its validator rejects is dropped and not tried again in part. Kinds may overlap each other.
     """
     text = text_or_empty(text)
-    found = F.concat(*[_confirmed_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])
+
+    def of_all_kinds(wide: Column) -> Column:
+        return F.concat(*[_confirmed_spans(text, wide, kind, rank) for rank, kind in enumerate(recognizers)])
+
+    found = let(F.encode(text, "UTF-32"), of_all_kinds)
     fallbacks = [recognizer.kind for recognizer in recognizers if recognizer.fallback]
     ordered = _without_covered(F.sort_array(F.filter(found, lambda span: span["score"] >= min_score)), fallbacks)
     # One quick scan spares a text without any marker all the others.
@@ -169,14 +173,15 @@ def redact_pii(
     return both.withColumns(changes)
 
 
-def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    """Splitting at the pattern gives the gaps around its matches, and with them positions and context."""
+def _confirmed_spans(text: Column, wide: Column, recognizer: Recognizer, rank: int) -> Column:
+    """Splitting at the pattern gives the gaps around its matches, and so their places in the UTF-32 ``wide``."""
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
             match = F.get(matches, i)
-            score = _score(recognizer, F.get(gaps, i), F.get(gaps, i + 1))
-            fields = {"start": end - F.length(match), "rank": rank, "end": end, "kind": recognizer.kind, "score": score}
+            start = end - F.length(match)
+            score = _score(recognizer, _around(wide, start, end))
+            fields = {"start": start, "rank": rank, "end": end, "kind": recognizer.kind, "score": score}
             return F.when(confirmed(match), F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]))
 
         steps = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
@@ -201,7 +206,13 @@ def _without_covered(ordered: Column, kinds: Sequence[str]) -> Column:
     return let(ordered, lambda spans: let(running(spans["end"], F.greatest), lambda reached: needed(spans, reached)))
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+def _around(wide: Column, start: Column, end: Column) -> Column:
+    """The text on both sides of a span, other matches included."""
+    before = _between(wide, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start)
+    return F.concat_ws(" ", _narrow(before), _narrow(_between(wide, end, end + _CONTEXT_CHARS)))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     def adjusted(nearby: Column) -> Column:
         def mentions(words: Sequence[str]) -> Column:
             any_word = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
@@ -210,28 +221,29 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
         score = recognizer.score + _SUPPORT * mentions(recognizer.context) - _DOUBT * mentions(_DOUBTING_WORDS)
         return F.round(F.least(score, F.lit(1.0)), 4)
 
-    reach = F.lit(_CONTEXT_CHARS)
-    return let(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)), adjusted)
+    return let(context, adjusted)
 
 
 def _masked(text: Column, spans: Column) -> Column:
     """Cuts are made in UTF-32, where a position is found without counting through the text."""
 
     def rebuild(wide: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.substring(wide, 4 * start + 1, 4 * (end - start))
-
         def piece(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reached, i - 1), F.lit(0))
             placeholder = F.encode(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")), "UTF-32")
-            return F.when(span["start"] >= done, narrow(F.concat(between(done, span["start"]), placeholder)))
+            return F.when(span["start"] >= done, _narrow(F.concat(_between(wide, done, span["start"]), placeholder)))
 
-        rest = narrow(between(F.element_at(reached, -1), F.length(text)))
+        rest = _narrow(_between(wide, F.element_at(reached, -1), F.length(text)))
         return F.concat_ws("", F.transform(spans, piece), rest)
 
-    def narrow(wide: Column) -> Column:
-        # The decoder drops one leading byte-order mark, which must not be the text's own.
-        return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), wide), "UTF-32")
-
     furthest_ends = running(spans["end"], F.greatest)
     return let(F.encode(text, "UTF-32"), lambda wide: let(furthest_ends, lambda reached: rebuild(wide, reached)))
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    return F.substring(wide, 4 * start + 1, 4 * (end - start))
+
+
+def _narrow(wide: Column) -> Column:
+    # The decoder drops one leading byte-order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be")), wide), "UTF-32")

@@ -60,6 +60,20 @@ def test_nearby_words_move_the_score_but_core_spans_stay(spark):
     assert supported > plain == far > doubted
 
 
+def test_a_context_word_reaches_past_other_matches(spark):
+    # These numbers and tokens are made up for the test.
+    cases = {
+        "SSN 123-45-6789, 234-56-7890": "SSN [SSN], [SSN]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "call 555-555-0123 or 555-555-0124": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        f"token {'a1' * 12}, {'b2' * 12}": "token [SECRET], [SECRET]",
+        f"é SSN 123-45-6789{'🙂' * 25}234-56-7890": f"é SSN [SSN]{'🙂' * 25}[SSN]",
+        f"é SSN 123-45-6789{'🙂' * 26}234-56-7890": f"é SSN [SSN]{'🙂' * 26}234-56-7890",
+    }
+    assert list(map(len, spans_of(spark, list(cases)))) == [2, 2, 2, 2, 2, 1]
+    assert sorted(redact_pii(documents(spark, enumerate(cases))).collect()) == list(enumerate(cases.values()))
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     texts = ["1" * 300_000, "a" * 300_000 + " @", "1 " * 100_000, "+1" + " " * 200_000]
     texts += ["a@" + "b." * 100_000 + "c", "é a@b.cd " * 20_000]
