@@ -17,8 +17,10 @@ from basketline.functions.prices import (
     price_summary,
     summary_mean,
 )
-from basketline.schemas import DATE, DOUBLE, FACT_KEY, LONG, PRICE, struct
+from basketline.operators.grouping import totals_by
+from basketline.schemas import DATE, DOUBLE, FACT_KEY, LONG, LOT, PRICE, struct
 
+QUOTE_KEY = ("date", "product_id", "category_id")
 PRICE_SUMMARY = {"quote_count": LONG, "log_sum": DOUBLE, "min_price": DOUBLE, "max_price": DOUBLE}
 FACT_SUMMARY = struct(date=DATE, sku_id=LONG, category_id=LONG, **PRICE_SUMMARY, sales=LONG)
 
@@ -66,9 +68,8 @@ def summarise_quotes(valid: DataFrame, *extra: Column, within: Sequence[str] = (
 
     ``extra`` are further aggregates, and ``within`` further columns whose values must not mix.
     """
-    return valid.groupBy(*within, "date", F.col("product_id").alias("sku_id"), "category_id").agg(
-        *price_summary("price"), *sums("sales"), *extra
-    )
+    summaries = totals_by(valid, [*within, *QUOTE_KEY], *price_summary("price"), *sums("sales"), *extra)
+    return summaries.withColumnRenamed("product_id", "sku_id")
 
 
 def combine_summaries(summaries: DataFrame, *extra: Column) -> DataFrame:
@@ -78,7 +79,8 @@ def combine_summaries(summaries: DataFrame, *extra: Column) -> DataFrame:
 
 def finish_facts(summaries: DataFrame, *extra: str) -> DataFrame:
     """Turn totals into facts. This is the only place where a quote's price is rounded."""
-    return summaries.select(*FACT_KEY, summary_mean().cast(PRICE).alias("price"), "sales", *extra)
+    lot = [LOT] if LOT in summaries.columns else []
+    return summaries.select(*FACT_KEY, summary_mean().cast(PRICE).alias("price"), "sales", *extra, *lot)
 
 
 def daily_facts(valid: DataFrame) -> DataFrame:
@@ -93,11 +95,8 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
 
 def compact_facts(facts: DataFrame) -> DataFrame:
     """Merge facts that share a key in the way quotes are merged; those without a price are dropped."""
-    return (
-        facts.where(F.col("price") > 0)
-        .groupBy(*FACT_KEY)
-        .agg(merged_price("price").alias("price"), *sums("sales"), F.count("*").alias("merged_rows"))
-    )
+    merged = merged_price("price").alias("price"), *sums("sales"), F.count("*").alias("merged_rows")
+    return totals_by(facts.where(F.col("price") > 0), FACT_KEY, *merged)
 
 
 def category_price_levels(quotes: DataFrame) -> DataFrame:

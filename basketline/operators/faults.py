@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import row_digest, uniform_from
-from basketline.functions.dates import quote_date, year_month
+from basketline.functions.dates import anniversary, quote_date, year_month
 from basketline.functions.formulas import COMPONENTS, fisher
 from basketline.functions.prices import is_price
 from basketline.operators import cleaning
 from basketline.operators.daily_index import level_sums
+from basketline.operators.grouping import by_key, totals_by
 from basketline.operators.joins import spread
 from basketline.operators.matching import comparable_span, matched_totals
 from basketline.operators.ranking import values_at
-from basketline.schemas import ITEM_KEY, LEVEL_KEY
+from basketline.schemas import ITEM_KEY, LEVEL_KEY, LOT
 from basketline.sources.scratch import checkpoint, stage
 
 _COPIES_PER_RUN = 100_000
@@ -51,19 +52,24 @@ def index_sensitivity(quotes: DataFrame, rates: Sequence[float] = (0.01, 0.05, 0
 
     All rates and the clean baseline go through cleaning and indexing together, in one plan. A quote
     hit at one rate is also hit at the higher ones, so the rows compare rates rather than luck.
+    The quotes that a year-ago comparison needs are brought together before they are repeated for each rate.
     """
     rate = F.col("fault_rate")
     spoiled, copied = (uniform_from("ticket", F.lit(fault)) for fault in ("corrupt", "copy"))
     valid = cleaning.valid_quotes(quotes).select("product_id", "category_id", "date", "price", "sales")
     holders = _with_tickets(valid, seed, "sensitivity")
-    faulty = (
-        holders.withColumn("fault_rate", F.explode(F.lit(sorted({0.0, *map(float, rates)}))))
-        .withColumn("price", F.when(spoiled < rate, -1.0).otherwise(F.col("price")))
-        .withColumn("is_copy", _original_and_copy(copied < rate / 2))
-    )
-    summaries = cleaning.summarise_quotes(faulty.where(is_price("price")), within=["fault_rate"])
-    facts = cleaning.finish_facts(summaries, "fault_rate")
-    matched = matched_totals(facts, (*ITEM_KEY, "fault_rate"), comparable_span(holders))
+    span = comparable_span(holders)
+
+    def matched_at_every_rate(part: DataFrame) -> DataFrame:
+        faulty = (
+            part.withColumn("fault_rate", F.explode(F.lit(sorted({0.0, *map(float, rates)}))))
+            .withColumn("price", F.when(spoiled < rate, -1.0).otherwise(F.col("price")))
+            .withColumn("is_copy", _original_and_copy(copied < rate / 2))
+        )
+        summaries = cleaning.summarise_quotes(faulty.where(is_price("price")), within=["fault_rate"])
+        return matched_totals(cleaning.finish_facts(summaries, "fault_rate"), (*ITEM_KEY, "fault_rate"), span)
+
+    matched = by_key(holders.withColumn(LOT, anniversary("date")), ["product_id", LOT], matched_at_every_rate)
     levels = level_sums(matched, "pair_count", *COMPONENTS, within=["fault_rate"])
     return _compare_with_baseline(levels.withColumn("index_value", fisher()), rates)
 
@@ -121,7 +127,7 @@ def _with_tickets(rows: DataFrame, seed: int, purpose: str) -> DataFrame:
     """Count equal rows and expand them again, numbered. Huge groups expand in runs, on many tasks."""
     copies = F.col("copies")
     digest = row_digest(F.lit(seed), F.lit(purpose), *rows.columns)
-    groups = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("digest", digest))
+    groups = stage(totals_by(rows, rows.columns, F.count("*").alias("copies"))).withColumn("digest", digest)
     run = F.lit(_COPIES_PER_RUN)
     later_runs = groups.where(copies > run).withColumn("first", F.explode(F.sequence(run, copies - 1, run)))
     return (

@@ -121,7 +121,7 @@ def revenue_bridge(months: DataFrame) -> DataFrame:
         "exit_revenue": F.when(in_current, 0).otherwise(F.col("revenue0")),
     }
     return (
-        side_totals(year_ago_sides(months.withColumnRenamed("month_start", "date")))
+        side_totals(year_ago_sides(months.withColumnRenamed("month_start", "date")), measure=False)
         .groupBy("category_id", F.col("date").alias("month_start"))
         .agg(
             (F.max(in_base) & F.max(in_current)).alias("comparable"),

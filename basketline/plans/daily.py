@@ -58,7 +58,8 @@ def jevons_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def jevons_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted index from raw quotes, for feeds whose sales are missing or unreliable."""
     priced = cleaning.priced_quotes(common.read_quotes(spark, data_dir))
-    return daily_index.jevons_levels(matched_totals(cleaning.daily_facts(priced.withColumn("sales", F.lit(0)))))
+    facts = cleaning.daily_facts(priced.withColumn("sales", F.lit(0)))
+    return daily_index.jevons_levels(matched_totals(facts, measure=False))
 
 
 def index_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

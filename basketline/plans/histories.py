@@ -42,7 +42,7 @@ def promotion_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def regular_price_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index with promotions filled in, which shows lasting price changes only."""
     regular = promotions.regular_price_facts(_read_panel(spark, data_dir))
-    matched = matched_totals(regular, span=comparable_span(common.read_facts(spark, data_dir)))
+    matched = matched_totals(regular, span=comparable_span(common.read_facts(spark, data_dir)), measure=False)
     return daily_index.drop_undefined(daily_index.fisher_levels(matched))
 
 

@@ -45,7 +45,7 @@ def scenario_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-over-year index that the repriced catalogue would give."""
     facts = _read_scenario(spark, data_dir).category_facts(common.read_catalog(spark, data_dir))
-    return daily_index.drop_undefined(daily_index.fisher_levels(matched_totals(facts, ["category_id"])))
+    return daily_index.drop_undefined(daily_index.fisher_levels(matched_totals(facts, ["category_id"], measure=False)))
 
 
 def corrupt_prices(spark: SparkSession, data_dir: str) -> DataFrame:
