@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from basketline.functions.dates import quote_date, year_month
 from basketline.schemas import EXPORT, INT, QUOTE, struct
+from basketline.session import setting
 from basketline.sources import paths
 from basketline.sources.tables import conform
 
@@ -25,10 +26,18 @@ _DIALECT = {
 
 # Compressed files and files with quoted line breaks can't be split, so each must suit one task.
 _ROWS_PER_FILE = 1_000_000
+# A task writes so many months side by side. Only if it meets more does it sort its remaining rows.
+_OPEN_MONTHS = 128
+_QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def write_monthly_quotes(quotes: DataFrame, folder: str, *, keep_other_months: bool = True) -> None:
-    """Land quotes uncleaned, in one ``ym=`` folder per month and one for those without a date."""
+def write_monthly_quotes(
+    quotes: DataFrame, folder: str, *, keep_other_months: bool = True, compression: str = "gzip"
+) -> None:
+    """Land quotes uncleaned, in one ``ym=`` folder per month and one for those without a date.
+
+    Each task writes the quotes that it has read, so none is shuffled. ``compression="none"`` gives plain text.
+    """
     paths.require_replaceable(quotes.sparkSession, folder)
     landed = (
         conform(quotes, QUOTE)
@@ -36,13 +45,13 @@ def write_monthly_quotes(quotes: DataFrame, folder: str, *, keep_other_months: b
         .replace("", None, ["name", "change_date"])
         .withColumn("ym", year_month(quote_date("change_date")))
     )
-    (
-        landed.hint("rebalance", "ym")
-        .write.partitionBy("ym")
-        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
-        .csv(folder, mode="overwrite")
-    )
+    with setting(quotes.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_MONTHS)):
+        (
+            landed.write.partitionBy("ym")
+            .options(**_DIALECT, **_QUICK_GZIP, maxRecordsPerFile=_ROWS_PER_FILE)
+            .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+            .csv(folder, mode="overwrite", compression=compression)
+        )
 
 
 def read_monthly_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,4 +78,5 @@ def _version(file: LandedFile) -> tuple[str, int, int]:
 
 
 def _is_own(file: LandedFile, own_folder: str | None) -> bool:
-    return bool(own_folder and re.fullmatch(rf"{own_folder}/ym=\w+/part-\d+-[0-9a-f-]{{36}}\.c\d+\.csv", file.key))
+    name = r"part-\d+-[0-9a-f-]{36}\.c\d+\.csv(\.gz)?"
+    return bool(own_folder and re.fullmatch(rf"{own_folder}/ym=\w+/{name}", file.key))

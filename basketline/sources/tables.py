@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketline.functions.dates import year_month
+from basketline.schemas import LOT
 from basketline.sources import paths
 from basketline.sources.journal import Journal
 from basketline.sources.scratch import ScratchFolder
@@ -163,11 +164,10 @@ class PartitionedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         name = self.partitioning.name
+        placed = conform(rows, self.schema).withColumn(name, self.partitioning.value)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
-            conform(rows, self.schema)
-            .withColumn(name, self.partitioning.value)
-            .hint("rebalance", name)
+            (placed if LOT in rows.columns else placed.hint("rebalance", name))
             .sortWithinPartitions(name, *self.order)
             .write.partitionBy(name)
             .options(**PARQUET_OPTIONS)

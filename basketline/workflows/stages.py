@@ -16,6 +16,7 @@ from basketline.functions.dates import span_of
 from basketline.operators import cleaning, daily_index, matching, series
 from basketline.operators.daily_index import Categories
 from basketline.operators.feed_lines import CheckedLines, file_totals
+from basketline.operators.grouping import in_monthly_lots
 from basketline.operators.products import derive_products
 from basketline.schemas import LEDGER, LEVEL_KEY, LINE_COUNTS, VALID_QUOTE
 from basketline.sources import csv_files, landing, paths
@@ -78,7 +79,7 @@ def load(
             quotes.append(checked.accepted())
             if reconcile:
                 ledgers.append(checked.ledger())
-        facts = cleaning.daily_facts(reduce(DataFrame.union, quotes))
+        facts = cleaning.daily_facts(in_monthly_lots(reduce(DataFrame.union, quotes), cleaning.QUOTE_KEY))
         write = warehouse.facts.append if append else warehouse.facts.replace
         # A price that rounds to 0 has no logarithm, and without sales its fact says nothing else.
         write(facts if needs_sales else facts.where(F.col("price") > 0))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from basketline.operators import cleaning, faults
+from basketline.sources.warehouse import Warehouse
+from basketline.workflows import modes
 from tests.rows import plain
 
 SMALL_TASKS = {"spark.basketline.groupsPerTask": 60}
@@ -70,3 +73,12 @@ def test_quotes_are_repeated_for_each_fault_rate_in_small_tasks(feed, assert_sca
 def test_a_key_with_a_third_of_the_quotes_is_merged_apart(feed, assert_scales):
     copies = feed.where("sales < 3").selectExpr("7L", "1L", "name", "price", "'2024-02-29'", "sales", "landed_at")
     assert_scales(lambda: cleaning.clean_quotes(feed.union(copies)))
+
+
+def test_an_import_knows_the_compressed_files_that_a_reset_landed(spark, feed, tmp_path):
+    Warehouse(spark, str(tmp_path)).register.land(feed, keep_other_months=False)
+    later = Warehouse(spark, str(tmp_path))
+    landed = later.register.landed()
+    assert not landed.delivered and {Path(file.key).suffix for file in landed.monthly} == {".gz"}
+    modes.run_stage(later, "load")
+    assert plain(later.facts.read()) == plain(cleaning.clean_quotes(feed))
