@@ -82,3 +82,11 @@ def test_an_import_knows_the_compressed_files_that_a_reset_landed(spark, feed, t
     assert not landed.delivered and {Path(file.key).suffix for file in landed.monthly} == {".gz"}
     modes.run_stage(later, "load")
     assert plain(later.facts.read()) == plain(cleaning.clean_quotes(feed))
+
+
+def test_a_reset_writes_large_months_from_the_tasks_that_merged_them(spark, configure, feed, tmp_path):
+    expected, warehouse = plain(cleaning.clean_quotes(feed)), Warehouse(spark, str(tmp_path))
+    configure(SMALL_TASKS)
+    modes.run(warehouse, "reset", feed)
+    assert len(list(Path(warehouse.facts.path).glob("ym=202402/*.parquet"))) == 5
+    assert plain(warehouse.facts.read()) == expected
