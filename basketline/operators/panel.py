@@ -1,7 +1,7 @@
 """Each SKU's price history: gaps, spells, changes and indices that look along it.
 
 All of these start from ``sku_panel``. It has one row per SKU and day, so a window over one SKU is
-bounded by the calendar however often that SKU was stored.
+bounded by the calendar however often that SKU was stored. Its shuffle is by SKU, and serves those windows too.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from basketline.functions.columns import sums
 from basketline.functions.dates import month_start, year_earlier, year_later
 from basketline.functions.formulas import jevons, pair_components, pooled_fisher
 from basketline.functions.prices import merged_price
+from basketline.operators.grouping import by_key
 
 
 def _history() -> WindowSpec:
@@ -21,11 +22,9 @@ def _history() -> WindowSpec:
 
 def sku_panel(facts: DataFrame) -> DataFrame:
     """Priced facts merged per SKU and day: geometric-mean price, summed sales, largest category."""
-    return (
-        facts.where(F.col("price") > 0)
-        .groupBy("date", "sku_id")
-        .agg(F.max("category_id").alias("category_id"), merged_price("price").alias("price"), *sums("sales"))
-    )
+    merged = F.max("category_id").alias("category_id"), merged_price("price").alias("price"), *sums("sales")
+    priced = facts.where(F.col("price") > 0)
+    return by_key(priced, ["sku_id"], lambda part: part.groupBy("date", "sku_id").agg(*merged))
 
 
 def forward_fill(panel: DataFrame) -> DataFrame:

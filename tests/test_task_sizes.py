@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from basketline.operators import cleaning, faults
+from basketline.operators import cleaning, faults, panel
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes
 from tests.rows import plain
@@ -90,3 +90,7 @@ def test_a_reset_writes_large_months_from_the_tasks_that_merged_them(spark, conf
     modes.run(warehouse, "reset", feed)
     assert len(list(Path(warehouse.facts.path).glob("ym=202402/*.parquet"))) == 5
     assert plain(warehouse.facts.read()) == expected
+
+
+def test_the_filled_index_takes_more_tasks_for_more_skus(stored, assert_scales):
+    assert_scales(lambda: panel.filled_jevons(panel.sku_panel(stored)))
