@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketline.operators.grouping import by_key, with_totals
 from basketline.operators.joins import lookup_join
 from basketline.operators.quality import with_monthly_median
 from basketline.sources.scratch import checkpoint, stage
@@ -48,31 +50,36 @@ def quote_evidence(valid: DataFrame) -> DataFrame:
     and the five after; it is null if neither side has that many.
     """
     columns = ["product_id", "category_id", "date", "price", "sales"]
-    deviation = F.col("price_deviation")
-    quotes = stage(
-        with_monthly_median(valid.select(*columns)).withColumn(
-            "price_deviation", F.log("price") - F.log("median_price")
-        )
-    )
-    months = quotes.groupBy("product_id", "month_start").agg(F.avg("sales").alias("usual_sales"))
-    level = F.avg(F.log("price")).alias("level")
-    days = (
-        quotes.groupBy("product_id", "date")
-        .agg((F.count("*") - 1).alias("peers"), F.sum(deviation).alias("deviations"), level)
-        .withColumns({"before": _neighbouring_level(-1), "after": _neighbouring_level(1)})
-        .drop("level")
-    )
+    described = by_key(valid.select(*columns), ["product_id"], partial(_own_evidence, together=True), _own_evidence)
+    quotes = stage(described)
     markets = quotes.groupBy("category_id", "date").agg(
-        F.avg((deviation < _DISCOUNT).cast("double")).alias("discount_share")
+        F.avg((F.col("price_deviation") < _DISCOUNT).cast("double")).alias("discount_share")
+    )
+    return lookup_join(quotes, checkpoint(markets), ["category_id", "date"]).select(
+        *columns, "price_deviation", "sales_lift", "peer_gap", "discount_share", "level_gap"
     )
-    described = lookup_join(quotes, checkpoint(months), ["product_id", "month_start"])
-    described = lookup_join(described, checkpoint(days), ["product_id", "date"])
-    return lookup_join(described, checkpoint(markets), ["category_id", "date"]).select(
-        *columns,
+
+
+def _own_evidence(valid: DataFrame, together: bool = False) -> DataFrame:
+    """The evidence that a product's own quotes give. If they lie ``together`` in one task, it takes no join."""
+    month, deviation = ["product_id", "month_start"], F.col("price_deviation")
+    quotes = with_monthly_median(valid, together).withColumn("price_deviation", F.log("price") - F.log("median_price"))
+    if together:
+        quotes = quotes.withColumn("usual_sales", F.avg("sales").over(Window.partitionBy(*month)))
+    else:
+        quotes = stage(quotes)
+        quotes = lookup_join(quotes, checkpoint(quotes.groupBy(*month).agg(F.avg("sales").alias("usual_sales"))), month)
+
+    def with_neighbours(days: DataFrame) -> DataFrame:
+        return days.withColumns({"before": _neighbouring_level(-1), "after": _neighbouring_level(1)}).drop("level")
+
+    level = F.avg(F.log("price")).alias("level")
+    totals = (F.count("*") - 1).alias("peers"), F.sum(deviation).alias("deviations"), level
+    return with_totals(quotes, ["product_id", "date"], totals, with_neighbours, together).select(
+        *valid.columns,
         deviation,
         (F.log1p("sales") - F.log1p("usual_sales")).alias("sales_lift"),
         (deviation - F.try_divide(F.col("deviations") - deviation, "peers")).alias("peer_gap"),
-        "discount_share",
         F.least(*[F.abs(F.log("price") - F.col(side)) for side in ("before", "after")]).alias("level_gap"),
     )
 

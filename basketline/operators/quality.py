@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.columns import sums
 from basketline.functions.dates import month_start
 from basketline.operators.cleaning import dated_quotes, quote_fault
+from basketline.operators.grouping import by_key
 from basketline.operators.joins import lookup_join
 from basketline.operators.products import expected_categories
 from basketline.operators.ranking import exact_medians
@@ -47,10 +50,15 @@ def repeat_impact(valid: DataFrame) -> DataFrame:
     )
 
 
-def with_monthly_median(valid: DataFrame) -> DataFrame:
-    """Add ``month_start`` and ``median_price``, the exact median of the product's quotes that month."""
+def with_monthly_median(valid: DataFrame, together: bool = False) -> DataFrame:
+    """Add ``month_start`` and ``median_price``, the exact median of the product's quotes that month.
+
+    For products that ``by_key`` has brought ``together`` this takes no shuffle.
+    """
     group = ["product_id", "month_start"]
     quotes = valid.withColumn("month_start", month_start("date"))
+    if together:
+        return quotes.withColumn("median_price", F.median("price").over(Window.partitionBy(*group)))
     medians = exact_medians(checkpoint(quotes.groupBy(*group, "price").count()), group, "price", "count")
     return lookup_join(quotes, checkpoint(medians.withColumnRenamed("median", "median_price")), group)
 
@@ -60,7 +68,7 @@ def outlying_quotes(valid: DataFrame, max_ratio: float = 4.0) -> DataFrame:
     columns = ["product_id", "category_id", "date", "price"]
     price, median = F.col("price"), F.col("median_price")
     return (
-        with_monthly_median(valid.select(*columns))
+        by_key(valid.select(*columns), ["product_id"], partial(with_monthly_median, together=True), with_monthly_median)
         .where((price > max_ratio * median) | (price < median / max_ratio))
         .select(*columns, median)
     )

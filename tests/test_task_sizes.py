@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from basketline.models import anomalies
 from basketline.operators import cleaning, faults, panel
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes
@@ -94,3 +95,7 @@ def test_a_reset_writes_large_months_from_the_tasks_that_merged_them(spark, conf
 
 def test_the_filled_index_takes_more_tasks_for_more_skus(stored, assert_scales):
     assert_scales(lambda: panel.filled_jevons(panel.sku_panel(stored)))
+
+
+def test_evidence_is_the_same_with_and_without_joins(feed, assert_scales):
+    assert_scales(lambda: anomalies.quote_evidence(cleaning.valid_quotes(feed)))
