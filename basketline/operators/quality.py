@@ -105,12 +105,16 @@ def same_day_dispersion(valid: DataFrame) -> DataFrame:
 
 def audit_facts(facts: DataFrame, product_inserts: DataFrame, tree: DataFrame) -> DataFrame:
     """Per month, the stored rows with a repeated key, no price, or a SKU or category that doesn't fit."""
-    items = (
-        facts.groupBy(*FACT_KEY)
-        .agg(F.count("*").alias("fact_rows"), F.count_if(F.col("price") == 0).alias("zero_price_rows"))
-        .groupBy(month_start("date").alias("month_start"), *ITEM_KEY)
-        .agg(*sums("fact_rows", "zero_price_rows"), F.sum(F.col("fact_rows") - 1).alias("surplus_rows"))
-    )
+
+    def monthly_items(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy(*FACT_KEY)
+            .agg(F.count("*").alias("fact_rows"), F.count_if(F.col("price") == 0).alias("zero_price_rows"))
+            .groupBy(month_start("date").alias("month_start"), *ITEM_KEY)
+            .agg(*sums("fact_rows", "zero_price_rows"), F.sum(F.col("fact_rows") - 1).alias("surplus_rows"))
+        )
+
+    items = by_key(facts, ["sku_id"], monthly_items)
     expected = F.col("expected_category_id")
     findings = {
         "unknown_sku_rows": expected.isNull(),

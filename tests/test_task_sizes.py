@@ -9,10 +9,10 @@ from pathlib import Path
 import pytest
 
 from basketline.models import anomalies
-from basketline.operators import cleaning, faults, panel
+from basketline.operators import cleaning, faults, panel, quality
 from basketline.sources.warehouse import Warehouse
 from basketline.workflows import modes
-from tests.rows import plain
+from tests.rows import frame, plain
 
 SMALL_TASKS = {"spark.basketline.groupsPerTask": 60}
 
@@ -99,3 +99,9 @@ def test_the_filled_index_takes_more_tasks_for_more_skus(stored, assert_scales):
 
 def test_evidence_is_the_same_with_and_without_joins(feed, assert_scales):
     assert_scales(lambda: anomalies.quote_evidence(cleaning.valid_quotes(feed)))
+
+
+def test_the_audit_takes_more_tasks_for_more_skus(spark, stored, assert_scales):
+    inserts = spark.range(0, 40, 1, 1).selectExpr("id AS sku_id", "1101010001L AS category_id", "id AS insert_no")
+    tree = frame(spark, "category_tree", [(1101010001, None, "grain", True, 1.0)])
+    assert_scales(lambda: quality.audit_facts(stored, inserts, tree))
