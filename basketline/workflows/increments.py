@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketline.operators import cleaning
-from basketline.schemas import DATE, LONG, struct
+from basketline.operators.grouping import by_key, in_monthly_lots
+from basketline.schemas import DATE, FACT_KEY, LONG, struct
 from basketline.sources import paths
 from basketline.sources.journal import Journal
 from basketline.sources.scratch import ScratchFolder
@@ -162,7 +163,8 @@ class RunningFacts:
 
     def __init__(self, spark: SparkSession, path: str):
         def combine(summaries: DataFrame) -> DataFrame:
-            return cleaning.combine_summaries(summaries, F.max("last_landed").alias("last_landed"))
+            last_landed = F.max("last_landed").alias("last_landed")
+            return by_key(summaries, FACT_KEY, lambda part: cleaning.combine_summaries(part, last_landed))
 
         schema = struct(cleaning.FACT_SUMMARY, last_landed=DATE)
         self._table = RunningTable(spark, path, schema, FACT_ORDER, by_month(), combine)
@@ -170,7 +172,8 @@ class RunningFacts:
     def absorb(self, valid: DataFrame, batch_no: int) -> DataFrame:
         """Add a batch of valid quotes, and return the distinct dates whose facts it touches."""
         landed = F.col("landed_at") if "landed_at" in valid.columns else F.lit(None)
-        summaries = cleaning.summarise_quotes(valid, F.max(landed.cast("date")).alias("last_landed"))
+        dealt = in_monthly_lots(valid, cleaning.QUOTE_KEY)
+        summaries = cleaning.summarise_quotes(dealt, F.max(landed.cast("date")).alias("last_landed"))
         return self._table.absorb(summaries, batch_no).select("date").distinct()
 
     def months(self) -> set[int]:

@@ -11,6 +11,7 @@ import pytest
 from basketline.models import anomalies
 from basketline.operators import cleaning, faults, panel, quality
 from basketline.sources.warehouse import Warehouse
+from basketline.streaming.facts import LiveIndex
 from basketline.workflows import modes
 from tests.rows import frame, plain
 
@@ -105,3 +106,12 @@ def test_the_audit_takes_more_tasks_for_more_skus(spark, stored, assert_scales):
     inserts = spark.range(0, 40, 1, 1).selectExpr("id AS sku_id", "1101010001L AS category_id", "id AS insert_no")
     tree = frame(spark, "category_tree", [(1101010001, None, "grain", True, 1.0)])
     assert_scales(lambda: quality.audit_facts(stored, inserts, tree))
+
+
+def test_the_live_index_takes_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
+    def levels():
+        job = LiveIndex(spark, str(tmp_path_factory.mktemp("index")))
+        job.absorb(feed, 0)
+        return job.read()
+
+    assert_scales(levels)
