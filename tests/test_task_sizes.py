@@ -115,3 +115,13 @@ def test_the_live_index_takes_more_tasks_for_larger_batches(spark, feed, tmp_pat
         return job.read()
 
     assert_scales(levels)
+
+
+def test_filling_gaps_takes_one_shuffle(configure, stored, capsys):
+    facts = stored.where("sku_id > 0")
+    expected = plain(panel.forward_fill(panel.sku_panel(facts)))
+    configure(SMALL_TASKS)
+    filled = panel.forward_fill(panel.sku_panel(facts))
+    filled.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert plain(filled) == expected and filled.rdd.getNumPartitions() > 20
