@@ -1,6 +1,6 @@
 """Following each product in a live quote feed.
 
-A batch is reduced to one row per product and day before it is shuffled, so a flooded product costs
+A flooded product is reduced to one row per day before it is shuffled, so it costs
 no more than any other. ``buckets`` splits a job's table by product and must stay the same for its life.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketline.functions.columns import sums
 from basketline.functions.prices import combined_price_summary, price_summary, summary_mean
 from basketline.operators.cleaning import PRICE_SUMMARY, valid_quotes
+from basketline.operators.grouping import by_key
 from basketline.schemas import DATE, LONG, PRICE, TIMESTAMP, struct
 from basketline.sources.tables import by_hash
 from basketline.streaming.job import StreamingJob
@@ -30,8 +31,11 @@ class LatestPrices(StreamingJob):
         self._prices = RunningTable(spark, f"{folder}/prices", schema, ("product_id",), by_product, _latest_days)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        days = valid_quotes(batch).groupBy("product_id", F.col("date").alias("last_date"))
-        self._prices.absorb(_latest_days(days.agg(*price_summary("price"))), batch_no)
+        def latest(valid: DataFrame) -> DataFrame:
+            days = valid.groupBy("product_id", F.col("date").alias("last_date"))
+            return _latest_days(days.agg(*price_summary("price")))
+
+        self._prices.absorb(by_key(valid_quotes(batch), ["product_id"], latest), batch_no)
 
     def read(self) -> DataFrame:
         price = summary_mean().cast(PRICE).alias("price")

@@ -12,6 +12,7 @@ from basketline.models import anomalies
 from basketline.operators import cleaning, faults, panel, quality
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
+from basketline.streaming.products import LatestPrices
 from basketline.workflows import modes
 from tests.rows import frame, plain
 
@@ -125,3 +126,12 @@ def test_filling_gaps_takes_one_shuffle(configure, stored, capsys):
     filled.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert plain(filled) == expected and filled.rdd.getNumPartitions() > 20
+
+
+def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
+    def prices():
+        job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
+        job.absorb(feed, 0)
+        return job.read()
+
+    assert_scales(prices)
