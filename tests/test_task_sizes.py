@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from basketline.models import anomalies
+from basketline.models import anomalies, reviews
 from basketline.operators import cleaning, faults, panel, quality
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
@@ -135,3 +135,14 @@ def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_
         return job.read()
 
     assert_scales(prices)
+
+
+def test_features_are_the_same_with_and_without_joins(feed, assert_scales):
+    quote_id = "xxhash64(product_id, change_date, sales) AS quote_id"
+    offers = feed.selectExpr(quote_id, "sales % 2 AS shop_id", "product_id", "date(change_date) date", "price", "sales")
+    resent = offers.union(offers.where("sales = 0"))
+
+    def features():
+        return reviews.quote_features(resent).selectExpr("quote_id", "posexplode(features)")
+
+    assert_scales(features)
