@@ -95,6 +95,17 @@ def test_a_reset_writes_large_months_from_the_tasks_that_merged_them(spark, conf
     assert plain(warehouse.facts.read()) == expected
 
 
+def test_the_index_stage_matches_in_small_tasks(spark, stored, tmp_path, assert_scales):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.facts.replace(stored)
+
+    def published():
+        modes.run_stage(warehouse, "index")
+        return warehouse.results.read()
+
+    assert_scales(published)
+
+
 def test_the_filled_index_takes_more_tasks_for_more_skus(stored, assert_scales):
     assert_scales(lambda: panel.filled_jevons(panel.sku_panel(stored)))
 
