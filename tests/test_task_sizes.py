@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from basketline.models import anomalies, reviews
-from basketline.operators import cleaning, faults, panel, quality
+from basketline.operators import cleaning, faults, panel, promotions, quality
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
 from basketline.streaming.products import LatestPrices
@@ -139,6 +139,10 @@ def test_filling_gaps_takes_one_shuffle(configure, stored, capsys):
     assert plain(filled) == expected and filled.rdd.getNumPartitions() > 20
 
 
+def test_promotions_take_more_tasks_for_more_skus(stored, assert_scales):
+    assert_scales(lambda: promotions.monthly_intensity(panel.sku_panel(stored)))
+
+
 def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
     def prices():
         job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
