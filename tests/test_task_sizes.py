@@ -143,6 +143,10 @@ def test_promotions_take_more_tasks_for_more_skus(stored, assert_scales):
     assert_scales(lambda: promotions.monthly_intensity(panel.sku_panel(stored)))
 
 
+def test_price_changes_take_more_tasks_for_more_skus(stored, assert_scales):
+    assert_scales(lambda: panel.change_frequency(panel.sku_panel(stored)))
+
+
 def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
     def prices():
         job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
