@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.functions.dates import year_later
+from basketline.functions.dates import anniversary, year_later
 from basketline.functions.formulas import fisher, pair_components, pooled_fisher
 from basketline.functions.prices import geometric_mean
 from basketline.operators.corrections import upserted_facts
+from basketline.operators.grouping import by_key
 from basketline.operators.joins import lookup_join
 from basketline.operators.matching import comparable_span, match_sides, year_ago_sides
 from basketline.schemas import FACT_KEY, ITEM_KEY, PRICE
@@ -19,7 +20,8 @@ def first_and_final_index(valid: DataFrame, release_lag_days: int = 1) -> DataFr
     """The overall index from the quotes landed by each day's release, beside that from all quotes.
 
     One aggregation gives three versions of each fact: the final one, and those known at its own
-    release and at the release a year on. Their key is unique, so a plain join pairs them.
+    release and at the release a year on. Among an item's facts of one anniversary, a fact's bases are
+    the one or two just before it, so the same shuffle also pairs them.
     """
     landed = F.col("landed_at").cast("date")
     versions = {
@@ -27,22 +29,28 @@ def first_and_final_index(valid: DataFrame, release_lag_days: int = 1) -> DataFr
         "at_release": landed <= F.date_add("date", release_lag_days),
         "a_year_on": landed <= F.date_add(year_later("date"), release_lag_days),
     }
-    facts = checkpoint(
-        valid.groupBy("date", F.col("product_id").alias("sku_id"), "category_id").agg(
-            *[_fact_from(known).alias(version) for version, known in versions.items()]
+    item = ["product_id", "anniversary", "category_id"]
+    years = Window.partitionBy(*item).orderBy("date")
+
+    def paired(quotes: DataFrame) -> DataFrame:
+        return (
+            quotes.groupBy(*item, "date")
+            .agg(*[_fact_from(known).alias(version) for version, known in versions.items()])
+            .withColumn("row", F.struct("date", "a_year_on", "final"))
+            .withColumn("candidates", F.array(*[F.lag("row", back).over(years) for back in (1, 2)]))
+            .withColumn("base", F.explode("candidates"))
+            .where(year_later("base.date") == F.col("date"))
         )
-    )
-    base = facts.select(year_later("date").alias("date"), *ITEM_KEY, "a_year_on", F.col("final").alias("final_base"))
-    released = F.isnotnull("a_year_on.price") & F.isnotnull("at_release.price")
+
+    released = F.isnotnull("base.a_year_on.price") & F.isnotnull("at_release.price")
     return (
-        facts.drop("a_year_on")
-        .join(base.hint("merge"), [*ITEM_KEY, "date"])
+        by_key(valid.withColumn("anniversary", anniversary("date")), ["product_id", "anniversary"], paired)
         .groupBy("date")
         .agg(
             F.count_if(released).alias("first_pairs"),
             F.count("*").alias("final_pairs"),
-            _fisher_between("a_year_on", "at_release", released).alias("first_index"),
-            _fisher_between("final_base", "final", F.lit(True)).alias("final_index"),
+            _fisher_between("base.a_year_on", "at_release", released).alias("first_index"),
+            _fisher_between("base.final", "final", F.lit(True)).alias("final_index"),
         )
     )
 
@@ -79,7 +87,7 @@ def restatements(facts: DataFrame, in_force: DataFrame, tolerance: float = 1e-4)
     added = year_ago_sides(upserted_facts(in_force)).withColumn("version", F.lit("new"))
     old, new = F.col("old_index"), F.col("new_index")
     return (
-        match_sides(stored.unionByName(added), (*ITEM_KEY, "version"))
+        match_sides(stored.unionByName(added), (*ITEM_KEY, "version"), measure=False)
         .groupBy("date", "category_id")
         .agg(
             pooled_fisher(F.col("version") != "new").alias("old_index"),

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from basketline.models import anomalies, reviews
-from basketline.operators import cleaning, faults, panel, promotions, quality
+from basketline.operators import cleaning, faults, panel, promotions, quality, revisions
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
 from basketline.streaming.products import LatestPrices
@@ -147,6 +147,10 @@ def test_price_changes_take_more_tasks_for_more_skus(stored, assert_scales):
     assert_scales(lambda: panel.change_frequency(panel.sku_panel(stored)))
 
 
+def test_revisions_take_more_tasks_for_more_quotes(feed, assert_scales):
+    assert_scales(lambda: revisions.first_and_final_index(cleaning.valid_quotes(feed)))
+
+
 def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
     def prices():
         job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
