@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from basketline.models import anomalies, reviews
-from basketline.operators import cleaning, faults, panel, promotions, quality, revisions
+from basketline.operators import cleaning, daily_index, faults, panel, promotions, quality, revisions
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
 from basketline.streaming.products import LatestPrices
@@ -151,6 +151,11 @@ def test_revisions_take_more_tasks_for_more_quotes(feed, assert_scales):
     assert_scales(lambda: revisions.first_and_final_index(cleaning.valid_quotes(feed)))
 
 
+def test_monthly_changes_take_more_tasks_for_more_facts(stored, assert_scales):
+    a_month_on = stored.selectExpr("add_months(date, 1)", "sku_id", "category_id", "price", "sales + 1")
+    assert_scales(lambda: daily_index.month_over_month(stored.union(a_month_on)))
+
+
 def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
     def prices():
         job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
