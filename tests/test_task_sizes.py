@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from basketline.models import anomalies, reviews
 from basketline.operators import cleaning, daily_index, faults, panel, promotions, quality, revisions
+from basketline.sources import csv_files
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
 from basketline.streaming.products import LatestPrices
@@ -165,6 +167,15 @@ def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_
     assert_scales(prices)
 
 
+@pytest.mark.parametrize("compression, opened", [("gzip", gzip.open), ("none", open)])
+def test_landed_months_are_csv_with_a_header(feed, tmp_path, compression, opened):
+    csv_files.write_monthly_quotes(feed, str(tmp_path), compression=compression)
+    with opened(min(tmp_path.glob("ym=202402/part-*")), "rt", encoding="utf-8") as file:
+        assert file.readline() == "product_id,category_id,name,price,change_date,sales\n"
+    landed = csv_files.read_monthly_quotes(feed.sparkSession, str(tmp_path))
+    assert plain(landed.drop("ym")) == plain(feed.drop("landed_at"))
+
+
 def test_features_are_the_same_with_and_without_joins(feed, assert_scales):
     quote_id = "xxhash64(product_id, change_date, sales) AS quote_id"
     offers = feed.selectExpr(quote_id, "sales % 2 AS shop_id", "product_id", "date(change_date) date", "price", "sales")
