@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketline.functions.dates import DateSpan
 from basketline.operators import cleaning, products
+from basketline.operators.grouping import in_monthly_lots
 from basketline.plans import common
-from basketline.schemas import BOOLEAN, CORRECTION, FACT, LONG, struct
+from basketline.schemas import BOOLEAN, CORRECTION, FACT, FACT_KEY, LONG, struct
 from basketline.sources.inputs import read_table
 from basketline.sources.tables import Table
 from basketline.sources.warehouse import FACTS, PRODUCTS, RESULTS, Warehouse, query_by_name
@@ -78,7 +79,7 @@ def apply_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten with one row per key, and how many rows each was merged from."""
     facts = replace(Warehouse.temporary(spark).facts, schema=struct(FACT, merged_rows=LONG))
-    facts.replace(cleaning.compact_facts(common.read_facts(spark, data_dir)))
+    facts.replace(cleaning.compact_facts(in_monthly_lots(common.read_facts(spark, data_dir), FACT_KEY)))
     return facts.read()
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from basketline.models import anomalies, reviews
 from basketline.operators import cleaning, daily_index, faults, panel, promotions, quality, revisions
+from basketline.plans import upkeep
 from basketline.sources import csv_files
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
@@ -176,6 +177,11 @@ def test_landed_months_are_csv_with_a_header(feed, tmp_path, compression, opened
     assert plain(landed.drop("ym")) == plain(feed.drop("landed_at"))
 
 
+def test_compacting_takes_more_tasks_for_more_facts(spark, stored, tmp_path, assert_scales):
+    stored.write.parquet(f"{tmp_path}/stored_facts.parquet")
+    assert_scales(lambda: upkeep.compact_stored_facts(spark, str(tmp_path)))
+
+
 def test_features_are_the_same_with_and_without_joins(feed, assert_scales):
     quote_id = "xxhash64(product_id, change_date, sales) AS quote_id"
     offers = feed.selectExpr(quote_id, "sales % 2 AS shop_id", "product_id", "date(change_date) date", "price", "sales")
