@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from basketline.models import anomalies, reviews
-from basketline.operators import cleaning, daily_index, faults, panel, promotions, quality, revisions
+from basketline.operators import cleaning, daily_index, faults, matching, panel, promotions, quality, revisions
 from basketline.plans import upkeep
 from basketline.sources import csv_files
 from basketline.sources.warehouse import Warehouse
@@ -177,6 +177,10 @@ def test_landed_months_are_csv_with_a_header(feed, tmp_path, compression, opened
     assert plain(landed.drop("ym")) == plain(feed.drop("landed_at"))
 
 
+def test_year_ago_totals_take_more_tasks_for_more_facts(stored, assert_scales):
+    assert_scales(lambda: matching.matched_totals(stored))
+
+
 def test_compacting_takes_more_tasks_for_more_facts(spark, stored, tmp_path, assert_scales):
     stored.write.parquet(f"{tmp_path}/stored_facts.parquet")
     assert_scales(lambda: upkeep.compact_stored_facts(spark, str(tmp_path)))
