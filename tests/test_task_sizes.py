@@ -181,6 +181,13 @@ def test_year_ago_totals_take_more_tasks_for_more_facts(stored, assert_scales):
     assert_scales(lambda: matching.matched_totals(stored))
 
 
+def test_landing_shuffles_nothing_and_leaves_the_settings_alone(spark, feed, tmp_path):
+    settings = spark.conf.getAll
+    with stages_run(spark) as sizes:
+        csv_files.write_monthly_quotes(feed, str(tmp_path))
+    assert sizes == [2] and spark.conf.getAll == settings
+
+
 def test_compacting_takes_more_tasks_for_more_facts(spark, stored, tmp_path, assert_scales):
     stored.write.parquet(f"{tmp_path}/stored_facts.parquet")
     assert_scales(lambda: upkeep.compact_stored_facts(spark, str(tmp_path)))
