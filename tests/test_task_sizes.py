@@ -17,6 +17,7 @@ from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
 from basketline.streaming.products import LatestPrices
 from basketline.workflows import modes
+from basketline.workflows.increments import RunningFacts
 from tests.rows import frame, plain
 
 SMALL_TASKS = {"spark.basketline.groupsPerTask": 60}
@@ -193,6 +194,16 @@ def test_compacting_takes_more_tasks_for_more_facts(spark, stored, tmp_path, ass
     assert_scales(lambda: upkeep.compact_stored_facts(spark, str(tmp_path)))
 
 
+def test_late_quotes_are_merged_in_small_tasks(spark, feed, tmp_path_factory, assert_scales):
+    def merged():
+        facts = RunningFacts(spark, str(tmp_path_factory.mktemp("facts")))
+        for number in range(2):
+            facts.absorb(cleaning.valid_quotes(feed.where(f"sales % 2 = {number}")), number)
+        return facts.read()
+
+    assert_scales(merged)
+
+
 def test_features_are_the_same_with_and_without_joins(feed, assert_scales):
     quote_id = "xxhash64(product_id, change_date, sales) AS quote_id"
     offers = feed.selectExpr(quote_id, "sales % 2 AS shop_id", "product_id", "date(change_date) date", "price", "sales")
