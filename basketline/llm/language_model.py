@@ -5,7 +5,8 @@ The tree may have any number of contexts, and is kept in two parts. Where a cont
 The trunk has the contexts that hold some share of all tokens, so it is small and is broadcast. What follows them is
 counted in a table that is sharded by the following token, which spreads even the most frequent context. All other
 contexts form branches that hang from the trunk. Each branch is rare, so it lies whole, with its counts, in one shard
-of a second table. Scoring sends a token to its branch, if it may have one, and then to its own shard of the counts.
+of a second table. It also holds the trunk's probabilities of the tokens that it has seen. So a text's score is a sum of
+two parts that need nothing from each other: what the trunk gives all its tokens, and what branches add for some.
 
 Tokens are a text's words, with A to Z in lower case, and one end token. They are compared by 64-bit hashes.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -31,6 +33,7 @@ from basketline.llm.ranges import task_count
 from basketline.llm.sieve import Sieve, build_sieve, range_of
 from basketline.llm.suffix_tree import ROOT, Branches, ContextTree, Transitions, common_contexts, tokens_of
 from basketline.operators.joins import lookup_join
+from basketline.session import setting
 from basketline.sources.scratch import ScratchFolder, checkpoint, stage
 from basketline.sources.tasks import map_batches
 
@@ -38,6 +41,7 @@ _TRUNK_SHARE = 2e-5
 _TOKENS_PER_SHARD = 2_000_000
 _FEWEST_SHARDS = 32
 _ROWS_BEFORE_MERGING = 1_000_000
+_SIEVE_BITS_PER_CONTEXT = 32
 _PACKETS = "shard int, tokens long, packet binary"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -112,20 +116,23 @@ def fit_suffix_tree(
     texts = docs.select(text_or_empty().alias("text"))
     trunk, train_tokens = _trunk(texts, max_depth, _TRUNK_SHARE)
     shards = max(_FEWEST_SHARDS, math.ceil(train_tokens / _TOKENS_PER_SHARD))
-    counts = stage(_transition_counts(texts, trunk, shards))
-    totals, distinct, log_ratios = _node_sums(counts, trunk)
-    smoothing = Smoothing(trunk, totals, distinct, discount)
-
-    shared = docs.sparkSession.sparkContext.broadcast(smoothing)
-    with ScratchFolder(docs.sparkSession) as scratch:
-        grown = scratch.keep(_grown_branches(texts, shared, max_depth, min_count, shards), "grown")
-        ratios = _ratios_to_trunk(grown, counts, shards, train_tokens)
-        branches = stage(_pruned(_behind_their_counts(ratios, grown, shards), shared, min_divergence))
+    with _shuffles_freed(docs), ScratchFolder(docs.sparkSession) as scratch:
+        blocks = scratch.keep(_located_blocks(texts, trunk), "blocks")
+        counts = stage(_transition_counts(blocks, trunk, shards))
+        totals, distinct, log_ratios = _node_sums(counts, trunk)
+        smoothing = Smoothing(trunk, totals, distinct, discount)
+
+        shared = docs.sparkSession.sparkContext.broadcast(smoothing)
+        grown = scratch.keep(_grown_branches(blocks, shared, max_depth, min_count, shards), "grown")
+        scratch.clear("blocks")
+        answers = _answers_of_trunk(grown, counts, shared, shards)
+        branches = stage(_pruned(_behind_their_counts(answers, grown, shards), shared, min_divergence))
 
     divergence = _divergence(totals, distinct, log_ratios, totals[trunk.parents])
     passed = (totals >= min_count) & (divergence >= min_divergence)
-    passed[_anchors(branches)] = True
-    sieve = build_sieve(branches, _branch_contexts, 1, train_tokens // max(1, min_count))
+    anchors, contexts = _anchors(branches)
+    passed[anchors] = True
+    sieve = build_sieve(branches, _branch_contexts, 1, _SIEVE_BITS_PER_CONTEXT * contexts)
     return SuffixTreeModel(smoothing, trunk.states_keeping(passed), counts, branches, sieve, max_depth, shards)
 
 
@@ -139,32 +146,26 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states, model.sieve))
     shards, max_depth = model.shards, model.max_depth
 
-    def located(block: pa.RecordBatch, on_branch: bool) -> list[np.ndarray]:
-        smoothing, states, sieve = shared.value
-        tokens, lengths = tokens_of(block["text"])
-        nodes = smoothing.tree.longest_suffixes(tokens)
-        paths = smoothing.tree.paths_beyond(tokens, nodes, max_depth, sieve.passes)
-        rows = np.flatnonzero((paths[0] != 0) == on_branch)
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), lengths)
-        return [column[rows] for column in (tokens, states[nodes], doc_ids, *(paths if on_branch else ()))]
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for block in text_blocks(batches):
+            tokens, lengths = tokens_of(block["text"])
+            yield tokens, shared.value[0].tree.longest_suffixes(tokens), np.repeat(block["doc_id"].to_numpy(), lengths)
 
     def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, states, doc_ids = located(block, False)
+        _, states, _ = shared.value
+        for tokens, nodes, doc_ids in located(batches):
             order = np.argsort(tokens)
-            yield _packets(tokens[order], states[order], doc_ids[order], shards)
+            yield _packets(tokens[order], states[nodes[order]], doc_ids[order], shards)
 
     def on_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, states, doc_ids, *paths = located(block, True)
-            yield _coded_packets(range_of(paths[0], shards), tokens, states, doc_ids, *paths)
+        smoothing, _, sieve = shared.value
+        for tokens, nodes, doc_ids in located(batches):
+            paths = smoothing.tree.paths_beyond(tokens, nodes, max_depth, sieve.passes)
+            yield _path_packets(tokens, doc_ids, paths, shards)
 
-    def down_to_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def branch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in _by_shard(batches):
-            for columns in _gathered(_branch_weights(packets, shared.value[0].discount)):
-                order = np.argsort(columns[0])
-                tokens, states, doc_ids, *weights = (column[order] for column in columns)
-                yield _packets(tokens, states, doc_ids, shards, *weights)
+            yield from _branch_gains(packets, shared.value[0].discount)
 
     def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smoothing, *_ = shared.value
@@ -178,9 +179,18 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
     at_branches = _behind_their_counts(map_batches(texts, on_branches, _PACKETS), model.branches, shards)
-    asked = map_batches(texts, on_trunk, _PACKETS).union(map_batches(at_branches, down_to_trunk, _PACKETS))
+    with _shuffles_freed(docs):
+        per_shard = map_batches(at_branches, branch_sums, "doc_id long, score double")
+        gains = stage(per_shard.groupBy("doc_id").agg(F.sum("score").alias("score")))
+    asked = map_batches(texts, on_trunk, _PACKETS)
     sums = map_batches(_behind_copied_counts(asked, model.counts, shards, model.train_tokens), document_sums, _SUMS)
-    return sums.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+    both = sums.unionByName(gains, allowMissingColumns=True)
+    return both.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+
+
+def _shuffles_freed(rows: DataFrame) -> AbstractContextManager[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, rather than at some garbage collection."""
+    return setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _behind_their_counts(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
@@ -234,15 +244,29 @@ def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[ContextTree,
     return ContextTree(hashes, parent_nodes, depths[order]), train_tokens
 
 
-def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
-    """One packet per shard. Blocks add up their own tokens first, so a frequent token costs a row per context."""
+def _located_blocks(texts: DataFrame, tree: ContextTree) -> DataFrame:
+    """One packet per block of texts, with its tokens and their deepest nodes, for the passes that follow."""
     shared = texts.sparkSession.sparkContext.broadcast(tree)
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, _ = tokens_of(block["text"])
-            seen = Transitions.summed(tokens, shared.value.longest_suffixes(tokens), np.ones(len(tokens)))
-            yield _packets(*seen.rows(), shards)
+            yield _one_packet(0, len(tokens), *_coded(tokens), shared.value.longest_suffixes(tokens))
+
+    return map_batches(texts, locate, _PACKETS)
+
+
+def _tokens_and_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return ((distinct[places], nodes) for _, (distinct, places, nodes) in _unpacked(batches))
+
+
+def _transition_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
+    """One packet per shard. Blocks add up their own tokens first, so a frequent token costs a row per context."""
+    shared = blocks.sparkSession.sparkContext.broadcast(tree)
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, nodes in _tokens_and_nodes(batches):
+            yield _packets(*Transitions.summed(tokens, nodes, np.ones(len(tokens))).rows(), shards)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in _by_shard(batches):
@@ -256,7 +280,7 @@ def _transition_counts(texts: DataFrame, tree: ContextTree, shards: int) -> Data
             packet = _packets(*seen.with_suffixes(shared.value).rows(), shards)
             yield packet.set_column(1, "tokens", pa.array([seen.counts.sum()]))
 
-    counted = map_batches(texts, count_blocks, _PACKETS)
+    counted = map_batches(blocks, count_blocks, _PACKETS)
     return map_batches(counted.repartitionById(shards, "shard").sortWithinPartitions("shard"), add_up, _PACKETS)
 
 
@@ -287,133 +311,126 @@ def _divergence(totals: np.ndarray, distinct: np.ndarray, log_ratios: np.ndarray
     return divergence - (distinct - 1) * np.log(occurrences) / (2 * occurrences)
 
 
-def _grown_branches(texts: DataFrame, shared: Broadcast, max_depth: int, min_count: int, shards: int) -> DataFrame:
+def _grown_branches(blocks: DataFrame, shared: Broadcast, max_depth: int, min_count: int, shards: int) -> DataFrame:
     """Every context beyond the trunk that occurs ``min_count`` times, with its counts, as one packet per shard."""
 
     def beyond_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         use_system_allocator()
-        for block in text_blocks(batches):
-            (tokens, _), trunk = tokens_of(block["text"]), shared.value.tree
-            paths = trunk.paths_beyond(tokens, trunk.longest_suffixes(tokens), max_depth, None)
+        for tokens, nodes in _tokens_and_nodes(batches):
+            paths = shared.value.tree.paths_beyond(tokens, nodes, max_depth, None)
             yield paths[paths != 0]
 
     train_tokens = int(shared.value.totals[ROOT])
-    sieve = texts.sparkSession.sparkContext.broadcast(build_sieve(texts, beyond_trunk, min_count, train_tokens))
+    sieve = blocks.sparkSession.sparkContext.broadcast(build_sieve(blocks, beyond_trunk, min_count, train_tokens))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            (tokens, _), trunk = tokens_of(block["text"]), shared.value.tree
-            nodes = trunk.longest_suffixes(tokens)
-            paths = trunk.paths_beyond(tokens, nodes, max_depth, sieve.value.passes)
-            rows = np.flatnonzero(paths[0])
-            yield _coded_packets(range_of(paths[0, rows], shards), tokens[rows], nodes[rows], *paths[:, rows])
+        for tokens, nodes in _tokens_and_nodes(batches):
+            paths = shared.value.tree.paths_beyond(tokens, nodes, max_depth, sieve.value.passes)
+            yield _path_packets(tokens, nodes, paths, shards)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in _by_shard(batches):
-            tokens, anchors, *paths = map(np.concatenate, zip(*(_decoded(arrays) for _, arrays in packets)))
+            tokens, anchors, *paths = map(np.concatenate, zip(*(_path_columns(arrays) for _, arrays in packets)))
             yield _branch_packet(shard, Branches.grown(tokens, anchors, paths, min_count))
 
-    sent = map_batches(texts, occurrences, _PACKETS)
+    sent = map_batches(blocks, occurrences, _PACKETS)
     return map_batches(sent.repartitionById(shards, "shard").sortWithinPartitions("shard"), grow, _PACKETS)
 
 
-def _ratios_to_trunk(grown: DataFrame, counts: DataFrame, shards: int, train_tokens: int) -> DataFrame:
-    """For the first node of each branch, parts of the sum of c·ln(c / c at the parent), which lies in the trunk."""
+def _answers_of_trunk(grown: DataFrame, counts: DataFrame, shared: Broadcast, shards: int) -> DataFrame:
+    """For each token after the first node of a branch, its count and probability at the parent in the trunk."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, arrays in _unpacked(batches):
             branches = Branches.from_arrays(arrays)
-            first = branches.tree.parents[branches.seen.nodes] == ROOT
-            tokens, nodes, times = (column[first] for column in branches.seen.rows())
-            senders = np.full(len(nodes), row["shard"], np.uint32)
-            yield _coded_packets(range_of(tokens, shards), tokens, branches.anchors[nodes], nodes, times, senders)
+            first = branches.from_first_nodes()
+            tokens, nodes, _ = (column[first] for column in branches.seen.rows())
+            yield _packets(tokens, branches.anchors[nodes], np.full(len(nodes), row["shard"], np.uint32), shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, packets in _by_shard(batches):
+        for shard, packets in _by_shard(batches):
             for row, arrays in packets:
                 if row["is_counts"]:
                     seen = Transitions.from_runs(*arrays)
                     continue
-                tokens, anchors, nodes, times, senders = _decoded(arrays)
-                log_ratio = times * np.log(times / seen.counts_of(seen.places_of(tokens), anchors))
-                nodes, which = np.unique(nodes, return_inverse=True)
-                yield _one_packet(senders[0], times.sum(), nodes, np.bincount(which, log_ratio).view(np.uint64))
+                tokens, runs, anchors, senders = arrays
+                places = np.repeat(seen.places_of(tokens), runs)
+                chances = shared.value.after(seen, places, anchors, shared.value.at_root(seen.counts_of(places, ROOT)))
+                columns = np.array([shard]), seen.counts_of(places, anchors), chances.view(np.uint64)
+                yield _one_packet(senders[0], len(places), *columns)
 
-    asked = _behind_copied_counts(map_batches(grown, ask, _PACKETS), counts, shards, train_tokens)
+    asked = _behind_copied_counts(map_batches(grown, ask, _PACKETS), counts, shards, int(shared.value.totals[ROOT]))
     return map_batches(asked, answer, _PACKETS)
 
 
-def _pruned(grown_and_ratios: DataFrame, shared: Broadcast, min_divergence: float) -> DataFrame:
-    """The branches' contexts that diverge from their parents, and their suffixes."""
+def _pruned(grown_and_answers: DataFrame, shared: Broadcast, min_divergence: float) -> DataFrame:
+    """The branches' contexts that diverge from their parents, their suffixes, and the trunk's probabilities."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in _by_shard(batches):
             branches = Branches.from_arrays(next(packets)[1])
-            seen, parents = branches.seen, branches.tree.parents
-            above = parents[seen.nodes]
-            ratios = seen.counts / np.where(above == ROOT, seen.counts, seen.counts_of(seen.places, above))
-            totals, log_ratios = branches.per_node(seen.counts), branches.per_node(seen.counts * np.log(ratios))
-            for _, (nodes, parts) in packets:
-                log_ratios[nodes] += parts.view(float)
+            # Transitions are in token order, and so are the shards that answered.
+            answers = sorted((arrays for _, arrays in packets), key=lambda arrays: arrays[0][0])
+            if not answers:
+                continue
+            _, in_trunk, chances = map(np.concatenate, zip(*answers))
+            seen, parents, first = branches.seen, branches.tree.parents, branches.from_first_nodes()
+            above = seen.counts_of(seen.places, parents[seen.nodes])
+            above[first] = in_trunk
+            totals = branches.per_node(seen.counts)
+            log_ratios = branches.per_node(seen.counts * np.log(seen.counts / above))
             at_parent = np.where(parents == ROOT, shared.value.totals[branches.anchors], totals[parents])
-            divergence = _divergence(totals, branches.per_node(), log_ratios, at_parent)
-            yield _branch_packet(shard, branches.keeping(divergence >= min_divergence))
+            passed = _divergence(totals, branches.per_node(), log_ratios, at_parent) >= min_divergence
+            still_needed = branches.kept_with(passed)[seen.nodes[first]]
+            yield _branch_packet(shard, branches.keeping(passed), chances[still_needed])
 
-    return map_batches(grown_and_ratios, prune, _PACKETS)
+    return map_batches(grown_and_answers, prune, _PACKETS)
 
 
-def _anchors(branches: DataFrame) -> np.ndarray:
-    """The nodes of the trunk that a branch hangs from."""
+def _anchors(branches: DataFrame) -> tuple[np.ndarray, int]:
+    """The nodes of the trunk that a branch hangs from, and the number of contexts in all branches."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, arrays in _unpacked(batches):
-            yield pa.record_batch({"node": np.unique(Branches.from_arrays(arrays).anchors).astype(np.int64)})
+        for _, (*arrays, _) in _unpacked(batches):
+            nodes, contexts = np.unique(Branches.from_arrays(arrays).anchors, return_counts=True)
+            yield pa.record_batch({"node": nodes.astype(np.int64), "contexts": contexts})
 
-    return map_batches(branches, distinct, "node long").distinct().toArrow()["node"].to_numpy()
+    per_shard = map_batches(branches, distinct, "node long, contexts long")
+    found = per_shard.groupBy("node").agg(F.sum("contexts").alias("contexts")).toArrow()
+    return found["node"].to_numpy(), int(found["contexts"].to_numpy().sum())
 
 
 def _branch_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (Branches.from_arrays(arrays).tree.hashes[1:] for _, arrays in _unpacked(batches))
+    return (Branches.from_arrays(arrays).tree.hashes[1:] for _, (*arrays, _) in _unpacked(batches))
 
 
-def _branch_weights(packets: Iterator[tuple[dict, list[np.ndarray]]], discount: float) -> Iterator[list[np.ndarray]]:
-    """One shard's tokens, states and documents, with the ``Smoothing.weights`` of their branches."""
+def _branch_gains(packets: Iterator[tuple[dict, list[np.ndarray]]], discount: float) -> Iterator[pa.RecordBatch]:
+    """What one shard's branches add to the log10 probabilities that the trunk gives the documents."""
     branches = None
     for row, arrays in packets:
         if row["is_counts"]:
-            branches = Branches.from_arrays(arrays)
-            smoothing = Smoothing(branches.tree, branches.per_node(branches.seen.counts), branches.per_node(), discount)
-            continue
-        tokens, states, doc_ids, *paths = _decoded(arrays)
-        weights = np.zeros(len(tokens)), np.ones(len(tokens))
-        if branches:
-            weights = smoothing.weights(branches.seen, branches.seen.places_of(tokens), branches.tree.ends_of(paths))
-        yield [tokens, states, doc_ids, *(weight.view(np.uint64) for weight in weights)]
-
-
-def _gathered(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """The same columns in fewer and longer parts, which make larger packets."""
-    held, waiting = [], 0
-    for part in parts:
-        held.append(part)
-        waiting += len(part[0])
-        if waiting > _ROWS_BEFORE_MERGING:
-            yield list(map(np.concatenate, zip(*held)))
-            held, waiting = [], 0
-    if held:
-        yield list(map(np.concatenate, zip(*held)))
+            branches = Branches.from_arrays(arrays[:-1])
+            tree, seen = branches.tree, branches.seen
+            smoothing = Smoothing(tree, branches.per_node(seen.counts), branches.per_node(), discount)
+            in_trunk = Transitions(seen.tokens, seen.keys[branches.from_first_nodes()], arrays[-1].view(float))
+            first_nodes = tree.states_keeping(tree.parents == ROOT)
+        elif branches:
+            tokens, doc_ids, *paths = _path_columns(arrays)
+            places, nodes = seen.places_of(tokens), tree.ends_of(paths)
+            own, ratios = smoothing.weights(seen, places, nodes)
+            known = np.flatnonzero(own)
+            ratios[known] += own[known] / in_trunk.counts_of(places[known], first_nodes[nodes[known]])
+            documents, which = np.unique(doc_ids.view(np.int64), return_inverse=True)
+            yield pa.record_batch({"doc_id": documents, "score": np.bincount(which, np.log10(ratios))})
 
 
 def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -> pa.RecordBatch:
     """What one packet's tokens add to their documents."""
-    tokens, runs, states, doc_ids, *from_branches = packet
+    tokens, runs, states, doc_ids = packet
     places = seen.places_of(tokens)
     counts = np.repeat(seen.counts_of(places, ROOT), runs)
     at_root = smoothing.at_root(counts)
     in_state = smoothing.after(seen, np.repeat(places, runs), states, at_root)
-    if from_branches:
-        own, handed_down = (weight.view(float) for weight in _decoded(from_branches))
-        in_state = own + handed_down * in_state
     documents, which = np.unique(doc_ids.view(np.int64), return_inverse=True)
     terms = counts > 0, np.log10(at_root), np.log10(in_state)
     known, base_score, score = (np.bincount(which, term) for term in terms)
@@ -421,7 +438,7 @@ def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -
     return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards: int, *more: np.ndarray) -> pa.RecordBatch:
+def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
     """Rows in token order as one compressed packet per shard, a few bytes a row where Spark rows would take dozens."""
     codec = PlaneCodec()
     shard_of = range_of(tokens, shards).astype(np.int32)
@@ -430,23 +447,42 @@ def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards:
     for start, stop in pairwise(bounds):
         firsts = start + run_starts(tokens[start:stop])
         runs = np.diff(firsts, append=stop).astype(np.uint32)
-        coded = _coded(*(column[start:stop] for column in more))
-        packets.append(codec.pack(tokens[firsts], runs, nodes[start:stop], values[start:stop], *coded))
+        packets.append(codec.pack(tokens[firsts], runs, nodes[start:stop], values[start:stop]))
     columns = {"shard": shard_of[bounds[:-1]], "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())}
     return pa.record_batch(columns)
 
 
-def _coded_packets(shard_of: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Rows in any order as one packet of ``_coded`` columns per shard."""
-    codec, order = PlaneCodec(), np.argsort(shard_of, kind="stable")
-    bounds = np.append(run_starts(shard_of[order]), len(order))
-    packets = [codec.pack(*_coded(*(column[order[a:b]] for column in columns))) for a, b in pairwise(bounds)]
-    shards = shard_of[order[bounds[:-1]]].astype(np.int32)
-    return pa.record_batch({"shard": shards, "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())})
+def _path_packets(tokens: np.ndarray, values: np.ndarray, paths: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The tokens that have a path beyond the trunk, each with a value, as one packet per shard of the branches."""
+    codec, rows = PlaneCodec(), np.flatnonzero(paths[0])
+    shard_of = range_of(paths[0, rows], shards)
+    # Within a shard, token order makes runs and lets the receiver search its tables from front to back.
+    order = np.argsort(shard_of.astype(np.uint64) << 32 | tokens[rows] >> 32)
+    rows, shard_of = rows[order], shard_of[order].astype(np.int32)
+    bounds = np.append(run_starts(shard_of), len(rows))
+    packets = []
+    for start, stop in pairwise(bounds):
+        sent = rows[start:stop]
+        firsts, contexts = run_starts(tokens[sent]), paths.take(sent, axis=1)
+        runs, present = np.diff(firsts, append=len(sent)).astype(np.uint32), contexts != 0
+        lengths = present.sum(axis=0, dtype=np.min_scalar_type(len(paths)))
+        first, *longer = map(np.extract, present, contexts)
+        packets.append(codec.pack(tokens[sent[firsts]], runs, values[sent], lengths, *_coded(first), *longer))
+    columns = {"shard": shard_of[bounds[:-1]], "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())}
+    return pa.record_batch(columns)
+
 
+def _path_columns(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    """The tokens, the values and the rows of the paths in one of the ``_path_packets``."""
+    tokens, runs, values, lengths, distinct, places, *longer = arrays
+    paths = np.zeros((1 + len(longer), len(values)), np.uint64)
+    for step, contexts in enumerate([distinct[places], *longer]):
+        paths[step, np.flatnonzero(lengths > step)] = contexts
+    return [np.repeat(tokens, runs), values, *paths]
 
-def _branch_packet(shard: int, branches: Branches) -> pa.RecordBatch:
-    return _one_packet(shard, branches.seen.counts.sum(), *branches.arrays())
+
+def _branch_packet(shard: int, branches: Branches, *more: np.ndarray) -> pa.RecordBatch:
+    return _one_packet(shard, branches.seen.counts.sum(), *branches.arrays(), *more)
 
 
 def _one_packet(shard: int, tokens: int, *arrays: np.ndarray) -> pa.RecordBatch:
@@ -460,10 +496,6 @@ def _coded(*columns: np.ndarray) -> list[np.ndarray]:
     return [part.to_numpy() for column in encoded for part in (column.dictionary, column.indices)]
 
 
-def _decoded(arrays: list[np.ndarray]) -> list[np.ndarray]:
-    return [values[places] for values, places in zip(arrays[::2], arrays[1::2])]
-
-
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
     """Each row with the arrays in its packet."""
     codec = PlaneCodec()

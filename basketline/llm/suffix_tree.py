@@ -76,17 +76,18 @@ class ContextTree:
         self, tokens: np.ndarray, nodes: np.ndarray, max_depth: int, wanted: Callable[[np.ndarray], np.ndarray] | None
     ) -> np.ndarray:
         """Row ``n`` has the contexts that are ``n + 1`` tokens longer than ``nodes``; 0 from the first unwanted one."""
-        paths, reached = np.zeros((max(1, max_depth), len(tokens)), np.uint64), self.depths[nodes]
-        positions, contexts, earliest = np.arange(len(tokens)), np.zeros_like(tokens), None
-        for depth in range(1, max_depth + 1):
-            earliest = token_before(tokens, positions, depth, earliest)
-            contexts = chain(contexts, earliest)
+        paths, places = np.zeros((max(1, max_depth), len(tokens)), np.uint64), np.arange(len(tokens))
+        last_end = np.maximum.accumulate(np.where(np.roll(tokens, 1) == END, places, 0)) - 1
+        positions = np.flatnonzero((self.depths < max_depth)[nodes])
+        contexts, depths = self.hashes[nodes[positions]], self.depths[nodes[positions]] + 1
+        for path in paths[:max_depth]:
+            contexts = chain(contexts, tokens[np.maximum(positions - depths, last_end[positions])])
             if wanted:
-                going = np.flatnonzero((reached[positions] >= depth) | wanted(contexts))
-                positions, contexts, earliest = positions[going], contexts[going], earliest[going]
-            steps = depth - 1 - reached[positions]
-            beyond = np.flatnonzero(steps >= 0)
-            paths[steps[beyond], positions[beyond]] = contexts[beyond]
+                going = np.flatnonzero(wanted(contexts))
+                positions, contexts, depths = positions[going], contexts[going], depths[going]
+            path[positions] = contexts
+            going = np.flatnonzero(depths < max_depth)
+            positions, contexts, depths = positions[going], contexts[going], depths[going] + 1
         return paths
 
     def ends_of(self, paths: Sequence[np.ndarray]) -> np.ndarray:
@@ -169,19 +170,26 @@ class Branches:
         """The contexts that occur ``least`` times or more, from the path of each of their occurrences."""
         root, rows = np.zeros(1, np.uint64), np.arange(len(tokens))
         levels, above = [(root, root, np.zeros(1, np.int64), np.zeros(1, np.uint32))], np.zeros_like(tokens)
+        visitors, visits = [], []
         for depth, contexts in enumerate(paths, 1):
             rows = rows[contexts[rows] != 0]
             rows = rows[np.argsort(contexts[rows])]
             starts = run_starts(contexts[rows])
-            examples = rows[starts[np.diff(starts, append=len(rows)) >= least]]
+            counts = np.diff(starts, append=len(rows))
+            examples, rows = rows[starts[counts >= least]], rows[np.repeat(counts >= least, counts)]
             levels.append((contexts[examples], above[examples], np.full(len(examples), depth), anchors[examples]))
+            visitors.append(rows)
+            visits.append(counts[counts >= least])
             above = contexts
         hashes, parents, depths, anchors = map(np.concatenate, zip(*levels))
         order = np.argsort(hashes)
         parent_nodes = np.searchsorted(hashes[order], parents[order]).astype(np.uint32)
+        places = np.zeros(len(tokens), np.int64)
+        distinct, places[visitors[0]] = np.unique(tokens[visitors[0]], return_inverse=True)
+        nodes = np.repeat(np.argsort(order)[1:], np.concatenate(visits))
+        keys, counts = np.unique(places[np.concatenate(visitors)] << _NODE_BITS | nodes, return_counts=True)
         tree = ContextTree(hashes[order], parent_nodes, depths[order])
-        seen = Transitions.summed(tokens, tree.ends_of(paths), np.ones(len(tokens))).with_suffixes(tree)
-        return cls(tree, anchors[order], seen).keeping(np.ones(len(order), bool))
+        return cls(tree, anchors[order], Transitions(distinct, keys, counts))
 
     @classmethod
     def from_arrays(cls, arrays: Sequence[np.ndarray]) -> Branches:
@@ -193,14 +201,21 @@ class Branches:
         runs = np.bincount(seen.places).astype(np.uint32)
         return [tree.hashes, tree.parents, tree.depths, self.anchors, seen.tokens, runs, seen.nodes, seen.counts]
 
+    def from_first_nodes(self) -> np.ndarray:
+        """Which transitions are those of a node that hangs directly from the larger tree."""
+        return (self.tree.parents == ROOT)[self.seen.nodes]
+
+    def kept_with(self, passed: np.ndarray) -> np.ndarray:
+        """Which nodes have ``passed`` or are the suffix of one that has."""
+        return self.tree.states_keeping(passed) == np.arange(len(passed))
+
     def per_node(self, terms: np.ndarray | None = None) -> np.ndarray:
         """The sum of ``terms`` over each node's transitions, or else their number."""
         return np.bincount(self.seen.nodes, terms, len(self.anchors)).astype(float)
 
     def keeping(self, passed: np.ndarray) -> Branches:
         """Only the ``passed`` nodes and their suffixes. The stand-in root keeps no counts."""
-        tree, seen = self.tree, self.seen
-        kept = tree.states_keeping(passed) == np.arange(len(passed))
+        tree, seen, kept = self.tree, self.seen, self.kept_with(passed)
         numbers, rows = (np.cumsum(kept) - 1).astype(np.uint32), kept[seen.nodes] & (seen.nodes != ROOT)
         places, runs = np.unique(seen.places[rows], return_counts=True)
         return Branches(

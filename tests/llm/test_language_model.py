@@ -8,6 +8,7 @@ import pytest
 
 from basketline.llm import language_model
 from basketline.llm.language_model import fit_suffix_tree, score_documents
+from basketline.llm.planes import PlaneCodec
 from basketline.llm.sieve import Sieve
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -62,6 +63,13 @@ def test_scores_do_not_depend_on_where_contexts_are_kept(spark, training_rows, m
     assert scores == {doc_id: pytest.approx(expected.scores(text), rel=1e-10) for doc_id, text in rows}
 
 
+def test_branches_hold_what_scoring_needs_from_the_trunk(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TRUNK_SHARE", 3)
+    model = fit_suffix_tree(documents(spark, [(1, "a b " * 30)]), max_depth=1)
+    held = np.concatenate([PlaneCodec().unpack(row.packet)[-1].view(float) for row in model.branches.collect()])
+    assert sorted(held) == pytest.approx([2 / 65, 31 / 65, 31 / 65])
+
+
 def test_a_long_context_predicts_held_out_text(spark, model):
     rows = [(1, "w1 red light is stop"), (2, "w1 red light is go"), (3, phrases(777))]
     right, wrong, unseen = sorted(score_documents(documents(spark, rows), model).collect())
