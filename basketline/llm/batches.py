@@ -78,6 +78,28 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for 64-bit hashes. Sorting them with their places in the low bits is several times quicker."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keyed = hashes & ~low
+    keyed |= np.arange(len(hashes), dtype=np.uint64)
+    keyed.sort()
+    keyed &= low
+    order = keyed.view(np.int64)
+    found = hashes[order]
+    # Hashes that differ only in those low bits may still be out of order.
+    return order[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in rising order, and each hash's place among them."""
+    coded = pc.dictionary_encode(hashes)
+    distinct = coded.dictionary.to_numpy()
+    order, places = hash_order(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct[order], places.take(coded.indices.to_numpy())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scrambling of 64-bit numbers."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.llm.batches import rows_of, run_starts, text_blocks, use_system_allocator
+from basketline.llm.batches import hash_order, rows_of, run_starts, text_blocks, use_system_allocator
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import task_count
@@ -44,6 +44,13 @@ _ROWS_BEFORE_MERGING = 1_000_000
 _SIEVE_BITS_PER_CONTEXT = 32
 _PACKETS = "shard int, tokens long, packet binary"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# Packets are large and already compressed. By default Parquet would buffer a hundred, and copy each several times.
+_PACKET_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -117,22 +124,24 @@ def fit_suffix_tree(
     trunk, train_tokens = _trunk(texts, max_depth, _TRUNK_SHARE)
     shards = max(_FEWEST_SHARDS, math.ceil(train_tokens / _TOKENS_PER_SHARD))
     with _shuffles_freed(docs), ScratchFolder(docs.sparkSession) as scratch:
-        blocks = scratch.keep(_located_blocks(texts, trunk), "blocks")
-        counts = stage(_transition_counts(blocks, trunk, shards))
-        totals, distinct, log_ratios = _node_sums(counts, trunk)
-        smoothing = Smoothing(trunk, totals, distinct, discount)
-
-        shared = docs.sparkSession.sparkContext.broadcast(smoothing)
-        grown = scratch.keep(_grown_branches(blocks, shared, max_depth, min_count, shards), "grown")
-        scratch.clear("blocks")
-        answers = _answers_of_trunk(grown, counts, shared, shards)
-        branches = stage(_pruned(_behind_their_counts(answers, grown, shards), shared, min_divergence))
+        blocks = scratch.keep(_located_blocks(texts, trunk), "blocks", **_PACKET_FILES)
+        with _few_packets_at_once(docs):
+            counts = stage(_transition_counts(blocks, trunk, shards), **_PACKET_FILES)
+            totals, distinct, log_ratios = _node_sums(counts, trunk)
+            smoothing = Smoothing(trunk, totals, distinct, discount)
+
+            shared = docs.sparkSession.sparkContext.broadcast(smoothing)
+            growing = _grown_branches(blocks, shared, max_depth, min_count, shards)
+            grown = scratch.keep(growing, "grown", **_PACKET_FILES)
+            scratch.clear("blocks")
+            answered = _behind_their_counts(_answers_of_trunk(grown, counts, shared, shards), grown, shards)
+            branches = stage(_pruned(answered, shared, min_divergence), **_PACKET_FILES)
+            anchors, contexts = _anchors(branches)
+            sieve = build_sieve(branches, _branch_contexts, 1, _SIEVE_BITS_PER_CONTEXT * contexts)
 
     divergence = _divergence(totals, distinct, log_ratios, totals[trunk.parents])
     passed = (totals >= min_count) & (divergence >= min_divergence)
-    anchors, contexts = _anchors(branches)
     passed[anchors] = True
-    sieve = build_sieve(branches, _branch_contexts, 1, _SIEVE_BITS_PER_CONTEXT * contexts)
     return SuffixTreeModel(smoothing, trunk.states_keeping(passed), counts, branches, sieve, max_depth, shards)
 
 
@@ -147,14 +156,13 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     shards, max_depth = model.shards, model.max_depth
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for block in text_blocks(batches):
-            tokens, lengths = tokens_of(block["text"])
+        for block, tokens, lengths in _tokenized(batches):
             yield tokens, shared.value[0].tree.longest_suffixes(tokens), np.repeat(block["doc_id"].to_numpy(), lengths)
 
     def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, states, _ = shared.value
         for tokens, nodes, doc_ids in located(batches):
-            order = np.argsort(tokens)
+            order = hash_order(tokens)
             yield _packets(tokens[order], states[nodes[order]], doc_ids[order], shards)
 
     def on_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +201,16 @@ def _shuffles_freed(rows: DataFrame) -> AbstractContextManager[None]:
     return setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+@contextmanager
+def _few_packets_at_once(rows: DataFrame) -> Iterator[None]:
+    """Have tasks read packets, and hand them to Python, as they are needed. A usual batch would hold all of theirs."""
+    with (
+        setting(rows.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", "1"),
+        setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "1m"),
+    ):
+        yield
+
+
 def _behind_their_counts(asked: DataFrame, table: DataFrame, shards: int) -> DataFrame:
     """Bring all packets of a shard into one task, just after that shard of ``table``."""
     both = table.withColumn("is_counts", F.lit(True)).union(asked.withColumn("is_counts", F.lit(False)))
@@ -225,8 +243,7 @@ def _trunk(texts: DataFrame, max_depth: int, share: float) -> tuple[ContextTree,
     """
 
     def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, _ = tokens_of(block["text"])
+        for _, tokens, _ in _tokenized(batches):
             root = (0, np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([len(tokens)]))
             common = common_contexts(tokens, max_depth, share / 2 * len(tokens))
             for depth, contexts, parents, counts in [root, *common]:
@@ -249,15 +266,14 @@ def _located_blocks(texts: DataFrame, tree: ContextTree) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tree)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, _ = tokens_of(block["text"])
+        for _, tokens, _ in _tokenized(batches):
             yield _one_packet(0, len(tokens), *_coded(tokens), shared.value.longest_suffixes(tokens))
 
     return map_batches(texts, locate, _PACKETS)
 
 
 def _tokens_and_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return ((distinct[places], nodes) for _, (distinct, places, nodes) in _unpacked(batches))
+    return ((distinct.take(places), nodes) for _, (distinct, places, nodes) in _unpacked(batches))
 
 
 def _transition_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
@@ -266,7 +282,7 @@ def _transition_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> Dat
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, nodes in _tokens_and_nodes(batches):
-            yield _packets(*Transitions.summed(tokens, nodes, np.ones(len(tokens))).rows(), shards)
+            yield _packets(*Transitions.counted(tokens, nodes).rows(), shards)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, packets in _by_shard(batches):
@@ -315,10 +331,9 @@ def _grown_branches(blocks: DataFrame, shared: Broadcast, max_depth: int, min_co
     """Every context beyond the trunk that occurs ``min_count`` times, with its counts, as one packet per shard."""
 
     def beyond_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        use_system_allocator()
         for tokens, nodes in _tokens_and_nodes(batches):
             paths = shared.value.tree.paths_beyond(tokens, nodes, max_depth, None)
-            yield paths[paths != 0]
+            yield from (path[path != 0] for path in paths)
 
     train_tokens = int(shared.value.totals[ROOT])
     sieve = blocks.sparkSession.sparkContext.broadcast(build_sieve(blocks, beyond_trunk, min_count, train_tokens))
@@ -455,9 +470,10 @@ def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards:
 def _path_packets(tokens: np.ndarray, values: np.ndarray, paths: np.ndarray, shards: int) -> pa.RecordBatch:
     """The tokens that have a path beyond the trunk, each with a value, as one packet per shard of the branches."""
     codec, rows = PlaneCodec(), np.flatnonzero(paths[0])
-    shard_of = range_of(paths[0, rows], shards)
     # Within a shard, token order makes runs and lets the receiver search its tables from front to back.
-    order = np.argsort(shard_of.astype(np.uint64) << 32 | tokens[rows] >> 32)
+    rows = rows[hash_order(tokens[rows])]
+    shard_of = range_of(paths[0].take(rows), shards)
+    order = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
     rows, shard_of = rows[order], shard_of[order].astype(np.int32)
     bounds = np.append(run_starts(shard_of), len(rows))
     packets = []
@@ -498,10 +514,17 @@ def _coded(*columns: np.ndarray) -> list[np.ndarray]:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
     """Each row with the arrays in its packet."""
+    use_system_allocator()
     codec = PlaneCodec()
     return ((row, codec.unpack(row["packet"])) for row in rows_of(batches))
 
 
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each block of texts with its tokens and their number per text."""
+    use_system_allocator()
+    return ((block, *tokens_of(block["text"])) for block in text_blocks(batches))
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[dict, list[np.ndarray]]]]]:
     return groupby(_unpacked(batches), key=lambda packet: packet[0]["shard"])
 

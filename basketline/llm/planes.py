@@ -13,8 +13,8 @@ import numpy as np
 import zstandard
 
 _LEVEL = 1
-# Per array: its length and the bytes of each of its numbers. Per plane: its compressed length.
-_ARRAY_HEADER = struct.Struct("<IB")
+# Per array: its length, the bytes of each of its numbers and how many are stored. Per plane: its compressed length.
+_ARRAY_HEADER = struct.Struct("<IBB")
 _PLANE_HEADER = struct.Struct("<I")
 
 
@@ -33,7 +33,7 @@ class PlaneCodec:
         planes = np.ascontiguousarray(values, f"<u{values.itemsize}").view(np.uint8).reshape(-1, values.itemsize).T
         if self._by_bit:
             planes = np.packbits(np.unpackbits(planes, axis=0, bitorder="little"), axis=1)
-        return [self._compressor.compress(plane.tobytes()) for plane in planes]
+        return [self._compressor.compress(np.ascontiguousarray(plane)) for plane in planes]
 
     def join(self, compressed: Sequence[bytes], count: int) -> np.ndarray:
         """The ``count`` numbers whose planes these are."""
@@ -46,20 +46,22 @@ class PlaneCodec:
         """Several arrays as one value, small enough to be worth shuffling."""
         parts = []
         for values in arrays:
-            parts.append(_ARRAY_HEADER.pack(len(values), values.itemsize))
-            parts.extend(_PLANE_HEADER.pack(len(plane)) + plane for plane in self.split(values))
+            unsigned = values.astype(f"<u{values.itemsize}", copy=False)
+            narrow = unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
+            parts.append(_ARRAY_HEADER.pack(len(values), values.itemsize, narrow.itemsize))
+            parts.extend(_PLANE_HEADER.pack(len(plane)) + plane for plane in self.split(narrow))
         return b"".join(parts)
 
     def unpack(self, packed: bytes) -> list[np.ndarray]:
         """The arrays given to ``pack``, as unsigned numbers."""
         arrays, at = [], 0
         while at < len(packed):
-            count, width = _ARRAY_HEADER.unpack_from(packed, at)
+            count, width, stored = _ARRAY_HEADER.unpack_from(packed, at)
             at += _ARRAY_HEADER.size
             planes = []
-            for _ in range(width * (8 if self._by_bit else 1)):
+            for _ in range(stored * (8 if self._by_bit else 1)):
                 (size,) = _PLANE_HEADER.unpack_from(packed, at)
                 at += _PLANE_HEADER.size + size
                 planes.append(packed[at - size : at])
-            arrays.append(self.join(planes, count))
+            arrays.append(self.join(planes, count).astype(f"<u{width}", copy=False))
         return arrays

@@ -31,7 +31,7 @@ class Sieve:
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         slots = range_of(hashes, 8 * len(self.bits))
-        return (self.bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
+        return (self.bits.take(slots >> 3) >> (slots & 7) & 1).astype(bool)
 
 
 def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -63,7 +63,7 @@ def build_sieve(
             totals = np.zeros(_PAGE_SLOTS, np.int64)
             for row in packets:
                 steps, counts = codec.unpack(row["packet"])
-                totals[np.cumsum(steps)] += counts
+                np.add.at(totals, np.cumsum(steps, dtype=np.int64), counts.astype(np.int64))
             bitmap = np.packbits(totals >= least, bitorder="little").tobytes()
             yield pa.record_batch({"page": [page], "packet": [bitmap]})
 

@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketline.llm.batches import chain, run_starts, word_hashes
+from basketline.llm.batches import chain, distinct_hashes, hash_order, run_starts, word_hashes
 
 ROOT = 0
 # The token after a text's last word. It also fills the contexts before a text's first word.
 END = 1
 
 _NODE_BITS = 32
+# Paths are followed for so many tokens at a time, which keeps the arrays in between small.
+_STRETCH = 1 << 15
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +43,7 @@ def common_contexts(
     for depth in range(1, max_depth + 1):
         earliest = token_before(tokens, positions, depth, earliest)
         contexts = chain(parents, earliest)
-        order = np.argsort(contexts)
+        order = hash_order(contexts)
         starts = run_starts(contexts[order])
         counts = np.diff(starts, append=len(order))
         examples = order[starts[counts >= least]]
@@ -78,22 +80,25 @@ class ContextTree:
         """Row ``n`` has the contexts that are ``n + 1`` tokens longer than ``nodes``; 0 from the first unwanted one."""
         paths, places = np.zeros((max(1, max_depth), len(tokens)), np.uint64), np.arange(len(tokens))
         last_end = np.maximum.accumulate(np.where(np.roll(tokens, 1) == END, places, 0)) - 1
-        positions = np.flatnonzero((self.depths < max_depth)[nodes])
-        contexts, depths = self.hashes[nodes[positions]], self.depths[nodes[positions]] + 1
-        for path in paths[:max_depth]:
-            contexts = chain(contexts, tokens[np.maximum(positions - depths, last_end[positions])])
-            if wanted:
-                going = np.flatnonzero(wanted(contexts))
-                positions, contexts, depths = positions[going], contexts[going], depths[going]
-            path[positions] = contexts
-            going = np.flatnonzero(depths < max_depth)
-            positions, contexts, depths = positions[going], contexts[going], depths[going] + 1
+        extensible = np.flatnonzero((self.depths < max_depth).take(nodes))
+        for start in range(0, len(extensible), _STRETCH):
+            positions = extensible[start : start + _STRETCH]
+            contexts, depths = self.hashes.take(nodes[positions]), self.depths.take(nodes[positions]) + 1
+            for path in paths[:max_depth]:
+                contexts = chain(contexts, tokens[np.maximum(positions - depths, last_end[positions])])
+                if wanted:
+                    going = np.flatnonzero(wanted(contexts))
+                    positions, contexts, depths = positions[going], contexts[going], depths[going]
+                path[positions] = contexts
+                going = np.flatnonzero(depths < max_depth)
+                positions, contexts, depths = positions[going], contexts[going], depths[going] + 1
         return paths
 
     def ends_of(self, paths: Sequence[np.ndarray]) -> np.ndarray:
         """The deepest node on each path of contexts."""
         nodes, rows = np.zeros(len(paths[0]), np.uint32), np.arange(len(paths[0]))
         for contexts in paths:
+            rows = rows[hash_order(contexts[rows])]
             at = np.minimum(np.searchsorted(self.hashes, contexts[rows]), len(self.hashes) - 1)
             known = (self.hashes[at] == contexts[rows]) & (at != ROOT)
             rows = rows[known]
@@ -121,9 +126,18 @@ class Transitions:
 
     @classmethod
     def summed(cls, tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> Transitions:
-        distinct, places = np.unique(tokens, return_inverse=True)
-        keys, which = np.unique(places << _NODE_BITS | nodes, return_inverse=True)
-        return cls(distinct, keys, np.bincount(which, counts).astype(np.int64))
+        distinct, places = distinct_hashes(tokens)
+        keys = places << _NODE_BITS | nodes
+        # Rows come as a few sorted runs, which a stable sort merges.
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        return cls(distinct, keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64))
+
+    @classmethod
+    def counted(cls, tokens: np.ndarray, nodes: np.ndarray) -> Transitions:
+        """From one row per occurrence."""
+        distinct, places = distinct_hashes(tokens)
+        return cls(distinct, *np.unique(places << _NODE_BITS | nodes, return_counts=True))
 
     @classmethod
     def from_runs(cls, tokens: np.ndarray, runs: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> Transitions:
@@ -173,7 +187,7 @@ class Branches:
         visitors, visits = [], []
         for depth, contexts in enumerate(paths, 1):
             rows = rows[contexts[rows] != 0]
-            rows = rows[np.argsort(contexts[rows])]
+            rows = rows[hash_order(contexts[rows])]
             starts = run_starts(contexts[rows])
             counts = np.diff(starts, append=len(rows))
             examples, rows = rows[starts[counts >= least]], rows[np.repeat(counts >= least, counts)]
@@ -185,7 +199,7 @@ class Branches:
         order = np.argsort(hashes)
         parent_nodes = np.searchsorted(hashes[order], parents[order]).astype(np.uint32)
         places = np.zeros(len(tokens), np.int64)
-        distinct, places[visitors[0]] = np.unique(tokens[visitors[0]], return_inverse=True)
+        distinct, places[visitors[0]] = distinct_hashes(tokens[visitors[0]])
         nodes = np.repeat(np.argsort(order)[1:], np.concatenate(visits))
         keys, counts = np.unique(places[np.concatenate(visitors)] << _NODE_BITS | nodes, return_counts=True)
         tree = ContextTree(hashes[order], parent_nodes, depths[order])

@@ -4,9 +4,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from basketline.llm import language_model
+from basketline.llm.batches import distinct_hashes, hash_order
 from basketline.llm.language_model import fit_suffix_tree, score_documents
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.sieve import Sieve
@@ -70,6 +72,27 @@ def test_branches_hold_what_scoring_needs_from_the_trunk(spark, monkeypatch):
     assert sorted(held) == pytest.approx([2 / 65, 31 / 65, 31 / 65])
 
 
+def test_stored_packets_are_not_compressed_or_copied_again(model):
+    footers = [pq.read_metadata(uri) for table in (model.counts, model.branches) for uri in table.inputFiles()]
+    packets = [footer.row_group(0).column(2) for footer in footers if footer.num_rows]
+    assert {(column.compression, column.is_stats_set) for column in packets} == {("UNCOMPRESSED", False)}
+
+
+def test_packets_leave_out_the_high_bytes_that_no_number_uses():
+    codec, arrays = PlaneCodec(), [np.arange(200), np.array([-1, 300]), np.empty(0, np.uint32)]
+    assert len(codec.pack(arrays[0])) == len(codec.pack(arrays[0].astype(np.uint8)))
+    for found, given in zip(codec.unpack(codec.pack(*arrays)), arrays, strict=True):
+        assert found.itemsize == given.itemsize and found.tobytes() == given.tobytes()
+
+
+@pytest.mark.parametrize("values", [[], [7], [3, 2, 1, 2**64 - 1, 2**63, 0, 2, 2**64 - 2]])
+def test_hashes_that_differ_only_in_low_bits_are_put_in_order(values):
+    hashes = np.array(values, np.uint64)
+    distinct, places = distinct_hashes(hashes)
+    assert hashes[hash_order(hashes)].tolist() == sorted(values)
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
+
+
 def test_a_long_context_predicts_held_out_text(spark, model):
     rows = [(1, "w1 red light is stop"), (2, "w1 red light is go"), (3, phrases(777))]
     right, wrong, unseen = sorted(score_documents(documents(spark, rows), model).collect())
