@@ -99,6 +99,17 @@ def test_a_reset_writes_large_months_from_the_tasks_that_merged_them(spark, conf
     assert plain(warehouse.facts.read()) == expected
 
 
+def test_a_full_run_keeps_a_products_month_in_one_file(spark, configure, feed, tmp_path):
+    quotes, warehouse = feed.where("product_id > 0"), Warehouse(spark, str(tmp_path))
+    expected = plain(cleaning.clean_quotes(quotes))
+    configure(SMALL_TASKS)
+    modes.run(warehouse, "full", quotes)
+    places = set(spark.read.parquet(warehouse.facts.path).select("ym", "sku_id", "_metadata.file_name").collect())
+    assert len({file for month, _, file in places if month == 202402}) > 1
+    assert len(places) == len({(month, sku_id) for month, sku_id, _ in places})
+    assert plain(warehouse.facts.read()) == expected
+
+
 def test_the_index_stage_matches_in_small_tasks(spark, stored, tmp_path, assert_scales):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.facts.replace(stored)
