@@ -11,7 +11,7 @@ import pytest
 
 from basketline.models import anomalies, reviews
 from basketline.operators import cleaning, daily_index, faults, matching, panel, promotions, quality, revisions
-from basketline.plans import upkeep
+from basketline.plans import histories, upkeep
 from basketline.sources import csv_files
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.facts import LiveIndex
@@ -154,6 +154,17 @@ def test_filling_gaps_takes_one_shuffle(configure, stored, capsys):
     assert plain(filled) == expected and filled.rdd.getNumPartitions() > 20
 
 
+@pytest.mark.parametrize("named, used", [(None, "32m"), ("256m", "256m")])
+def test_scans_are_bounded_unless_the_session_sizes_them(spark, configure, stored, tmp_path, named, used):
+    stored.write.parquet(f"{tmp_path}/stored_facts.parquet")
+    scan_bytes = "spark.sql.files.maxPartitionBytes"
+    configure({scan_bytes: named or "1m"})
+    if not named:
+        spark.conf.unset(scan_bytes)
+    assert plain(histories.forward_fill(spark, str(tmp_path))) == plain(panel.forward_fill(panel.sku_panel(stored)))
+    assert spark.conf.get(scan_bytes) == used
+
+
 def test_promotions_take_more_tasks_for_more_skus(stored, assert_scales):
     assert_scales(lambda: promotions.monthly_intensity(panel.sku_panel(stored)))
 
