@@ -23,9 +23,10 @@ from basketline.functions.formulas import (
     pooled_fisher,
 )
 from basketline.functions.prices import is_finite
+from basketline.operators.grouping import by_key
 from basketline.operators.joins import lookup_join
 from basketline.operators.matching import month_ago_sides, pair_sums, side_totals
-from basketline.schemas import LEVEL_KEY, RESULT
+from basketline.schemas import ITEM_KEY, LEVEL_KEY, RESULT
 from basketline.sources.tables import conform
 
 Categories = DataFrame | Collection[int] | None
@@ -148,7 +149,8 @@ def fisher_or_jevons_levels(matched: DataFrame) -> DataFrame:
 
 def month_over_month(facts: DataFrame) -> DataFrame:
     """The Fisher change against the same day last month, for every level and date with facts."""
-    totals = side_totals(month_ago_sides(facts)).where(F.col("rows1") > 0).withColumns(pair_sums())
+    both_sides = by_key(facts, ITEM_KEY, lambda part: side_totals(month_ago_sides(part), measure=False))
+    totals = both_sides.where(F.col("rows1") > 0).withColumns(pair_sums())
     return level_sums(totals, "pair_count", *COMPONENTS).select(
         *LEVEL_KEY, "pair_count", F.round(fisher() - 100, 4).alias("mom_pct")
     )

@@ -116,7 +116,7 @@ def index(
     jumps = _warn_of_jumps(levels, jump_limit)
     published = daily_index.drop_undefined(levels)
     if month_over_month:
-        monthly = level_sums(matching.match_sides(matching.month_ago_sides(facts, span)), *chosen.components)
+        monthly = level_sums(matching.month_ago_totals(facts, span), *chosen.components)
         changes = monthly.select(*LEVEL_KEY, (chosen.formula() - 100).alias("mom_pct"))
         published = published.join(changes, list(LEVEL_KEY), "left")
     warehouse.results.replace(daily_index.result_rows(published, chosen.index_type))

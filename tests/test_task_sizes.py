@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import uuid
 from contextlib import contextmanager
@@ -182,6 +183,17 @@ def test_monthly_changes_take_more_tasks_for_more_facts(stored, assert_scales):
     assert_scales(lambda: daily_index.month_over_month(stored.union(a_month_on)))
 
 
+def test_facts_are_shuffled_before_they_are_repeated_a_month_on(configure, stored, capsys):
+    a_month_on = stored.selectExpr("add_months(date, 1)", "sku_id", "category_id", "price", "sales + 1")
+    facts, span = stored.union(a_month_on).where("sku_id > 0"), (dt.date(2024, 3, 28), dt.date(2025, 3, 26))
+    expected = plain(matching.match_sides(matching.month_ago_sides(facts, span)))
+    configure({"spark.basketline.groupsPerTask": 100})
+    daily_index.month_over_month(facts).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Generate") < plan.rindex("Exchange")
+    assert expected and plain(matching.month_ago_totals(facts, span)) == expected
+
+
 def test_latest_prices_take_more_tasks_for_larger_batches(spark, feed, tmp_path_factory, assert_scales):
     def prices():
         job = LatestPrices(spark, str(tmp_path_factory.mktemp("prices")))
