@@ -216,6 +216,13 @@ def test_year_ago_totals_take_more_tasks_for_more_facts(stored, assert_scales):
     assert_scales(lambda: matching.matched_totals(stored))
 
 
+def test_facts_are_shuffled_before_they_are_repeated_a_year_on(configure, stored, capsys):
+    configure(SMALL_TASKS)
+    matching.matched_totals(stored.where("sku_id > 0")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_landing_shuffles_nothing_and_leaves_the_settings_alone(spark, feed, tmp_path):
     settings = spark.conf.getAll
     with stages_run(spark) as sizes:
