@@ -9,6 +9,8 @@ of a second table. It also holds the trunk's probabilities of the tokens that it
 two parts that need nothing from each other: what the trunk gives all its tokens, and what branches add for some.
 
 Tokens are a text's words, with A to Z in lower case, and one end token. They are compared by 64-bit hashes.
+The larger the corpus, the more of them follow a branch. Hashes don't compress, so these tokens and their contexts
+travel as short codes of words, and the receiver works the hashes out again.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -26,12 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.llm.batches import hash_order, rows_of, run_starts, text_blocks, use_system_allocator
+from basketline.llm.batches import hash_order, offsets_of, rows_of, run_starts, text_blocks, use_system_allocator
 from basketline.llm.expressions import filled_id, restored_id, text_or_empty
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.ranges import task_count
 from basketline.llm.sieve import Sieve, build_sieve, range_of
-from basketline.llm.suffix_tree import ROOT, Branches, ContextTree, Transitions, common_contexts, tokens_of
+from basketline.llm.suffix_tree import ROOT, Branches, ContextTree, Transitions, Vocabulary, common_contexts, tokens_of
 from basketline.operators.joins import lookup_join
 from basketline.session import setting
 from basketline.sources.scratch import ScratchFolder, checkpoint, stage
@@ -42,6 +45,11 @@ _TOKENS_PER_SHARD = 2_000_000
 _FEWEST_SHARDS = 32
 _ROWS_BEFORE_MERGING = 1_000_000
 _SIEVE_BITS_PER_CONTEXT = 32
+_CODED_TOKENS = 1 << 18
+# A text gets a partial sum from every shard that it touches. With more shards than this, those outweigh the text.
+_SHARDS_PER_PASS = 100
+# Each pass shuffles the model again.
+_MOST_PASSES = 4
 _PACKETS = "shard int, tokens long, packet binary"
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # Packets are large and already compressed. By default Parquet would buffer a hundred, and copy each several times.
@@ -98,6 +106,7 @@ class SuffixTreeModel:
     counts: DataFrame
     branches: DataFrame
     sieve: Sieve
+    vocabulary: Vocabulary
     max_depth: int
     shards: int
 
@@ -128,10 +137,10 @@ def fit_suffix_tree(
         with _few_packets_at_once(docs):
             counts = stage(_transition_counts(blocks, trunk, shards), **_PACKET_FILES)
             totals, distinct, log_ratios = _node_sums(counts, trunk)
-            smoothing = Smoothing(trunk, totals, distinct, discount)
+            smoothing, vocabulary = Smoothing(trunk, totals, distinct, discount), _vocabulary(counts, shards)
 
             shared = docs.sparkSession.sparkContext.broadcast(smoothing)
-            growing = _grown_branches(blocks, shared, max_depth, min_count, shards)
+            growing = _grown_branches(blocks, shared, vocabulary, max_depth, min_count, shards)
             grown = scratch.keep(growing, "grown", **_PACKET_FILES)
             scratch.clear("blocks")
             answered = _behind_their_counts(_answers_of_trunk(grown, counts, shared, shards), grown, shards)
@@ -142,7 +151,8 @@ def fit_suffix_tree(
     divergence = _divergence(totals, distinct, log_ratios, totals[trunk.parents])
     passed = (totals >= min_count) & (divergence >= min_divergence)
     passed[anchors] = True
-    return SuffixTreeModel(smoothing, trunk.states_keeping(passed), counts, branches, sieve, max_depth, shards)
+    states = trunk.states_keeping(passed)
+    return SuffixTreeModel(smoothing, states, counts, branches, sieve, vocabulary, max_depth, shards)
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -151,8 +161,9 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``score`` predicts each token from the longest retained suffix of what precedes it; ``base_score`` uses the
     root alone. A null or empty text is just the end token. Rows that share an id, or have none, are added up.
     Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
+    A large model scores the texts in a few passes, so that only one pass's shuffles are on disk at a time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states, model.sieve))
+    shared = docs.sparkSession.sparkContext.broadcast((model.smoothing, model.states, model.sieve, model.vocabulary))
     shards, max_depth = model.shards, model.max_depth
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -160,20 +171,20 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
             yield tokens, shared.value[0].tree.longest_suffixes(tokens), np.repeat(block["doc_id"].to_numpy(), lengths)
 
     def on_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, states, _ = shared.value
+        _, states, *_ = shared.value
         for tokens, nodes, doc_ids in located(batches):
             order = hash_order(tokens)
             yield _packets(tokens[order], states[nodes[order]], doc_ids[order], shards)
 
     def on_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smoothing, _, sieve = shared.value
+        smoothing, _, sieve, vocabulary = shared.value
         for tokens, nodes, doc_ids in located(batches):
-            paths = smoothing.tree.paths_beyond(tokens, nodes, max_depth, sieve.passes)
-            yield _path_packets(tokens, doc_ids, paths, shards)
+            yield _path_packets(tokens, nodes, smoothing.tree, sieve, vocabulary, max_depth, shards, doc_ids)
 
     def branch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smoothing, *_, vocabulary = shared.value
         for _, packets in _by_shard(batches):
-            yield from _branch_gains(packets, shared.value[0].discount)
+            yield from _branch_gains(packets, smoothing, vocabulary, max_depth)
 
     def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smoothing, *_ = shared.value
@@ -185,15 +196,22 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 else:
                     yield _scored(smoothing, seen, arrays)
 
-    texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
-    at_branches = _behind_their_counts(map_batches(texts, on_branches, _PACKETS), model.branches, shards)
-    with _shuffles_freed(docs):
+    def scores_of(part: DataFrame) -> DataFrame:
+        at_branches = _behind_their_counts(map_batches(part, on_branches, _PACKETS), model.branches, shards)
         per_shard = map_batches(at_branches, branch_sums, "doc_id long, score double")
         gains = stage(per_shard.groupBy("doc_id").agg(F.sum("score").alias("score")))
-    asked = map_batches(texts, on_trunk, _PACKETS)
-    sums = map_batches(_behind_copied_counts(asked, model.counts, shards, model.train_tokens), document_sums, _SUMS)
-    both = sums.unionByName(gains, allowMissingColumns=True)
-    return both.groupBy(restored_id().alias("doc_id")).agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+        asked = map_batches(part, on_trunk, _PACKETS)
+        sums = map_batches(_behind_copied_counts(asked, model.counts, shards, model.train_tokens), document_sums, _SUMS)
+        by_document = sums.unionByName(gains, allowMissingColumns=True).groupBy(restored_id().alias("doc_id"))
+        return by_document.agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+
+    texts = docs.select(filled_id().alias("doc_id"), text_or_empty().alias("text"))
+    passes = min(math.ceil(shards / _SHARDS_PER_PASS), _MOST_PASSES)
+    with _shuffles_freed(docs):
+        if passes == 1:
+            return scores_of(texts)
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        return reduce(DataFrame.union, [stage(scores_of(texts.where(turn == number))) for number in range(passes)])
 
 
 def _shuffles_freed(rows: DataFrame) -> AbstractContextManager[None]:
@@ -320,6 +338,20 @@ def _node_sums(counts: DataFrame, tree: ContextTree) -> np.ndarray:
     return by_node
 
 
+def _vocabulary(counts: DataFrame, shards: int) -> Vocabulary:
+    """Codes for the most frequent tokens of each shard, a fixed number in all."""
+    per_shard = math.ceil(_CODED_TOKENS / shards)
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (tokens, _, nodes, seen) in _unpacked(batches):
+            totals = seen[nodes == ROOT].astype(np.int64)
+            chosen = np.argsort(-totals)[:per_shard]
+            yield pa.record_batch({"token": tokens[chosen].view(np.int64), "count": totals[chosen]})
+
+    found = map_batches(counts, most_frequent, "token long, count long").toArrow()
+    return Vocabulary.ranked(found["token"].to_numpy().view(np.uint64), found["count"].to_numpy())
+
+
 def _divergence(totals: np.ndarray, distinct: np.ndarray, log_ratios: np.ndarray, at_parent: np.ndarray) -> np.ndarray:
     """Each node's divergence from its parent, less what chance explains."""
     occurrences = np.maximum(totals, 1)
@@ -327,7 +359,9 @@ def _divergence(totals: np.ndarray, distinct: np.ndarray, log_ratios: np.ndarray
     return divergence - (distinct - 1) * np.log(occurrences) / (2 * occurrences)
 
 
-def _grown_branches(blocks: DataFrame, shared: Broadcast, max_depth: int, min_count: int, shards: int) -> DataFrame:
+def _grown_branches(
+    blocks: DataFrame, shared: Broadcast, vocabulary: Vocabulary, max_depth: int, min_count: int, shards: int
+) -> DataFrame:
     """Every context beyond the trunk that occurs ``min_count`` times, with its counts, as one packet per shard."""
 
     def beyond_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -337,15 +371,16 @@ def _grown_branches(blocks: DataFrame, shared: Broadcast, max_depth: int, min_co
 
     train_tokens = int(shared.value.totals[ROOT])
     sieve = blocks.sparkSession.sparkContext.broadcast(build_sieve(blocks, beyond_trunk, min_count, train_tokens))
+    words = blocks.sparkSession.sparkContext.broadcast(vocabulary)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, nodes in _tokens_and_nodes(batches):
-            paths = shared.value.tree.paths_beyond(tokens, nodes, max_depth, sieve.value.passes)
-            yield _path_packets(tokens, nodes, paths, shards)
+            yield _path_packets(tokens, nodes, shared.value.tree, sieve.value, words.value, max_depth, shards)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in _by_shard(batches):
-            tokens, anchors, *paths = map(np.concatenate, zip(*(_path_columns(arrays) for _, arrays in packets)))
+            columns = (_path_columns(arrays, shared.value.tree, words.value, max_depth) for _, arrays in packets)
+            tokens, anchors, *paths = map(np.concatenate, zip(*columns))
             yield _branch_packet(shard, Branches.grown(tokens, anchors, paths, min_count))
 
     sent = map_batches(blocks, occurrences, _PACKETS)
@@ -353,14 +388,12 @@ def _grown_branches(blocks: DataFrame, shared: Broadcast, max_depth: int, min_co
 
 
 def _answers_of_trunk(grown: DataFrame, counts: DataFrame, shared: Broadcast, shards: int) -> DataFrame:
-    """For each token after the first node of a branch, its count and probability at the parent in the trunk."""
+    """For each token that a branch has seen, its count and probability at the anchor. A shard asks for each once."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, arrays in _unpacked(batches):
-            branches = Branches.from_arrays(arrays)
-            first = branches.from_first_nodes()
-            tokens, nodes, _ = (column[first] for column in branches.seen.rows())
-            yield _packets(tokens, branches.anchors[nodes], np.full(len(nodes), row["shard"], np.uint32), shards)
+            tokens, anchors, _ = Branches.from_arrays(arrays).at_anchors().rows()
+            yield _packets(tokens, anchors, np.full(len(anchors), row["shard"], np.uint32), shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in _by_shard(batches):
@@ -390,13 +423,17 @@ def _pruned(grown_and_answers: DataFrame, shared: Broadcast, min_divergence: flo
                 continue
             _, in_trunk, chances = map(np.concatenate, zip(*answers))
             seen, parents, first = branches.seen, branches.tree.parents, branches.from_first_nodes()
+            asked = branches.at_anchors()
+            numbered = replace(asked, counts=np.arange(len(asked.keys)))
+            answer_of = numbered.counts_of(seen.places[first], branches.anchors[seen.nodes[first]])
             above = seen.counts_of(seen.places, parents[seen.nodes])
-            above[first] = in_trunk
+            above[first] = in_trunk[answer_of]
             totals = branches.per_node(seen.counts)
             log_ratios = branches.per_node(seen.counts * np.log(seen.counts / above))
             at_parent = np.where(parents == ROOT, shared.value.totals[branches.anchors], totals[parents])
             passed = _divergence(totals, branches.per_node(), log_ratios, at_parent) >= min_divergence
-            still_needed = branches.kept_with(passed)[seen.nodes[first]]
+            still_needed = np.zeros(len(chances), bool)
+            still_needed[answer_of[branches.kept_with(passed)[seen.nodes[first]]]] = True
             yield _branch_packet(shard, branches.keeping(passed), chances[still_needed])
 
     return map_batches(grown_and_answers, prune, _PACKETS)
@@ -419,24 +456,28 @@ def _branch_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (Branches.from_arrays(arrays).tree.hashes[1:] for _, (*arrays, _) in _unpacked(batches))
 
 
-def _branch_gains(packets: Iterator[tuple[dict, list[np.ndarray]]], discount: float) -> Iterator[pa.RecordBatch]:
+def _branch_gains(
+    packets: Iterator[tuple[dict, list[np.ndarray]]], trunk: Smoothing, vocabulary: Vocabulary, max_depth: int
+) -> Iterator[pa.RecordBatch]:
     """What one shard's branches add to the log10 probabilities that the trunk gives the documents."""
     branches = None
     for row, arrays in packets:
         if row["is_counts"]:
             branches = Branches.from_arrays(arrays[:-1])
             tree, seen = branches.tree, branches.seen
-            smoothing = Smoothing(tree, branches.per_node(seen.counts), branches.per_node(), discount)
-            in_trunk = Transitions(seen.tokens, seen.keys[branches.from_first_nodes()], arrays[-1].view(float))
-            first_nodes = tree.states_keeping(tree.parents == ROOT)
+            smoothing = Smoothing(tree, branches.per_node(seen.counts), branches.per_node(), trunk.discount)
+            in_trunk = replace(branches.at_anchors(), counts=arrays[-1].view(float))
         elif branches:
-            tokens, doc_ids, *paths = _path_columns(arrays)
-            places, nodes = seen.places_of(tokens), tree.ends_of(paths)
+            *arrays, doc_ids, runs = arrays
+            tokens, _, *paths = _path_columns(arrays, trunk.tree, vocabulary, max_depth)
+            # In token order, the tables are searched from front to back.
+            order = hash_order(tokens)
+            places, nodes = seen.places_of(tokens[order]), tree.ends_of(paths)[order]
             own, ratios = smoothing.weights(seen, places, nodes)
             known = np.flatnonzero(own)
-            ratios[known] += own[known] / in_trunk.counts_of(places[known], first_nodes[nodes[known]])
-            documents, which = np.unique(doc_ids.view(np.int64), return_inverse=True)
-            yield pa.record_batch({"doc_id": documents, "score": np.bincount(which, np.log10(ratios))})
+            ratios[known] += own[known] / in_trunk.counts_of(places[known], branches.anchors[nodes[known]])
+            which = np.repeat(np.arange(len(runs)), runs)[order]
+            yield pa.record_batch({"doc_id": doc_ids.view(np.int64), "score": np.bincount(which, np.log10(ratios))})
 
 
 def _scored(smoothing: Smoothing, seen: Transitions, packet: list[np.ndarray]) -> pa.RecordBatch:
@@ -467,34 +508,54 @@ def _packets(tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, shards:
     return pa.record_batch(columns)
 
 
-def _path_packets(tokens: np.ndarray, values: np.ndarray, paths: np.ndarray, shards: int) -> pa.RecordBatch:
-    """The tokens that have a path beyond the trunk, each with a value, as one packet per shard of the branches."""
-    codec, rows = PlaneCodec(), np.flatnonzero(paths[0])
-    # Within a shard, token order makes runs and lets the receiver search its tables from front to back.
-    rows = rows[hash_order(tokens[rows])]
-    shard_of = range_of(paths[0].take(rows), shards)
-    order = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
-    rows, shard_of = rows[order], shard_of[order].astype(np.int32)
+def _path_packets(
+    tokens: np.ndarray,
+    nodes: np.ndarray,
+    trunk: ContextTree,
+    sieve: Sieve,
+    vocabulary: Vocabulary,
+    max_depth: int,
+    shards: int,
+    doc_ids: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """The tokens that have a path beyond the trunk, as one packet per shard of the branches.
+
+    A path is sent as its anchor and the tokens that it adds. Any ``doc_ids`` come last, with the lengths of their runs.
+    """
+    rows, shard_of, lengths = _dealt_paths(trunk.paths_beyond(tokens, nodes, max_depth, sieve.passes), shards)
+    codec, codes, anchors = PlaneCodec(), vocabulary.codes_of(tokens), nodes.take(rows)
+    steps, offsets = trunk.steps_of(tokens, rows, anchors, lengths), offsets_of(lengths)
     bounds = np.append(run_starts(shard_of), len(rows))
     packets = []
     for start, stop in pairwise(bounds):
-        sent = rows[start:stop]
-        firsts, contexts = run_starts(tokens[sent]), paths.take(sent, axis=1)
-        runs, present = np.diff(firsts, append=len(sent)).astype(np.uint32), contexts != 0
-        lengths = present.sum(axis=0, dtype=np.min_scalar_type(len(paths)))
-        first, *longer = map(np.extract, present, contexts)
-        packets.append(codec.pack(tokens[sent[firsts]], runs, values[sent], lengths, *_coded(first), *longer))
+        sent = np.concatenate([rows[start:stop], steps[offsets[start] : offsets[stop]]])
+        coded = codes.take(sent)
+        arrays = [anchors[start:stop], lengths[start:stop], coded, tokens[sent[coded == 0]]]
+        if doc_ids is not None:
+            owners = doc_ids.take(rows[start:stop])
+            firsts = run_starts(owners)
+            arrays += [owners[firsts], np.diff(firsts, append=len(owners)).astype(np.uint32)]
+        packets.append(codec.pack(*arrays))
     columns = {"shard": shard_of[bounds[:-1]], "tokens": np.diff(bounds), "packet": pa.array(packets, pa.binary())}
     return pa.record_batch(columns)
 
 
-def _path_columns(arrays: list[np.ndarray]) -> list[np.ndarray]:
-    """The tokens, the values and the rows of the paths in one of the ``_path_packets``."""
-    tokens, runs, values, lengths, distinct, places, *longer = arrays
-    paths = np.zeros((1 + len(longer), len(values)), np.uint64)
-    for step, contexts in enumerate([distinct[places], *longer]):
-        paths[step, np.flatnonzero(lengths > step)] = contexts
-    return [np.repeat(tokens, runs), values, *paths]
+def _dealt_paths(paths: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position, shard and length of each path that isn't empty, by shard and then by position."""
+    rows = np.flatnonzero(paths[0])
+    shard_of = range_of(paths[0].take(rows), shards)
+    order = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
+    rows, lengths = rows[order], (paths != 0).sum(axis=0, dtype=np.min_scalar_type(len(paths)))
+    return rows, shard_of[order].astype(np.int32), lengths.take(rows)
+
+
+def _path_columns(
+    arrays: list[np.ndarray], trunk: ContextTree, vocabulary: Vocabulary, max_depth: int
+) -> list[np.ndarray]:
+    """The tokens, the anchors and the rows of the paths in one of the ``_path_packets``."""
+    anchors, lengths, codes, unlisted = arrays
+    tokens, steps = np.split(vocabulary.decoded(codes, unlisted), [len(anchors)])
+    return [tokens.copy(), anchors, *trunk.paths_along(anchors, lengths, steps, max_depth)]
 
 
 def _branch_packet(shard: int, branches: Branches, *more: np.ndarray) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketline.llm.batches import chain, distinct_hashes, hash_order, run_starts, word_hashes
+from basketline.llm.batches import chain, distinct_hashes, hash_order, places_within, run_starts, word_hashes
 
 ROOT = 0
 # The token after a text's last word. It also fills the contexts before a text's first word.
@@ -78,8 +78,7 @@ class ContextTree:
         self, tokens: np.ndarray, nodes: np.ndarray, max_depth: int, wanted: Callable[[np.ndarray], np.ndarray] | None
     ) -> np.ndarray:
         """Row ``n`` has the contexts that are ``n + 1`` tokens longer than ``nodes``; 0 from the first unwanted one."""
-        paths, places = np.zeros((max(1, max_depth), len(tokens)), np.uint64), np.arange(len(tokens))
-        last_end = np.maximum.accumulate(np.where(np.roll(tokens, 1) == END, places, 0)) - 1
+        paths, last_end = np.zeros((max(1, max_depth), len(tokens)), np.uint64), _last_ends(tokens)
         extensible = np.flatnonzero((self.depths < max_depth).take(nodes))
         for start in range(0, len(extensible), _STRETCH):
             positions = extensible[start : start + _STRETCH]
@@ -94,6 +93,22 @@ class ContextTree:
                 positions, contexts, depths = positions[going], contexts[going], depths[going] + 1
         return paths
 
+    def steps_of(self, tokens: np.ndarray, positions: np.ndarray, nodes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where the tokens lie that lead so many steps beyond each position's node, one path after another."""
+        nearest = np.repeat(positions - self.depths.take(nodes) - 1, lengths)
+        return np.maximum(nearest - places_within(lengths), np.repeat(_last_ends(tokens).take(positions), lengths))
+
+    def paths_along(self, nodes: np.ndarray, lengths: np.ndarray, steps: np.ndarray, max_depth: int) -> np.ndarray:
+        """``paths_beyond`` again, from the tokens that ``steps_of`` points to."""
+        paths = np.zeros((max_depth, len(nodes)), np.uint64)
+        rows, contexts = np.arange(len(nodes)), self.hashes.take(nodes)
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        for step in range(lengths.max()):
+            going = np.flatnonzero(lengths[rows] > step)
+            rows = rows[going]
+            paths[step, rows] = contexts = chain(contexts[going], steps[starts[rows] + step])
+        return paths
+
     def ends_of(self, paths: Sequence[np.ndarray]) -> np.ndarray:
         """The deepest node on each path of contexts."""
         nodes, rows = np.zeros(len(paths[0]), np.uint32), np.arange(len(paths[0]))
@@ -116,6 +131,31 @@ class ContextTree:
         return states
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Short codes for frequent tokens, the smallest for the most frequent. All other tokens have the code 0."""
+
+    by_code: np.ndarray
+    rising: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def ranked(cls, tokens: np.ndarray, counts: np.ndarray) -> Vocabulary:
+        listed = tokens[np.lexsort((tokens, -counts))]
+        order = np.argsort(listed)
+        return cls(np.insert(listed, 0, 0), listed[order], (order + 1).astype(np.uint32))
+
+    def codes_of(self, tokens: np.ndarray) -> np.ndarray:
+        distinct, places = distinct_hashes(tokens)
+        return _looked_up(self.rising, self.codes, distinct, 0).astype(np.uint32).take(places)
+
+    def decoded(self, codes: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
+        """The tokens again. ``unlisted`` has those with the code 0, in their order."""
+        tokens = self.by_code.take(codes)
+        tokens[codes == 0] = unlisted
+        return tokens
+
+
 @dataclass(frozen=True)
 class Transitions:
     """How often tokens followed nodes. A key joins a token's place among the rising ``tokens`` with a node."""
@@ -219,6 +259,12 @@ class Branches:
         """Which transitions are those of a node that hangs directly from the larger tree."""
         return (self.tree.parents == ROOT)[self.seen.nodes]
 
+    def at_anchors(self) -> Transitions:
+        """How many of each anchor's branches have seen each token."""
+        seen, first = self.seen, self.from_first_nodes()
+        keys = seen.places[first] << _NODE_BITS | self.anchors[seen.nodes[first]]
+        return Transitions(seen.tokens, *np.unique(keys, return_counts=True))
+
     def kept_with(self, passed: np.ndarray) -> np.ndarray:
         """Which nodes have ``passed`` or are the suffix of one that has."""
         return self.tree.states_keeping(passed) == np.arange(len(passed))
@@ -239,6 +285,11 @@ class Branches:
         )
 
 
+def _last_ends(tokens: np.ndarray) -> np.ndarray:
+    """For each token, where the text before its own ends; -1 in the first text."""
+    return np.maximum.accumulate(np.where(np.roll(tokens, 1) == END, np.arange(len(tokens)), 0)) - 1
+
+
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)

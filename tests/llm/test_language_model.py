@@ -12,6 +12,7 @@ from basketline.llm.batches import distinct_hashes, hash_order
 from basketline.llm.language_model import fit_suffix_tree, score_documents
 from basketline.llm.planes import PlaneCodec
 from basketline.llm.sieve import Sieve
+from basketline.llm.suffix_tree import END, ContextTree, Vocabulary
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
@@ -72,6 +73,39 @@ def test_branches_hold_what_scoring_needs_from_the_trunk(spark, monkeypatch):
     assert sorted(held) == pytest.approx([2 / 65, 31 / 65, 31 / 65])
 
 
+def test_branches_of_one_anchor_share_its_probabilities(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TRUNK_SHARE", 3)
+    text = "".join(f"w{number} a " for number in range(500)) * 20
+    model = fit_suffix_tree(documents(spark, [(1, text)]), max_depth=1)
+    held = np.concatenate([PlaneCodec().unpack(row.packet)[-1].view(float) for row in model.branches.collect()])
+    assert 0 < np.isclose(held, 10_001 / 20_504).sum() <= model.shards
+
+
+def test_paths_travel_in_about_two_bytes_a_word():
+    draw, root = np.random.default_rng(0), np.zeros(1, np.uint32)
+    words = draw.integers(2, 2**64, 20_000, np.uint64)
+    tokens = draw.choice(words, 100_000)
+    tokens[49::50] = END
+    trunk, nodes = ContextTree(root.astype(np.uint64), root, root.astype(np.int64)), np.zeros(len(tokens), np.uint32)
+    sieve, vocabulary = Sieve(np.full(1, 255, np.uint8)), Vocabulary.ranked(words[100:], np.arange(100, len(words)))
+    packets = language_model._path_packets(tokens, nodes, trunk, sieve, vocabulary, 4, 32)["packet"].to_pylist()
+    assert sum(map(len, packets)) < 2.5 * 5 * len(tokens)
+    columns = [language_model._path_columns(PlaneCodec().unpack(packet), trunk, vocabulary, 4) for packet in packets]
+    expected = [tokens, nodes, *trunk.paths_beyond(tokens, nodes, 4, None)]
+    assert sorted(zip(*map(np.concatenate, zip(*columns)))) == sorted(zip(*expected))
+
+
+def test_scores_do_not_depend_on_word_codes_or_passes(spark, training_rows, monkeypatch):
+    for name, value in {"_TRUNK_SHARE": 0.01, "_FEWEST_SHARDS": 4, "_CODED_TOKENS": 4, "_SHARDS_PER_PASS": 2}.items():
+        monkeypatch.setattr(language_model, name, value)
+    rows = [*training_rows, (-1, phrases(500)), (-2, "never seen words red light is go"), (None, "red light")]
+    expected = brute_force.SuffixTree(text for _, text in training_rows)
+    scored = score_documents(documents(spark, rows), fit_suffix_tree(documents(spark, training_rows)))
+    scores = {row.doc_id: row[1:] for row in scored.collect()}
+    assert len({file.rpartition("/")[0] for file in scored.inputFiles()}) == 2 and scored.count() == len(rows)
+    assert scores == {doc_id: pytest.approx(expected.scores(text), rel=1e-10) for doc_id, text in rows}
+
+
 def test_stored_packets_are_not_compressed_or_copied_again(model):
     footers = [pq.read_metadata(uri) for table in (model.counts, model.branches) for uri in table.inputFiles()]
     packets = [footer.row_group(0).column(2) for footer in footers if footer.num_rows]
