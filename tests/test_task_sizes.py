@@ -111,6 +111,16 @@ def test_a_full_run_keeps_a_products_month_in_one_file(spark, configure, feed, t
     assert plain(warehouse.facts.read()) == expected
 
 
+def test_a_reset_scatters_only_the_heavily_quoted_product(spark, configure, feed, tmp_path):
+    quotes, warehouse = feed.union(feed.where("product_id = 0")), Warehouse(spark, str(tmp_path))
+    expected = plain(cleaning.clean_quotes(quotes))
+    configure(SMALL_TASKS)
+    modes.run(warehouse, "reset", quotes)
+    places = spark.read.parquet(warehouse.facts.path).select("ym", "sku_id", "_metadata.file_name").distinct()
+    assert {row.sku_id for row in places.groupBy("ym", "sku_id").count().where("count > 1").collect()} == {0}
+    assert plain(warehouse.facts.read()) == expected
+
+
 def test_the_index_stage_matches_in_small_tasks(spark, stored, tmp_path, assert_scales):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.facts.replace(stored)
